@@ -1,0 +1,101 @@
+"""The folder that all executors share, and intermediate results that survive losing one."""
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+_SCRATCH_NAME = f"spinney-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spinney-"))
+        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """``output`` if the caller chose a folder, else a fresh one."""
+    folder = output or scratch_path(spark, purpose)
+    log.info("%s: writing to %s", purpose, folder)
+    return folder
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. DataFrames built on it stop working."""
+    files, path = _file_system(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    files.delete(path, True)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. An existing path is an error."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables directly below ``folder`` that :func:`write_table` wrote to the end."""
+    files, path = _file_system(spark, folder)
+    if not files.exists(path):
+        return []
+    children = [status.getPath() for status in files.listStatus(path)]
+    return sorted(child.getName() for child in children if files.exists(child.suffix("/_SUCCESS")))
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table. Suits wide rows that are read back in part."""
+    return write_table(df, scratch_path(df.sparkSession, "stage"))
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint, which keeps partitions and row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory for repeated fits, and release it afterwards."""
+    already_cached = df.is_cached
+    if not already_cached:
+        df.cache()
+    try:
+        yield df
+    finally:
+        if not already_cached:
+            df.unpersist()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a join side, and mark it for broadcast only if it has at most ``max_rows`` rows.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    side = checkpoint(df)
+    return F.broadcast(side) if side.count() <= max_rows else side.hint("merge")
+
+
+def _file_system(spark: SparkSession, location: str):
+    """Hadoop's handles for a location. PySpark has no call that lists or removes a folder."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
