@@ -1,13 +1,15 @@
 """Comparing Spark results with DuckDB and with brute force."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -43,6 +45,38 @@ def plan_of(df: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def leaf_reached(nodes: dict[int, Row], features: list[float]) -> Row:
+    """Walk one tree, given by node number, in plain Python."""
+    node = nodes[0]
+    while node.left_no >= 0:
+        node = nodes[node.left_no if features[node.feature_no] <= node.threshold else node.right_no]
+    return node
+
+
+def trees_of(nodes: DataFrame) -> list[dict[int, Row]]:
+    """A node table as one dictionary per tree."""
+    trees: dict[int, dict[int, Row]] = {}
+    for node in nodes.collect():
+        trees.setdefault(node.tree_no, {})[node.node_no] = node
+    return [trees[number] for number in sorted(trees)]
+
+
 def brute_force_auroc(pairs: list[tuple[float, int]]) -> float:
     """The share of won pairs among ``(score, label)`` rows, by looking at every pair."""
     positives = [score for score, label in pairs if label == 1]
