@@ -17,6 +17,8 @@ from spinney.operators.features import (
 )
 from spinney.operators.splits import ROW_KEY, TEST, TRAIN, assign_split, with_row_key
 
+GIVEN_LABEL = "_given_label"
+
 # Columns that splitting, training and scoring add.
 RESERVED_NAMES = frozenset(
     "label label_index split fold features rawprediction raw_0 raw_1 margin probability votes prediction "
@@ -26,7 +28,7 @@ RESERVED_NAMES = frozenset(
 
 @dataclass(frozen=True)
 class Examples:
-    """Usable ``rows``, with ``ROW_KEY`` and a 0/1 ``label``, and a report of the ``unusable`` ones."""
+    """Usable ``rows``, with ``ROW_KEY``, ``GIVEN_LABEL`` and a 0/1 ``label``, and the ``unusable`` ones."""
 
     rows: DataFrame
     features: list[str]
@@ -79,4 +81,5 @@ def prepare_examples(df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()
         label.isNull().alias("bad_label"),
         unusable_features(rows, features).alias("bad_features"),
     )
-    return Examples(rows.where(usable).withColumn("label", label), features, unusable)
+    labeled = rows.where(usable).withColumns({GIVEN_LABEL: column(roles.label), "label": label})
+    return Examples(labeled, features, unusable)

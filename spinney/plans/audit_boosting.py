@@ -1,6 +1,7 @@
 """Gradient-boosted trees with fixed settings that predict whether a claim review fails its audit."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import column
 from spinney.operators import inspection, labels, metrics, scoring
 from spinney.operators.ensembles import export_ensemble
-from spinney.operators.examples import prepare_examples
+from spinney.operators.examples import GIVEN_LABEL, prepare_examples
 from spinney.operators.features import ColumnRoles, assembler
 from spinney.operators.frames import preview, union_all
 from spinney.operators.training import BoostingParams, fit_pipeline, train
@@ -52,18 +53,21 @@ def boosted_trees(
     """
     booster = params.estimator("label_index", seed)
     examples = prepare_examples(df, roles, keep).split(seed)
-    indexer = labels.index_label(examples.rows, roles.label)
+    examples = replace(examples, rows=examples.rows.withColumn("_label_text", F.col(GIVEN_LABEL).cast("string")))
+    indexer = labels.index_label(examples.rows, "_label_text")
     stages = [indexer, assembler(examples.features), booster, labels.label_decoder(indexer.labels)]
     pipeline = fit_pipeline(examples.train, stages)
     model = export_ensemble(df.sparkSession, pipeline, indexer.labels)
 
-    shown = [*map(column, keep), column(roles.label), F.col("label_index").cast("int"), "split"]
+    given_label = F.col(GIVEN_LABEL).alias(roles.label)
+    shown = [*map(column, keep), given_label, F.col("label_index").cast("int"), "split"]
     scored = scoring.score(pipeline, examples.test)
     held_out = checkpoint(scored.select(*shown, "prediction", "predicted_label"))
     test_error = metrics.error_rate(held_out, label="label_index").first().error_rate
     rows = union_all([indexer.transform(examples.train).select(*shown), held_out])
+    sample = preview(scored.select("predicted_label", given_label, "features"))
     reports = {
-        "preview": preview(scoring.project_predictions(scored, ["predicted_label", roles.label, "features"])),
+        "preview": scoring.project_predictions(sample, sample.columns),
         "trees": inspection.describe_trees(model),
         "unusable_rows": examples.unusable,
     }

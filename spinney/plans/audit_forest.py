@@ -65,12 +65,12 @@ def qa_default_forest_job(
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
     """The features that a forest trained on all usable audits relies on, the strongest first."""
-    return inspection.feature_importances(spark, _forest_on_all_audits(spark, data_dir, seed))
+    return inspection.feature_importances(spark, forest_on_all_audits(spark, data_dir, seed))
 
 
 def forest_tree_listing(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
     """The trees of a forest trained on all usable audits, each node with its path from the root."""
-    forest = export_ensemble(spark, _forest_on_all_audits(spark, data_dir, seed))
+    forest = export_ensemble(spark, forest_on_all_audits(spark, data_dir, seed))
     return inspection.list_nodes(*as_model_tables(forest, "audit_forest")).drop("model_name")
 
 
@@ -79,7 +79,7 @@ def train_save_and_score(
 ) -> DataFrame:
     """Train on all usable audits, save the ``pipeline``, and score pending reviews with the saved copy."""
     folder = output_folder(spark, output, "audit_forest")
-    _forest_on_all_audits(spark, data_dir, seed).save(f"{folder}/pipeline")
+    forest_on_all_audits(spark, data_dir, seed).save(f"{folder}/pipeline")
     scores = score_with_saved_pipeline(read_table(spark, data_dir, "pending_reviews"), f"{folder}/pipeline", REVISION)
     return write_table(scores, f"{folder}/scores")
 
@@ -148,6 +148,7 @@ def forest_versus_boosting(spark: SparkSession, data_dir: str, seed: int = AUDIT
     )
 
 
-def _forest_on_all_audits(spark: SparkSession, data_dir: str, seed: int) -> PipelineModel:
+def forest_on_all_audits(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> PipelineModel:
+    """The default forest, with no rows held out."""
     examples = audit_examples(spark, data_dir)
     return train(examples.rows, examples.features, DEFAULT_FOREST, seed=seed)
