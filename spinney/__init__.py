@@ -1,3 +1,46 @@
 """Tree-ensemble classification on Spark, from raw delimited files to metrics and curves."""
 
-__version__ = "0.1.0"
+from spinney.operators import curves, metrics
+from spinney.operators.ensembles import Ensemble, export_ensemble
+from spinney.operators.examples import prepare_examples
+from spinney.operators.features import ColumnRoles
+from spinney.operators.inspection import describe_trees, feature_importances
+from spinney.operators.records import RecordLayout, labeled_points
+from spinney.operators.scoring import score, score_by_vote
+from spinney.operators.splits import assign_folds, train_test_split
+from spinney.operators.training import BoostingParams, ForestParams, train, train_forest, train_gbt
+from spinney.operators.tuning import best_params, cross_validate, param_grid
+from spinney.sources.delimited import read_csv
+from spinney.sources.model_store import load_ensemble, save_ensemble
+from spinney.sources.storage import clear_scratch
+from spinney.sources.text import read_lines
+
+__all__ = [
+    "BoostingParams",
+    "ColumnRoles",
+    "Ensemble",
+    "ForestParams",
+    "RecordLayout",
+    "assign_folds",
+    "best_params",
+    "clear_scratch",
+    "cross_validate",
+    "curves",
+    "describe_trees",
+    "export_ensemble",
+    "feature_importances",
+    "labeled_points",
+    "load_ensemble",
+    "metrics",
+    "param_grid",
+    "prepare_examples",
+    "read_csv",
+    "read_lines",
+    "save_ensemble",
+    "score",
+    "score_by_vote",
+    "train",
+    "train_forest",
+    "train_gbt",
+    "train_test_split",
+]

@@ -77,7 +77,7 @@ def _roles(options: argparse.Namespace) -> ColumnRoles:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spinney", description="Train, tune, apply and judge tree ensembles.")
+    parser = argparse.ArgumentParser(prog="spinney", description="Train, tune, apply and evaluate tree ensembles.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def job(name: str, run: object, purpose: str, reads: str = "CSV files with a header") -> argparse.ArgumentParser:
@@ -87,12 +87,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    diagnose = job("diagnose", _diagnose, "train and judge the diagnosis forest", "headerless text files")
+    diagnose = job("diagnose", _diagnose, "train and test the diagnosis forest", "headerless text files")
     diagnose.add_argument("--seed", type=int, default=diagnosis.DIAGNOSIS_SEED)
     job("load", _load, "load audit exports into a typed table and quarantine bad records")
 
-    forest = job("forest", _forest, "train and judge a random forest")
-    boost = job("boost", _boost, "train and judge gradient-boosted trees")
+    forest = job("forest", _forest, "train and test a random forest")
+    boost = job("boost", _boost, "train and test gradient-boosted trees")
     tune = job("tune", _tune, "choose a random forest by cross-validation")
     for command in (forest, boost, tune):
         command.add_argument("--label", help="the label column; by default the input is an audit export")

@@ -72,7 +72,8 @@ def _wins_by_month(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             }
         )
     )
-    ranked = running_totals(copies, by=[*by, "level", "block"], order="threshold", sums=["rival_positive", "rival_negative"])
+    rivals = ["rival_positive", "rival_negative"]
+    ranked = running_totals(copies, by=[*by, "level", "block"], order="threshold", sums=rivals)
     negatives_below = F.expr("rival_negative_total - rival_negative_running + rival_negative_tied / 2")
     positives_above = F.expr("rival_positive_running - rival_positive_tied / 2")
     wins = positive * negatives_below + negative * positives_above

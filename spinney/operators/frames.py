@@ -63,6 +63,11 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFram
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def planned_partitions(spark: SparkSession) -> int:
+    """How many tasks the session is set up to spread one step over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], parallelism: int = 8
 ) -> list[Outcome]:

@@ -8,12 +8,13 @@ prediction silently swaps precision and recall.
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import column, ratio
 from spinney.functions.rates import f_beta, pair_share
 from spinney.operators import curves
+from spinney.operators.frames import planned_partitions
 from spinney.sources.storage import broadcast_if_small
 
 BINARY = (0, 1)
@@ -105,7 +106,8 @@ def hard_metrics(
     With the prediction as the score there are at most two thresholds, so the areas have closed
     forms. A fraction whose denominator is 0 is 0.
     """
-    cells = df.where(is_judged(label, prediction)).groupBy(*by).agg(*cell_counts(column(label), column(prediction) == 1))
+    judged = df.where(is_judged(label, prediction))
+    cells = judged.groupBy(*by).agg(*cell_counts(column(label), column(prediction) == 1))
     tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
     positives, negatives = tp + fn, fp + tn
     recall = ratio(tp, positives, 0.0)
@@ -149,7 +151,8 @@ def evaluation_report(
 ) -> DataFrame:
     """``n_rows``, ``n_positive``, ``accuracy``, ``auroc`` and ``aupr`` of the same rows, read once."""
     correct = F.count_if(column(label) == column(prediction))
-    counts = curves.score_counts(df.where(is_judged(label, prediction)), label=label, score=score, by=by, correct=correct)
+    judged = df.where(is_judged(label, prediction))
+    counts = curves.score_counts(judged, label=label, score=score, by=by, correct=correct)
     totals = _sum_areas(curves.accumulate(counts, by), by, F.sum("correct").alias("correct"))
     rows = F.col("n_positive") + F.col("n_negative")
     return totals.select(
@@ -171,25 +174,31 @@ def approximate_areas(
         column(label).alias("label"),
         (column(score).cast("double") + 0.0).alias("score"),
     )
-    shares = F.expr(f"array({', '.join(f'{n / APPROXIMATION_QUANTILES}D' for n in range(APPROXIMATION_QUANTILES + 1))})")
-    boundaries = (
-        rows.where(F.col("label") == 1)
-        .groupBy("_group")
-        .agg(F.array_distinct(F.percentile_approx("score", shares, APPROXIMATION_ACCURACY)).alias("boundaries"))
-    )
+    shares = ", ".join(f"{step / APPROXIMATION_QUANTILES}D" for step in range(APPROXIMATION_QUANTILES + 1))
+    quantiles = F.percentile_approx("score", F.expr(f"array({shares})"), APPROXIMATION_ACCURACY)
+    # A group's sketches are merged in one task, so their number must not grow with the input.
+    positives = rows.where(F.col("label") == 1).coalesce(planned_partitions(df.sparkSession))
+    boundaries = positives.groupBy("_group").agg(F.array_distinct(quantiles).alias("boundaries"))
     binned = _with_bins(rows.join(broadcast_if_small(boundaries, MAX_BROADCAST_GROUPS), "_group", "left"))
-    totals = areas(binned.select("_group.*", "label", "bin"), score="bin", by=by)
-    return totals.select(*by, "n_positive", "n_negative", "auroc", "aupr")
+
+    downwards = Window.partitionBy("_group").orderBy(F.desc("threshold"))
+    counts = curves.score_counts(binned, score="bin", by=["_group"]).select(
+        "_group.*",
+        "n_positive",
+        "n_negative",
+        F.sum("n_positive").over(downwards).alias("tp"),
+        F.sum("n_negative").over(downwards).alias("fp"),
+    )
+    return _sum_areas(counts, by).drop("n_thresholds")
 
 
 def _with_bins(rows: DataFrame) -> DataFrame:
     """Binary search of ``score`` in ``boundaries``. Odd bins are boundaries, even ones lie between."""
-    score, below = F.col("score"), F.col("below")
     rows = rows.withColumn("below", F.lit(0))
     for power in reversed(range((APPROXIMATION_QUANTILES + 1).bit_length())):
         step = 2**power
-        rows = rows.withColumn("below", below + F.when(F.get("boundaries", below + (step - 1)) < score, step).otherwise(0))
-    return rows.withColumn("bin", 2 * below + F.get("boundaries", below).eqNullSafe(score).cast("int"))
+        rows = rows.withColumn("below", F.expr(f"below + IF(get(boundaries, below + {step - 1}) < score, {step}, 0)"))
+    return rows.withColumn("bin", F.expr("2 * below + int(get(boundaries, below) <=> score)"))
 
 
 def _sum_areas(counts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:

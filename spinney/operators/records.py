@@ -98,32 +98,38 @@ def named_features(points: DataFrame, names: Sequence[str]) -> DataFrame:
     return points.withColumns({name: F.col("features")[at] for at, name in enumerate(names)}).drop("features")
 
 
-def rejected_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
-    """The lines that :func:`labeled_points` leaves out, with ``reason``, ``n_fields``, ``bad_field``.
+def parse_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Every line, with ``label`` and ``features`` if it is usable and else with a ``reason``.
 
     The reason is the first that applies of ``blank``, ``field_count``, ``missing``, ``bad_number``.
+    ``n_fields`` counts the fields, and ``bad_field`` is the position that the last two refer to.
     """
-    fields = F.col("fields")
+    fields, reason = F.col("fields"), F.col("reason")
     values = F.slice(fields, layout.n_ids + 1, layout.width)
     marked = _first_marked(fields, layout.may_be_missing, layout.missing_marker)
-    reason = (
+    first_reason = (
         F.when(matches(F.col("line"), " *+"), "blank")
         .when(F.size(fields) != layout.width, "field_count")
         .when(marked.isNotNull(), "missing")
         .when(~all_numbers_finite(F.col("_numbers")), "bad_number")
     )
     first_bad = F.array_position(F.transform(values, lambda value: finite_number(value).isNull()), True)
-    bad_field = F.when(F.col("reason") == "missing", marked).when(
-        F.col("reason") == "bad_number", first_bad + (layout.n_ids - 1)
-    )
-    return (
+    bad_field = F.when(reason == "missing", marked).when(reason == "bad_number", first_bad + (layout.n_ids - 1))
+    checked = (
         split_fields(lines, "line", layout.separator)
         .withColumn("_numbers", evaluated_once(decimal_array(values)))
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
+        .withColumn("reason", first_reason)
         .withColumns({"n_fields": F.size(fields), "bad_field": bad_field.cast("int")})
-        .drop("fields", "_numbers")
+        .withColumn("_numbers", F.when(reason.isNull(), F.col("_numbers")))
+        .drop("fields")
     )
+    labeled = labeled_arrays(checked, "_numbers", layout.positive_class)
+    return labeled.withColumn("label", F.when(reason.isNull(), F.col("label")))
+
+
+def rejected_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The lines that :func:`labeled_points` leaves out, explained as by :func:`parse_lines`."""
+    return parse_lines(lines, layout).where(F.col("reason").isNotNull()).drop("label", "features")
 
 
 def field_check(lines: DataFrame, layout: RecordLayout) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinney.operators.frames import planned_partitions
 from spinney.sources.storage import broadcast_if_small, checkpoint
 
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 16_384
 MAX_BROADCAST_BLOCKS = 500_000
 
 BLOCK = "_block"
@@ -64,9 +66,7 @@ def running_totals(df: DataFrame, *, by: Sequence[str], order: str, sums: Sequen
 
 def _with_slices(df: DataFrame, order: str) -> DataFrame:
     """Number ranges of ``order`` that hold about equally many rows, whatever their groups."""
-    spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = SLICES_PER_PARTITION * partitions
+    slices = min(SLICES_PER_PARTITION * planned_partitions(df.sparkSession), MAX_SLICES)
     quantiles = df.approxQuantile(order, [step / slices for step in range(1, slices)], 0.25 / slices)
     boundaries = sorted({-math.inf, 0.0, math.inf, *quantiles})
     return Bucketizer(splits=boundaries, inputCol=order, outputCol=_SLICE).transform(df)

@@ -41,7 +41,7 @@ def default_forest(
     pipeline = train(examples.train, examples.features, params, seed=seed)
     forest = export_ensemble(spark, pipeline, roles.classes)
     shown = [*map(column, keep), "label", "split"]
-    scored = checkpoint(scoring.score(pipeline, examples.test).select(*shown, "probability", "prediction"))
+    scored = checkpoint(scoring.score(forest, examples.test).select(*shown, "probability", "prediction"))
     reports = {
         "test_metrics": metrics.evaluation_report(scored, score="probability"),
         "feature_importances": inspection.feature_importances(spark, pipeline),

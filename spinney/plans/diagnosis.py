@@ -21,10 +21,12 @@ DIAGNOSIS_FOREST = ForestParams(num_trees=20, max_depth=3, impurity="gini")
 
 
 def run_diagnosis(spark: SparkSession, path: str, seed: int = DIAGNOSIS_SEED, output: str | None = None) -> DataFrame:
-    """Run :func:`forest_from_lines` on headerless text files, save everything and return the summary."""
-    lines = with_line_numbers(read_positioned_lines(spark, path))
+    """Do what :func:`forest_from_lines` does on headerless text files, and save everything."""
+    lines = read_positioned_lines(spark, path).withColumn(ROW_KEY, F.xxhash64("line"))
+    parsed = with_line_numbers(_parse(lines, BIOPSY_LAYOUT))
     # The key leaves out the file's name, so that renaming or moving the files keeps the split.
-    return forest_from_lines(lines.withColumn(ROW_KEY, F.concat_ws(":", "line_no", "line")), seed=seed).save(output)
+    parsed = assign_split(parsed.withColumn(ROW_KEY, F.concat_ws(":", "line_no", ROW_KEY)), ROW_KEY, seed=seed)
+    return _diagnose(parsed, BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed).save(output)
 
 
 def forest_from_lines(
@@ -34,37 +36,12 @@ def forest_from_lines(
     params: ForestParams = DIAGNOSIS_FOREST,
     seed: int = DIAGNOSIS_SEED,
 ) -> JobResult:
-    """Clean the ``line`` column, train on about 70% of it and judge the votes on the rest.
+    """Clean the ``line`` column, train on about 70% of it and test the votes on the rest.
 
     The result is one row of counts and test metrics, where an undefined metric is null. Reports
     hold the confusion matrix, the curves of the 0/1 predictions and the lines that were left out.
     """
-    lines = with_row_key(lines)
-    examples, pipeline = _fit(lines, layout, params, seed)
-    forest = export_ensemble(lines.sparkSession, pipeline)
-    voted = checkpoint(scoring.score_by_vote(forest, examples.test).select("label", "prediction"))
-    counts = checkpoint(curves.threshold_counts(voted, score="prediction"))
-
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
-    summary = metrics.hard_metrics(voted).select(
-        *figures(n_lines=lines.count(), **examples.sizes()),
-        tp,
-        fp,
-        fn,
-        tn,
-        metrics.cell_accuracy().alias("accuracy"),
-        F.when((tp + fn > 0) & (fp + tn > 0), F.col("auroc")).alias("auroc"),
-        F.when((tp + fn > 0) & (tp + fp > 0), F.col("aupr")).alias("aupr"),
-    )
-    rates = {"precision": curves.precision(), "recall": curves.recall()}
-    reports = {
-        "confusion_matrix": metrics.confusion_matrix(voted),
-        "threshold_metrics": curves.by_threshold(counts, **rates, f1=curves.f_measure(1), f05=curves.f_measure(0.5)),
-        "pr_curve": curves.pr_curve(counts),
-        "roc_curve": curves.roc_curve(counts),
-        "rejected_lines": examples.unusable,
-    }
-    return JobResult("diagnosis_forest", summary, reports, forest)
+    return _diagnose(assign_split(with_row_key(_parse(lines, layout)), ROW_KEY, seed=seed), layout, params, seed)
 
 
 def diagnosis_forest_votes(spark: SparkSession, data_dir: str, seed: int = DIAGNOSIS_SEED) -> DataFrame:
@@ -74,6 +51,13 @@ def diagnosis_forest_votes(spark: SparkSession, data_dir: str, seed: int = DIAGN
     return union_all([examples.train, voted]).select("line_id", "label", "split", "votes", "prediction")
 
 
+def diagnosis_vote_curves(spark: SparkSession, data_dir: str, seed: int = DIAGNOSIS_SEED) -> DataFrame:
+    """Held-out precision, recall, F1 and F0.5 if ``threshold`` or more votes were to mean malignant."""
+    examples, pipeline = _fit_stored_lines(spark, data_dir, seed)
+    voted = scoring.score_by_vote(export_ensemble(spark, pipeline), examples.test)
+    return _threshold_metrics(curves.threshold_counts(voted, score="votes"))
+
+
 def diagnosis_probability_curves(spark: SparkSession, data_dir: str, seed: int = DIAGNOSIS_SEED) -> DataFrame:
     """Held-out rates at every probability, which gives far more cut-offs to choose from than votes do."""
     examples, pipeline = _fit_stored_lines(spark, data_dir, seed)
@@ -89,14 +73,54 @@ def diagnosis_probability_curves(spark: SparkSession, data_dir: str, seed: int =
     )
 
 
-def _fit_stored_lines(spark: SparkSession, data_dir: str, seed: int) -> tuple[Examples, PipelineModel]:
-    lines = read_line_table(spark, data_dir, "biopsy_lines").select("line_id", "line", F.col("line_id").alias(ROW_KEY))
-    return _fit(lines, BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed)
+def _parse(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Lines in the form in which they are staged: one column per feature, and raw text only if bad."""
+    parsed = records.named_features(records.parse_lines(lines, layout), layout.feature_names)
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def _fit(lines: DataFrame, layout: RecordLayout, params: ForestParams, seed: int) -> tuple[Examples, PipelineModel]:
-    """Training reads its input several times, so the lines are parsed once and staged."""
-    points = records.named_features(records.labeled_points(lines, layout), layout.feature_names)
-    rows = stage(assign_split(points, ROW_KEY, seed=seed).drop(ROW_KEY))
-    examples = Examples(rows, layout.feature_names, records.rejected_lines(lines.drop(ROW_KEY), layout))
+def _fit(parsed: DataFrame, layout: RecordLayout, params: ForestParams, seed: int) -> tuple[Examples, PipelineModel]:
+    is_usable = F.col("reason").isNull()
+    rejected = parsed.where(~is_usable).drop(ROW_KEY, "split", "label", *layout.feature_names)
+    examples = Examples(parsed.where(is_usable), layout.feature_names, rejected)
     return examples, train(examples.train, examples.features, params, seed=seed)
+
+
+def _fit_stored_lines(spark: SparkSession, data_dir: str, seed: int) -> tuple[Examples, PipelineModel]:
+    """Training reads its input several times, so the lines are parsed once and staged."""
+    lines = read_line_table(spark, data_dir, "biopsy_lines").select("line_id", "line")
+    parsed = stage(assign_split(_parse(lines, BIOPSY_LAYOUT), "line_id", seed=seed))
+    return _fit(parsed, BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed)
+
+
+def _threshold_metrics(counts: DataFrame) -> DataFrame:
+    return curves.by_threshold(
+        counts, precision=curves.precision(), recall=curves.recall(), f1=curves.f_measure(1), f05=curves.f_measure(0.5)
+    )
+
+
+def _diagnose(parsed: DataFrame, layout: RecordLayout, params: ForestParams, seed: int) -> JobResult:
+    examples, pipeline = _fit(parsed, layout, params, seed)
+    forest = export_ensemble(parsed.sparkSession, pipeline)
+    voted = checkpoint(scoring.score_by_vote(forest, examples.test).select("label", "prediction"))
+    counts = checkpoint(curves.threshold_counts(voted, score="prediction"))
+
+    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
+    summary = metrics.hard_metrics(voted).select(
+        *figures(n_lines=parsed.count(), **examples.sizes()),
+        tp,
+        fp,
+        fn,
+        tn,
+        metrics.cell_accuracy().alias("accuracy"),
+        F.when((tp + fn > 0) & (fp + tn > 0), F.col("auroc")).alias("auroc"),
+        F.when((tp + fn > 0) & (tp + fp > 0), F.col("aupr")).alias("aupr"),
+    )
+    reports = {
+        "confusion_matrix": metrics.confusion_matrix(voted),
+        "threshold_metrics": _threshold_metrics(counts),
+        "pr_curve": curves.pr_curve(counts),
+        "roc_curve": curves.roc_curve(counts),
+        "rejected_lines": examples.unusable,
+    }
+    return JobResult("diagnosis_forest", summary, reports, forest)

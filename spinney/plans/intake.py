@@ -8,7 +8,14 @@ from spinney.operators.features import ColumnRoles
 from spinney.operators.frames import concurrently
 from spinney.sources import delimited
 from spinney.sources.storage import output_folder, write_table
-from spinney.sources.tables import AUDIT_ROLES, BIOPSY_LAYOUT, audit_schema, in_header_names, read_line_table, read_table
+from spinney.sources.tables import (
+    AUDIT_ROLES,
+    BIOPSY_LAYOUT,
+    audit_schema,
+    in_header_names,
+    read_line_table,
+    read_table,
+)
 
 _LINE_PLACE = ["line_id", "file_name", "line_no"]
 

@@ -54,8 +54,8 @@ def riskiest_reviews(spark: SparkSession, data_dir: str, name: str = "qa_forest"
     # Scoring comes first, so that four columns are shuffled instead of all features.
     scored = scoring.score(load_ensemble(spark, data_dir, name), read_table(spark, data_dir, "pending_reviews"))
     current = latest_per_key(scored.select(*REVISION, "id_claim_schema", "probability"), ["id_review"], ["id_version"])
-    scorable = current.where(F.col("probability").isNotNull())
-    queue = top_per_group(scorable, ["id_claim_schema"], [F.round("probability", 9).desc(), F.col("id_review")], per_form)
+    riskiest_first = [F.round("probability", 9).desc(), F.col("id_review")]
+    queue = top_per_group(current.where("probability IS NOT NULL"), ["id_claim_schema"], riskiest_first, per_form)
     return queue.select("id_claim_schema", "place", *REVISION, "probability")
 
 

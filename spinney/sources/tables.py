@@ -74,8 +74,17 @@ def audit_schema() -> StructType:
 
 def in_header_names(roles: ColumnRoles) -> ColumnRoles:
     """The same audit roles, for columns named as in CSV headers."""
-    lists = {key: tuple(HEADER_NAMES[name] for name in getattr(roles, key)) for key in ("ignored", "dropped", "required")}
-    return replace(roles, label=HEADER_NAMES[roles.label], **lists)
+
+    def renamed(names: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple(HEADER_NAMES[name] for name in names)
+
+    return replace(
+        roles,
+        label=HEADER_NAMES[roles.label],
+        ignored=renamed(roles.ignored),
+        dropped=renamed(roles.dropped),
+        required=renamed(roles.required),
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

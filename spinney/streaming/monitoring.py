@@ -5,9 +5,11 @@ however long after the first it comes. The price is one small state entry per ``
 is spread evenly over the executors and kept on disk.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +40,7 @@ class Monitor:
 
     def start(self, scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Start the monitor on a stream of scores, or resume it if ``folder`` has been used before."""
-        rows = scores if self.counts_repeats else scores.dropDuplicates(["score_id"])
+        rows = scores if self.counts_repeats else _first_deliveries(scores)
         table = self.table(scores.sparkSession, folder)
         return start_upserting(self.aggregate(rows), table, every, large_state=not self.counts_repeats)
 
@@ -49,6 +51,22 @@ class Monitor:
         return self.table(spark, folder).read()
 
 
+def _first_deliveries(scores: DataFrame) -> DataFrame:
+    """Each ``score_id`` once.
+
+    A stream's ``dropDuplicates`` shuffles every row it is given, so all copies of a row would meet
+    in one task. Dropping copies within each Arrow batch first lets only one per batch through.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["score_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    needed = scores.select("score_id", "model_name", "scored_at", "prediction", "label")
+    return needed.mapInArrow(without_copies, needed.schema).dropDuplicates(["score_id"])
+
+
 def _confusion_cells(scores: DataFrame) -> DataFrame:
     cells = metrics.cell_counts(F.col("label"), F.col("prediction") == 1)
     counted = scores.where(metrics.is_judged()).groupBy("model_name").agg(*cells)

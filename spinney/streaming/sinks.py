@@ -11,8 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinney.sources.upsert_table import UpsertTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on the executors' disks, of which a batch uploads only its changes.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_appending(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -29,19 +35,20 @@ def start_upserting(
 ) -> StreamingQuery:
     """Upsert each batch's changed rows, after ``finish``. A replayed batch writes the same rows again.
 
-    With ``large_state``, state lives on the executors' disks instead of their heaps.
+    With ``large_state``, state is kept off the executors' heaps, unless the session says otherwise.
     """
     writer = _triggered(rows.writeStream, table.path, every).outputMode("update")
     writer = writer.foreachBatch(lambda batch, _: table.upsert(finish(batch)))
-    settings = rows.sparkSession.conf
-    if not large_state or settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    # A query copies the session's settings when it starts, so the change need not outlast that.
-    settings.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    session = rows.sparkSession.conf
+    unset = [key for key in _LARGE_STATE_SETTINGS if large_state and session.get(key, None) is None]
+    # A query copies the session's settings when it starts, so the changes need not outlast that.
+    for key in unset:
+        session.set(key, _LARGE_STATE_SETTINGS[key])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            session.unset(key)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -82,7 +82,9 @@ def _csv_lines(rows: list[dict], _: random.Random) -> list[dict]:
     header = ",".join(name for _, name, _, _ in AUDIT_COLUMNS)
     good = next(row["line"].strip() for row in rows[1:] if ",," not in row["line"] and '"' not in row["line"])
     fields = good.split(",")
-    changed = [",".join([*fields[:at], text, *fields[at + 1 :]]) for at in ODD_CSV_FIELDS for text in ODD_CSV_FIELDS[at]]
+    changed = [
+        ",".join([*fields[:at], text, *fields[at + 1 :]]) for at, texts in ODD_CSV_FIELDS.items() for text in texts
+    ]
     ragged = ["", "\r", "   ", "," * 49, '"' + good, good + good * 600, good[:40], header]
     all_quoted = ",".join(f'"{field}"' for field in fields)
     files = [

@@ -21,6 +21,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order, with doubles equal to nine digits."""
     assert [(field.name, _plain(field.type)) for field in actual.schema] == [

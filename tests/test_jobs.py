@@ -4,6 +4,7 @@ import bz2
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,14 +31,14 @@ from spinney.sources.tables import (
     read_keyed_table,
     read_table,
 )
-from tests.helpers import brute_force_auroc, rows_of, run_sql, session_settings
+from tests.helpers import brute_force_auroc, rows_of, run_sql, session_settings, sql_rows
 
 STRONGEST = {"confirmed_matches_alleged_injury", "i_27"}
 
 
 def usable_audits(data_dir):
-    sql = f"SELECT id_audit_ticket, has_qa_failure FROM claim_audits WHERE has_qa_failure IN (0, 1) AND {FINITE_FEATURES}"
-    return Counter(tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+    usable = f"has_qa_failure IN (0, 1) AND {FINITE_FEATURES}"
+    return Counter(sql_rows(f"SELECT id_audit_ticket, has_qa_failure FROM claim_audits WHERE {usable}", data_dir))
 
 
 def export(spark, data_dir, table, path, **options):
@@ -74,7 +75,8 @@ def test_diagnosis_from_files(spark, small_dir, tmp_path):
     assert found.aupr == pytest.approx(recall * precision + (1 - recall) * (precision + base_rate) / 2)
 
     assert report(spark, tmp_path, "rejected_lines").count() == found.n_lines - found.n_usable
-    assert [row[-1] for row in rows_of(report(spark, tmp_path, "confusion_matrix"))] == [found.tn, found.fp, found.fn, found.tp]
+    cells = rows_of(report(spark, tmp_path, "confusion_matrix"))
+    assert [cell[-1] for cell in cells] == [found.tn, found.fp, found.fn, found.tp]
     at_one = report(spark, tmp_path, "threshold_metrics").where("threshold = 1").first()
     assert at_one.f05 == pytest.approx(1.25 * precision * recall / (0.25 * precision + recall))
     assert [report(spark, tmp_path, name).count() for name in ("pr_curve", "roc_curve")] == [3, 4]
@@ -90,19 +92,26 @@ def test_diagnosis_of_one_class_has_no_areas(spark):
 def test_diagnosis_votes(spark, small_dir):
     rows = diagnosis.diagnosis_forest_votes(spark, small_dir).collect()
     points = {point["line_id"]: point for point in run_sql(BIOPSY_LABELED_POINTS, small_dir).to_pylist()}
-    assert sorted((row.line_id, row.label) for row in rows) == sorted((key, one["label"]) for key, one in points.items())
+    assert sorted(row[:2] for row in rows) == sorted((key, point["label"]) for key, point in points.items())
     tested = held_out(rows, "votes", "prediction")
     assert all(0 <= row.votes <= 20 and row.prediction == (row.votes > 10) for row in tested)
     assert sum(row.prediction == row.label for row in tested) > 0.85 * len(tested)
     votes = {(tuple(points[row.line_id]["features"]), row.votes) for row in tested}
     assert len(votes) == len(dict(votes))
 
+    curve = {point.threshold: point for point in diagnosis.diagnosis_vote_curves(spark, small_dir).collect()}
+    assert set(curve) == {row.votes for row in tested}
+    for threshold, point in curve.items():
+        flagged = [row.label for row in tested if row.votes >= threshold]
+        assert point.precision == pytest.approx(sum(flagged) / len(flagged))
+        assert point.recall == pytest.approx(sum(flagged) / sum(row.label for row in tested))
+
 
 def test_diagnosis_curves(spark, small_dir):
     points = diagnosis.diagnosis_probability_curves(spark, small_dir).orderBy(F.desc("threshold")).collect()
     rates = [(0, 0), *((point.fpr, point.recall) for point in points)]
     assert rates[-1] == (1, 1)
-    assert sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(rates, rates[1:], strict=False)) > 0.9
+    assert sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in pairwise(rates)) > 0.9
 
 
 def test_default_forest(spark, small_dir, tmp_path):
@@ -175,7 +184,7 @@ def test_both_learners_beat_the_majority_guess(spark, small_dir):
 def test_reloaded_pipeline_scores_every_revision_once(spark, awkward_dir, tmp_path):
     scores = audit_forest.train_save_and_score(spark, awkward_dir, output=str(tmp_path))
     sql = f"SELECT DISTINCT id_review, id_version, {FINITE_FEATURES} FROM pending_reviews"
-    expected = sorted(tuple(row.values()) for row in run_sql(sql, awkward_dir).to_pylist())
+    expected = sorted(sql_rows(sql, awkward_dir))
     assert sorted(row[:3] for row in rows_of(scores)) == expected
     assert scores.where("scorable <> (probability IS NOT NULL) OR prediction <> int(probability > 0.5)").isEmpty()
 
@@ -210,7 +219,8 @@ def test_boosting_takes_a_boolean_label(spark, name):
 
 
 def test_boosted_listing_counts_rows_exactly(spark, awkward_dir):
-    nodes = {(row.tree_no, row.node_no): row for row in audit_boosting.boosted_tree_listing(spark, awkward_dir).collect()}
+    listing = audit_boosting.boosted_tree_listing(spark, awkward_dir)
+    nodes = {(row.tree_no, row.node_no): row for row in listing.collect()}
     reached = {key: [] for key in nodes}
     for row in extract_examples(spark, awkward_dir).rows.collect():
         for tree in range(10):
@@ -247,7 +257,8 @@ def assert_one_tested_winner(candidates):
 def test_tuned_forest_from_compressed_csv(spark, small_dir, tmp_path):
     path = export(spark, small_dir, "claim_audits", tmp_path / "in", compression="bzip2")
     grid = param_grid(ForestParams(), impurity=["Gini", "entropy"], max_depth=[3, 7], num_trees=[5, 20])
-    candidates = searches.run_tuned_forest(spark, path, in_header_names(AUDIT_ROLES), grid, output=str(tmp_path)).collect()
+    roles = in_header_names(AUDIT_ROLES)
+    candidates = searches.run_tuned_forest(spark, path, roles, grid, output=str(tmp_path)).collect()
     assert sorted(row[:3] for row in candidates) == sorted((one.impurity, one.max_depth, one.num_trees) for one in grid)
     winner = assert_one_tested_winner(candidates)
     assert winner.n_train + winner.n_test == winner.n_usable == usable_audits(small_dir).total()
@@ -269,6 +280,12 @@ def test_boosting_search(spark, small_dir):
     assert_one_tested_winner(candidates)
 
 
+def test_a_candidate_that_cannot_split_loses_the_search(spark, awkward_dir):
+    grid = param_grid(ForestParams(num_trees=3), min_instances=[10_000, 2])
+    settings = dict(searches.forest_search_parameters(spark, awkward_dir, grid).collect())
+    assert (settings["minInstancesPerNode"], settings["featureSubsetStrategy"]) == ("2", "auto")
+
+
 def test_a_resumed_search_equals_an_unbroken_one(spark, tiny_dir, tmp_path):
     grid = param_grid(ForestParams(num_trees=3), max_depth=[2, 4])
     resumed = resumable_search.resumable_forest_search(spark, tiny_dir, grid, first_run_fits=2, output=str(tmp_path))
@@ -286,7 +303,8 @@ def test_a_resumed_search_equals_an_unbroken_one(spark, tiny_dir, tmp_path):
         return resumable_search.continue_search(examples, grid, str(tmp_path), seed=seed, max_fits=0).count()
 
     changed = replace(examples, rows=examples.rows.withColumn("i_2", 1 - F.col("i_2")))
-    assert [saved(examples, grid), saved(changed, grid), saved(examples, grid[:1]), saved(examples, grid, 1)] == [6, 0, 0, 0]
+    assert saved(examples, grid) == 6
+    assert saved(changed, grid) == saved(examples, grid[:1]) == saved(examples, grid, seed=1) == 0
 
 
 def test_command_line_trains_scores_and_evaluates(spark, tmp_path, monkeypatch, capsys):

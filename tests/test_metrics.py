@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -47,7 +48,7 @@ def diagnoses(spark):
         (curves.precision_by_threshold, [0.5, 0.666667, 0.666667, 0.571429, 0.625, 0.5]),
         (curves.recall_by_threshold, [0.2, 0.4, 0.8, 0.8, 1.0, 1.0]),
         (curves.f1_by_threshold, [0.285714, 0.5, 0.727273, 0.666667, 0.769231, 0.666667]),
-        (lambda counts: curves.fbeta_by_threshold(counts, 0.5), [0.384615, 0.588235, 0.689655, 0.606061, 0.675676, 5 / 9]),
+        (partial(curves.fbeta_by_threshold, beta=0.5), [0.384615, 0.588235, 0.689655, 0.606061, 0.675676, 0.555556]),
     ],
 )
 def test_rates_by_threshold(tie_counts, curve, expected):
@@ -194,7 +195,8 @@ def test_area_to_date_equals_pooling_the_months(spark):
 
 def test_running_totals_with_ties_and_a_null_group(spark):
     rows = [(None, 1.0, 1), (None, 1.0, 2), (None, math.inf, 4), ("a", -math.inf, 8), ("a", 0.0, 16)]
-    totals = running_totals(small_table(spark, rows, "key string, at double, x int"), by=["key"], order="at", sums=["x"])
+    table = small_table(spark, rows, "key string, at double, x int")
+    totals = running_totals(table, by=["key"], order="at", sums=["x"])
     assert sorted(map(tuple, totals.select("x", "x_running", "x_tied", "x_total").collect())) == [
         (1, 7, 3, 7),
         (2, 7, 3, 7),
