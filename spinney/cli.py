@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rows = read_csv(spark, options.input)
-    return audit_forest.default_forest(rows, _roles(options), seed=options.seed, keep=options.keep).save(options.output)
+    roles = _roles(options)
+    return audit_forest.run_default_forest(spark, options.input, roles, options.seed, options.keep, options.output)
 
 
 def _boost(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spinney", description="Train, tune, apply and evaluate tree ensembles.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(name: str, run: object, purpose: str, reads: str = "CSV files with a header") -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, purpose: str, reads: str = "CSV files with a header") -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=purpose, description=purpose)
         command.add_argument("input", help=reads)
         command.add_argument("output", help="a new folder for the results")

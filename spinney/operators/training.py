@@ -138,6 +138,8 @@ class BoostingParams(TreeParams):
 
 def fit_pipeline(df: DataFrame, stages: Sequence[Estimator | Transformer]) -> PipelineModel:
     """Fit the stages in order, each on the output of the one before."""
+    if df.isEmpty():
+        raise ValueError("there are no rows to train on")
     return Pipeline(stages=list(stages)).fit(df)
 
 

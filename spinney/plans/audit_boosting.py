@@ -16,7 +16,7 @@ from spinney.operators.training import BoostingParams, fit_pipeline, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples, extract_examples
 from spinney.plans.results import JobResult
 from spinney.sources.delimited import read_csv
-from spinney.sources.storage import checkpoint
+from spinney.sources.storage import checkpoint, require_new
 from spinney.sources.tables import EXTRACT_ROLES
 
 DEFAULT_BOOSTING = BoostingParams()
@@ -34,6 +34,7 @@ def run_boosted_trees(
     output: str | None = None,
 ) -> DataFrame:
     """Run :func:`boosted_trees` on CSV files with a header, save everything and return the result."""
+    require_new(spark, output)
     return boosted_trees(read_csv(spark, path), roles, seed=seed, keep=keep).save(output)
 
 

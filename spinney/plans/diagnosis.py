@@ -12,7 +12,7 @@ from spinney.operators.records import RecordLayout
 from spinney.operators.splits import ROW_KEY, assign_split, with_row_key
 from spinney.operators.training import ForestParams, train
 from spinney.plans.results import JobResult, figures
-from spinney.sources.storage import checkpoint, stage
+from spinney.sources.storage import checkpoint, require_new, stage
 from spinney.sources.tables import BIOPSY_LAYOUT, read_line_table
 from spinney.sources.text import read_positioned_lines, with_line_numbers
 
@@ -22,6 +22,7 @@ DIAGNOSIS_FOREST = ForestParams(num_trees=20, max_depth=3, impurity="gini")
 
 def run_diagnosis(spark: SparkSession, path: str, seed: int = DIAGNOSIS_SEED, output: str | None = None) -> DataFrame:
     """Do what :func:`forest_from_lines` does on headerless text files, and save everything."""
+    require_new(spark, output)
     lines = read_positioned_lines(spark, path).withColumn(ROW_KEY, F.xxhash64("line"))
     parsed = with_line_numbers(_parse(lines, BIOPSY_LAYOUT))
     # The key leaves out the file's name, so that renaming or moving the files keeps the split.

@@ -40,6 +40,12 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     return folder
 
 
+def require_new(spark: SparkSession, output: str | None) -> None:
+    """Refuse an output folder that is in use before hours of training go into finding that out."""
+    if output and (tables := finished_tables(spark, output)):
+        raise FileExistsError(f"{output} already holds {', '.join(tables)}; choose a new folder")
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames built on it stop working."""
     files, path = _file_system(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")

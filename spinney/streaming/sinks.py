@@ -53,9 +53,10 @@ def start_upserting(
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, the others are stopped."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

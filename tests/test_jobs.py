@@ -41,9 +41,10 @@ def usable_audits(data_dir):
     return Counter(sql_rows(f"SELECT id_audit_ticket, has_qa_failure FROM claim_audits WHERE {usable}", data_dir))
 
 
-def export(spark, data_dir, table, path, **options):
-    read_table(spark, data_dir, table).withColumnsRenamed(HEADER_NAMES).write.csv(str(path), header=True, **options)
-    return str(path)
+def export(spark, data_dir, table, **options):
+    path = storage.scratch_path(spark, table)
+    read_table(spark, data_dir, table).withColumnsRenamed(HEADER_NAMES).write.csv(path, header=True, **options)
+    return path
 
 
 def report(spark, folder, name):
@@ -60,10 +61,11 @@ def held_out(rows, *results):
 
 def test_diagnosis_from_files(spark, small_dir, tmp_path):
     lines = pq.read_table(f"{small_dir}/biopsy_lines.parquet")["line"].to_pylist()
+    out = tmp_path / "out"
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.data").write_bytes("".join(f"{line}\n" for line in lines[:3000]).encode())
     (tmp_path / "in" / "b.data.bz2").write_bytes(bz2.compress("".join(f"{line}\n" for line in lines[3000:]).encode()))
-    found = diagnosis.run_diagnosis(spark, str(tmp_path / "in"), output=str(tmp_path)).first()
+    found = diagnosis.run_diagnosis(spark, str(tmp_path / "in"), output=str(out)).first()
 
     labels = run_sql(BIOPSY_LABELED_POINTS, small_dir)["label"].to_pylist()
     assert (found.n_lines, found.n_usable, found.n_positive) == (len(lines), len(labels), sum(labels))
@@ -74,13 +76,15 @@ def test_diagnosis_from_files(spark, small_dir, tmp_path):
     assert found.auroc == pytest.approx((recall + found.tn / (found.tn + found.fp)) / 2)
     assert found.aupr == pytest.approx(recall * precision + (1 - recall) * (precision + base_rate) / 2)
 
-    assert report(spark, tmp_path, "rejected_lines").count() == found.n_lines - found.n_usable
-    cells = rows_of(report(spark, tmp_path, "confusion_matrix"))
+    assert report(spark, out, "rejected_lines").count() == found.n_lines - found.n_usable
+    cells = rows_of(report(spark, out, "confusion_matrix"))
     assert [cell[-1] for cell in cells] == [found.tn, found.fp, found.fn, found.tp]
-    at_one = report(spark, tmp_path, "threshold_metrics").where("threshold = 1").first()
+    at_one = report(spark, out, "threshold_metrics").where("threshold = 1").first()
     assert at_one.f05 == pytest.approx(1.25 * precision * recall / (0.25 * precision + recall))
-    assert [report(spark, tmp_path, name).count() for name in ("pr_curve", "roc_curve")] == [3, 4]
-    assert load_ensemble(spark, str(tmp_path / "model"), "diagnosis_forest").n_trees == 20
+    assert [report(spark, out, name).count() for name in ("pr_curve", "roc_curve")] == [3, 4]
+    assert load_ensemble(spark, str(out / "model"), "diagnosis_forest").n_trees == 20
+    with pytest.raises(FileExistsError, match="choose a new folder"):
+        diagnosis.run_diagnosis(spark, str(tmp_path / "in"), output=str(out))
 
 
 def test_diagnosis_of_one_class_has_no_areas(spark):
@@ -198,7 +202,7 @@ def test_reloaded_pipeline_scores_every_revision_once(spark, awkward_dir, tmp_pa
 
 
 def test_boosting_decodes_a_majority_positive_label(spark, small_dir, tmp_path):
-    path = export(spark, small_dir, "claim_audits_clean", tmp_path / "in")
+    path = export(spark, small_dir, "claim_audits_clean")
     rows = audit_boosting.run_boosted_trees(spark, path, in_header_names(EXTRACT_ROLES), output=str(tmp_path)).collect()
     assert {(row.HasQAFailure, row.label_index) for row in rows} == {("yes", 0), ("no", 1)}
     tested = held_out(rows, "prediction", "predicted_label")
@@ -218,6 +222,18 @@ def test_boosting_takes_a_boolean_label(spark, name):
     assert rows_of(tested.distinct()) == [(False, 1, "false", 0.0), (True, 0, "true", 0.0)]
 
 
+def test_boosting_on_a_single_label_predicts_it(spark):
+    rows = spark.range(100).selectExpr("id AS x", "'yes' AS y")
+    roles = ColumnRoles("y", classes=("no", "yes"))
+    tested = audit_boosting.boosted_trees(rows, roles, params=BoostingParams(num_trees=2)).table.where("split = 'test'")
+    assert rows_of(tested.select("predicted_label", "test_error").distinct()) == [("yes", 0)]
+
+
+def test_training_on_no_rows_says_so(spark, empty_dir):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        audit_forest.forest_feature_importances(spark, empty_dir)
+
+
 def test_boosted_listing_counts_rows_exactly(spark, awkward_dir):
     listing = audit_boosting.boosted_tree_listing(spark, awkward_dir)
     nodes = {(row.tree_no, row.node_no): row for row in listing.collect()}
@@ -255,7 +271,7 @@ def assert_one_tested_winner(candidates):
 
 
 def test_tuned_forest_from_compressed_csv(spark, small_dir, tmp_path):
-    path = export(spark, small_dir, "claim_audits", tmp_path / "in", compression="bzip2")
+    path = export(spark, small_dir, "claim_audits", compression="bzip2")
     grid = param_grid(ForestParams(), impurity=["Gini", "entropy"], max_depth=[3, 7], num_trees=[5, 20])
     roles = in_header_names(AUDIT_ROLES)
     candidates = searches.run_tuned_forest(spark, path, roles, grid, output=str(tmp_path)).collect()

@@ -72,6 +72,16 @@ def test_one_huge_group_in_a_narrow_range_is_spread_over_tasks(spark):
     assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 200_000 / 16
 
 
+def test_curves_survive_losing_the_input_and_all_cached_blocks(spark, tmp_path):
+    source = tmp_path / "scores"
+    spark.range(1000).selectExpr("int(id % 2) AS label", "id / 7 AS score").write.parquet(str(source))
+    counts = curves.threshold_counts(spark.read.parquet(str(source)))
+    for file in source.glob("*.parquet"):
+        file.write_bytes(b"")
+    spark.catalog.clearCache()
+    assert counts.agg(F.max("tp"), F.max("point_no")).first() == (500, 1000)
+
+
 def test_a_large_join_side_is_not_broadcast(spark, capsys):
     for limit, strategy in [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")]:
         assert strategy in plan_of(spark.range(1000).join(broadcast_if_small(spark.range(100), limit), "id"), capsys)
