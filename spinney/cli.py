@@ -15,7 +15,7 @@ from spinney.plans import audit_boosting, audit_forest, diagnosis, intake, searc
 from spinney.plans.preparation import AUDIT_SEED
 from spinney.sources.delimited import read_csv
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.storage import clear_scratch, write_table
+from spinney.sources.storage import clear_scratch, require_new, write_table
 from spinney.sources.tables import AUDIT_ROLES, in_header_names
 
 
@@ -26,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("spinney").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"spinney {options.job}").getOrCreate()
     try:
+        require_new(spark, options.output)
         options.run(spark, options).show(truncate=40)
     finally:
         clear_scratch(spark)
@@ -40,24 +41,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    roles = _roles(options)
-    return audit_forest.run_default_forest(spark, options.input, roles, options.seed, options.keep, options.output)
+    job = audit_forest.default_forest(_read(spark, options), _roles(options), seed=options.seed, keep=options.keep)
+    return job.save(options.output)
 
 
 def _boost(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    roles = _roles(options)
-    return audit_boosting.run_boosted_trees(spark, options.input, roles, options.seed, options.keep, options.output)
+    job = audit_boosting.boosted_trees(_read(spark, options), _roles(options), seed=options.seed, keep=options.keep)
+    return job.save(options.output)
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     grid = param_grid(ForestParams(), **{axis: getattr(options, axis) for axis in searches.FOREST_AXES})
-    result = searches.run_tuned_forest(spark, options.input, _roles(options), grid, options.seed, options.output)
-    return result.orderBy(["is_best", "cv_auroc"], ascending=False)
+    job = searches.tune(_read(spark, options), _roles(options), grid, seed=options.seed, name="tuned_forest")
+    candidates = job.save(options.output).orderBy(["is_best", "cv_auroc"], ascending=False)
+    return candidates.select(*searches.FOREST_AXES, "cv_auroc", "test_accuracy", "test_auroc", "test_aupr")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model = load_ensemble(spark, options.model, options.name)
-    return write_table(scoring.score(model, read_csv(spark, options.input)), options.output)
+    return write_table(scoring.score(model, _read(spark, options)), options.output)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -65,9 +67,14 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(metrics.evaluation_report(spark.read.parquet(options.input), **columns), options.output)
 
 
+def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.parquet(options.input) if options.parquet else read_csv(spark, options.input)
+
+
 def _roles(options: argparse.Namespace) -> ColumnRoles:
-    """The roles of an audit export, or with ``--label`` those that the options spell out."""
-    roles = ColumnRoles(options.label) if options.label else in_header_names(AUDIT_ROLES)
+    """The roles of audits, or with ``--label`` only those that the options spell out."""
+    audit_roles = AUDIT_ROLES if options.parquet else in_header_names(AUDIT_ROLES)
+    roles = ColumnRoles(options.label) if options.label else audit_roles
     return replace(
         roles,
         ignored=(*roles.ignored, *options.ignore, *getattr(options, "keep", ())),
@@ -95,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     boost = job("boost", _boost, "train and test gradient-boosted trees")
     tune = job("tune", _tune, "choose a random forest by cross-validation")
     for command in (forest, boost, tune):
-        command.add_argument("--label", help="the label column; by default the input is an audit export")
+        command.add_argument("--label", help="the label column; by default the input holds audits")
         command.add_argument("--classes", nargs=2, default=(0, 1), metavar=("NEGATIVE", "POSITIVE"))
         command.add_argument("--ignore", nargs="+", default=(), help="columns that are not features")
         command.add_argument("--require", nargs="+", default=(), help="leave out rows where these are null")
@@ -109,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="the folder of the two model tables")
     score.add_argument("--name", required=True, help="the model's name in them")
 
+    for command in (forest, boost, tune, score):
+        command.add_argument("--parquet", action="store_true", help="the input is a Parquet table instead")
+
     evaluate = job("evaluate", _evaluate, "accuracy and both areas of scored rows", "a Parquet table")
     evaluate.add_argument("--label", default="label")
     evaluate.add_argument("--prediction", default="prediction")

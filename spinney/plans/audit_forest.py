@@ -16,7 +16,6 @@ from spinney.operators.training import BoostingParams, ForestParams, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples
 from spinney.plans.results import JobResult
 from spinney.plans.review_scoring import REVISION
-from spinney.sources.delimited import read_csv
 from spinney.sources.model_store import as_model_tables
 from spinney.sources.storage import cached, checkpoint, output_folder, require_new, write_table
 from spinney.sources.tables import AUDIT_ROLES, read_keyed_table, read_table
@@ -52,19 +51,6 @@ def default_forest(
     return JobResult("default_forest", union_all([examples.train.select(*shown), scored]), reports, forest)
 
 
-def run_default_forest(
-    spark: SparkSession,
-    path: str,
-    roles: ColumnRoles,
-    seed: int = AUDIT_SEED,
-    keep: Sequence[str] = (),
-    output: str | None = None,
-) -> DataFrame:
-    """Run :func:`default_forest` on CSV files with a header, save everything and return the result."""
-    require_new(spark, output)
-    return default_forest(read_csv(spark, path), roles, seed=seed, keep=keep).save(output)
-
-
 def qa_default_forest_job(
     spark: SparkSession,
     data_dir: str,
