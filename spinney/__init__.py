@@ -12,8 +12,8 @@ from spinney.operators.training import BoostingParams, ForestParams, train, trai
 from spinney.operators.tuning import best_params, cross_validate, param_grid
 from spinney.sources.delimited import read_csv
 from spinney.sources.model_store import load_ensemble, save_ensemble
-from spinney.sources.storage import clear_scratch
 from spinney.sources.text import read_lines
+from spinney.storage import clear_scratch
 
 __all__ = [
     "BoostingParams",

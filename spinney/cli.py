@@ -15,8 +15,8 @@ from spinney.plans import audit_boosting, audit_forest, diagnosis, intake, searc
 from spinney.plans.preparation import AUDIT_SEED
 from spinney.sources.delimited import read_csv
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.storage import clear_scratch, require_new, write_table
 from spinney.sources.tables import AUDIT_ROLES, in_header_names
+from spinney.storage import clear_scratch, require_new, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from spinney.functions.rates import pair_share
 from spinney.operators import curves, metrics
 from spinney.operators.frames import latest_per_key, small_table, with_every_key
 from spinney.operators.running import running_totals
-from spinney.sources.storage import checkpoint
+from spinney.storage import checkpoint
 
 
 def monthly_evaluation(

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from spinney.functions.columns import ratio, unquoted
 from spinney.operators.frames import union_all
-from spinney.sources.storage import scratch_path
+from spinney.storage import scratch_path
 
 FOREST, BOOSTED = "forest", "boosted"
 

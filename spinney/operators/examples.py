@@ -28,7 +28,7 @@ RESERVED_NAMES = frozenset(
 
 @dataclass(frozen=True)
 class Examples:
-    """Usable ``rows``, with ``ROW_KEY``, ``GIVEN_LABEL`` and a 0/1 ``label``, and the ``unusable`` ones."""
+    """Usable ``rows``, with the ``features`` and a 0/1 ``label``, and a report of the ``unusable`` ones."""
 
     rows: DataFrame
     features: list[str]
@@ -62,8 +62,8 @@ class Examples:
 def prepare_examples(df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> Examples:
     """Check the features, and separate rows with a known class and finite features from the rest.
 
-    Only the features, the label and the ``keep`` columns are carried along. Input without a
-    ``ROW_KEY``, such as CSV, is read once and staged in that narrow form for all later passes.
+    Only the features, the ``keep`` columns and the label, as ``GIVEN_LABEL``, are carried along. Input
+    without a ``ROW_KEY``, such as CSV, is read once and staged in that narrow form for all later passes.
     """
     features = feature_columns(df.drop(ROW_KEY), roles)
     label = label_code(df, roles)

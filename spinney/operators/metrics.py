@@ -15,7 +15,7 @@ from spinney.functions.columns import column, ratio
 from spinney.functions.rates import f_beta, pair_share
 from spinney.operators import curves
 from spinney.operators.frames import planned_partitions
-from spinney.sources.storage import broadcast_if_small
+from spinney.storage import broadcast_if_small
 
 BINARY = (0, 1)
 

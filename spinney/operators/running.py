@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.operators.frames import planned_partitions
-from spinney.sources.storage import broadcast_if_small, checkpoint
+from spinney.storage import broadcast_if_small, checkpoint
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384

@@ -10,9 +10,10 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.columns import column
+from spinney.functions.columns import column, ratio
 from spinney.functions.hashing import BUCKETS, hash_bucket, keyed_draw
-from spinney.sources.storage import stage
+from spinney.operators.frames import small_table, with_every_key
+from spinney.storage import stage
 
 ROW_KEY = "_row_key"
 TRAIN, TEST = "train", "test"
@@ -53,6 +54,23 @@ def train_test_split(
     return [rows.where(bucket.between(low, high - 1)).select(*map(column, df.columns)) for low, high in pairwise(edges)]
 
 
+def leakage(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key column of split rows: the ``n_test`` rows that have a value, and those whose value is trained on."""
+    values = F.array(*[column(key).cast("string") for key in keys])
+    in_test = F.col("split") == TEST
+    counts = (
+        df.select("split", F.posexplode(values).alias("position", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("position", "value")
+        .agg(F.count_if(in_test).alias("n_test"), F.bool_or(~in_test).alias("is_trained_on"))
+        .groupBy("position")
+        .agg(F.sum("n_test").alias("n_test"), F.sum(F.when(F.col("is_trained_on"), F.col("n_test"))).alias("n_leaked"))
+    )
+    names = small_table(df.sparkSession, enumerate(keys), "position int, key_column string")
+    leaked = with_every_key(names, counts, zero=["n_test", "n_leaked"]).drop("position")
+    return leaked.withColumn("leaked_share", ratio(F.col("n_leaked"), F.col("n_test")))
+
+
 def assign_folds(df: DataFrame, key: str, *, seed: int, folds: int = 3) -> DataFrame:
     """Append ``fold``, from 0. The draw is independent of the split with the same seed."""
     if folds < 2:

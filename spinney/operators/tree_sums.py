@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import compiled_apart, quoted
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import check_features, has_usable_features
-from spinney.sources.storage import checkpoint
+from spinney.storage import checkpoint
 
 MAX_INLINE_NODES = 8_000
 MAX_INLINE_DEPTH = 30

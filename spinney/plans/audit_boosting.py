@@ -16,8 +16,8 @@ from spinney.operators.training import BoostingParams, fit_pipeline, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples, extract_examples
 from spinney.plans.results import JobResult
 from spinney.sources.delimited import read_csv
-from spinney.sources.storage import checkpoint, require_new
 from spinney.sources.tables import EXTRACT_ROLES
+from spinney.storage import checkpoint, require_new
 
 DEFAULT_BOOSTING = BoostingParams()
 

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
+from spinney.functions.hashing import keyed_draw
 from spinney.operators import inspection, metrics, scoring
 from spinney.operators.ensembles import export_ensemble, features_of
 from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles, has_usable_features
 from spinney.operators.frames import concurrently, small_table, union_all
+from spinney.operators.splits import ROW_KEY
 from spinney.operators.training import BoostingParams, ForestParams, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples
-from spinney.plans.results import JobResult
+from spinney.plans.results import JobResult, figures
 from spinney.plans.review_scoring import REVISION
 from spinney.sources.model_store import as_model_tables
-from spinney.sources.storage import cached, checkpoint, output_folder, require_new, write_table
 from spinney.sources.tables import AUDIT_ROLES, read_keyed_table, read_table
+from spinney.storage import cached, checkpoint, output_folder, require_new, write_table
 
 DEFAULT_FOREST = ForestParams()
 
@@ -123,6 +125,29 @@ def forest_feature_elimination(
     )
 
 
+def forest_learning_curve(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 100), seed: int = AUDIT_SEED
+) -> DataFrame:
+    """Held-out quality of forests trained on nested shares of the training rows.
+
+    A curve that is still rising says that more audits would help; a flat one that a cut-down
+    extract does as well for less.
+    """
+    examples = audit_examples(spark, data_dir).split(seed)
+    percentile = (keyed_draw(F.col(ROW_KEY), f"share:{seed}") % 100).alias("_percentile")
+    with cached(examples.train.select("label", *examples.features, percentile)) as training:
+
+        def held_out_scores(percent: int) -> DataFrame:
+            rows = training.where(F.col("_percentile") < percent)
+            scored = scoring.score(train(rows, examples.features, DEFAULT_FOREST, seed=seed), examples.test)
+            size = [F.lit(percent).alias("train_percent"), *figures(n_train=rows.count())]
+            return scored.select(*size, "label", "probability", "prediction")
+
+        scores = union_all(concurrently(spark, held_out_scores, percents))
+    report = metrics.evaluation_report(scores, score="probability", by=["train_percent", "n_train"])
+    return report.withColumnRenamed("n_rows", "n_test").drop("n_positive")
+
+
 def forest_versus_boosting(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
     """A forest, boosted trees and always guessing the commoner class, judged on the same test rows."""
     examples = audit_examples(spark, data_dir).split(seed)

@@ -12,9 +12,9 @@ from spinney.operators.records import RecordLayout
 from spinney.operators.splits import ROW_KEY, assign_split, with_row_key
 from spinney.operators.training import ForestParams, train
 from spinney.plans.results import JobResult, figures
-from spinney.sources.storage import checkpoint, require_new, stage
 from spinney.sources.tables import BIOPSY_LAYOUT, read_line_table
 from spinney.sources.text import read_positioned_lines, with_line_numbers
+from spinney.storage import checkpoint, require_new, stage
 
 DIAGNOSIS_SEED = 5043
 DIAGNOSIS_FOREST = ForestParams(num_trees=20, max_depth=3, impurity="gini")

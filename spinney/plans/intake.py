@@ -7,7 +7,6 @@ from spinney.operators import comparison, features, records
 from spinney.operators.features import ColumnRoles
 from spinney.operators.frames import concurrently
 from spinney.sources import delimited
-from spinney.sources.storage import output_folder, write_table
 from spinney.sources.tables import (
     AUDIT_ROLES,
     BIOPSY_LAYOUT,
@@ -16,6 +15,7 @@ from spinney.sources.tables import (
     read_line_table,
     read_table,
 )
+from spinney.storage import output_folder, write_table
 
 _LINE_PLACE = ["line_id", "file_name", "line_no"]
 

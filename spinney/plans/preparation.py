@@ -7,12 +7,13 @@ from spinney.functions.hashing import hash_bucket
 from spinney.operators import labels, splits
 from spinney.operators.examples import Examples, prepare_examples
 from spinney.operators.frames import concurrently, union_all
-from spinney.sources.storage import output_folder, write_table
 from spinney.sources.tables import AUDIT_ROLES, EXTRACT_ROLES, read_keyed_table, read_table
+from spinney.storage import output_folder, write_table
 
 AUDIT_SEED = 1234
 TICKET = "id_audit_ticket"
 LABEL = AUDIT_ROLES.label
+RELATIVE_KEYS = (TICKET, "id_review", "id_claim", "id_exposed")
 
 
 def audit_examples(spark: SparkSession, data_dir: str) -> Examples:
@@ -49,6 +50,16 @@ def seeded_train_test_split(spark: SparkSession, data_dir: str, seed: int = AUDI
     return audits.select(TICKET, "id_review", LABEL, "split")
 
 
+def split_leakage(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
+    """How many usable test rows share a ticket, review, claim or claimant with a training row.
+
+    Training jobs draw every row on its own, so relatives can land on both sides and flatter the test
+    metrics. A large ``leaked_share`` is a reason to split by that column instead.
+    """
+    audits = prepare_examples(read_keyed_table(spark, data_dir, "claim_audits"), AUDIT_ROLES, keep=RELATIVE_KEYS)
+    return splits.leakage(audits.split(seed).rows, RELATIVE_KEYS)
+
+
 def keyed_train_test_split(
     spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED, output: str | None = None
 ) -> DataFrame:

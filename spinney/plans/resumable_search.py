@@ -16,7 +16,7 @@ from spinney.operators.splits import ROW_KEY, assign_folds
 from spinney.operators.training import ForestParams, TreeParams, train
 from spinney.operators.tuning import param_grid
 from spinney.plans.preparation import AUDIT_SEED, audit_examples
-from spinney.sources.storage import cached, finished_tables, output_folder, write_table
+from spinney.storage import cached, finished_tables, output_folder, write_table
 
 log = logging.getLogger(__name__)
 

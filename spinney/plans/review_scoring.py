@@ -11,9 +11,9 @@ from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import has_usable_features, unusable_rows
 from spinney.operators.frames import concurrently, latest_per_key, top_per_group, union_all
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.storage import output_folder, write_table
 from spinney.sources.tables import BIOPSY_LAYOUT, read_line_table, read_table
 from spinney.sources.upsert_table import UpsertTable
+from spinney.storage import output_folder, write_table
 
 REVISION = ["id_review", "id_version"]
 QA_FORESTS = ("qa_forest", "qa_forest_wide")

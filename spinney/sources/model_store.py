@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.frames import small_table
-from spinney.sources.storage import write_table
 from spinney.sources.tables import read_table
+from spinney.storage import write_table
 
 _MODELS, _NODES = "ensembles", "ensemble_nodes"
 

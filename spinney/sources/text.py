@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.text import without_carriage_return
 from spinney.operators.running import BLOCK, SEQUENCE, number_blocks
-from spinney.sources.storage import stage
+from spinney.storage import stage
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinney.operators.frames import latest_per_key, small_table, union_all
-from spinney.sources.storage import finished_tables, write_table
+from spinney.storage import finished_tables, write_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 

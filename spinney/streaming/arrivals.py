@@ -10,9 +10,9 @@ from spinney.operators.ensembles import Ensemble
 from spinney.operators.frames import latest_per_key
 from spinney.operators.records import RecordLayout
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.storage import output_folder
 from spinney.sources.tables import BIOPSY_LAYOUT, stream_table, without_line_endings
 from spinney.sources.upsert_table import UpsertTable
+from spinney.storage import output_folder
 from spinney.streaming.sinks import start_appending, start_upserting, wait_for
 
 

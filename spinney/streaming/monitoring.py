@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinney.functions.columns import ratio
 from spinney.operators import curves, metrics
-from spinney.sources.storage import output_folder
 from spinney.sources.tables import stream_table
 from spinney.sources.upsert_table import UpsertTable
+from spinney.storage import output_folder
 from spinney.streaming.sinks import start_upserting, wait_for
 
 CUT_OFF_STEPS = 20

@@ -74,7 +74,7 @@ def _as_files(files: dict[str, list[str]]) -> list[dict]:
 
 def _biopsy_lines(rows: list[dict], _: random.Random) -> list[dict]:
     ordinary = [row["line"] for row in rows[:200]]
-    files = [ODD_BIOPSY_LINES + ordinary, [""], ordinary[:3], ODD_BIOPSY_LINES[::-1], ordinary[:1]]
+    files = [ODD_BIOPSY_LINES + ordinary, [""], ordinary[:3], ODD_BIOPSY_LINES[::-1], ["\ufeff" + ordinary[0]]]
     return _as_files(dict(zip(ODD_FILE_NAMES, files, strict=True)))
 
 

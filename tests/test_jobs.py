@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinney import cli
+from spinney import cli, storage
 from spinney.operators import scoring
 from spinney.operators.ensembles import features_of
 from spinney.operators.features import ColumnRoles
@@ -20,7 +20,6 @@ from spinney.operators.tuning import param_grid
 from spinney.plans import audit_boosting, audit_forest, diagnosis, resumable_search, searches
 from spinney.plans.intake_sql import BIOPSY_LABELED_POINTS, FINITE_FEATURES
 from spinney.plans.preparation import audit_examples, extract_examples
-from spinney.sources import storage
 from spinney.sources.model_store import load_ensemble
 from spinney.sources.tables import (
     AUDIT_FEATURES,
@@ -173,6 +172,14 @@ def test_feature_elimination(spark, small_dir):
         assert step.test_auroc > 0.78
 
 
+def test_learning_curve_trains_on_growing_shares_and_tests_on_the_same_rows(spark, small_dir):
+    points = audit_forest.forest_learning_curve(spark, small_dir, percents=(2, 50, 100)).orderBy("n_train").collect()
+    sizes = audit_examples(spark, small_dir).split(1234).sizes()
+    assert [point.n_test for point in points] == [sizes["n_test"]] * 3
+    assert [point.n_train / sizes["n_train"] for point in points] == pytest.approx([0.02, 0.5, 1], abs=0.02)
+    assert points[-1].auroc > max(points[0].auroc, 0.8)
+
+
 def test_both_learners_beat_the_majority_guess(spark, small_dir):
     found = {row.learner: row for row in audit_forest.forest_versus_boosting(spark, small_dir).collect()}
     guess = found.pop("majority")

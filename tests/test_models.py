@@ -16,7 +16,7 @@ from spinney.operators.splits import assign_folds
 from spinney.operators.training import BoostingParams, ForestParams, train, train_forest, train_gbt
 from spinney.plans.searches import DEEP_FOREST_GRID, FOREST_GRID
 from spinney.sources.model_store import as_model_tables, load_ensemble, save_ensemble
-from spinney.sources.storage import checkpoint
+from spinney.storage import checkpoint
 from tests.helpers import brute_force_auroc, leaf_reached, rows_of, trees_of
 
 FEATURES = ["x:1", "x.2", "flag", "constant"]

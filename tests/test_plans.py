@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spinney.operators import curves, running, scoring
 from spinney.plans import intake, model_reports, preparation, review_scoring, score_reports
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.storage import broadcast_if_small, checkpoint
 from spinney.sources.tables import AUDIT_FEATURES, read_table
+from spinney.storage import broadcast_if_small, checkpoint
 from tests.helpers import plan_of
 
 
