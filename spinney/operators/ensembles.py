@@ -72,7 +72,10 @@ def features_of(pipeline: PipelineModel) -> list[str]:
 
 
 def export_ensemble(spark: SparkSession, pipeline: PipelineModel, class_labels: Sequence[object] = (0, 1)) -> Ensemble:
-    """The trees of a fitted pipeline. Python can only reach them by saving the model."""
+    """The trees of a fitted pipeline, which Python can only reach by saving the model.
+
+    Class thresholds are not part of the trees; compare the ensemble's ``probability`` with them.
+    """
     classifier = classifier_of(pipeline)
     path = scratch_path(spark, "model")
     classifier.write().session(spark).save(path)

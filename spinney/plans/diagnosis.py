@@ -9,6 +9,7 @@ from spinney.operators.ensembles import export_ensemble
 from spinney.operators.examples import Examples
 from spinney.operators.frames import union_all
 from spinney.operators.records import RecordLayout
+from spinney.operators.running import SEQUENCE
 from spinney.operators.splits import ROW_KEY, assign_split, with_row_key
 from spinney.operators.training import ForestParams, train
 from spinney.plans.results import JobResult, figures
@@ -23,11 +24,8 @@ DIAGNOSIS_FOREST = ForestParams(num_trees=20, max_depth=3, impurity="gini")
 def run_diagnosis(spark: SparkSession, path: str, seed: int = DIAGNOSIS_SEED, output: str | None = None) -> DataFrame:
     """Do what :func:`forest_from_lines` does on headerless text files, and save everything."""
     require_new(spark, output)
-    lines = read_positioned_lines(spark, path).withColumn(ROW_KEY, F.xxhash64("line"))
-    parsed = with_line_numbers(_parse(lines, BIOPSY_LAYOUT))
-    # The key leaves out the file's name, so that renaming or moving the files keeps the split.
-    parsed = assign_split(parsed.withColumn(ROW_KEY, F.concat_ws(":", "line_no", ROW_KEY)), ROW_KEY, seed=seed)
-    return _diagnose(parsed, BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed).save(output)
+    parsed = assign_split(_parse(read_positioned_lines(spark, path), BIOPSY_LAYOUT), SEQUENCE, seed=seed)
+    return _diagnose(with_line_numbers(parsed), BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed).save(output)
 
 
 def forest_from_lines(
