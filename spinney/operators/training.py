@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spinney.functions.columns import column
 from spinney.operators.features import assembler, check_features
@@ -23,6 +23,9 @@ FEATURE_SUBSETS = ("auto", "all", "sqrt", "log2", "onethird")
 # need not be sent to the executors again for every level.
 NODE_CACHE_DEPTH = 6
 
+# About as many training rows as one task should get.
+ROWS_PER_TASK = 500_000
+
 # Declaring both classes spares Spark a pass to count them, and lets one of them be absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -136,6 +139,15 @@ class BoostingParams(TreeParams):
         ]
 
 
+def fits_at_once(spark: SparkSession, n_rows: int, limit: int) -> int:
+    """How many fits on ``n_rows`` to run side by side.
+
+    That only pays while one fit leaves cores idle, and each fit caches its own copy of the rows.
+    """
+    tasks_per_fit = 1 + n_rows // ROWS_PER_TASK
+    return max(1, min(limit, 2 * spark.sparkContext.defaultParallelism // tasks_per_fit))
+
+
 def fit_pipeline(df: DataFrame, stages: Sequence[Estimator | Transformer]) -> PipelineModel:
     """Fit the stages in order, each on the output of the one before."""
     if df.isEmpty():

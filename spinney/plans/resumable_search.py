@@ -13,7 +13,7 @@ from spinney.operators import metrics, scoring
 from spinney.operators.examples import Examples
 from spinney.operators.frames import concurrently, small_table
 from spinney.operators.splits import ROW_KEY, assign_folds
-from spinney.operators.training import ForestParams, TreeParams, train
+from spinney.operators.training import ROWS_PER_TASK, ForestParams, TreeParams, fits_at_once, train
 from spinney.operators.tuning import param_grid
 from spinney.plans.preparation import AUDIT_SEED, audit_examples
 from spinney.storage import cached, finished_tables, output_folder, write_table
@@ -22,10 +22,6 @@ log = logging.getLogger(__name__)
 
 SMALL_FOREST_GRID = param_grid(ForestParams(), impurity=("gini", "entropy"), max_depth=(3, 5))
 
-# A forest's bootstrap samples depend on how its rows are partitioned and ordered. Fixing both by
-# the data alone makes a fit come out the same after a restart, on a cluster of any size.
-ROWS_PER_PARTITION = 500_000
-
 _RESULT_SCHEMA = "candidate int, fold int, auroc double, n_held_out bigint, n_usable bigint, run_no int"
 
 
@@ -61,7 +57,9 @@ def continue_search(
     missing = [(number, fold) for number in range(len(grid)) for fold in range(folds) if (number, fold) not in done]
     log.info("run %d: %d results are saved and %d missing", run_no, len(done), len(missing))
 
-    with cached(rows.repartition(1 + n_usable // ROWS_PER_PARTITION, ROW_KEY).sortWithinPartitions(*columns)) as fixed:
+    # A forest's bootstrap samples depend on how its rows are partitioned and ordered. Fixing both by
+    # the data alone makes a fit come out the same after a restart, on a cluster of any size.
+    with cached(rows.repartition(1 + n_usable // ROWS_PER_TASK, ROW_KEY).sortWithinPartitions(*columns)) as fixed:
 
         def fit(unit: tuple[int, int]) -> None:
             number, fold = unit
@@ -71,7 +69,7 @@ def continue_search(
             result = (number, fold, area.auroc, area.n_positive + area.n_negative, n_usable, run_no)
             write_table(small_table(spark, [result], _RESULT_SCHEMA), f"{home}/{number}-{fold}-{uuid.uuid4().hex}")
 
-        concurrently(spark, fit, missing[:max_fits], parallelism)
+        concurrently(spark, fit, missing[:max_fits], fits_at_once(spark, n_usable, parallelism))
     return _saved_results(spark, home)
 
 

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.frames import small_table
-from spinney.sources.tables import read_table
 from spinney.storage import write_table
 
-_MODELS, _NODES = "ensembles", "ensemble_nodes"
+_MODELS, _NODES = "ensembles.parquet", "ensemble_nodes.parquet"
+_MODEL_SCHEMA = "model_name string, kind string, feature_names array<string>, class_labels array<string>"
+_NODE_SCHEMA = (
+    "model_name string, tree_no int, node_no int, tree_weight double, feature_no int, threshold double, "
+    "left_no int, right_no int, n_rows bigint, node_value double, gain double"
+)
 
 
 def read_model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The table of models and the table of their nodes."""
-    return read_table(spark, folder, _MODELS), read_table(spark, folder, _NODES)
+    models = spark.read.schema(_MODEL_SCHEMA).parquet(f"{folder}/{_MODELS}")
+    return models, spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/{_NODES}")
 
 
 def load_ensemble(spark: SparkSession, folder: str, name: str) -> Ensemble:
@@ -27,16 +32,13 @@ def load_ensemble(spark: SparkSession, folder: str, name: str) -> Ensemble:
 
 def as_model_tables(model: Ensemble, name: str) -> tuple[DataFrame, DataFrame]:
     """The rows that stand for a model in the two tables."""
-    summary = small_table(
-        model.nodes.sparkSession,
-        [(name, model.kind, list(model.feature_names), list(model.class_labels))],
-        "model_name string, kind string, feature_names array<string>, class_labels array<string>",
-    )
+    row = (name, model.kind, list(model.feature_names), list(model.class_labels))
+    summary = small_table(model.nodes.sparkSession, [row], _MODEL_SCHEMA)
     return summary, model.nodes.select(F.lit(name).alias("model_name"), "*")
 
 
 def save_ensemble(model: Ensemble, folder: str, name: str) -> None:
     """Write a model to new tables in ``folder``. The nodes go first, so a listed model is whole."""
     summary, nodes = as_model_tables(model, name)
-    write_table(nodes, f"{folder}/{_NODES}.parquet")
-    write_table(summary, f"{folder}/{_MODELS}.parquet")
+    write_table(nodes, f"{folder}/{_NODES}")
+    write_table(summary, f"{folder}/{_MODELS}")

@@ -13,7 +13,7 @@ from spinney.operators import inspection, scoring, tree_sums, tuning
 from spinney.operators.ensembles import classifier_of, export_ensemble, merge_forests, with_depth_cuts
 from spinney.operators.frames import small_table
 from spinney.operators.splits import assign_folds
-from spinney.operators.training import BoostingParams, ForestParams, train, train_forest, train_gbt
+from spinney.operators.training import BoostingParams, ForestParams, fits_at_once, train, train_forest, train_gbt
 from spinney.plans.searches import DEEP_FOREST_GRID, FOREST_GRID
 from spinney.sources.model_store import as_model_tables, load_ensemble, save_ensemble
 from spinney.storage import checkpoint
@@ -223,6 +223,10 @@ def test_a_search_in_batches_counts_each_tree_once(spark, monkeypatch, noisy):
     assert (settings["numTrees"], settings["maxBins"], settings["seed"]) == (str(search.best.num_trees), "32", "3")
 
 
+def test_fits_run_side_by_side_only_while_cores_are_idle(spark):
+    assert [fits_at_once(spark, n_rows, limit=2) for n_rows in (1000, 10**12)] == [2, 1]
+
+
 def test_ties_go_to_the_first_candidate(spark):
     rows = assign_folds(spark.range(300).selectExpr("id", "id % 2 AS x", "int(id % 2) AS label"), "id", seed=1)
     grid = tuning.param_grid(ForestParams(num_trees=2), max_depth=[3, 1, 2])
