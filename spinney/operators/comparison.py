@@ -9,7 +9,7 @@ from spinney.functions.columns import column, quoted, ratio
 from spinney.functions.rates import pair_share
 from spinney.operators import curves, metrics
 from spinney.operators.frames import latest_per_key, small_table, with_every_key
-from spinney.operators.running import running_totals
+from spinney.operators.running import number_rows, running_totals
 from spinney.storage import checkpoint
 
 
@@ -152,11 +152,11 @@ def rank_candidates(
     A candidate that lacks a fold has neither ``mean_auroc`` nor ``place``.
     """
     complete = F.col("n_folds") == folds
-    order = Window.partitionBy(complete).orderBy(F.round("mean_auroc", 9).desc(), *tie_order)
-    return (
+    means = (
         fold_metrics.where(F.col("fold").between(0, folds - 1))
         .groupBy(*candidate)
         .agg(F.count("*").cast("int").alias("n_folds"), F.avg("auroc").alias("mean_auroc"))
         .withColumn("mean_auroc", F.when(complete, F.col("mean_auroc")))
-        .withColumn("place", F.when(complete, F.row_number().over(order)))
     )
+    ranked = number_rows(means, by=[], order=[F.round("mean_auroc", 9).desc_nulls_last(), *tie_order], out="place")
+    return ranked.withColumn("place", F.when(complete, F.col("place").cast("int")))
