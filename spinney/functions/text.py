@@ -73,4 +73,8 @@ def typed_value(text: Column, data_type: str) -> Column:
     """``text`` as a value of one of the ``TYPE_PATTERNS``; null if it is empty or does not fit."""
     if data_type not in TYPE_PATTERNS:
         raise ValueError(f"cannot parse {data_type}; known types are {', '.join(TYPE_PATTERNS)}")
-    return F.when(matches(text, TYPE_PATTERNS[data_type]), text.try_cast(data_type))
+    well_spelt = matches(text, TYPE_PATTERNS[data_type])
+    if data_type == "int":
+        # A lone character has no blanks to hide, and most fields of an export are one digit.
+        well_spelt = (F.octet_length(text) == 1) | well_spelt
+    return F.when(well_spelt, text.try_cast(data_type))

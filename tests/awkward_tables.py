@@ -39,7 +39,7 @@ ODD_BIOPSY_LINES = [
 # Spellings to put into a good record, by the position of the field.
 ODD_CSV_FIELDS = {
     0: ["9223372036854775807", "9223372036854775808", "+7", "007", "1.0", " 1", '"12"', '""', '"1"2', '1"2'],
-    4: ["2147483648", "-2147483648", "1e3", "５"],
+    4: ["2147483648", "-2147483648", "1e3", "５", " ", "-", "+", ".", "x", "\t"],
     6: ["2022-02-30 10:00:00", "2022-09-25 02:30:00", "2022-05-10 24:00:00", "2022-05-10T11:11:40", "2022-05-10"],
     11: ["NaN", "-Infinity", "+Infinity", "inf", "nan", "1.", ".5", "1e-3", "1d", '"1,5"', '"say ""no"", twice"'],
     18: ["TRUE", "False", "t", "1", "yes", ""],
