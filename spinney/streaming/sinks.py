@@ -4,9 +4,11 @@ Each stream keeps its checkpoint inside the folder it writes to, so starting it
 folder resumes it. With no ``every``, a stream works off what has arrived and then stops.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinney.sources.upsert_table import UpsertTable
@@ -19,6 +21,7 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def start_appending(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -39,16 +42,8 @@ def start_upserting(
     """
     writer = _triggered(rows.writeStream, table.path, every).outputMode("update")
     writer = writer.foreachBatch(lambda batch, _: table.upsert(finish(batch)))
-    session = rows.sparkSession.conf
-    unset = [key for key in _LARGE_STATE_SETTINGS if large_state and session.get(key, None) is None]
-    # A query copies the session's settings when it starts, so the changes need not outlast that.
-    for key in unset:
-        session.set(key, _LARGE_STATE_SETTINGS[key])
-    try:
+    with _default_settings(rows.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
         return writer.start()
-    finally:
-        for key in unset:
-            session.unset(key)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -62,6 +57,20 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings while a query starts, which is when it takes its own copy of them."""
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def _triggered(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

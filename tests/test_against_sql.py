@@ -2,6 +2,7 @@
 
 import pytest
 
+from spinney.operators.frames import concurrently
 from spinney.plans import (
     intake,
     intake_sql,
@@ -35,7 +36,12 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_report_equals_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_report_equals_sql(spark, small_dir, awkward_dir, empty_dir, query, sql):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, compare, [small_dir, awkward_dir, empty_dir])
