@@ -21,7 +21,7 @@ KINDS = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permiss
 # A sentence without any of these is ordinary prose.
 KEYWORDS = (
     "licen[cs]|copyright|©|rights|public\\W+domain|creative\\W+commons|cc\\W*(?:by|0)|gpl|redistribut"
-    "|permission|warrant|as\\W+is\\W+(?:basis|and)|proprietary"
+    "|permission|endorse|warrant|as\\W+is\\W+(?:basis|and)|proprietary"
 )
 
 _UNDER = "(?:under|spdx license identifier|license) (?:the )?(?:terms of )?(?:the |an? )?"

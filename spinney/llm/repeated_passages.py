@@ -100,7 +100,11 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _locate(rows: pa.StructArray, window: int) -> pa.StructArray:
     """Stream a slice of documents through the automata of its shards."""
     docs = rows.to_pylist()
-    needs = [[(wanted["passage"], wanted["source_id"]) for wanted in doc["passages"] or ()] for doc in docs]
+    # Where texts share an id, a span may run past the end of one of them and come out too short.
+    needs = [
+        [(one["passage"], one["source_id"]) for one in doc["passages"] or () if one["passage"].count(b" ") >= window - 1]
+        for doc in docs
+    ]
     results = []
     for part in slices(np.array([sum(len(passage) for passage, _ in need) for need in needs]), AUTOMATON_BYTES):
         shard = [_Document(doc["doc_id"], doc["text"]) for doc in docs[part]]
