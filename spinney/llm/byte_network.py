@@ -111,8 +111,11 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     Every byte of a text is read, in bounded memory. A null or empty text is one chunk of padding
     and scores like any other. Each row is scored alone, whatever its id.
     """
-    score = sliced_udf(docs.sparkSession, lambda: lambda texts: pa.array(network.probabilities(texts.to_pylist())), "double")
-    return docs.withColumn("score", score(text_bytes()))
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(network.probabilities(texts.to_pylist()))
+
+    return docs.withColumn("score", sliced_udf(docs.sparkSession, lambda: score, "double")(text_bytes()))
 
 
 def gradients(network: ByteNetwork, texts: Sequence[np.ndarray], targets: np.ndarray) -> list[np.ndarray]:
@@ -128,7 +131,8 @@ def gradients(network: ByteNetwork, texts: Sequence[np.ndarray], targets: np.nda
     by_pooled = by_feature @ network.hidden.T
     by_filter = np.zeros_like(network.filters)
     for tap in range(FILTER_WIDTH):
-        np.add.at(by_filter[tap], (np.take_along_axis(chunks, strongest + tap, axis=1), np.arange(N_FILTERS)), by_pooled)
+        byte_values = np.take_along_axis(chunks, strongest + tap, axis=1)
+        np.add.at(by_filter[tap], (byte_values, np.arange(N_FILTERS)), by_pooled)
     return [by_filter, pooled.T @ by_feature, by_feature.sum(axis=0), means.T @ errors, errors.sum(keepdims=True)]
 
 
@@ -155,5 +159,5 @@ def _chunks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _spread_chunks(text: Column) -> Column:
     slack = F.greatest(F.octet_length(text) - CHUNK_BYTES, F.lit(0)).cast("long")
     gaps = F.least(F.ceil(slack / CHUNK_STRIDE), F.lit(TRAINING_CHUNKS - 1))
-    starts = F.transform(F.sequence(F.lit(0).cast("long"), gaps), lambda chunk: slack * chunk / F.greatest(gaps, F.lit(1)))
+    starts = F.transform(F.sequence(F.lit(0), gaps), lambda chunk: slack * chunk / F.greatest(gaps, F.lit(1)))
     return F.transform(starts, lambda start: F.substring(text, start.cast("int") + 1, F.lit(CHUNK_BYTES)))

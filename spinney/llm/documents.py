@@ -14,12 +14,12 @@ MAX_BROADCAST_KEYS = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def text_bytes() -> Column:
-    return whole_text().cast("binary")
+def text_bytes(name: str = "text") -> Column:
+    return whole_text(name).cast("binary")
 
 
 def words_of(text: Column) -> Column:
@@ -36,13 +36,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spare_name(df: DataFrame) -> str:
+    """A name for a helper column, longer than any that ``df`` has."""
+    return "_" * max(map(len, df.columns)) + "helper"
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. The generator keeps later filters from recomputing it."""
-    name = "_" * max(map(len, df.columns)) + "fields"
+    name = spare_name(df)
     wide = df.withColumn(name, F.explode(F.array(struct)))
     return wide.withColumns({field: F.col(name)[field] for field in wide.schema[name].dataType.names}).drop(name)
 
 
+def total(values: Column) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` into a table in the shared folder, and free the shuffle files that this took."""
     settings = df.sparkSession.conf

@@ -58,7 +58,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_node_members:
 
 def _node(depth: int) -> Column:
     """The first ``depth`` bits of the fingerprint, rotated left by ``turn``."""
-    return F.shiftrightunsigned(F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, -turn)"), 64 - depth)
+    rotated = F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, -turn)")
+    return F.shiftrightunsigned(rotated, 64 - depth)
 
 
 def _node_pairs(members: DataFrame, depth: int, budget: int, max_members: int) -> DataFrame:

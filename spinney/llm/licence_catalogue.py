@@ -58,7 +58,7 @@ SENTENCES = {
     "MIT_NAMED": f"{_UNDER}mit",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "above copyright notice and this permission notice shall be included",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "ISC_GRANT": "to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
     "BSD_3_NAMED": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BSD_2_NAMED": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",

@@ -49,7 +49,7 @@ def pack_documents(
     longest = max(costs)
     size = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     sized = docs.select(F.col("doc_id").cast("long"), size.alias("size"), F.monotonically_increasing_id().alias("row"))
-    first_tokens = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest).cast("long"))
+    first_tokens = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest).cast("long"))
     pieces = materialize(
         sized.select("*", F.posexplode(first_tokens).alias("piece", "first_token"))
         .withColumn("n_tokens", F.least(F.col("size") - F.col("first_token"), F.lit(longest)).cast("int"))
@@ -110,7 +110,8 @@ def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataF
     pieces = tokens.select(F.col("doc_id").alias("owner"), F.posexplode(cut).alias("part", "ids"))
     same_piece = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("piece") == F.col("part"))
     contents = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.join(pieces.dropDuplicates(["owner", "part"]), same_piece).groupBy("sequence_id", "sequence_length")
+    filled = placed.join(pieces.dropDuplicates(["owner", "part"]), same_piece)
+    sequences = filled.groupBy("sequence_id", "sequence_length")
     ids = F.flatten("contents.ids")
     return sequences.agg(contents.alias("contents")).select(
         "sequence_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.columns import column, ratio
 from spinney.llm.decision_lists import Rule, first_rule, learn_rules
-from spinney.llm.documents import WORD, labelled_sample, let, whole_text, with_fields, words_of
+from spinney.llm.documents import WORD, labelled_sample, let, total, whole_text, with_fields, words_of
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -98,8 +98,8 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+        width = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), width)))
 
     entries = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
     repeats = F.size(F.array_distinct(windows)) < F.size(windows)

@@ -59,7 +59,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "tokens")
     write_token_files(_texts(spark, data_dir), folder, vocabulary_file(WORD_VOCABULARY))
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
-    return read_token_files(spark, folder, packed=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+    read_back = read_token_files(spark, folder, packed=True)
+    return read_back.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     network = train_byte_network(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

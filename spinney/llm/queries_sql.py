@@ -5,7 +5,10 @@ WITH texts AS (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-words AS (SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+words AS (
+    SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+),
 windows AS (
     SELECT *, CASE WHEN place + 12 <= n_words THEN string_agg(word, ' ') OVER (
         PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) END AS phrase
@@ -18,10 +21,12 @@ covered AS (
     FROM judged
 ),
 totals AS (
-    SELECT row_no, count(*) FILTER (removed) AS n_removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+    SELECT row_no, count(*) FILTER (removed) AS n_removed,
+           string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
     FROM covered GROUP BY row_no
 )
-SELECT doc_id, len(words)::BIGINT AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
+SELECT doc_id, len(words)::BIGINT AS n_words, coalesce(n_removed, 0) AS n_removed,
+       sha256(coalesce(kept, '')) AS kept_sha256
 FROM texts LEFT JOIN totals USING (row_no)
 """
 

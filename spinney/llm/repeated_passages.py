@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.documents import materialize, text_bytes, with_fields
+from spinney.llm.documents import materialize, spare_name, text_bytes, total
 from spinney.llm.tasks import byte_sizes, offsets_of, sliced_udf, slices
 from spinney.llm.window_links import recurring_runs
 
@@ -50,23 +50,21 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
     texts = docs.select(doc_id, text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
     passages = materialize(_passages_by_document(texts, materialize(recurring_runs(texts, window))))
 
-    locate = sliced_udf(
-        docs.sparkSession, lambda: partial(_locate, window=window), _RESULT_DDL, lambda rows: byte_sizes(rows.field("text"))
-    )
-    shard = docs.select(doc_id, F.struct("*").alias("row")).join(passages, "doc_id", "left")
-    text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
-    found = shard.select("row", locate(F.struct("doc_id", text.alias("text"), "passages")).alias("found"))
-    name = "_" * max(map(len, docs.columns)) + "found"
-    result = F.col(name)
-    return with_fields(
-        found.select("row.*", F.col("found").alias(name)),
-        F.struct(
-            F.coalesce(result["rest"].cast("string"), F.col("text")).alias("text"),
-            result["n_words"].alias("n_words"),
-            F.aggregate(result["removed_spans"]["n_words"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
-            result["removed_spans"].alias("removed_spans"),
-        ),
-    ).drop(name)
+    locate = sliced_udf(docs.sparkSession, lambda: partial(_locate, window=window), _RESULT_DDL, _text_sizes)
+    shards = docs.select(doc_id, F.struct("*").alias("row")).join(passages, "doc_id", "left")
+    name = spare_name(docs)
+    found = locate(F.struct("doc_id", text_bytes("row.text").alias("text"), "passages")).alias(name)
+    results = {
+        "text": F.coalesce(F.col(name)["rest"].cast("string"), F.col("text")),
+        "n_words": F.col(name)["n_words"],
+        "n_removed": total(F.col(name)["removed_spans"]["n_words"]),
+        "removed_spans": F.col(name)["removed_spans"],
+    }
+    return shards.select("row.*", found).withColumns(results).drop(name)
+
+
+def _text_sizes(rows: pa.StructArray) -> np.ndarray:
+    return byte_sizes(rows.field("text"))
 
 
 def _passages_by_document(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -75,14 +73,18 @@ def _passages_by_document(texts: DataFrame, runs: DataFrame) -> DataFrame:
     wanted = runs.groupBy("source_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
     sources = texts.toDF("source_id", "text").join(wanted, "source_id")
     cut = sources.mapInArrow(_cut_passages, "source_id long, first_word long, n_words long, passage binary").distinct()
-    return runs.join(cut, place).groupBy("doc_id").agg(F.collect_set(F.struct("passage", "source_id")).alias("passages"))
+    passages = F.collect_set(F.struct("passage", "source_id")).alias("passages")
+    return runs.join(cut, place).groupBy("doc_id").agg(passages)
 
 
 def _spelled(words: list[bytes]) -> list[bytes]:
     """Words as the automata spell them. An overlong one is a digest behind a tab, which bounds their depth."""
     if max(map(len, words), default=0) <= LONGEST_SPELLED_WORD:
         return words
-    return [word if len(word) <= LONGEST_SPELLED_WORD else b"\t" + hashlib.sha256(word).hexdigest().encode() for word in words]
+    return [
+        word if len(word) <= LONGEST_SPELLED_WORD else b"\t" + hashlib.sha256(word).hexdigest().encode()
+        for word in words
+    ]
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             sources, passages = batch[part], []
             for text, spans in zip(sources["text"].to_pylist(), sources["spans"].to_pylist(), strict=True):
                 words = _spelled(text.split())
-                passages += [b" ".join(words[span["first_word"] : span["first_word"] + span["n_words"]]) for span in spans]
+                passages += [b" ".join(words[first : first + n_words]) for first, n_words in map(dict.values, spans)]
             source_ids = sources["source_id"].take(pc.list_parent_indices(sources["spans"]))
             columns = [source_ids, *sources["spans"].flatten().flatten(), pa.array(passages, pa.binary())]
             yield pa.record_batch(columns, ["source_id", "first_word", "n_words", "passage"])
@@ -100,22 +102,24 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _locate(rows: pa.StructArray, window: int) -> pa.StructArray:
     """Stream a slice of documents through the automata of its shards."""
     docs = rows.to_pylist()
-    # Where texts share an id, a span may run past the end of one of them and come out too short.
-    needs = [
-        [(one["passage"], one["source_id"]) for one in doc["passages"] or () if one["passage"].count(b" ") >= window - 1]
-        for doc in docs
-    ]
+    needs = [_whole_passages(doc["passages"] or [], window) for doc in docs]
     results = []
     for part in slices(np.array([sum(len(passage) for passage, _ in need) for need in needs]), AUTOMATON_BYTES):
         shard = [_Document(doc["doc_id"], doc["text"]) for doc in docs[part]]
         _stream(shard, [wanted for need in needs[part] for wanted in need])
         for doc, need in zip(shard, needs[part], strict=True):
             # A run that is not there in one piece was put together from different texts with one id.
-            _stream([doc], [one for wanted in need if wanted[0] not in doc.matched for one in _windows(*wanted, window)])
+            missed = [wanted for wanted in need if wanted[0] not in doc.matched]
+            _stream([doc], [one for passage, source_id in missed for one in _windows(passage, source_id, window)])
             results.append(doc.result())
     return pa.array(results, _RESULT)
 
 
+def _whole_passages(passages: list[dict], window: int) -> list[tuple[bytes, int]]:
+    """Where texts share an id, a span may run past the end of one of them and come out too short."""
+    return [(one["passage"], one["source_id"]) for one in passages if one["passage"].count(b" ") >= window - 1]
+
+
 def _windows(passage: bytes, source_id: int, window: int) -> list[tuple[bytes, int]]:
     words = passage.split(b" ")
     return [(b" ".join(words[start : start + window]), source_id) for start in range(len(words) - window + 1)]

@@ -129,7 +129,7 @@ class PieceEncoder:
         expected = self.word_library.encode(words, num_threads=1)
         if merged != expected:
             word = next(word for word, ids, wanted in zip(words, merged, expected, strict=True) if ids != wanted)
-            raise ValueError(f"the sentencepiece library encodes {word[:80]!r} differently; is this a merge-type model?")
+            raise ValueError(f"the sentencepiece library encodes {word[:80]!r} differently; is this a BPE model?")
         return merged
 
     def _without_repeated_unknowns(self, ids: pa.ListArray) -> pa.ListArray:

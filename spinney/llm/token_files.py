@@ -12,11 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize
+from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize, total
 from spinney.llm.rans import Codec, CorruptBlock, scale_counts
 from spinney.llm.tasks import byte_sizes, list_array, offsets_of, ship_package, slices
 from spinney.llm.tokens import END_ID, TextEncoder
@@ -67,12 +66,13 @@ def write_token_files(
                 first_token += len(ids)
 
     order = [F.asc_nulls_last("doc_id"), "tie", "row"]
-    ordered = tokens.withColumn("tie", F.xxhash64("ids")).repartitionByRange(int(counts.sum()) // shard_tokens + 1, *order)
+    n_shards = int(counts.sum()) // shard_tokens + 1
+    ordered = tokens.withColumn("tie", F.xxhash64("ids")).repartitionByRange(n_shards, *order)
     shards = ordered.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
     blocks = write_table(shards.mapInArrow(encode, _BLOCKS), f"{folder}/blocks")
 
-    block_size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
-    sizes = blocks.groupBy("shard").agg(F.sum(block_size).alias("size"))
+    # One row per shard meets in the window, which is a row for every eight million tokens.
+    sizes = blocks.groupBy("shard").agg(F.sum(total(F.col("lengths"))).alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     write_table(sizes.select("shard", start.alias("start")), f"{folder}/shards")
 
@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
                     documents = pa.array([part.tobytes() for part in np.split(ids, offsets[1:-1])], pa.binary())
                 else:
                     documents = list_array(ids.astype(np.int32), lengths)
-                yield pa.record_batch([doc_ids.values, start.as_py() + offsets[:-1], documents], ["doc_id", "start", "ids"])
+                columns = [doc_ids.values, start.as_py() + offsets[:-1], documents]
+                yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
     shards = broadcast_if_small(spark.read.parquet(f"{folder}/shards"), MAX_BROADCAST_KEYS)
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks").join(shards, "shard")
@@ -116,11 +117,12 @@ def _count_ids(tokens: DataFrame, n_ids: int, dtype: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
         for batch in batches:
-            for part in slices(pc.binary_length(batch["ids"]).to_numpy(), BLOCK_TOKENS):
+            for part in slices(byte_sizes(batch["ids"]), BLOCK_TOKENS):
                 counts += np.bincount(_joined(batch["ids"][part], dtype), minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    by_task = tokens.select("ids").mapInArrow(count, "id long, n long")
+    totals = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_ids, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
     return counts

@@ -119,7 +119,8 @@ def _text_encoder(definition: str, dtype: np.dtype) -> Callable[[list[bytes]], l
     tokenizer.no_padding()
 
     def encode(texts: list[bytes]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)]
+        encoded = tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)
+        return [one.ids for one in encoded]
 
     if not _is_wordwise(json.loads(definition)):
         return lambda texts: [np.array(ids, dtype).tobytes() for ids in encode(texts)]
@@ -134,7 +135,8 @@ def _is_wordwise(definition: dict) -> bool:
     first, *later = splitter.get("pretokenizers", [splitter])
     squeezes_blanks = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     drops_blanks = first.get("type") in ("Whitespace", "WhitespaceSplit") or (
-        first.get("behavior") == "Removed" and first["invert"] and first["pattern"].get("Regex") in _BLANK_DROPPING_SPLITS
+        (first.get("behavior"), first.get("invert")) == ("Removed", True)
+        and first["pattern"].get("Regex") in _BLANK_DROPPING_SPLITS
     )
     return bool(
         drops_blanks

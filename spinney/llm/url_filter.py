@@ -45,10 +45,13 @@ def train_url_model(labelled: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS, p
     if examples.select("label").distinct().count() < 2:
         raise ValueError("training needs both blocked and allowed URLs")
     hashing = HashingTF(numFeatures=N_BUCKETS, binary=True, inputCol="ngrams", outputCol="features")
-    return Pipeline(stages=[hashing, LogisticRegression(regParam=penalty, standardization=False, maxIter=30)]).fit(examples)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30)
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
-def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule] = (), *, threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule] = (), *, threshold: float = 0.5
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` to a table with ``url``, without a shuffle.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path
@@ -66,14 +69,16 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule]
         for rule in sorted(rules, key=lambda rule: -len(str(rule)))
     ]
     winner = F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-    examples = located.drop("block_score").select(F.struct("*").alias("row"), _ngrams(F.struct(host, path)).alias("ngrams"))
+    ngrams = _ngrams(F.struct(host, path)).alias("ngrams")
+    examples = located.drop("block_score").select(F.struct("*").alias("row"), ngrams)
     scored = model.transform(examples).select("row.*", vector_to_array(F.col("probability"))[1].alias("block_score"))
     by_model = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     return scored.withColumns({"rule": winner["name"], "verdict": F.coalesce(winner["verdict"], by_model)})
 
 
 def _host_and_path(url: Column) -> Column:
-    host, path = (F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
+    text = F.coalesce(url.cast("string"), F.lit(""))
+    host, path = (F.regexp_extract(text, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return F.struct(F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path"))
 
 

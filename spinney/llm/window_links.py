@@ -7,10 +7,11 @@ therefore costs its bucket one entry per slice.
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -45,7 +46,7 @@ def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
                 yield from _send_windows(batch[part], window, n_buckets).to_batches()
 
     def link(parcels: pa.Table) -> pa.Table:
-        links = _link_to_first(_unpack(parcels.filter(~pa.compute.field("linked")), 3))[1]
+        links = _link_to_first(_unpack(parcels.filter(pc.invert(parcels["linked"])), 3))[1]
         return pa.concat_tables([parcels.filter(parcels["linked"]).cast(_PARCELS), _link_parcels(links, n_buckets)])
 
     def merge(parcels: pa.Table) -> pa.Table:
@@ -104,11 +105,11 @@ def _merge_into_runs(links: np.ndarray, window: int) -> pa.Table:
     source_id, source_place, doc_id, place = links[:, np.lexsort((links[3], links[2]))]
     first_word, source_word, step = place >> 1, source_place >> 1, np.arange(len(place))
     searched_alone = np.where(place & 1, step, -1)
-    firsts = np.flatnonzero(
-        starts_run(doc_id, source_id, first_word - step, source_word - step, first_word // MAX_RUN_WINDOWS, searched_alone)
-    )
+    steady = [doc_id, source_id, first_word - step, source_word - step, first_word // MAX_RUN_WINDOWS, searched_alone]
+    firsts = np.flatnonzero(starts_run(*steady))
     n_words = np.diff(firsts, append=len(place)) + window - 1
-    return pa.table([doc_id[firsts], source_id[firsts], source_word[firsts], n_words], ["doc_id", "source_id", "first_word", "n_words"])
+    columns = [doc_id[firsts], source_id[firsts], source_word[firsts], n_words]
+    return pa.table(columns, ["doc_id", "source_id", "first_word", "n_words"])
 
 
 def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -124,10 +125,12 @@ def _link_parcels(links: np.ndarray, n_buckets: int) -> pa.Table:
 def _parcels(columns: np.ndarray, buckets: np.ndarray, linked: bool) -> pa.Table:
     """One row per bucket. Its columns are split into byte planes, whose high ones are nearly constant."""
     order = np.argsort(buckets, kind="stable")
-    planes = np.ascontiguousarray(columns[:, order], "<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    ordered = np.ascontiguousarray(columns[:, order], "<i8")
+    planes = ordered.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
     firsts = np.flatnonzero(starts_run(buckets[order]))
     compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in pairwise(chain(firsts, [len(order)]))]
+    ranges = pairwise([*firsts, len(order)])
+    parcels = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in ranges]
     return pa.table([buckets[order[firsts]].astype(np.int64), [linked] * len(parcels), parcels], schema=_PARCELS)
 
 

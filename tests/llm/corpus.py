@@ -38,7 +38,7 @@ def odd_docs() -> Docs:
         (2, ""),
         (3, " \t\n\x0b\x0c\r"),
         (4, "one"),
-        (5, "No\u00a0break\u2003em\x85next\x1cfile \x00 ΟΔΟΣ İstanbul e\u0301 \u0301 😀 漢字 ▁ <|endoftext|> <s> it's 1234"),
+        (5, "No\u00a0break\u2003em\x85next\x1cfile \x00 ΟΔΟΣ İst e\u0301 \u0301 😀 漢字 ▁ <|endoftext|> <s> it's 1234"),
         (6, prose(6, 30_000)),
         (7, "x" * 70_000 + " " + prose(7, 20)),
         (8, prose(8, 40)),
@@ -57,12 +57,14 @@ def frame(spark: SparkSession, docs: Docs, partitions: int = 3) -> DataFrame:
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.select("*", *[F.lit(None if place % 2 else "mine").cast("string").alias(name) for place, name in enumerate(CLASHING_NAMES)])
+    values = [F.lit("mine"), F.lit(None).cast("string")]
+    return df.select("*", *[values[place % 2].alias(name) for place, name in enumerate(CLASHING_NAMES)])
 
 
 def bag(df: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset, with arrays as tuples."""
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in df.select(*columns).collect())
+    rows = df.select(*columns).collect()
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
 def runs_python(df: DataFrame, capsys) -> bool:

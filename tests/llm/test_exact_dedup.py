@@ -48,12 +48,14 @@ def test_names_tell_apart_texts_that_share_most_blocks(spark, monkeypatch, crowd
 
 def test_blocks_with_the_same_hash_get_different_names(spark):
     candidates = spark.range(300_000).select(F.concat(F.lit("w"), F.md5(F.col("id").cast("string"))).alias("text"))
-    twins = candidates.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").first().texts
+    by_hash = candidates.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    twins = by_hash.where("size(texts) > 1").first().texts
     assert bag(find_exact_copies(frame(spark, list(enumerate(twins)))), "group_size") == {(1,): len(twins)}
 
 
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
-    docs = with_clashing_columns(frame(spark, [(1, "a b"), (2, "a  b"), (3, "c"), (3, "c"), (3, "d"), (None, "e"), (None, "c")]))
+    rows = [(1, "a b"), (2, "a  b"), (3, "c"), (3, "c"), (3, "d"), (None, "e"), (None, "c")]
+    docs = with_clashing_columns(frame(spark, rows))
     kept = drop_exact_copies(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
     assert bag(kept, "doc_id", "text") == Counter([(2, "a  b"), (3, "c"), (3, "d"), (None, "e")])

@@ -17,6 +17,7 @@ BSD_2 = """ * Copyright (c) 2020 Example Org.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
 ENDORSE = " * 3. Neither name may be used to endorse or promote products\n *    derived from this software.\n"
+RELEASED = "Released under the MIT License."
 GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
@@ -43,9 +44,8 @@ CASES = [
     ("Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA"], "copyleft"),
     ("It was placed in the public domain.", ["Public-Domain"], "public_domain"),
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
-    ("Released under the MIT License. Rain fell. All rights reserved. " + APACHE[:49] + ". Rain. CC BY 4.0. CC BY 4.0.",
-     ["MIT", "Apache-2.0", "CC-BY"], "permissive"),
-    (f"Released under the MIT License. {prose(1, 30_000)}. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
+    (f"{RELEASED} Rain. All rights reserved. {APACHE} CC BY. CC BY.", ["MIT", "Apache-2.0", "CC-BY"], "permissive"),
+    (f"{RELEASED} {prose(1, 30_000)}. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unrecognised"),
     ("She lost her driving licence at MIT.", [], "unrecognised"),
     ("Er ging mit dem Hund.", [], "none"),

@@ -46,12 +46,16 @@ def test_the_cheapest_length_is_opened_and_later_downsized():
 
 
 def test_odd_rows_are_placed_whole(spark):
-    docs = [(1, None), (2, 0), (3, -4), (4, 16), (5, 17), (6, 1000), (7, 5), (7, 5), (None, 3), *((n, n % 7) for n in range(10, 90))]
-    table = with_clashing_columns(small_table(spark, docs, "doc_id long, size long")).withColumn("n_tokens", F.col("size"))
+    docs = [(1, None), (2, 0), (3, -4), (4, 16), (5, 17), (6, 1000), (7, 5), (7, 5), (None, 3)]
+    docs += [(n, n % 7) for n in range(10, 90)]
+    table = with_clashing_columns(small_table(spark, docs, "doc_id long, size long"))
+    table = table.withColumn("n_tokens", F.col("size"))
     pieces = pack_documents(table.repartition(3), COSTS, pieces_per_shard=40).collect()
     assert_sequences_are_sound(pieces, COSTS)
     assert Counter((piece.doc_id, piece.first_token, piece.n_tokens) for piece in pieces) == Counter(
-        (doc_id, first, min(16, max(size or 0, 0) - first)) for doc_id, size in docs for first in range(0, max(size or 0, 1), 16)
+        (doc_id, first, min(16, max(size or 0, 0) - first))
+        for doc_id, size in docs
+        for first in range(0, max(size or 0, 1), 16)
     )
     assert all((piece.sequence_id is None) == (piece.n_tokens == 0) for piece in pieces)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spinney.llm.documents import materialize
 from spinney.operators.frames import small_table
-from tests.llm.corpus import frame, odd_docs, plain_simhash, prose, with_clashing_columns, words_in
+from tests.llm.corpus import bag, frame, odd_docs, plain_simhash, prose, with_clashing_columns, words_in
 
 
 def write_tables(spark, folder, docs, labels):
@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(final[n].text == clean[n] and final[n].source is None for n in range(101, 130))
 
     plan = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert Counter(row.doc_id for row in plan.where("piece = 0").collect()) == Counter(row.doc_id for row in docs.collect())
+    assert bag(plan.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
 def test_empty_corpus(spark, tmp_path):

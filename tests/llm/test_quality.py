@@ -36,7 +36,8 @@ def label_table(spark, rows):
 def test_counts_match_plain_counting(spark, capsys):
     draw = random.Random(5)
     tokens = ["a ", "b ", "a\n", "#|\r\n", " \n"]
-    docs = odd_docs() + [(100 + n, "".join(draw.choices(tokens, [9, 2, 2, 1, 1], k=draw.randrange(60)))) for n in range(300)]
+    texts = ["".join(draw.choices(tokens, [9, 2, 2, 1, 1], k=draw.randrange(60))) for _ in range(300)]
+    docs = [*odd_docs(), *enumerate(texts, start=100)]
     docs += [(500 + n, f"{prose(1, 9)} {prose(2, 42 - n)} {prose(1, 9)}") for n in (0, 1)]
     judged = apply_quality_rules(with_clashing_columns(frame(spark, docs)))
     assert bag(judged, "doc_id", *BASE, "kept") == Counter(

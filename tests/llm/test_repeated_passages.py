@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spinney.llm import queries, queries_sql, repeated_passages, window_links
 from spinney.llm.repeated_passages import remove_repeated_passages
@@ -25,7 +26,8 @@ def test_report_matches_sql(spark, tiny_dir):
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text, long_word = prose(6, 30_000), "x" * 70_000
-    docs = [*odd_docs(), (20, long_text[1000:]), (21, f"{long_word} {prose(7, 12)}"), (22, f"{long_word}y {prose(7, 12)}")]
+    docs = [*odd_docs(), (20, long_text[1000:])]
+    docs += [(21, f"{long_word} {prose(7, 12)}"), (22, f"{long_word}y {prose(7, 12)}")]
     assert_as_brute_force(remove_repeated_passages(with_clashing_columns(frame(spark, docs))), docs, 13)
 
 
@@ -51,12 +53,13 @@ def test_remaining_words_keep_their_layout(spark):
 def test_a_task_sends_a_repeated_window_once():
     batch = pa.record_batch({"doc_id": list(range(100)), "text": [b"a b c a b c a b c"] * 100})
     parcels = window_links._send_windows(batch, 3, 4)
-    assert window_links._unpack(parcels.filter(pa.compute.invert(parcels["linked"])), 3).shape[1] == 3
+    assert window_links._unpack(parcels.filter(pc.invert(parcels["linked"])), 3).shape[1] == 3
 
 
 def test_a_passage_that_only_seems_to_recur_removes_nothing():
     row = {"doc_id": 2, "text": b"a b c d", "passages": [{"passage": b"a b x d", "source_id": 1}]}
-    assert repeated_passages._locate(pa.array([row]), 3).to_pylist() == [{"n_words": 4, "removed_spans": [], "rest": None}]
+    (found,) = repeated_passages._locate(pa.array([row]), 3).to_pylist()
+    assert found == {"n_words": 4, "removed_spans": [], "rest": None}
 
 
 def test_empty_table(spark):

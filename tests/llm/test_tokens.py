@@ -21,7 +21,8 @@ from spinney.operators.frames import small_table
 from tests.helpers import sql_rows
 from tests.llm.corpus import bag, frame, odd_docs, prose, with_clashing_columns
 
-TEXTS = st.text(st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0▁'.,1aesthéΣİ\u0301") | st.characters(codec="utf-8"), max_size=60)
+TRICKY = st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0▁'.,1aesthéΣİ\u0301")
+TEXTS = st.text(TRICKY | st.characters(codec="utf-8"), max_size=60)
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +111,8 @@ def test_damage_is_noticed_and_spares_other_segments():
 
 def test_files_hold_odd_rows_in_id_order(spark, word_file, word_encoders, tmp_path):
     docs, folder = odd_docs() + [(100 + n, prose(n, n)) for n in range(80)], str(tmp_path / "tokens")
-    write_token_files(with_clashing_columns(frame(spark, docs)), folder, word_file, block_tokens=500, shard_tokens=30_000)
+    table = with_clashing_columns(frame(spark, docs))
+    write_token_files(table, folder, word_file, block_tokens=500, shard_tokens=30_000)
     rows = read_token_files(spark, folder).orderBy("start").collect()
     expected = Counter((doc_id, tuple(library_ids(word_encoders[1], text))) for doc_id, text in docs)
     assert Counter((row.doc_id, tuple(row.ids)) for row in rows) == expected

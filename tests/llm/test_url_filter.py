@@ -26,13 +26,15 @@ def labelled_urls(seed, n_rows):
     for _ in range(n_rows):
         blocked, noise = draw.random() < 0.4, "".join(draw.choices("abcdefghij", k=6))
         word = draw.choice(["casino", "pills", "warez"] if blocked else ["news", "docs", "school"])
-        yield draw.choice([f"http://{noise}{word}.example.org/a", f"http://{noise}.example.org/{word}{noise}"]), int(blocked)
+        url = draw.choice([f"http://{noise}{word}.example.org/a", f"http://{noise}.example.org/{word}{noise}"])
+        yield url, int(blocked)
 
 
 def plain_rule(url):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda capital: capital[0].lower(), host)
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    for_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in for_host if path.startswith(rule.path)]
     return host, path, max(fitting, key=lambda rule: len(str(rule)), default=None)
 
 
@@ -67,7 +69,8 @@ def test_report_judges_every_page(spark, tiny_dir, labelled):
 
 
 def test_model_is_accurate_on_held_out_urls(spark, model):
-    verdicts = bag(judge_urls(small_table(spark, labelled_urls(2, 400), "url string, blocked int"), model), "blocked", "verdict")
+    unseen = small_table(spark, labelled_urls(2, 400), "url string, blocked int")
+    verdicts = bag(judge_urls(unseen, model), "blocked", "verdict")
     assert verdicts[1, "block"] + verdicts[0, "allow"] >= 392
 
 
