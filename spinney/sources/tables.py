@@ -54,6 +54,7 @@ AUDIT_ROLES = ColumnRoles(
 EXTRACT_ROLES = replace(AUDIT_ROLES, required=(), classes=("no", "yes"))
 
 _FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, _, kind, role in AUDIT_COLUMNS if role == "feature")
+BATCH_BYTES_PER_CORE = 1 << 30
 STREAM_SCHEMAS = {
     "biopsy_lines": "line_id bigint, file_name string, line_no int, line string",
     "pending_reviews": (
@@ -94,8 +95,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_keyed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with each row's place in its file as ``ROW_KEY``, which tells copies apart."""
+    return read_keyed_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_keyed_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The same for any Parquet file or folder."""
     place = F.concat_ws(":", "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return read_table(spark, data_dir, name).withColumn(ROW_KEY, place)
+    return spark.read.parquet(path).withColumn(ROW_KEY, place)
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,9 +115,14 @@ def without_line_endings(lines: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, present and future, with a declared schema."""
+    """A table as a stream of its files, present and future, with a declared schema.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of ``BATCH_BYTES_PER_CORE``.
+    """
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # Written as a glob, because a stream otherwise refuses a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -4,19 +4,27 @@ Every upsert is a new numbered folder holding only the rows it brings, and count
 marked it finished. Readers take the newest row of each key. So an upsert that is stopped leaves
 the table as it was, one that is repeated changes nothing, and no file is ever overwritten.
 There must be one writer at a time.
+
+When there are too many folders, the newest are merged, and an older one joins them only if it is
+not much larger than they are together. Small changes thus never rewrite a large table, and a row
+is rewritten a number of times that grows with the logarithm of the table's size.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spinney.functions.columns import column
 from spinney.operators.frames import latest_per_key, small_table, union_all
-from spinney.storage import finished_tables, write_table
+from spinney.storage import broadcast_if_small, is_finished, list_folder, remove_own_folder, table_bytes, write_table
+
+MERGE_SIZE_RATIO = 2
+MAX_BROADCAST_KEYS = 1_000_000
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -24,7 +32,8 @@ class UpsertTable:
     """The table at ``path``, with one row per value of ``keys``.
 
     A later upsert wins, unless a ``version`` column is named: then a row only gives way to one of
-    the same or a higher version. Every ``compact_after`` upserts are folded into a snapshot.
+    the same or a higher version. Readers open at most ``compact_after`` folders. A folder that this
+    object wrote is removed ``expire_after`` folders after it was merged away; None keeps them all.
     """
 
     spark: SparkSession
@@ -33,36 +42,81 @@ class UpsertTable:
     keys: tuple[str, ...]
     version: str | None = None
     compact_after: int = 16
+    expire_after: int | None = 64
+    _own: dict[str, int | None] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid while later upserts are made."""
-        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in self._live_folders()]
-        if len(parts) <= 1:
-            return parts[0] if parts else small_table(self.spark, [], self.schema)
-        history = union_all(part.withColumn("_upsert_no", F.lit(number)) for number, part in enumerate(parts))
-        order = [self.version, "_upsert_no"] if self.version else ["_upsert_no"]
-        return latest_per_key(history, self.keys, order).drop("_upsert_no")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys are in ``only``. They stay readable until their folders expire."""
+        return self._latest(self._live_folders(), only)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` must hold each key at most once."""
-        self._write(changes.to(StructType.fromDDL(self.schema)), _CHANGES)
-        if len(self._live_folders()) > self.compact_after:
-            self.compact()
+        live = self._live_folders()
+        live.append(self._write(changes.to(StructType.fromDDL(self.schema)), live, _CHANGES))
+        if len(live) > self.compact_after:
+            sizes = [table_bytes(self.spark, f"{self.path}/{name}") for name in live]
+            start = self.compact_after // 2
+            while start and sizes[start - 1] <= MERGE_SIZE_RATIO * sum(sizes[start:]):
+                start -= 1
+            self._merge(live, start)
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, after which readers skip all earlier folders."""
-        self._write(self.read(), _SNAPSHOT)
+        self._merge(self._live_folders(), 0)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer open, for the owner's retention policy to remove."""
+        """Folders that new readers no longer open. Those of earlier runs are for the owner to remove."""
         live = self._live_folders()
-        return [f"{self.path}/{name}" for name in finished_tables(self.spark, self.path) if name not in live]
+        older = [name for name in self._folders() if live and name < live[-1] and name not in live]
+        return [f"{self.path}/{name}" for name in older]
+
+    def _latest(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders]
+        history = union_all(part.withColumn("_upsert_no", F.lit(number)) for number, part in enumerate(parts))
+        if only is not None:
+            wanted = only.select(F.struct(*map(column, self.keys)).alias("_wanted")).distinct()
+            is_wanted = F.struct(*map(column, self.keys)) == F.col("_wanted")
+            history = history.join(broadcast_if_small(wanted, MAX_BROADCAST_KEYS), is_wanted, "left_semi")
+        if len(parts) > 1:
+            order = [self.version, "_upsert_no"] if self.version else ["_upsert_no"]
+            history = latest_per_key(history, self.keys, order)
+        return history.drop("_upsert_no")
+
+    def _merge(self, live: list[str], start: int) -> None:
+        """Replace the folders from ``start`` on by one, and remove own folders that were replaced long ago."""
+        kind = f"{_MERGED}-{_first_number(live[start])}" if start else _SNAPSHOT
+        number = _number(self._write(self._latest(live[start:]), live, kind))
+        self._own.update({name: number for name in live[start:] if name in self._own})
+        for name, merged_at in list(self._own.items()):
+            if None not in (merged_at, self.expire_after) and number - merged_at >= self.expire_after:
+                remove_own_folder(self.spark, f"{self.path}/{name}")
+                del self._own[name]
+
+    def _folders(self) -> list[str]:
+        return [name for name in list_folder(self.spark, self.path) if name.split("-")[0].isdigit()]
 
     def _live_folders(self) -> list[str]:
-        names = finished_tables(self.spark, self.path)
-        snapshots = [position for position, name in enumerate(names) if name.split("-")[1] == _SNAPSHOT]
-        return names[max(snapshots, default=0) :]
+        """Oldest first. Folders that a newer one holds are not even opened."""
+        live: list[str] = []
+        for name in reversed(self._folders()):
+            if (not live or _number(name) < _first_number(live[0])) and is_finished(self.spark, f"{self.path}/{name}"):
+                live.insert(0, name)
+        return live
+
+    def _write(self, rows: DataFrame, live: list[str], kind: str) -> str:
+        name = f"{_number(live[-1]) + 1 if live else 1:010d}-{kind}-{uuid.uuid4().hex}"
+        write_table(rows, f"{self.path}/{name}")
+        self._own[name] = None
+        return name
+
+
+def _number(folder: str) -> int:
+    return int(folder.split("-")[0])
+
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(name.split("-")[0]) for name in self._live_folders()), default=0) + 1
-        write_table(rows, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+def _first_number(folder: str) -> int:
+    """The number of the earliest upsert that a folder holds."""
+    number, kind, detail, *_ = folder.split("-")
+    return int({_CHANGES: number, _MERGED: detail, _SNAPSHOT: 0}[kind])

@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ log = logging.getLogger(__name__)
 
 _SCRATCH_NAME = f"spinney-{uuid.uuid4().hex}"
 
+# Spark chooses where checkpoints go, so those that belong with a scratch folder are noted here.
+_checkpoints: dict[str, list[str]] = defaultdict(list)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
@@ -47,8 +51,14 @@ def require_new(spark: SparkSession, output: str | None) -> None:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames built on it stop working."""
-    files, path = _file_system(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    """Remove the scratch folder and the checkpoints that this process made. DataFrames on them stop working."""
+    for location in [f"{shared_folder(spark)}/{_SCRATCH_NAME}", *_checkpoints.pop(_SCRATCH_NAME, [])]:
+        remove_own_folder(spark, location)
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder. Only for one that this process has itself named and written."""
+    files, path = _file_system(spark, location)
     files.delete(path, True)
 
 
@@ -60,11 +70,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """Names of the tables directly below ``folder`` that :func:`write_table` wrote to the end."""
+    return [name for name in list_folder(spark, folder) if is_finished(spark, f"{folder}/{name}")]
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly below ``folder``, from one listing. An absent folder has none."""
     files, path = _file_system(spark, folder)
-    if not files.exists(path):
-        return []
-    children = [status.getPath() for status in files.listStatus(path)]
-    return sorted(child.getName() for child in children if files.exists(child.suffix("/_SUCCESS")))
+    return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+
+
+def is_finished(spark: SparkSession, table: str) -> bool:
+    """Whether :func:`write_table` wrote a table to the end."""
+    files, marker = _file_system(spark, f"{table}/_SUCCESS")
+    return files.exists(marker)
+
+
+def table_bytes(spark: SparkSession, table: str) -> int:
+    """The size of a table's files."""
+    files, path = _file_system(spark, table)
+    return files.getContentSummary(path).getLength()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -75,7 +99,9 @@ def stage(df: DataFrame) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which keeps partitions and row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _checkpoints[_SCRATCH_NAME].append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from spinney.operators.frames import small_table
 from spinney.plans import review_scoring
 from spinney.plans.intake_sql import BIOPSY_REJECTED_LINES
+from spinney.sources import tables
 from spinney.sources.model_store import load_ensemble
 from spinney.sources.tables import read_table, stream_table
 from spinney.sources.upsert_table import UpsertTable
 from spinney.streaming import arrivals, arrivals_sql, monitoring, monitoring_sql
 from spinney.streaming.sinks import wait_for
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, plan_of, rows_of
 
 SCHEMA = "key int, version int, value string"
 
@@ -90,6 +91,42 @@ def test_upserts_respect_versions_and_survive_compaction(spark, tmp_path):
     assert rows_of(early_reader) == [(1, 2, "new"), (2, 1, "first")]
 
 
+def test_small_upserts_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    earlier_run = UpsertTable(spark, str(tmp_path), SCHEMA, keys=("key",))
+    earlier_run.upsert(spark.range(20_000).selectExpr("int(id) AS key", "0 AS version", "md5(string(id)) AS value"))
+    earlier_run.upsert(small_table(spark, [(-1, 0, "kept by its owner")], SCHEMA))
+    earlier = set(tmp_path.iterdir())
+
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, keys=("key",), compact_after=3, expire_after=4)
+    for number in range(20):
+        table.upsert(small_table(spark, [(number % 7, number, "changed")], SCHEMA))
+        assert len(table._live_folders()) <= 3
+        assert len(list(tmp_path.iterdir())) <= 12
+    assert earlier <= set(tmp_path.iterdir())
+    assert not list(tmp_path.glob("*snapshot*"))
+    assert table.read().count() == 20_001
+    assert rows_of(table.read().where("value = 'changed'")) == sorted((n % 7, n, "changed") for n in range(13, 20))
+
+
+def test_reading_some_keys_filters_the_history_before_its_shuffle(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, keys=("key",))
+    for version in (1, 2):
+        table.upsert(small_table(spark, [(key, version, "x") for key in (1, 2, None)], SCHEMA))
+    some = table.read(only=small_table(spark, [(1,), (1,), (None,), (9,)], "key int"))
+    assert rows_of(some) == [(1, 2, "x"), (None, 2, "x")]
+    plan = plan_of(some, capsys)
+    assert plan.index("Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    *_, data_dir = deliveries(awkward_dir, "pending_reviews", tmp_path / "in", 3)
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    predictions = arrivals.stream_review_scoring(spark, data_dir, output=str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "predictions").glob("*-changes-*"))) == 3
+    assert_matches_sql(predictions, arrivals_sql.STREAM_REVIEW_SCORING, awkward_dir)
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, awkward_dir, tmp_path):
     model, reviews = load_ensemble(spark, awkward_dir, "qa_boost"), read_table(spark, awkward_dir, "pending_reviews")
     table = review_scoring.score_table(spark, str(tmp_path))
