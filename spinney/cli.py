@@ -13,9 +13,9 @@ from spinney.operators.training import ForestParams
 from spinney.operators.tuning import param_grid
 from spinney.plans import audit_boosting, audit_forest, diagnosis, intake, searches
 from spinney.plans.preparation import AUDIT_SEED
-from spinney.sources.delimited import read_csv
+from spinney.sources.delimited import read_csv, read_keyed_csv
 from spinney.sources.model_store import load_ensemble
-from spinney.sources.tables import AUDIT_ROLES, in_header_names
+from spinney.sources.tables import AUDIT_ROLES, in_header_names, read_keyed_parquet
 from spinney.storage import clear_scratch, require_new, write_table
 
 
@@ -59,7 +59,8 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model = load_ensemble(spark, options.model, options.name)
-    return write_table(scoring.score(model, _read(spark, options)), options.output)
+    rows = spark.read.parquet(options.input) if options.parquet else read_csv(spark, options.input)
+    return write_table(scoring.score(model, rows), options.output)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -68,7 +69,8 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.read.parquet(options.input) if options.parquet else read_csv(spark, options.input)
+    """Training input, keyed so that the same files split alike on any cluster."""
+    return (read_keyed_parquet if options.parquet else read_keyed_csv)(spark, options.input)
 
 
 def _roles(options: argparse.Namespace) -> ColumnRoles:

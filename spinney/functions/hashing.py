@@ -15,3 +15,8 @@ def keyed_draw(key: Column, salt: int | str) -> Column:
 def hash_bucket(key: Column, salt: int | str) -> Column:
     """One of ``BUCKETS`` equally likely buckets, numbered from 0."""
     return (keyed_draw(key, salt) % BUCKETS).cast("int")
+
+
+def content_key(content_hash: Column, place: Column) -> Column:
+    """A key from a row's content and its place in its file, which tells copies apart on any cluster."""
+    return F.concat_ws(":", content_hash, place)

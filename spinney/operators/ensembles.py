@@ -35,17 +35,28 @@ _SAVED_NODES = """
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A forest or boosted model. ``tree_sizes`` maps each tree number, ascending, to its node count."""
+    """A forest or boosted model. ``tree_sizes`` maps each tree number, ascending, to its node count.
+
+    Scores are those of ``positive_class``, which is 0 where the trees were fitted to label indexes
+    and the positive label was the commoner. ``thresholds`` has one entry per class, as in Spark ML.
+    """
 
     kind: str
     feature_names: tuple[str, ...]
     class_labels: tuple[str, ...]
     nodes: DataFrame
     tree_sizes: dict[int, int]
+    thresholds: tuple[float, ...] | None = None
+    positive_class: int = 1
 
     @classmethod
     def from_nodes(
-        cls, kind: str, feature_names: Sequence[str], class_labels: Sequence[object], nodes: DataFrame
+        cls,
+        kind: str,
+        feature_names: Sequence[str],
+        class_labels: Sequence[object],
+        nodes: DataFrame,
+        thresholds: Sequence[float] | None = None,
     ) -> "Ensemble":
         """Measure the trees of a node table, which later decides how they are applied."""
         if kind not in (FOREST, BOOSTED):
@@ -53,7 +64,8 @@ class Ensemble:
         sizes = dict(sorted(nodes.groupBy("tree_no").count().collect()))
         if not sizes:
             raise ValueError("the model has no trees")
-        return cls(kind, tuple(feature_names), tuple(map(str, class_labels)), nodes, sizes)
+        limits = tuple(thresholds) if thresholds else None
+        return cls(kind, tuple(feature_names), tuple(map(str, class_labels)), nodes, sizes, limits)
 
     @property
     def n_trees(self) -> int:
@@ -71,35 +83,54 @@ def features_of(pipeline: PipelineModel) -> list[str]:
     return [unquoted(name) for name in _only_stage(pipeline, (VectorAssembler,)).getInputCols()]
 
 
-def export_ensemble(spark: SparkSession, pipeline: PipelineModel, class_labels: Sequence[object] = (0, 1)) -> Ensemble:
-    """The trees of a fitted pipeline, which Python can only reach by saving the model.
+@dataclass(frozen=True)
+class SavedTrees:
+    """The ``folder`` that :func:`save_trees` wrote to, and what a model needs besides its nodes."""
 
-    Class thresholds are not part of the trees; compare the ensemble's ``probability`` with them.
-    """
+    folder: str
+    kind: str
+    feature_names: list[str]
+    tree_weights: list[float]
+    thresholds: list[float] | None
+
+    def read(self, spark: SparkSession, class_labels: Sequence[object] = (0, 1)) -> Ensemble:
+        """The trees of all fits in the folder, as one table."""
+        if self.kind == FOREST:
+            negatives, positives = F.get("impurityStats", 0), F.get("impurityStats", 1)
+            weight, value = F.lit(1.0), ratio(positives, negatives + positives, 0.0)
+        else:
+            weight, value = F.lit(self.tree_weights)[F.col("tree_no")], F.col("prediction")
+        first_tree = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]*$", 1).cast("int")
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{self.folder}/*/data")
+        is_split = F.col("leftChild") >= 0
+        nodes = saved.select((first_tree + F.col("treeID")).alias("tree_no"), "nodeData.*").select(
+            "tree_no",
+            F.col("id").alias("node_no"),
+            weight.alias("tree_weight"),
+            F.col("split.featureIndex").alias("feature_no"),
+            F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0).alias("threshold"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.col("rawCount").alias("n_rows"),
+            value.alias("node_value"),
+            F.when(is_split, F.col("gain")).otherwise(0.0).alias("gain"),
+        )
+        return Ensemble.from_nodes(self.kind, self.feature_names, class_labels, nodes, self.thresholds)
+
+
+def save_trees(spark: SparkSession, pipeline: PipelineModel, folder: str, first_tree: int = 0) -> SavedTrees:
+    """Save a fit's trees, numbered from ``first_tree``. The batches of one forest share a folder."""
     classifier = classifier_of(pipeline)
-    path = scratch_path(spark, "model")
-    classifier.write().session(spark).save(path)
-
+    classifier.write().session(spark).save(f"{folder}/{first_tree}")
+    thresholds = classifier.getThresholds() if classifier.isSet("thresholds") else None
     if isinstance(classifier, RandomForestClassificationModel):
-        negatives, positives = F.get("impurityStats", 0), F.get("impurityStats", 1)
-        kind, weight, value = FOREST, F.lit(1.0), ratio(positives, negatives + positives, 0.0)
-    else:
-        kind, weight, value = BOOSTED, F.lit(list(classifier.treeWeights))[F.col("treeID")], F.col("prediction")
-    is_split = F.col("leftChild") >= 0
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.select(
-        F.col("treeID").alias("tree_no"),
-        F.col("id").alias("node_no"),
-        weight.alias("tree_weight"),
-        F.col("split.featureIndex").alias("feature_no"),
-        F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0).alias("threshold"),
-        F.col("leftChild").alias("left_no"),
-        F.col("rightChild").alias("right_no"),
-        F.col("rawCount").alias("n_rows"),
-        value.alias("node_value"),
-        F.when(is_split, F.col("gain")).otherwise(0.0).alias("gain"),
-    )
-    return Ensemble.from_nodes(kind, features_of(pipeline), class_labels, nodes)
+        return SavedTrees(folder, FOREST, features_of(pipeline), [], thresholds)
+    return SavedTrees(folder, BOOSTED, features_of(pipeline), list(classifier.treeWeights), thresholds)
+
+
+def export_ensemble(spark: SparkSession, pipeline: PipelineModel, class_labels: Sequence[object] = (0, 1)) -> Ensemble:
+    """The trees and class thresholds of a fitted pipeline. Python can only reach the trees by saving them."""
+    return save_trees(spark, pipeline, scratch_path(spark, "model")).read(spark, class_labels)
 
 
 def merge_forests(forests: Sequence[Ensemble]) -> Ensemble:

@@ -4,7 +4,7 @@ Results are plain columns rather than vectors. A row with a null, NaN or infinit
 and gets nulls, so one bad row neither stops a job nor receives a made-up score.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -22,23 +22,45 @@ from spinney.operators.tree_sums import sum_over_trees
 
 
 def score(model: Ensemble | PipelineModel, df: DataFrame) -> DataFrame:
-    """Append ``probability`` of class 1, ``prediction`` and the raw scores they come from.
+    """Append the ``probability`` of the positive class, ``prediction`` (1 for it) and the raw scores.
 
     A forest's raw scores are ``raw_0`` and ``raw_1``, its leaves' class shares summed over the
-    trees. A boosted model's is ``margin``. A model that knows its labels adds ``predicted_label``.
+    trees. A boosted model's is ``margin``. A model's class thresholds move the decision, and one
+    that knows its labels adds ``predicted_label``.
     """
     if isinstance(model, PipelineModel):
         return _score_pipeline(model, df)
+    probability = F.col("probability")
     if model.kind == FOREST:
         raw = F.col("raw_1")
         scored = sum_over_trees(df, model, {"raw_1": leaf_output(model)})
         scored = scored.withColumns({"raw_0": model.n_trees - raw, "probability": raw / model.n_trees})
-        is_positive = F.col("probability") > 0.5
+        lead = probability - 0.5
     else:
         scored = sum_over_trees(df, model, {"margin": leaf_output(model)})
         scored = scored.withColumn("probability", margin_probability(F.col("margin")))
-        is_positive = F.col("margin") > 0
-    return decode_label(scored.withColumn("prediction", is_positive.cast("int")), "prediction", model.class_labels)
+        lead = F.col("margin")
+    if model.thresholds:
+        lead = probability - model.thresholds[model.positive_class] / sum(model.thresholds)
+
+    # As in Spark ML, a tie goes to the class that the trees know as 0.
+    is_positive = lead > 0 if model.positive_class else lead >= 0
+    labels = model.class_labels if model.positive_class else (*model.class_labels, None)[1::-1]
+    return decode_label(scored.withColumn("prediction", is_positive.cast("int")), "prediction", labels)
+
+
+def side_by_side(
+    df: DataFrame,
+    models: Mapping[str, Ensemble],
+    apply: Callable[[Ensemble, DataFrame], DataFrame],
+    results: Sequence[str],
+) -> DataFrame:
+    """Apply several models in one scan. ``by_model`` has ``model_name`` and the ``results`` of each."""
+    entries = [f"_model{number}" for number in range(len(models))]
+    for entry, (name, model) in zip(entries, models.items(), strict=True):
+        outcome = F.struct(F.lit(name).alias("model_name"), *results).alias(entry)
+        df = apply(model, df).select(*map(column, df.columns), outcome)
+    return df.withColumn("by_model", F.array(*entries)).drop(*entries)
 
 
 def score_by_vote(forest: Ensemble, df: DataFrame) -> DataFrame:
@@ -77,7 +99,10 @@ def score_by_tree_count(model: Ensemble, df: DataFrame, tree_counts: Sequence[in
 
 def leaf_output(model: Ensemble) -> Column:
     """What a leaf adds to the model's raw score, as an expression over its node table."""
-    return F.col("node_value") if model.kind == FOREST else F.col("tree_weight") * F.col("node_value")
+    value = F.col("node_value")
+    if model.kind == FOREST:
+        return value if model.positive_class else 1 - value
+    return F.col("tree_weight") * (value if model.positive_class else -value)
 
 
 def leaf_vote() -> Column:

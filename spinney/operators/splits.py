@@ -23,8 +23,8 @@ TRAIN_SHARE = 0.7
 def with_row_key(df: DataFrame) -> DataFrame:
     """Give rows that have no key one of their own, in ``ROW_KEY``.
 
-    The keys follow the order in which rows are read, so they are written down once. Reading the
-    same files with the same settings gives the same keys again.
+    The keys follow the order and partitions of the rows, so they are written down once. For files,
+    use the keyed readers of :mod:`spinney.sources`, whose keys are the same under any settings.
     """
     if ROW_KEY in df.columns:
         return df

@@ -6,14 +6,18 @@ trees reach the executors depends on their measured size.
 * Small ones become nested ``IF`` expressions that Spark compiles.
 * Larger ones are broadcast as arrays and walked by NumPy, one Arrow batch at a time.
 * Those too large for one broadcast are applied a group of trees at a time, in several passes.
+* A single tree that is too large is walked a range of nodes at a time, each row carrying its place.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import compiled_apart, quoted
@@ -26,6 +30,7 @@ MAX_INLINE_DEPTH = 30
 MAX_BROADCAST_NODES = 4_000_000
 
 _SUMS = "_tree_sums"
+_PLACE = "_tree_place"
 
 
 @dataclass(frozen=True)
@@ -55,40 +60,102 @@ def sum_over_trees(
     inputs = {f"_x{at}": F.expr(f"cast({quoted(name)} AS double)") for at, name in enumerate(model.feature_names)}
     usable = has_usable_features(rows, model.feature_names)
 
-    for pass_no, (first, last) in enumerate(_passes(model, edges[-1])):
-        trees = _fetch(model.nodes.where(F.col("tree_no").between(first, last)), values, edges)
-        if trees.values.size <= MAX_INLINE_NODES and trees.depths.max() <= MAX_INLINE_DEPTH:
-            sums = compiled_apart(F.when(usable, _as_expression(trees, len(edges))))
+    limit = max(1, MAX_BROADCAST_NODES // len(values))
+    rows, shared = rows.withColumns(inputs), []
+    for pass_no, (first, last) in enumerate(_passes(model, edges[-1], limit)):
+        if pass_no:
+            rows = _finish_pass(rows, shared)
+        nodes = model.nodes.where(F.col("tree_no").between(first, last))
+        if model.tree_sizes[first] > limit:
+            at_root = rows.withColumn(_PLACE, F.when(usable, F.array(F.lit(0.0))))
+            rows = _walk_in_pieces(at_root, nodes, values, inputs, limit)
+            found = [F.get(_PLACE, 1 + at) for at in range(len(values))]
+            segment = bisect_right(edges, first)
+            terms = [value if at == segment else F.lit(0.0) for value in found for at in range(len(edges))]
+            sums = F.when(usable, F.array(*terms))
         else:
-            sums = F.when(usable, _as_array_walk(rows.sparkSession, trees, len(edges), list(inputs)))
+            trees = _fetch(nodes, values, edges)
+            if trees.values.size <= MAX_INLINE_NODES and trees.depths.max() <= MAX_INLINE_DEPTH:
+                sums = compiled_apart(F.when(usable, _as_expression(trees, len(edges))))
+            else:
+                shared.append(rows.sparkSession.sparkContext.broadcast(vars(trees)))
+                sums = F.when(usable, _as_array_walk(shared[-1], len(edges), list(inputs)))
         if pass_no:
-            rows, sums = checkpoint(rows), F.zip_with(_SUMS, sums, lambda before, more: before + more)
-        rows = rows.withColumns(inputs).withColumn(_SUMS, sums).drop(*inputs)
+            sums = F.zip_with(_SUMS, sums, lambda before, more: before + more)
+        rows = rows.withColumn(_SUMS, sums).drop(_PLACE)
 
     width = len(edges)
     results = {
         name: F.col(_SUMS)[at] if cuts is None else F.slice(_SUMS, at * width + 1, width)
         for at, name in enumerate(values)
     }
-    return rows.withColumns(results).drop(_SUMS)
+    return rows.withColumns(results).drop(_SUMS, *inputs)
 
 
-def _passes(model: Ensemble, end: int) -> Iterator[tuple[int, int]]:
-    """First and last number of each run of trees, below ``end``, that fits one broadcast."""
+def _passes(model: Ensemble, end: int, limit: int) -> Iterator[tuple[int, int]]:
+    """First and last number of each run of trees, below ``end``, with ``limit`` nodes or just one tree."""
     sizes = {tree: size for tree, size in model.tree_sizes.items() if tree < end}
     if not sizes:
         raise ValueError(f"the model has no tree numbered below {end}")
-    if max(sizes.values()) > MAX_BROADCAST_NODES:
-        raise ValueError(f"a single tree has more than {MAX_BROADCAST_NODES} nodes; train with a lower depth")
     first, load = min(sizes), 0
     for tree, size in sizes.items():
-        if load + size > MAX_BROADCAST_NODES:
+        if load and load + size > limit:
             yield first, tree - 1
             first, load = tree, 0
         load += size
     yield first, max(sizes)
 
 
+def _finish_pass(rows: DataFrame, shared: list[Broadcast]) -> DataFrame:
+    """Write the rows down, after which the nodes that were broadcast for them can go."""
+    rows = checkpoint(rows)
+    while shared:
+        shared.pop().destroy()
+    return rows
+
+
+def _walk_in_pieces(
+    rows: DataFrame, nodes: DataFrame, values: dict[str, Column], inputs: Iterable[str], limit: int
+) -> DataFrame:
+    """Send rows down one tree, ``limit`` node numbers per pass.
+
+    ``_PLACE`` holds a row's node number, and from its leaf on -1 and the leaf's values. One sweep
+    is enough where children have higher numbers than their parents, as in Spark ML's trees.
+    """
+    piece_no = F.floor(F.col("node_no") / limit)
+    pieces = sorted(row[0] for row in nodes.select(piece_no).distinct().collect())
+    layout = ["node_no", "feature_no", "threshold", "left_no", "right_no"]
+    while not rows.where(F.col(_PLACE)[0] >= 0).isEmpty():
+        for piece in pieces:
+            table = nodes.where(piece_no == piece).select(*layout, *[value.cast("double") for value in values.values()])
+            ordered = table.toDF(*layout, *values).toArrow().sort_by("node_no")
+            shared = rows.sparkSession.sparkContext.broadcast([part.to_numpy() for part in ordered.columns])
+            rows = _finish_pass(rows.withColumn(_PLACE, _as_piece_walk(shared, list(inputs))), [shared])
+    return rows
+
+
+def _as_piece_walk(shared: Broadcast, inputs: Sequence[str]) -> Column:
+    width = len(inputs)
+
+    @F.arrow_udf("array<double>")
+    def walk(batch: pa.Array, places: pa.Array) -> pa.Array:
+        node_no, feature_no, threshold, left_no, right_no, *values = shared.value
+        x = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        padded = pc.list_slice(places.fill_null([-1.0]), 0, 1 + len(values), return_fixed_size_list=True)
+        place = padded.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(len(x), -1)
+        moving = np.arange(len(x))
+        while len(moving):
+            node = np.searchsorted(node_no, place[moving, 0]).clip(max=len(node_no) - 1)
+            here = node_no[node] == place[moving, 0]
+            moving, node = moving[here], node[here]
+            goes_right = x[moving, feature_no[node]] > threshold[node]
+            following = np.where(goes_right, right_no[node], left_no[node])
+            place[moving] = np.stack([following, *(value[node] for value in values)], axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * place.shape[1], place.ravel())
+
+    return walk(F.array(*inputs), F.col(_PLACE))
+
+
 def _fetch(nodes: DataFrame, values: dict[str, Column], edges: Sequence[int]) -> _Trees:
     layout = ["tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no"]
     wanted = [value.cast("double").alias(f"_value{at}") for at, value in enumerate(values.values())]
@@ -132,9 +199,8 @@ def _as_expression(trees: _Trees, n_segments: int) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _as_array_walk(spark: SparkSession, trees: _Trees, n_segments: int, inputs: Sequence[str]) -> Column:
+def _as_array_walk(shared: Broadcast, n_segments: int, inputs: Sequence[str]) -> Column:
     # Only NumPy arrays and this closure travel, so executors need not have the package installed.
-    shared = spark.sparkContext.broadcast(vars(trees))
     width = len(inputs)
 
     @F.arrow_udf("array<double>")

@@ -15,7 +15,7 @@ from spinney.operators.frames import preview, union_all
 from spinney.operators.training import BoostingParams, fit_pipeline, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples, extract_examples
 from spinney.plans.results import JobResult
-from spinney.sources.delimited import read_csv
+from spinney.sources.delimited import read_keyed_csv
 from spinney.sources.tables import EXTRACT_ROLES
 from spinney.storage import checkpoint, require_new
 
@@ -35,7 +35,7 @@ def run_boosted_trees(
 ) -> DataFrame:
     """Run :func:`boosted_trees` on CSV files with a header, save everything and return the result."""
     require_new(spark, output)
-    return boosted_trees(read_csv(spark, path), roles, seed=seed, keep=keep).save(output)
+    return boosted_trees(read_keyed_csv(spark, path), roles, seed=seed, keep=keep).save(output)
 
 
 def boosted_trees(
@@ -50,15 +50,22 @@ def boosted_trees(
 
     The result has every usable row's ``keep`` columns, label, ``label_index`` and ``split``, the
     ``test_error``, and for held-out rows ``prediction`` and ``predicted_label``. Labels are indexed
-    before the split, so no test label is unknown. Reports hold five test rows and the trees.
+    before the split, so no test label is unknown. Reports hold five test rows and the trees. Whichever
+    label comes first, ``params.thresholds`` are in the order of ``roles.classes``, and the saved
+    model scores the positive class.
     """
-    booster = params.estimator("label_index", seed)
+    params.check()
     examples = prepare_examples(df, roles, keep).split(seed)
     examples = replace(examples, rows=examples.rows.withColumn("_label_text", F.col(GIVEN_LABEL).cast("string")))
     indexer = labels.index_label(examples.rows, "_label_text")
+    positive = examples.rows.where(F.col("label") == 1).select("_label_text").first()
+    positive_class = 0 if positive and positive[0] == indexer.labels[0] else 1
+    if params.thresholds and positive_class == 0:
+        params = replace(params, thresholds=params.thresholds[::-1])
+    booster = params.estimator("label_index", seed)
     stages = [indexer, assembler(examples.features), booster, labels.label_decoder(indexer.labels)]
     pipeline = fit_pipeline(examples.train, stages)
-    model = export_ensemble(df.sparkSession, pipeline, indexer.labels)
+    model = replace(export_ensemble(df.sparkSession, pipeline, indexer.labels), positive_class=positive_class)
 
     given_label = F.col(GIVEN_LABEL).alias(roles.label)
     shown = [*map(column, keep), given_label, F.col("label_index").cast("int"), "split"]

@@ -4,12 +4,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinney.functions.hashing import content_key
 from spinney.operators import curves, metrics, records, scoring
 from spinney.operators.ensembles import export_ensemble
 from spinney.operators.examples import Examples
 from spinney.operators.frames import union_all
 from spinney.operators.records import RecordLayout
-from spinney.operators.running import SEQUENCE
 from spinney.operators.splits import ROW_KEY, assign_split, with_row_key
 from spinney.operators.training import ForestParams, train
 from spinney.plans.results import JobResult, figures
@@ -24,8 +24,10 @@ DIAGNOSIS_FOREST = ForestParams(num_trees=20, max_depth=3, impurity="gini")
 def run_diagnosis(spark: SparkSession, path: str, seed: int = DIAGNOSIS_SEED, output: str | None = None) -> DataFrame:
     """Do what :func:`forest_from_lines` does on headerless text files, and save everything."""
     require_new(spark, output)
-    parsed = assign_split(_parse(read_positioned_lines(spark, path), BIOPSY_LAYOUT), SEQUENCE, seed=seed)
-    return _diagnose(with_line_numbers(parsed), BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed).save(output)
+    lines = read_positioned_lines(spark, path).withColumn(ROW_KEY, F.xxhash64("line"))
+    numbered = with_line_numbers(_parse(lines, BIOPSY_LAYOUT))
+    keyed = numbered.withColumn(ROW_KEY, content_key(F.col(ROW_KEY), F.col("line_no")))
+    return _diagnose(assign_split(keyed, ROW_KEY, seed=seed), BIOPSY_LAYOUT, DIAGNOSIS_FOREST, seed).save(output)
 
 
 def forest_from_lines(

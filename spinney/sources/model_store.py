@@ -1,14 +1,23 @@
-"""Saved models as two tables: ``ensembles``, one row per model, and ``ensemble_nodes``."""
+"""Saved models as two tables: ``ensembles``, one row per model, and ``ensemble_nodes``.
+
+A table of models may lack ``thresholds`` and ``positive_class``: then there are none, and it is class 1.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.operators.ensembles import Ensemble
-from spinney.operators.frames import small_table
+from spinney.operators.frames import concurrently, small_table
 from spinney.storage import write_table
 
 _MODELS, _NODES = "ensembles.parquet", "ensemble_nodes.parquet"
-_MODEL_SCHEMA = "model_name string, kind string, feature_names array<string>, class_labels array<string>"
+_MODEL_SCHEMA = (
+    "model_name string, kind string, feature_names array<string>, class_labels array<string>, "
+    "thresholds array<double>, positive_class int"
+)
 _NODE_SCHEMA = (
     "model_name string, tree_no int, node_no int, tree_weight double, feature_no int, threshold double, "
     "left_no int, right_no int, n_rows bigint, node_value double, gain double"
@@ -27,12 +36,19 @@ def load_ensemble(spark: SparkSession, folder: str, name: str) -> Ensemble:
     model = models.first()
     if model is None:
         raise LookupError(f"there is no model named {name!r} in {folder}")
-    return Ensemble.from_nodes(model.kind, model.feature_names, model.class_labels, nodes.drop("model_name"))
+    trees = nodes.drop("model_name")
+    loaded = Ensemble.from_nodes(model.kind, model.feature_names, model.class_labels, trees, model.thresholds)
+    return loaded if model.positive_class is None else replace(loaded, positive_class=model.positive_class)
+
+
+def load_ensembles(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Ensemble]:
+    """Several saved models by name, loaded side by side."""
+    return dict(zip(names, concurrently(spark, lambda name: load_ensemble(spark, folder, name), names), strict=True))
 
 
 def as_model_tables(model: Ensemble, name: str) -> tuple[DataFrame, DataFrame]:
     """The rows that stand for a model in the two tables."""
-    row = (name, model.kind, list(model.feature_names), list(model.class_labels))
+    row = (name, model.kind, model.feature_names, model.class_labels, model.thresholds, model.positive_class)
     summary = small_table(model.nodes.sparkSession, [row], _MODEL_SCHEMA)
     return summary, model.nodes.select(F.lit(name).alias("model_name"), "*")
 

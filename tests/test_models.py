@@ -17,7 +17,7 @@ from spinney.operators.training import BoostingParams, ForestParams, fits_at_onc
 from spinney.plans.searches import DEEP_FOREST_GRID, FOREST_GRID
 from spinney.sources.model_store import as_model_tables, load_ensemble, save_ensemble
 from spinney.storage import checkpoint
-from tests.helpers import brute_force_auroc, leaf_reached, rows_of, trees_of
+from tests.helpers import brute_force_auroc, leaf_reached, plan_of, rows_of, trees_of
 
 FEATURES = ["x:1", "x.2", "flag", "constant"]
 
@@ -88,8 +88,14 @@ def test_impossible_settings_are_refused_before_fitting(noisy, params):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"MAX_INLINE_NODES": 0}, {"MAX_BROADCAST_NODES": 40}, {"MAX_INLINE_NODES": 0, "MAX_BROADCAST_NODES": 40}],
-    ids=["expression", "arrays", "expression passes", "array passes"],
+    [
+        {},
+        {"MAX_INLINE_NODES": 0},
+        {"MAX_BROADCAST_NODES": 40},
+        {"MAX_INLINE_NODES": 0, "MAX_BROADCAST_NODES": 40},
+        {"MAX_BROADCAST_NODES": 9},
+    ],
+    ids=["expression", "arrays", "expression passes", "array passes", "trees in pieces"],
 )
 @pytest.mark.parametrize(("model", "raw"), [("forest", "raw_1"), ("booster", "margin")])
 def test_node_tables_score_like_spark_ml(spark, request, monkeypatch, noisy, model, raw, limits):
@@ -106,6 +112,17 @@ def test_node_tables_score_like_spark_ml(spark, request, monkeypatch, noisy, mod
         assert tuple(ours) == pytest.approx(tuple(theirs))
 
 
+def test_a_tree_in_pieces_may_number_children_before_parents(spark, monkeypatch, noisy, booster):
+    model = export_ensemble(spark, booster)
+    backwards = {name: F.expr(f"IF({name} > 0, 99 - {name}, {name})") for name in ("node_no", "left_no", "right_no")}
+    values = {"margin": scoring.leaf_output(model), "size": F.col("n_rows")}
+    whole = rows_of(tree_sums.sum_over_trees(noisy, model, values, [1, 2]))
+    monkeypatch.setattr(tree_sums, "MAX_BROADCAST_NODES", 16)
+    assert max(model.tree_sizes[0], model.tree_sizes[1]) > 8
+    renumbered = replace(model, nodes=model.nodes.withColumns(backwards))
+    assert rows_of(tree_sums.sum_over_trees(noisy, renumbered, values, [1, 2])) == whole
+
+
 def test_votes_are_those_of_the_single_trees(spark, noisy, forest):
     some = noisy.where("id < 120")
     trees = classifier_of(forest).trees
@@ -122,6 +139,14 @@ def test_class_thresholds_move_the_decision(noisy):
     assert not scored.where("prediction = 1 AND probability < 0.5").isEmpty()
 
 
+@pytest.mark.parametrize("thresholds", [(0.7, 0.3), (2.0, 3.0), (0.0, 1.0)])
+def test_a_saved_model_keeps_its_thresholds(spark, tmp_path, noisy, thresholds):
+    pipeline = train_gbt(noisy, FEATURES, seed=1, num_trees=2, thresholds=thresholds)
+    save_ensemble(export_ensemble(spark, pipeline), str(tmp_path), "mine")
+    found, wanted = (scoring.score(one, noisy) for one in (load_ensemble(spark, str(tmp_path), "mine"), pipeline))
+    assert column_by_id(found, "prediction") == column_by_id(wanted, "prediction")
+
+
 def test_scores_by_tree_count_add_the_first_trees(spark, noisy, booster):
     model = export_ensemble(spark, booster)
     trees = trees_of(model.nodes)
@@ -201,18 +226,19 @@ def test_sharing_trees_gives_the_scores_of_separate_fits(noisy, grid):
     assert search.best == max(grid, key=expected.get)
 
 
-def test_a_search_in_batches_counts_each_tree_once(spark, monkeypatch, noisy):
-    monkeypatch.setattr(tuning, "MAX_TREES_PER_FIT", 3)
-    monkeypatch.setattr(tuning, "MAX_TREES_PER_REFIT", 3)
+def test_a_search_in_batches_counts_each_tree_once(spark, noisy):
     grid = tuning.param_grid(ForestParams(feature_subset="sqrt"), max_depth=[2, 50], num_trees=[2, 4, 5])
-    search = tuning.cross_validate(noisy, FEATURES, grid, seed=3)
+    search = tuning.cross_validate(noisy, FEATURES, grid, seed=3, trees_per_fit=3)
     assert list(search.cv_auroc) == grid[:3]
 
     areas = {params: [] for params in grid[:3]}
     for fold in range(3):
         training, held_out = noisy.where(F.col("fold") != fold), noisy.where(F.col("fold") == fold)
-        batches = tuning._batches(grid[2], 900, 3)
-        trees = trees_of(merge_forests([batch.grow(training, FEATURES, 3) for batch in batches]).nodes)
+        fits = [
+            train(training, FEATURES, replace(grid[2], num_trees=size), seed=seed)
+            for size, seed in [(3, 3), (2, 3 + 3 * tuning.SEED_STEP_PER_TREE)]
+        ]
+        trees = trees_of(merge_forests([export_ensemble(spark, fit) for fit in fits]).nodes)
         shares = [[leaf_reached(tree, x).node_value for tree in trees] for x in feature_lists(held_out)]
         for params, found in areas.items():
             scores = [round(sum(row[: params.num_trees]), 9) for row in shares]
@@ -223,6 +249,44 @@ def test_a_search_in_batches_counts_each_tree_once(spark, monkeypatch, noisy):
     assert (settings["numTrees"], settings["maxBins"], settings["seed"]) == (str(search.best.num_trees), "32", "3")
 
 
+def test_the_number_of_rows_has_no_say_in_batches_or_seeds(monkeypatch, noisy):
+    grid, grow, fits = [ForestParams(num_trees=60, max_depth=14, min_instances=100)], tuning._Batch.grow, []
+
+    def noting(batch, *arguments):
+        fits[-1].append((batch.first_tree, batch.params.num_trees, batch.seed))
+        return grow(batch, *arguments)
+
+    monkeypatch.setattr(tuning._Batch, "grow", noting)
+    areas = []
+    for n_rows in (10**3, 10**9):
+        monkeypatch.setattr(tuning, "_count_rows", lambda *_, claimed=n_rows: claimed)
+        fits.append([])
+        areas.append(tuning.cross_validate(noisy, FEATURES, grid, seed=3).cv_auroc)
+    assert sorted(fits[0]) == sorted(fits[1]) == [(0, 50, 3)] * 4 + [(50, 10, 3 + 50 * tuning.SEED_STEP_PER_TREE)] * 4
+    assert areas[0] == areas[1]
+
+
+def test_a_large_winner_is_rebuilt_from_its_listed_parameters(spark, noisy):
+    search = tuning.cross_validate(noisy, FEATURES, [ForestParams(num_trees=230, max_depth=2)], seed=3)
+    listed = dict(tuning.best_params(spark, search).collect())
+    params = ForestParams(
+        num_trees=int(listed["numTrees"]),
+        max_depth=int(listed["maxDepth"]),
+        impurity=listed["impurity"],
+        feature_subset=listed["featureSubsetStrategy"],
+    )
+    settings = {"seed": int(listed["seed"]), "trees_per_fit": int(listed["treesPerFit"])}
+    assert list(search.model.tree_sizes) == list(range(230))
+    assert rows_of(tuning.train_in_batches(noisy, FEATURES, params, **settings).nodes) == rows_of(search.model.nodes)
+
+
+def test_a_family_is_scored_from_one_table_without_a_shuffle(spark, noisy, capsys):
+    members = tuning.param_grid(ForestParams(max_depth=2), num_trees=[2, 5])
+    model = tuning.train_in_batches(noisy, FEATURES, members[1], seed=3, trees_per_fit=2)
+    assert "Union" not in plan_of(model.nodes, capsys)
+    assert "Exchange" not in plan_of(tuning._member_scores(noisy, model, members), capsys)
+
+
 def test_fits_run_side_by_side_only_while_cores_are_idle(spark):
     assert [fits_at_once(spark, n_rows, limit=2) for n_rows in (1000, 10**12)] == [2, 1]
 
