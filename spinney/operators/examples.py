@@ -12,7 +12,7 @@ from spinney.operators.features import (
     feature_columns,
     has_usable_features,
     label_code,
-    require_not_null,
+    none_is_null,
     unusable_features,
 )
 from spinney.operators.splits import ROW_KEY, TEST, TRAIN, assign_split, with_row_key
@@ -62,8 +62,11 @@ class Examples:
 def prepare_examples(df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> Examples:
     """Check the features, and separate rows with a known class and finite features from the rest.
 
+    Every other row is reported, with ``bad_label`` and the ``bad_features``, which include required
+    columns that are null.
+
     Only the features, the ``keep`` columns and the label, as ``GIVEN_LABEL``, are carried along. Input
-    without a ``ROW_KEY``, such as CSV, is read once and staged in that narrow form for all later passes.
+    without a ``ROW_KEY`` is read once and staged in that narrow form for all later passes.
     """
     features = feature_columns(df.drop(ROW_KEY), roles)
     label = label_code(df, roles)
@@ -72,14 +75,13 @@ def prepare_examples(df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()
     if clashes:
         raise ValueError(f"these columns have the names of results; rename them first: {', '.join(clashes)}")
 
-    needed = {*carried, *features, ROW_KEY}
-    rows = require_not_null(df, roles.required).select(*[column(name) for name in df.columns if name in needed])
-    rows = with_row_key(rows)
-    usable = label.isNotNull() & has_usable_features(rows, features)
+    needed = {*carried, *features, *roles.required, ROW_KEY}
+    rows = with_row_key(df.select(*[column(name) for name in df.columns if name in needed]))
+    usable = label.isNotNull() & has_usable_features(rows, features) & none_is_null(roles.required)
     unusable = rows.where(~usable).select(
         *map(column, carried),
         label.isNull().alias("bad_label"),
-        unusable_features(rows, features).alias("bad_features"),
+        unusable_features(rows, list(dict.fromkeys([*features, *roles.required]))).alias("bad_features"),
     )
     labeled = rows.where(usable).withColumns({GIVEN_LABEL: column(roles.label), "label": label})
     return Examples(labeled, features, unusable)

@@ -7,13 +7,15 @@ order. The dictionary comes as a table, for any number of labels, or as a pipeli
 from collections.abc import Sequence
 
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
 from spinney.operators.running import number_rows
+from spinney.storage import broadcast_if_small
 
 MAX_STAGE_LABELS = 10_000
+MAX_BROADCAST_LABELS = 500_000
 
 
 def label_dictionary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -26,16 +28,16 @@ def label_dictionary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFra
 def encode_labels(df: DataFrame, col: str, dictionary: DataFrame, out: str = "label_index") -> DataFrame:
     """Append each label's index, or null if the dictionary lacks the label.
 
-    Spark broadcasts a saved dictionary if its files are small, and otherwise shuffles.
+    The dictionary is broadcast if it has been counted as small, so a frequent label is no hot key.
     """
     entries = dictionary.select(F.col("label").alias("_entry"), F.col("label_index").alias(out))
-    return df.join(entries, column(col).cast("string") == F.col("_entry"), "left").drop("_entry")
+    return _looked_up(df, column(col).cast("string"), entries)
 
 
 def decode_labels(df: DataFrame, col: str, dictionary: DataFrame, out: str = "decoded_label") -> DataFrame:
     """Append the label that each index stands for."""
     entries = dictionary.select(F.col("label_index").alias("_entry"), F.col("label").alias(out))
-    return df.join(entries, column(col) == F.col("_entry"), "left").drop("_entry")
+    return _looked_up(df, column(col), entries)
 
 
 def index_label(df: DataFrame, col: str, out: str = "label_index") -> StringIndexerModel:
@@ -57,6 +59,10 @@ def decode_label(df: DataFrame, col: str, labels: Sequence[str], out: str = "pre
     return df.withColumn(out, F.get(F.lit(list(labels)), column(col).cast("int")))
 
 
+def _looked_up(df: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
+    return df.join(broadcast_if_small(entries, MAX_BROADCAST_LABELS), key == F.col("_entry"), "left").drop("_entry")
+
+
 def _label_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     label = column(col).cast("string").alias("label")
     return df.where(column(col).isNotNull()).groupBy(*by, label).agg(F.count("*").alias("n_rows"))

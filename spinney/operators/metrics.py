@@ -5,13 +5,14 @@ repeated rows count each time. Column names are keyword-only, because swapping l
 prediction silently swaps precision and recall.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinney.functions.columns import column, ratio
+from spinney.functions.columns import column, is_finite, ratio
 from spinney.functions.rates import f_beta, pair_share
 from spinney.operators import curves
 from spinney.operators.frames import planned_partitions
@@ -22,7 +23,8 @@ BINARY = (0, 1)
 # Quantiles of the positive scores that bound the bins of the approximate areas, and the accuracy
 # of their sketch. Together they leave at most 0.1% of the positives between two boundaries.
 APPROXIMATION_QUANTILES = 2000
-APPROXIMATION_ACCURACY = 4000
+APPROXIMATION_ACCURACY = 8000
+MAX_SKETCH_LOTS = 256
 MAX_BROADCAST_GROUPS = 2000
 
 
@@ -174,11 +176,7 @@ def approximate_areas(
         column(label).alias("label"),
         (column(score).cast("double") + 0.0).alias("score"),
     )
-    shares = ", ".join(f"{step / APPROXIMATION_QUANTILES}D" for step in range(APPROXIMATION_QUANTILES + 1))
-    quantiles = F.percentile_approx("score", F.expr(f"array({shares})"), APPROXIMATION_ACCURACY)
-    # A group's sketches are merged in one task, so their number must not grow with the input.
-    positives = rows.where(F.col("label") == 1).coalesce(planned_partitions(df.sparkSession))
-    boundaries = positives.groupBy("_group").agg(F.array_distinct(quantiles).alias("boundaries"))
+    boundaries = _boundaries(rows.where(F.col("label") == 1))
     binned = _with_bins(rows.join(broadcast_if_small(boundaries, MAX_BROADCAST_GROUPS), "_group", "left"))
 
     downwards = Window.partitionBy("_group").orderBy(F.desc("threshold"))
@@ -192,10 +190,34 @@ def approximate_areas(
     return _sum_areas(counts, by).drop("n_thresholds")
 
 
+def _boundaries(positives: DataFrame) -> DataFrame:
+    """Quantiles of ``score`` per ``_group``, from a scan at full width.
+
+    The tasks' sketches are merged in several lots, so no task merges them all. Each lot yields a
+    fixed number of finer quantiles, and those, weighted by its rows, give the group's.
+    """
+
+    def shares(steps: int) -> Column:
+        return F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+
+    n_lots = min(planned_partitions(positives.sparkSession), MAX_SKETCH_LOTS)
+    finer = F.percentile_approx("score", shares(4 * APPROXIMATION_QUANTILES), APPROXIMATION_ACCURACY)
+    lots = (
+        positives.withColumn("lot", F.spark_partition_id() % n_lots)
+        .groupBy("_group", "lot")
+        .agg(F.count("*").alias("weight"), finer.alias("scores"))
+    )
+    # Interpolating next to an infinite score would give NaN, so only the finite ones take part.
+    points = lots.select("_group", "weight", F.explode("scores").alias("score")).where(is_finite(F.col("score")))
+    quantiles = F.percentile("score", shares(APPROXIMATION_QUANTILES), F.col("weight"))
+    ends = F.array(F.lit(-math.inf), F.lit(math.inf))
+    return points.groupBy("_group").agg(F.sort_array(F.array_union(quantiles, ends)).alias("boundaries"))
+
+
 def _with_bins(rows: DataFrame) -> DataFrame:
     """Binary search of ``score`` in ``boundaries``. Odd bins are boundaries, even ones lie between."""
     rows = rows.withColumn("below", F.lit(0))
-    for power in reversed(range((APPROXIMATION_QUANTILES + 1).bit_length())):
+    for power in reversed(range((APPROXIMATION_QUANTILES + 3).bit_length())):
         step = 2**power
         rows = rows.withColumn("below", F.expr(f"below + IF(get(boundaries, below + {step - 1}) < score, {step}, 0)"))
     return rows.withColumn("bin", F.expr("2 * below + int(get(boundaries, below) <=> score)"))

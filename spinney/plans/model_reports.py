@@ -14,7 +14,7 @@ from spinney.operators.frames import concurrently, preview, small_table, union_a
 from spinney.operators.tree_sums import sum_over_trees
 from spinney.plans.preparation import LABEL, TICKET, audit_examples, extract_examples
 from spinney.plans.review_scoring import QA_FORESTS
-from spinney.sources.model_store import load_ensemble, read_model_tables
+from spinney.sources.model_store import load_ensemble, load_ensembles, read_model_tables
 
 # Scores are rounded before they are ranked, so that the order of addition cannot break a tie.
 SCORE_DECIMALS = 9
@@ -26,12 +26,12 @@ def stored_model_evaluation(
     """Accuracy and both areas of each saved model on all usable audits."""
     audits = audit_examples(spark, data_dir).rows
 
-    def scores(name: str) -> DataFrame:
-        model = load_ensemble(spark, data_dir, name)
+    def judge(model: Ensemble, rows: DataFrame) -> DataFrame:
         raw = F.col("probability" if model.kind == FOREST else "margin")
-        return scoring.score(model, audits).select(F.lit(name).alias("model_name"), "label", *_judged(model, raw))
+        return scoring.score(model, rows).drop("prediction").select("*", *_judged(model, raw))
 
-    report = metrics.evaluation_report(union_all(concurrently(spark, scores, names)), by=["model_name"])
+    scored = scoring.side_by_side(audits, load_ensembles(spark, data_dir, names), judge, ["score", "prediction"])
+    report = metrics.evaluation_report(scored.select("label", F.inline("by_model")), by=["model_name"])
     models = small_table(spark, [(name,) for name in names], "model_name string")
     return with_every_key(models, report.drop("n_positive"), zero=["n_rows", "auroc", "aupr"])
 
@@ -90,24 +90,25 @@ def soft_versus_hard_voting(spark: SparkSession, data_dir: str, names: Sequence[
     """Where averaging a forest's leaves and counting its votes disagree, and which is then right."""
     audits = audit_examples(spark, data_dir).rows
 
-    def cells(name: str) -> DataFrame:
-        forest = load_ensemble(spark, data_dir, name)
-        summed = sum_over_trees(audits, forest, {"raw_1": scoring.leaf_output(forest), "votes": scoring.leaf_vote()})
-        lead = 2 * F.col("votes") - forest.n_trees
-        return summed.groupBy(
-            F.lit(name).alias("model_name"),
-            (F.col("raw_1") / forest.n_trees > 0.5).cast("int").alias("soft_prediction"),
-            (lead > 0).cast("int").alias("hard_prediction"),
-        ).agg(
+    def predict(forest: Ensemble, rows: DataFrame) -> DataFrame:
+        summed = sum_over_trees(rows, forest, {"raw_1": scoring.leaf_output(forest), "votes": scoring.leaf_vote()})
+        soft = (F.col("raw_1") / forest.n_trees > 0.5).cast("int")
+        return summed.withColumns({"soft_prediction": soft, "lead": 2 * F.col("votes") - forest.n_trees})
+
+    scored = scoring.side_by_side(audits, load_ensembles(spark, data_dir, names), predict, ["soft_prediction", "lead"])
+    cells = (
+        scored.select("label", F.inline("by_model"))
+        .groupBy("model_name", "soft_prediction", (F.col("lead") > 0).cast("int").alias("hard_prediction"))
+        .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("label") == 1).alias("n_failures"),
-            F.count_if(lead == 0).alias("n_tied_votes"),
+            F.count_if(F.col("lead") == 0).alias("n_tied_votes"),
         )
-
+    )
     keys = [(name, soft, hard) for name in names for soft in (0, 1) for hard in (0, 1)]
     return with_every_key(
         small_table(spark, keys, "model_name string, soft_prediction int, hard_prediction int"),
-        union_all(concurrently(spark, cells, names)),
+        cells,
         zero=["n_rows", "n_failures", "n_tied_votes"],
     )
 

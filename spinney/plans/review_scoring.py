@@ -1,6 +1,6 @@
 """Scoring unaudited reviews and diagnosis lines with saved models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from spinney.operators import records, scoring
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import has_usable_features, unusable_rows
-from spinney.operators.frames import concurrently, latest_per_key, top_per_group, union_all
-from spinney.sources.model_store import load_ensemble
+from spinney.operators.frames import latest_per_key, top_per_group
+from spinney.sources.model_store import load_ensemble, load_ensembles
 from spinney.sources.tables import BIOPSY_LAYOUT, read_line_table, read_table
 from spinney.sources.upsert_table import UpsertTable
 from spinney.storage import output_folder, write_table
@@ -24,20 +24,20 @@ def forest_soft_scores(
     spark: SparkSession, data_dir: str, names: Sequence[str] = QA_FORESTS, output: str | None = None
 ) -> DataFrame:
     """Raw class scores, probability and class of every usable revision under each saved forest."""
-    folder = output_folder(spark, output, "forest_scores")
-
-    def scores(name: str) -> DataFrame:
-        scored = _score_deliveries(spark, data_dir, name, f"{folder}/{name}")
-        return scored.select(F.lit(name).alias("model_name"), *REVISION, "raw_0", "raw_1", "probability", "prediction")
-
-    return union_all(concurrently(spark, scores, names)).distinct()
+    models = load_ensembles(spark, data_dir, names)
+    reviews = _scorable_reviews(spark, data_dir, models.values(), output_folder(spark, output, "forest_scores"))
+    scored = scoring.side_by_side(reviews, models, scoring.score, ["raw_0", "raw_1", "probability", "prediction"])
+    by_model = scored.select(*REVISION, "by_model").distinct().select(*REVISION, F.inline("by_model"))
+    return by_model.select("model_name", *REVISION, "raw_0", "raw_1", "probability", "prediction")
 
 
 def boosted_scores_decoded(
     spark: SparkSession, data_dir: str, name: str = "qa_boost", output: str | None = None
 ) -> DataFrame:
     """Margin, probability, class and label of every usable revision under saved boosted trees."""
-    scored = _score_deliveries(spark, data_dir, name, output_folder(spark, output, "boosted_scores"))
+    model = load_ensemble(spark, data_dir, name)
+    reviews = _scorable_reviews(spark, data_dir, [model], output_folder(spark, output, "boosted_scores"))
+    scored = scoring.score(model, reviews)
     return scored.select(*REVISION, "margin", "probability", "prediction", "predicted_label").distinct()
 
 
@@ -67,7 +67,7 @@ def score_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def merge_reviews(table: UpsertTable, reviews: DataFrame, model: Ensemble, load_no: int) -> None:
     """Score the reviews of a load that are new or newer than stored, and upsert only those."""
-    stored = table.read().select("id_review", F.col("id_version").alias("stored_version"), "first_load")
+    stored = table.read(only=reviews).select("id_review", F.col("id_version").alias("stored_version"), "first_load")
     changed = (
         latest_per_key(reviews.select(*REVISION, *model.feature_names), ["id_review"], ["id_version"])
         .join(stored, "id_review", "left")
@@ -94,8 +94,9 @@ def review_score_upsert(
     return table.read().select(*REVISION, "probability", change.alias("change"))
 
 
-def _score_deliveries(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """Scores of the usable rows, repeats included. The others are listed in ``unusable_reviews``."""
-    model, reviews = load_ensemble(spark, data_dir, name), read_table(spark, data_dir, "pending_reviews")
-    write_table(unusable_rows(reviews, model.feature_names, REVISION), f"{folder}/unusable_reviews")
-    return scoring.score(model, reviews.where(has_usable_features(reviews, model.feature_names)))
+def _scorable_reviews(spark: SparkSession, data_dir: str, models: Iterable[Ensemble], folder: str) -> DataFrame:
+    """The rows that all models can take, repeats included. The others are listed in ``unusable_reviews``."""
+    features = list(dict.fromkeys(name for model in models for name in model.feature_names))
+    reviews = read_table(spark, data_dir, "pending_reviews")
+    write_table(unusable_rows(reviews, features, REVISION), f"{folder}/unusable_reviews")
+    return reviews.where(has_usable_features(reviews, features))

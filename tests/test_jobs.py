@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spinney import cli, storage
 from spinney.operators import scoring
 from spinney.operators.ensembles import features_of
+from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
 from spinney.operators.splits import ROW_KEY
 from spinney.operators.training import BoostingParams, ForestParams
@@ -20,6 +21,7 @@ from spinney.operators.tuning import param_grid
 from spinney.plans import audit_boosting, audit_forest, diagnosis, resumable_search, searches
 from spinney.plans.intake_sql import BIOPSY_LABELED_POINTS, FINITE_FEATURES
 from spinney.plans.preparation import audit_examples, extract_examples
+from spinney.sources.delimited import read_keyed_csv
 from spinney.sources.model_store import load_ensemble
 from spinney.sources.tables import (
     AUDIT_FEATURES,
@@ -86,6 +88,21 @@ def test_diagnosis_from_files(spark, small_dir, tmp_path):
         diagnosis.run_diagnosis(spark, str(tmp_path / "in"), output=str(out))
 
 
+def test_files_split_alike_however_they_are_cut_for_reading(spark, tmp_path):
+    lines = [f"{n % 50},1,2,3,4,5,6,7,8,{n % 2},{2 + n % 2 * 2}\n" for n in range(900)]
+    (tmp_path / "lines.data").write_text("".join(lines))
+    (tmp_path / "table.csv").write_text("x,y\n" + "".join(f"{n % 5},{n % 2}\n" for n in range(3000)))
+    outcomes = []
+    for size in ("2k", "128m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            counts = diagnosis.run_diagnosis(spark, str(tmp_path / "lines.data")).selectExpr("n_train", "tp + fn").first()
+            keyed = prepare_examples(read_keyed_csv(spark, str(tmp_path / "table.csv")), ColumnRoles("y")).split(1)
+            outcomes.append((counts, rows_of(keyed.rows.select("x", "y", ROW_KEY, "split"))))
+    assert outcomes[0] == outcomes[1]
+    assert len({row[2] for row in outcomes[0][1]}) == 3000
+    assert len({(x, y, split) for x, y, _, split in outcomes[0][1]}) == 20
+
+
 def test_diagnosis_of_one_class_has_no_areas(spark):
     lines = spark.range(60).selectExpr("concat(id, ',1,2,3,4,5,6,7,8,', id % 9, ',2') AS line")
     found = diagnosis.forest_from_lines(lines).table.first()
@@ -127,7 +144,8 @@ def test_default_forest(spark, small_dir, tmp_path):
     assert report(spark, tmp_path, "test_metrics").first().auroc == pytest.approx(area)
     assert {row.feature for row in report(spark, tmp_path, "feature_importances").collect()} == set(AUDIT_FEATURES)
     assert {row.feature for row in report(spark, tmp_path, "trees").collect()} <= {None, *AUDIT_FEATURES}
-    assert not report(spark, tmp_path, "unusable_rows").isEmpty()
+    n_audits = read_table(spark, small_dir, "claim_audits").count()
+    assert len(rows) + report(spark, tmp_path, "unusable_rows").count() == n_audits
 
 
 @pytest.mark.parametrize(
@@ -221,6 +239,21 @@ def test_boosting_decodes_a_majority_positive_label(spark, small_dir, tmp_path):
     assert load_ensemble(spark, str(tmp_path / "model"), "boosted_trees").class_labels == ("yes", "no")
 
 
+def test_a_reloaded_booster_predicts_as_its_job_did_and_scores_the_positive_class(spark, tiny_dir, tmp_path):
+    extract = read_keyed_table(spark, tiny_dir, "claim_audits_clean")
+    extract = extract.where("has_qa_failure = 'yes' OR id_audit_ticket % 3 > 0")
+    job = audit_boosting.boosted_trees(extract, EXTRACT_ROLES, params=audit_boosting.CAUTIOUS_BOOSTING, keep=[ROW_KEY])
+    tested = job.save(str(tmp_path)).where("split = 'test'")
+    model = load_ensemble(spark, str(tmp_path / "model"), "boosted_trees")
+    assert (model.class_labels, model.positive_class) == (("yes", "no"), 0)
+
+    scored = scoring.score(model, extract.join(tested, ROW_KEY, "left_semi"))
+    assert rows_of(scored.select(ROW_KEY, "predicted_label")) == rows_of(tested.select(ROW_KEY, "predicted_label"))
+    rows = scored.collect()
+    assert all((row.predicted_label == "yes") == row.prediction == (row.probability > 0.3) for row in rows)
+    assert any(0.3 < row.probability < 0.5 for row in rows)
+
+
 @pytest.mark.parametrize("name", ["ok", "label"])
 def test_boosting_takes_a_boolean_label(spark, name):
     rows = spark.range(400).selectExpr("id % 10 AS x", f"id % 10 < 7 AS {name}")
@@ -287,6 +320,10 @@ def test_tuned_forest_from_compressed_csv(spark, small_dir, tmp_path):
     assert winner.n_train + winner.n_test == winner.n_usable == usable_audits(small_dir).total()
     settings = dict(report(spark, tmp_path, "best_params").collect())
     assert (settings["impurity"], int(settings["maxDepth"]), int(settings["numTrees"])) == winner[:3]
+    importances = {row.feature: row.importance for row in report(spark, tmp_path, "feature_importances").collect()}
+    assert set(importances) == {HEADER_NAMES[name] for name in AUDIT_FEATURES}
+    assert sum(importances.values()) == pytest.approx(1)
+    assert report(spark, tmp_path, "trees").where("node_no = 0").count() == winner.num_trees
 
 
 def test_deep_search_marks_impossible_depths(spark, small_dir):
@@ -344,3 +381,17 @@ def test_command_line_trains_scores_and_evaluates(spark, tmp_path, monkeypatch,
     assert report(spark, tmp_path, "report").first()[2:] == (1.0, 1.0, 1.0)
     assert "auroc" in capsys.readouterr().out
     assert storage.finished_tables(spark, f"{storage.shared_folder(spark)}/command-line") == []
+
+
+def test_clearing_scratch_removes_own_checkpoints_and_no_others(spark, monkeypatch):
+    def checkpoints():
+        return set(storage.list_folder(spark, spark.sparkContext.getCheckpointDir()))
+
+    monkeypatch.setattr(storage, "_SCRATCH_NAME", "cleared")
+    foreign = spark.range(3).checkpoint()
+    before = checkpoints()
+    storage.checkpoint(spark.range(5))
+    assert checkpoints() > before
+    storage.clear_scratch(spark)
+    assert checkpoints() == before
+    assert foreign.count() == 3

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spinney.operators import curves, running, scoring
+from spinney.operators import curves, metrics, running, scoring
 from spinney.plans import intake, model_reports, preparation, review_scoring, score_reports
 from spinney.sources.model_store import load_ensemble
 from spinney.sources.tables import AUDIT_FEATURES, read_table
 from spinney.storage import broadcast_if_small, checkpoint
-from tests.helpers import plan_of
+from tests.helpers import plan_of, session_settings
 
 
 @pytest.mark.parametrize(
@@ -85,3 +85,25 @@ def test_curves_survive_losing_the_input_and_all_cached_blocks(spark, tmp_path):
 def test_a_large_join_side_is_not_broadcast(spark, capsys):
     for limit, strategy in [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")]:
         assert strategy in plan_of(spark.range(1000).join(broadcast_if_small(spark.range(100), limit), "id"), capsys)
+
+
+def test_labels_are_looked_up_by_broadcast_even_if_spark_would_not(spark, tiny_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "SortMergeJoin" not in plan_of(preparation.label_index_and_decode(spark, tiny_dir), capsys)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(review_scoring.forest_soft_scores, "pending_reviews"), (model_reports.soft_versus_hard_voting, "claim_audits")],
+)
+def test_several_models_share_one_scan(spark, tiny_dir, capsys, query, table):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert plan_of(query(spark, tiny_dir), capsys).count(f"{table}.parquet]") == 1
+
+
+def test_scores_are_sketched_at_the_width_of_their_scan(spark, capsys):
+    positives = spark.range(100_000, numPartitions=40).selectExpr("0 AS _group", "double(id) AS score")
+    boundaries = metrics._boundaries(positives)
+    assert "Coalesce" not in plan_of(boundaries, capsys)
+    finite = boundaries.first().boundaries[1:-1]
+    assert max(high - low for low, high in zip([0, *finite], [*finite, 99_999], strict=True)) <= 100
