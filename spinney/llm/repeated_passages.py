@@ -6,7 +6,7 @@
    of them stream through it. The work thus grows with the corpus, not with corpus times shards.
 
 Words are only ever removed on a match of the text itself. A repeated window could be overlooked
-only if a different, earlier window had the same 64-bit fingerprint.
+only if a different, earlier window had the same 64-bit fingerprint and the same bucket.
 """
 
 import hashlib

@@ -1,9 +1,12 @@
 """Finding where a document's windows of words occur in earlier documents, by their fingerprints.
 
 There is one fingerprint per word of the corpus, so they are shuffled as compressed arrays, about
-nine bytes each, and not as rows. A task sends a fingerprint once per slice of its input, and
+ten bytes each, and not as rows. A task sends a fingerprint once per slice of its input, and
 itself links the other documents of the slice that have it. A passage in a third of all documents
 therefore costs its bucket one entry per slice.
+
+A second hash chooses the bucket, and buckets have a fixed size. So a window is mistaken for another
+about once in 10**13, however large the corpus is.
 """
 
 from collections.abc import Iterator
@@ -24,7 +27,7 @@ TEXT_BYTES_PER_BUCKET = 1 << 22
 SLICE_BYTES = 1 << 22
 MAX_RUN_WINDOWS = 256
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 _PARCELS = pa.schema([("bucket", pa.int64()), ("linked", pa.bool_()), ("parcel", pa.binary())])
 _PARCELS_DDL = "bucket long, linked boolean, parcel binary"
 
@@ -61,22 +64,22 @@ def _send_windows(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.Tabl
     hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
     n_words = np.array([len(words) for words in hashed])
     words = np.concatenate([*hashed, np.zeros(window, np.uint64)])
-    fingerprints = np.zeros(len(words) - window, np.uint64)
+    hashes = np.zeros((2, len(words) - window), np.uint64)
     for step in range(window):
-        fingerprints += words[step : step - window]
-        fingerprints *= _MULTIPLIER
+        hashes += words[step : step - window]
+        hashes *= _MULTIPLIERS[:, None]
 
     n_windows = np.maximum(n_words - window + 1, 0)
     first_word = places_in_runs(n_windows)
-    fingerprints = fingerprints[np.repeat(offsets_of(n_words)[:-1], n_windows) + first_word].view(np.int64)
-    entries = np.stack([fingerprints, np.repeat(batch["doc_id"].to_numpy(), n_windows), 2 * first_word])
-    firsts, links = _link_to_first(entries)
-    buckets = _bucket_of(firsts[0], n_buckets)
-    return pa.concat_tables([_parcels(firsts, buckets, linked=False), _link_parcels(links, n_buckets)])
+    fingerprints, routes = hashes[:, np.repeat(offsets_of(n_words)[:-1], n_windows) + first_word]
+    entries = np.stack([fingerprints.view(np.int64), np.repeat(batch["doc_id"].to_numpy(), n_windows), 2 * first_word])
+    sent, links = _link_to_first(entries)
+    parcels = _parcels(entries[:, sent], _bucket_of(routes[sent], n_buckets), linked=False)
+    return pa.concat_tables([parcels, _link_parcels(links, n_buckets)])
 
 
 def _link_to_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint's entry in its first document, and links ``(source_id, source place, doc_id, place)``.
+    """Which entries are their fingerprint's first, and links ``(source_id, source place, doc_id, place)``.
 
     A place is twice the window's first word, plus one if the window recurs within its document.
     Such a window is linked once and will be searched for alone, which finds all its occurrences.
@@ -97,7 +100,7 @@ def _link_to_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sent = np.ones(entries.shape[1], bool)
     sent[shared] = False
     sent[per_doc[is_first]] = True
-    return entries[:, sent], np.concatenate([entries[1:, sources[~is_first]], entries[1:, per_doc[~is_first]]])
+    return sent, np.concatenate([entries[1:, sources[~is_first]], entries[1:, per_doc[~is_first]]])
 
 
 def _merge_into_runs(links: np.ndarray, window: int) -> pa.Table:
@@ -113,13 +116,12 @@ def _merge_into_runs(links: np.ndarray, window: int) -> pa.Table:
 
 
 def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """By the top bits, which then hardly vary within a parcel and compress away."""
-    return ((hashes.view(np.uint64) >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
 
 
 def _link_parcels(links: np.ndarray, n_buckets: int) -> pa.Table:
     links = links[:, np.lexsort((links[3], links[2]))]
-    return _parcels(links, _bucket_of(links[2].view(np.uint64) * _MULTIPLIER, n_buckets), linked=True)
+    return _parcels(links, _bucket_of(links[2].view(np.uint64) * _MULTIPLIERS[0], n_buckets), linked=True)
 
 
 def _parcels(columns: np.ndarray, buckets: np.ndarray, linked: bool) -> pa.Table:
