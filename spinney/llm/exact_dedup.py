@@ -31,7 +31,8 @@ def find_exact_copies(docs: DataFrame, *, ignore: str = BLANKS, block_chars: int
     """
     texts = materialize(_cut_into_blocks(docs, ignore, block_chars))
     rows = materialize(texts.drop("blocks", "width").join(_identities(texts), "row"))
-    preference = F.struct((-F.col("n_chars")).alias("shorter"), F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    shorter, unnamed = (-F.col("n_chars")).alias("shorter"), F.isnull("doc_id").alias("unnamed")
+    preference = F.struct(shorter, unnamed, "doc_id", "text_hash", "row")
     groups = rows.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.min(preference).alias("best"))
     # Read from a table, the groups let adaptive execution split the join for a large one.
     return rows.join(materialize(groups), ["level", "name"]).select(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.documents import materialize
@@ -13,6 +13,7 @@ from spinney.llm.tasks import ship_package
 
 PIECES_PER_SHARD = 4096
 
+_COPIES_PER_LOT = 1024
 _PLAN = "sequence_id long, sequence_length int, offset int, doc_id long, piece int, first_token long, n_tokens int"
 
 
@@ -35,7 +36,7 @@ def pack_documents(
     ``doc_id``, ``piece``, ``first_token`` in the document and ``n_tokens``. Only a document above the
     greatest length is cut, into full pieces and a rest. One with no, or a null number of, tokens gets
     a piece of 0 tokens and no sequence. Null and repeated ids are placed like others, row by row, and
-    other columns are ignored.
+    other columns are ignored. The plan depends on neither the order nor the partitions of the rows.
 
     Pieces are dealt into shards of about ``pieces_per_shard``. There, longest first and then by id,
     each goes to the sequence that it leaves the least room in, whatever that one's length. If none
@@ -46,15 +47,7 @@ def pack_documents(
     if not costs or min(costs) < 1 or pieces_per_shard < 1:
         raise ValueError("packing needs at least one length, and lengths and shard size must be positive")
     ship_package(docs.sparkSession)
-    longest = max(costs)
-    size = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    sized = docs.select(F.col("doc_id").cast("long"), size.alias("size"), F.monotonically_increasing_id().alias("row"))
-    first_tokens = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest).cast("long"))
-    pieces = materialize(
-        sized.select("*", F.posexplode(first_tokens).alias("piece", "first_token"))
-        .withColumn("n_tokens", F.least(F.col("size") - F.col("first_token"), F.lit(longest)).cast("int"))
-        .drop("size")
-    )
+    pieces = materialize(_pieces(docs, max(costs)))
     n_shards = max(1, -(-pieces.count() // pieces_per_shard))
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -70,10 +63,29 @@ def pack_documents(
         }
         return pa.table(columns | {name: shard[name] for name in ("doc_id", "piece", "first_token", "n_tokens")})
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row", "piece"), F.lit(n_shards))).drop("row")
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "piece", "n_tokens"), F.lit(n_shards)))
     return dealt.groupBy("shard").applyInArrow(pack, _PLAN)
 
 
+def _pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """The pieces of all rows. Equal rows are counted and told apart by ``copy``, so that they can be dealt out."""
+
+    def steps(start: Column, stop: Column, step: int) -> Column:
+        return F.sequence(start, F.greatest(stop - 1, start), F.lit(step).cast("long"))
+
+    size, lot, zero = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)), F.col("lot"), F.lit(0).cast("long")
+    counted = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size")).count()
+    lots = counted.withColumn("lot", F.explode(steps(zero, F.col("count"), _COPIES_PER_LOT)))
+    copies = F.explode(steps(lot, F.least(lot + _COPIES_PER_LOT, F.col("count")), 1)).alias("copy")
+    return (
+        lots.repartition("doc_id", "size", "lot")
+        .select("doc_id", "size", copies)
+        .select("*", F.posexplode(steps(zero, F.col("size"), longest)).alias("piece", "first_token"))
+        .withColumn("n_tokens", F.least(F.col("size") - F.col("first_token"), F.lit(longest)).cast("int"))
+        .drop("size")
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """For each of some positive sizes, taken in order: its sequence, that one's final length, and its offset."""
     lengths = sorted(costs)

@@ -60,6 +60,14 @@ def test_odd_rows_are_placed_whole(spark):
     assert all((piece.sequence_id is None) == (piece.n_tokens == 0) for piece in pieces)
 
 
+def test_a_plan_is_the_same_on_any_partitions_and_deals_out_repeated_rows(spark):
+    docs = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "IF(id % 3 = 0, 5, id % 20) AS n_tokens")
+    plans = [pack_documents(docs.repartition(n), COSTS, pieces_per_shard=500).collect() for n in (1, 7)]
+    assert Counter(plans[0]) == Counter(plans[1])
+    repeated = Counter(piece.sequence_id >> 32 for piece in plans[0] if piece.doc_id is None)
+    assert repeated.total() == 3000 and max(repeated.values()) < 250
+
+
 def test_filled_sequences_give_the_documents_back(spark):
     docs = {doc_id: [100 * doc_id + place for place in range(doc_id)] for doc_id in range(1, 40)}
     table = small_table(spark, docs.items(), "doc_id long, ids array<int>")
