@@ -95,7 +95,8 @@ def test_files_split_alike_however_they_are_cut_for_reading(spark, tmp_path):
     outcomes = []
     for size in ("2k", "128m"):
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
-            counts = diagnosis.run_diagnosis(spark, str(tmp_path / "lines.data")).selectExpr("n_train", "tp + fn").first()
+            summary = diagnosis.run_diagnosis(spark, str(tmp_path / "lines.data"))
+            counts = summary.selectExpr("n_train", "tp + fn").first()
             keyed = prepare_examples(read_keyed_csv(spark, str(tmp_path / "table.csv")), ColumnRoles("y")).split(1)
             outcomes.append((counts, rows_of(keyed.rows.select("x", "y", ROW_KEY, "split"))))
     assert outcomes[0] == outcomes[1]
