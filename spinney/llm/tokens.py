@@ -18,6 +18,8 @@ from spinney.llm.tasks import list_array, sliced_udf
 END_ID = 1
 MAX_CACHED_WORDS = 800_000
 _WORDS_AT_ONCE = 4096
+_WORDS_PER_LINE = 64
+_SEPARATOR = b"~"
 
 # Steps that treat the words of a text one by one, and split patterns that drop all blanks.
 _WORDWISE_NORMALIZERS = ("NFC", "NFD", "Lowercase")
@@ -124,7 +126,22 @@ def _text_encoder(definition: str, dtype: np.dtype) -> Callable[[list[bytes]], l
 
     if not _is_wordwise(json.loads(definition)):
         return lambda texts: [np.array(ids, dtype).tobytes() for ids in encode(texts)]
-    cache = WordCache(encode, dtype)
+    (separator_ids,) = encode([_SEPARATOR])
+
+    def encode_words(words: list[bytes]) -> list[list[int]]:
+        """A call per word takes twice as long, so words go in lines. One that holds the separator is redone."""
+        groups = [words[start : start + _WORDS_PER_LINE] for start in range(0, len(words), _WORDS_PER_LINE)]
+        lines = encode([(b" %s " % _SEPARATOR).join([*group, b""]) for group in groups])
+        encoded = []
+        for group, ids in zip(groups, lines, strict=True):
+            if len(separator_ids) == 1 and ids.count(separator_ids[0]) == len(group):
+                end = -1
+                encoded += [ids[end + 1 : (end := ids.index(separator_ids[0], end + 1))] for _ in group]
+            else:
+                encoded += encode(group)
+        return encoded
+
+    cache = WordCache(encode_words, dtype)
     return lambda texts: cache.encode([text.split() for text in texts])
 
 

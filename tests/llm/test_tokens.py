@@ -21,7 +21,7 @@ from spinney.operators.frames import small_table
 from tests.helpers import sql_rows
 from tests.llm.corpus import bag, frame, odd_docs, prose, with_clashing_columns
 
-TRICKY = st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0▁'.,1aesthéΣİ\u0301")
+TRICKY = st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\xa0▁'.,~1aesthéΣİ\u0301")
 TEXTS = st.text(TRICKY | st.characters(codec="utf-8"), max_size=60)
 
 
