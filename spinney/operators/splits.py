@@ -16,7 +16,7 @@ from spinney.operators.frames import small_table, with_every_key
 from spinney.storage import stage
 
 ROW_KEY = "_row_key"
-TRAIN, TEST = "train", "test"
+SIDES = TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
 
 

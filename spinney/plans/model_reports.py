@@ -10,7 +10,7 @@ from spinney.functions.rates import logistic_loss
 from spinney.operators import inspection, metrics, scoring
 from spinney.operators.ensembles import FOREST, Ensemble
 from spinney.operators.features import feature_array
-from spinney.operators.frames import concurrently, preview, small_table, union_all, with_every_key
+from spinney.operators.frames import preview, small_table, with_every_key
 from spinney.operators.tree_sums import sum_over_trees
 from spinney.plans.preparation import LABEL, TICKET, audit_examples, extract_examples
 from spinney.plans.review_scoring import QA_FORESTS
@@ -117,19 +117,9 @@ def leaf_audit_counts(
     spark: SparkSession, data_dir: str, names: Sequence[str] = ("qa_forest", "qa_boost")
 ) -> DataFrame:
     """Audits and failures per leaf of the saved trees, to see whether the leaves still hold."""
-    audits = audit_examples(spark, data_dir).rows
-
-    def leaves(name: str) -> DataFrame:
-        return inspection.leaf_counts(load_ensemble(spark, data_dir, name), audits).select(
-            F.lit(name).alias("model_name"),
-            "tree_no",
-            "node_no",
-            "n_rows",
-            F.col("n_positive").alias("n_failures"),
-            ratio(F.col("n_positive"), F.col("n_rows")).alias("failure_rate"),
-        )
-
-    return union_all(concurrently(spark, leaves, names))
+    leaves = inspection.leaf_counts(load_ensembles(spark, data_dir, names), audit_examples(spark, data_dir).rows)
+    failure_rate = ratio(F.col("n_failures"), F.col("n_rows"))
+    return leaves.withColumnRenamed("n_positive", "n_failures").withColumn("failure_rate", failure_rate)
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, name: str = "qa_boost", n: int = 5) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spinney.functions.hashing import hash_bucket
 from spinney.operators import labels, splits
 from spinney.operators.examples import Examples, prepare_examples
-from spinney.operators.frames import concurrently, union_all
+from spinney.operators.frames import union_all
 from spinney.sources.tables import AUDIT_ROLES, EXTRACT_ROLES, read_keyed_table, read_table
-from spinney.storage import output_folder, write_table
+from spinney.storage import output_folder, write_parts, write_table
 
 AUDIT_SEED = 1234
 TICKET = "id_audit_ticket"
@@ -63,14 +63,13 @@ def split_leakage(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) ->
 def keyed_train_test_split(
     spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED, output: str | None = None
 ) -> DataFrame:
-    """Write tables ``train`` and ``test`` split by ticket, and list each ticket's side.
+    """Write tables ``audits/split=train`` and ``audits/split=test`` by ticket, and list each ticket's side.
 
     A ticket keeps its side when data is added, so a test row can never turn up in later training.
     """
     audits = read_table(spark, data_dir, "claim_audits")
     folder = output_folder(spark, output, "ticket_split")
-    sides = dict(zip((splits.TRAIN, splits.TEST), splits.train_test_split(audits, seed=seed, key=TICKET), strict=True))
-    concurrently(spark, lambda side: write_table(sides[side], f"{folder}/{side}"), sides)
+    write_parts(splits.assign_split(audits, TICKET, seed=seed), f"{folder}/audits", "split", splits.SIDES)
 
     tickets = splits.assign_split(audits.groupBy(TICKET).agg(F.count("*").alias("n_rows")), TICKET, seed=seed)
     return tickets.select(TICKET, hash_bucket(F.col(TICKET), seed).alias("bucket"), "split", "n_rows")

@@ -4,8 +4,8 @@ import logging
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,34 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, by: str, values: Sequence[str]) -> None:
+    """Write a new table ``path/by=value`` for each value, also one that no row has, from one unsorted scan."""
+    spark = df.sparkSession
+    # With a file open for every value, Spark does not sort the rows first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(values) + 1)):
+        df.write.partitionBy(by).parquet(path)
+    for absent in {f"{by}={value}" for value in values} - set(list_folder(spark, path)):
+        write_table(df.drop(by).limit(0), f"{path}/{absent}")
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new small file to any file system that Spark can reach. An existing one is an error."""
+    files, path = _file_system(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions in the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """Names of the tables directly below ``folder`` that :func:`write_table` wrote to the end."""
     return [name for name in list_folder(spark, folder) if is_finished(spark, f"{folder}/{name}")]

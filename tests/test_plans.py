@@ -94,7 +94,11 @@ def test_labels_are_looked_up_by_broadcast_even_if_spark_would_not(spark, tiny_d
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(review_scoring.forest_soft_scores, "pending_reviews"), (model_reports.soft_versus_hard_voting, "claim_audits")],
+    [
+        (review_scoring.forest_soft_scores, "pending_reviews"),
+        (model_reports.soft_versus_hard_voting, "claim_audits"),
+        (model_reports.leaf_audit_counts, "claim_audits"),
+    ],
 )
 def test_several_models_share_one_scan(spark, tiny_dir, capsys, query, table):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
