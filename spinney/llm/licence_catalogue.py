@@ -21,13 +21,16 @@ KINDS = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permiss
 # A sentence without any of these is ordinary prose.
 KEYWORDS = (
     "licen[cs]|copyright|©|rights|public\\W+domain|creative\\W+commons|cc\\W*(?:by|0)|gpl|redistribut"
-    "|permission|endorse|warrant|as\\W+is\\W+(?:basis|and)|proprietary"
+    "|permission|endorse|warrant|as\\W+is\\W+(?:basis|and)|proprietary|unencumbered|advertising\\W+materials"
+    "|misrepresented|any\\W+damages"
 )
 
 _UNDER = "(?:under|spdx license identifier|license) (?:the )?(?:terms of )?(?:the |an? )?"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv[a-z]*)", "(?:sa|share ?alike)"
 _GPL = "(?:gnu (?:general public license|gpl)|gpl)"
+_AGPL = "(?:gnu affero general public license|agpl)"
+_LGPL = "(?:gnu (?:lesser|library) general public license|lgpl)"
 _VERSION = "(?: .{0,80}?version | v ?|v| )"
 
 # Sentence identifiers and the wording of the public licence texts and notices that they stand for.
@@ -40,16 +43,28 @@ SENTENCES = {
     "CC_BY_SA": f"{_CC_BY} {_SA}",
     "CC_BY": _CC_BY,
     "CC_ZERO": "cc0|creative commons zero",
+    "UNLICENSE_GRANT": "free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": "(?:released into|dedicated to|placed in|is in) the public domain",
     "GNU_NO_WARRANTY": "distributed in the hope that it will be useful but without any warranty",
     "GNU_SEE": "see the gnu (?:[a-z]+ )?general public license for more details",
     "GNU_COPY": "should have received a copy of the gnu",
-    "AGPL": "gnu affero general public license|agpl(?:v3)?",
-    "LGPL": "gnu (?:lesser|library) general public license|lgpl(?:v[23])?",
+    "AGPL_3": f"{_AGPL}{_VERSION}3(?:.0)?",
+    "AGPL": _AGPL,
+    "LGPL_3": f"{_LGPL}{_VERSION}3(?:.0)?",
+    "LGPL_2_1": f"{_LGPL}{_VERSION}2.1",
+    "LGPL_2": f"{_LGPL}{_VERSION}2(?:.0)?",
+    "LGPL": _LGPL,
+    "GFDL": f"{_UNDER}(?:gnu free documentation license|gfdl)",
     "GPL_3": f"{_GPL}{_VERSION}3(?:.0)?",
     "GPL_2": f"{_GPL}{_VERSION}2(?:.0)?",
     "GPL": f"{_UNDER}{_GPL}",
     "MPL_2": f"(?:mozilla public license|{_UNDER}mpl){_VERSION}2.0",
+    "EPL_2": f"{_UNDER}(?:eclipse public license|epl){_VERSION}2.0",
+    "EPL_1": f"{_UNDER}(?:eclipse public license|epl){_VERSION}1.0",
+    "CDDL": f"common development and distribution license|{_UNDER}cddl",
+    "ODBL": f"{_UNDER}(?:(?:open data commons )?open database license|odbl)",
+    "BOOST_1": f"{_UNDER}(?:boost software license|bsl){_VERSION}1.0",
+    "UNLICENSE_NAMED": f"{_UNDER}unlicense",
     "APACHE_2": f"{_UNDER}apache(?: license)?{_VERSION}2(?:.0)?",
     "APACHE_COMPLY": "may not use this file except in compliance with the license",
     "APACHE_OBTAIN": "may obtain a copy of the license at",
@@ -59,11 +74,17 @@ SENTENCES = {
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "above copyright notice and this permission notice shall be included",
     "ISC_GRANT": "to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "ISC_NAMED": f"{_UNDER}isc",
+    "ZLIB_NAMED": f"{_UNDER}zlib",
+    "ZLIB_DAMAGES": "in no event will the authors be held liable for any damages",
+    "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
+    "ZLIB_ORIGIN": "origin of this software must not be misrepresented",
     "BSD_3_NAMED": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BSD_2_NAMED": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain",
     "BSD_BINARY": "redistributions in binary form must reproduce",
+    "BSD_ADVERTISE": "advertising materials mentioning features or use of this software",
     "BSD_ENDORSE": "to endorse or promote products derived from this software",
     "AS_IS": "software is provided (?:by .{0,80} )?as is",
     "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary",
@@ -81,21 +102,35 @@ _GNU_TAIL = "GNU_NO_WARRANTY? GNU_SEE? GNU_COPY?"
 
 # In order of precedence, with SPDX names where there is one. A sentence serves only the first rule that takes it.
 RULES = (
+    _rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISE"),
     _rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSE AS_IS?"),
     _rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY AS_IS?"),
     _rule("MIT", "permissive", "MIT_GRANT MIT_NOTICE AS_IS?"),
     _rule("MIT-0", "permissive", "MIT_GRANT AS_IS"),
     _rule("ISC", "permissive", "ISC_GRANT AS_IS?"),
+    _rule("Zlib", "permissive", "AS_IS? ZLIB_DAMAGES? ZLIB_GRANT ZLIB_ORIGIN"),
     _rule("Apache-2.0", "permissive", "APACHE_2 APACHE_COMPLY? APACHE_OBTAIN? APACHE_AS_IS? APACHE_SEE?"),
     _rule("MIT", "permissive", "MIT_NAMED"),
     _rule("BSD-3-Clause", "permissive", "BSD_3_NAMED"),
     _rule("BSD-2-Clause", "permissive", "BSD_2_NAMED"),
+    _rule("ISC", "permissive", "ISC_NAMED"),
+    _rule("Zlib", "permissive", "ZLIB_NAMED"),
+    _rule("BSL-1.0", "permissive", "BOOST_1"),
+    _rule("AGPL-3.0", "copyleft", f"AGPL_3 {_GNU_TAIL}"),
     _rule("AGPL", "copyleft", f"AGPL {_GNU_TAIL}"),
+    _rule("LGPL-3.0", "copyleft", f"LGPL_3 {_GNU_TAIL}"),
+    _rule("LGPL-2.1", "copyleft", f"LGPL_2_1 {_GNU_TAIL}"),
+    _rule("LGPL-2.0", "copyleft", f"LGPL_2 {_GNU_TAIL}"),
     _rule("LGPL", "copyleft", f"LGPL {_GNU_TAIL}"),
     _rule("GPL-3.0", "copyleft", f"GPL_3 {_GNU_TAIL}"),
     _rule("GPL-2.0", "copyleft", f"GPL_2 {_GNU_TAIL}"),
     _rule("GPL", "copyleft", f"GPL {_GNU_TAIL}"),
+    _rule("GFDL", "copyleft", "GFDL"),
     _rule("MPL-2.0", "copyleft", "MPL_2"),
+    _rule("EPL-2.0", "copyleft", "EPL_2"),
+    _rule("EPL-1.0", "copyleft", "EPL_1"),
+    _rule("CDDL", "copyleft", "CDDL"),
+    _rule("ODbL-1.0", "copyleft", "ODBL"),
     _rule("CC-BY-NC-ND", "non_commercial", "CC_BY_NC_ND"),
     _rule("CC-BY-NC-SA", "non_commercial", "CC_BY_NC_SA"),
     _rule("CC-BY-NC", "non_commercial", "CC_BY_NC"),
@@ -103,6 +138,8 @@ RULES = (
     _rule("CC-BY-SA", "copyleft", "CC_BY_SA"),
     _rule("CC-BY", "permissive", "CC_BY"),
     _rule("CC0-1.0", "public_domain", "CC_ZERO"),
+    _rule("Unlicense", "public_domain", "UNLICENSE_GRANT"),
+    _rule("Unlicense", "public_domain", "UNLICENSE_NAMED"),
     _rule("Public-Domain", "public_domain", "PUBLIC_DOMAIN"),
     _rule("Proprietary", "proprietary", "CONFIDENTIAL"),
     LicenceRule("All-Rights-Reserved", "proprietary", ("COPYRIGHT?", "RESERVED")),

@@ -26,10 +26,33 @@ APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
 """
 GPL_2 = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 2 of the License."""
+ADVERTISE = " * 3. All advertising materials mentioning features or use of this software must say so.\n"
+ZLIB = """Copyright (c) 2020 Example Org.
+
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it."""
+LESSER = GPL_2.replace("GNU", "GNU Lesser")
 
 CASES = [
     (BSD_2, ["BSD-2-Clause"], "permissive"),
     (BSD_2 + ENDORSE, ["BSD-3-Clause"], "permissive"),
+    (BSD_2 + ADVERTISE + ENDORSE, ["BSD-4-Clause"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (LESSER, ["LGPL-2.0"], "copyleft"),
+    (LESSER.replace("version 2", "version 2.1"), ["LGPL-2.1"], "copyleft"),
+    ("SPDX-License-Identifier: LGPL-3.0-or-later", ["LGPL-3.0"], "copyleft"),
+    ("It is under the LGPL.", ["LGPL"], "copyleft"),
+    ("Licensed under the AGPLv3.", ["AGPL-3.0"], "copyleft"),
+    ("Text is available under the GNU Free Documentation License.", ["GFDL"], "copyleft"),
+    ("Made available under the terms of the Eclipse Public License 2.0.", ["EPL-2.0"], "copyleft"),
+    ("The map is made available under the Open Database License.", ["ODbL-1.0"], "copyleft"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("SPDX-License-Identifier: ISC", ["ISC"], "permissive"),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
     (GRANT + NOTICE + AS_IS, ["MIT"], "permissive"),
     (GRANT + AS_IS, ["MIT-0"], "permissive"),
     (NOTICE + GRANT, [], "unrecognised"),
