@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.storage import broadcast_if_small, stage
+from spinney.storage import broadcast_if_small, setting, stage
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,13 +55,8 @@ def total(values: Column) -> Column:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` into a table in the shared folder, and free the shuffle files that this took."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return stage(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code in tasks, on slices of bounded size."""
 
-import tempfile
+import io
 import uuid
 import weakref
 import zipfile
@@ -15,6 +15,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from spinney.storage import shared_folder, write_file
+
 SLICE_BYTES = 1 << 21
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -22,15 +24,21 @@ _worker_state: dict[str, Any] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks. One that was imported from an archive is shipped already."""
+    """Make this package importable in tasks. One that was imported from an archive is shipped already.
+
+    The archive lies in the shared folder and outlives the scratch tables, because an executor that
+    replaces a lost one fetches it when it starts.
+    """
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _shipped or not package.is_dir():
         return
-    archive = Path(tempfile.mkdtemp(prefix="spinney-code-")) / f"spinney-{uuid.uuid4().hex}.zip"
-    with zipfile.ZipFile(archive, "w") as zipped:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
         for source in package.rglob("*.py"):
             zipped.write(source, source.relative_to(package.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    location = f"{shared_folder(spark)}/spinney-code-{uuid.uuid4().hex}.zip"
+    write_file(spark, location, archive.getvalue())
+    spark.sparkContext.addPyFile(location)
     _shipped.add(spark.sparkContext)
 
 
