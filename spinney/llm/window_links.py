@@ -7,10 +7,14 @@ therefore costs its bucket one entry per slice.
 
 A second hash chooses the bucket, and buckets have a fixed size. So a window is mistaken for another
 about once in 10**13, however large the corpus is.
+
+A slice that wrote to millions of buckets would send parcels of one entry. So parcels travel in
+hops, each to at most ``MAX_FAN_OUT`` groups of a bucket's size: one hop up to 34 GB of text, two up
+to 280 TB. Every hop again sends a fingerprint once, and their number changes no result.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,13 @@ from spinney.operators.frames import planned_partitions
 
 TEXT_BYTES_PER_BUCKET = 1 << 22
 SLICE_BYTES = 1 << 22
+MAX_FAN_OUT = 1 << 13
 MAX_RUN_WINDOWS = 256
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 _PARCELS = pa.schema([("bucket", pa.int64()), ("linked", pa.bool_()), ("parcel", pa.binary())])
 _PARCELS_DDL = "bucket long, linked boolean, parcel binary"
+_RUNS_DDL = "doc_id long, source_id long, first_word long, n_words long"
 
 
 def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -41,25 +47,47 @@ def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(2 * planned_partitions(spark), n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_buckets, strides = _plan_hops(max(2 * planned_partitions(spark), n_bytes // TEXT_BYTES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(byte_sizes(batch["text"]), SLICE_BYTES):
-                yield from _send_windows(batch[part], window, n_buckets).to_batches()
+                yield from _send_windows(batch[part], window, n_buckets, strides[0]).to_batches()
+
+    def link_windows(onward: int | None) -> Callable[[pa.Table], pa.Table]:
+        def link(parcels: pa.Table) -> pa.Table:
+            entries = _unpack(parcels.filter(pc.invert(parcels["linked"])), 4 if onward else 3)
+            (sent, links), sender = _link_to_first(entries[:3]), parcels["bucket"][0].as_py()
+            tables = [parcels.filter(parcels["linked"]).cast(_PARCELS)]
+            if onward:
+                tables.append(_window_parcels(entries[:3, sent], entries[3, sent], onward, sender))
+            return pa.concat_tables([*tables, _link_parcels(links, n_buckets, strides[0], sender)])
+
+        return link
 
-    def link(parcels: pa.Table) -> pa.Table:
-        links = _link_to_first(_unpack(parcels.filter(pc.invert(parcels["linked"])), 3))[1]
-        return pa.concat_tables([parcels.filter(parcels["linked"]).cast(_PARCELS), _link_parcels(links, n_buckets)])
+    def relay_links(onward: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(parcels: pa.Table) -> pa.Table:
+            return _link_parcels(_unpack(parcels, 4), n_buckets, onward, parcels["bucket"][0].as_py())
+
+        return relay
 
     def merge(parcels: pa.Table) -> pa.Table:
         return _merge_into_runs(_unpack(parcels, 4), window)
 
-    links = texts.mapInArrow(send, _PARCELS_DDL).groupBy("bucket").applyInArrow(link, _PARCELS_DDL)
-    return links.groupBy("bucket").applyInArrow(merge, "doc_id long, source_id long, first_word long, n_words long")
+    in_transit = texts.mapInArrow(send, _PARCELS_DDL)
+    for hop in [*map(link_windows, [*strides[1:], None]), *map(relay_links, strides[1:])]:
+        in_transit = in_transit.groupBy("bucket").applyInArrow(hop, _PARCELS_DDL)
+    return in_transit.groupBy("bucket").applyInArrow(merge, _RUNS_DDL)
+
 
+def _plan_hops(wanted: int) -> tuple[int, list[int]]:
+    """At least ``wanted`` buckets, and each hop's stride: how many buckets one of its groups stands for."""
+    n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= wanted)
+    fan_out = next(n for n in count(1) if n**n_hops >= wanted)
+    return fan_out**n_hops, [fan_out**hop for hop in reversed(range(n_hops))]
 
-def _send_windows(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.Table:
+
+def _send_windows(batch: pa.RecordBatch, window: int, n_buckets: int, stride: int = 1) -> pa.Table:
     """Entries ``(fingerprint, doc_id, place)`` for their buckets, and the links found within the slice."""
     hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
     n_words = np.array([len(words) for words in hashed])
@@ -74,8 +102,9 @@ def _send_windows(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.Tabl
     fingerprints, routes = hashes[:, np.repeat(offsets_of(n_words)[:-1], n_windows) + first_word]
     entries = np.stack([fingerprints.view(np.int64), np.repeat(batch["doc_id"].to_numpy(), n_windows), 2 * first_word])
     sent, links = _link_to_first(entries)
-    parcels = _parcels(entries[:, sent], _bucket_of(routes[sent], n_buckets), linked=False)
-    return pa.concat_tables([parcels, _link_parcels(links, n_buckets)])
+    sender = xxhash.xxh3_64_intdigest(batch["doc_id"].to_numpy().tobytes() + fingerprints[:1].tobytes())
+    parcels = _window_parcels(entries[:, sent], _bucket_of(routes[sent], n_buckets), stride, sender)
+    return pa.concat_tables([parcels, _link_parcels(links, n_buckets, stride, sender)])
 
 
 def _link_to_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +148,21 @@ def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
 
 
-def _link_parcels(links: np.ndarray, n_buckets: int) -> pa.Table:
+def _next_stop(buckets: np.ndarray, stride: int, sender: int) -> np.ndarray:
+    """The group for each bucket. Those of one stride share that many groups, among which the senders are dealt."""
+    return buckets - buckets % stride + sender % stride
+
+
+def _window_parcels(entries: np.ndarray, buckets: np.ndarray, stride: int, sender: int) -> pa.Table:
+    """Entries that have further to go carry their bucket as a fourth column."""
+    columns = entries if stride == 1 else np.vstack([entries, buckets.astype(np.int64)])
+    return _parcels(columns, _next_stop(buckets, stride, sender), linked=False)
+
+
+def _link_parcels(links: np.ndarray, n_buckets: int, stride: int, sender: int) -> pa.Table:
     links = links[:, np.lexsort((links[3], links[2]))]
-    return _parcels(links, _bucket_of(links[2].view(np.uint64) * _MULTIPLIERS[0], n_buckets), linked=True)
+    buckets = _bucket_of(links[2].view(np.uint64) * _MULTIPLIERS[0], n_buckets)
+    return _parcels(links, _next_stop(buckets, stride, sender), linked=True)
 
 
 def _parcels(columns: np.ndarray, buckets: np.ndarray, linked: bool) -> pa.Table:

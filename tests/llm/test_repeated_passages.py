@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from spinney.llm import queries, queries_sql, repeated_passages, window_links
 from spinney.llm.repeated_passages import remove_repeated_passages
@@ -43,6 +44,25 @@ def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
     assert_as_brute_force(remove_repeated_passages(frame(spark, docs, 5)), docs, 13)
 
 
+@pytest.mark.parametrize("fan_out", [3, 5])
+def test_windows_that_travel_in_several_hops_give_the_same_result(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(window_links, "MAX_FAN_OUT", fan_out)
+    draw, passage = random.Random(3), prose(0, 60)
+    docs = [(draw.randrange(200), " ".join(draw.choices("abc", k=draw.randrange(40)))) for _ in range(300)]
+    docs += [*odd_docs(), *((doc_id, f"{prose(doc_id, 15)} {passage} end{doc_id}") for doc_id in range(300, 400))]
+    assert_as_brute_force(remove_repeated_passages(frame(spark, docs, 11), window=7), docs, 7)
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14, 10**15])
+def test_a_slice_sends_few_full_parcels_however_large_the_corpus(corpus_bytes):
+    wanted = corpus_bytes // window_links.TEXT_BYTES_PER_BUCKET
+    n_buckets, strides = window_links._plan_hops(wanted)
+    assert wanted <= n_buckets < 1.01 * wanted and strides[-1] == 1
+    batch = pa.record_batch({"doc_id": [1], "text": [b" ".join(b"%d" % word for word in range(100_000))]})
+    groups = window_links._send_windows(batch, 13, n_buckets, strides[0])["bucket"].to_numpy()
+    assert len(groups) <= window_links.MAX_FAN_OUT and groups.max() < n_buckets
+
+
 def test_remaining_words_keep_their_layout(spark):
     docs = [(1, "a b c d"), (2, " x\n\na  b\tc y\n z b c d\n"), (3, "p\tq  r p q r"), (4, None)]
     rows = {row.doc_id: row for row in remove_repeated_passages(frame(spark, docs), window=3).collect()}
