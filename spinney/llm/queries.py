@@ -1,13 +1,16 @@
-"""Ready reports over a folder of tables: each applies one corpus operator to all of ``documents`` or ``pages``."""
+"""Ready reports over a folder of tables: each applies one corpus operator to a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.llm.byte_network import score_quality, train_byte_network
+from spinney.llm.decontamination import find_contamination
 from spinney.llm.documents import whole_text, words_of
 from spinney.llm.exact_dedup import find_exact_copies
+from spinney.llm.hard_negatives import mine_hard_negatives
 from spinney.llm.licences import scan_licences
 from spinney.llm.packing import pack_documents
+from spinney.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from spinney.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from spinney.llm.repeated_passages import remove_repeated_passages
 from spinney.llm.sentence_pieces import encode_pieces
@@ -21,6 +24,7 @@ from spinney.storage import scratch_path
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.7
+ANCHOR_SPACING = 50
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -102,5 +106,39 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(_texts(spark, data_dir)).drop("text_hash")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document shares with ``benchmark``, in windows of ten, and a digest of the items."""
+    report = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with the most turns, and digests of all runs and of the words left."""
+    collapsed = collapse_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapsed.withColumn("most", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words_of(whole_text()), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives, out of all rows, for every row whose id is divisible by ``ANCHOR_SPACING``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -41,3 +41,34 @@ SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PAR
 FROM texts
 WINDOW preferred AS (PARTITION BY plain ORDER BY n_chars DESC, doc_id NULLS LAST)
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_DECONTAMINATION = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_TERMS} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
+windows AS MATERIALIZED (
+    SELECT item_id, size, array_to_string(words[start + 1 : start + size], ' ') AS phrase
+    FROM (SELECT *, unnest(range(len(words) - size + 1)) AS start FROM items)
+),
+stretches AS (
+    SELECT row_no, start, list(word) OVER (
+        PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+),
+phrases AS (
+    SELECT row_no, start, size, array_to_string(ahead[:size], ' ') AS phrase
+    FROM stretches JOIN (SELECT DISTINCT size FROM windows) ON size <= len(ahead)
+),
+totals AS (
+    SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listed
+    FROM (SELECT row_no, item_id, unnest(range(start, start + size)) AS place FROM phrases NATURAL JOIN windows)
+    GROUP BY row_no
+)
+SELECT doc_id, len(words)::BIGINT AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(listed, '')) AS items_sha256, totals.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN totals USING (row_no)
+"""
