@@ -72,6 +72,11 @@ class Ensemble:
         """The number of trees."""
         return len(self.tree_sizes)
 
+    @property
+    def n_nodes(self) -> int:
+        """The number of nodes in all trees."""
+        return sum(self.tree_sizes.values())
+
 
 def classifier_of(pipeline: PipelineModel) -> RandomForestClassificationModel | GBTClassificationModel:
     """The stage of a fitted pipeline that holds the trees."""

@@ -4,6 +4,7 @@ Spark ML checks some settings only once training has begun. The parameter classe
 them up front, so that a search can refuse a candidate before it spends anything.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
 from spinney.operators.features import assembler, check_features
@@ -90,6 +92,11 @@ class ForestParams(TreeParams):
     def __post_init__(self) -> None:
         object.__setattr__(self, "impurity", self.impurity.lower())
 
+    def features_per_split(self, n_features: int) -> int:
+        """How many of ``n_features`` a split chooses from, as Spark ML reads ``feature_subset``."""
+        sizes = {"all": n_features, "sqrt": n_features**0.5, "log2": math.log2(n_features), "onethird": n_features / 3}
+        return max(1, math.ceil(sizes.get(self.feature_subset, sizes["all" if self.num_trees == 1 else "sqrt"])))
+
     def estimator(self, label: str, seed: int) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.num_trees,
@@ -164,6 +171,18 @@ def train(
     return fit_pipeline(rows, [assembler(features), params.estimator("label", seed)])
 
 
+def training_vectors(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Just the ``label`` and the ``features`` as one vector, to be stored once where many fits share the rows."""
+    check_features(df, features)
+    label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+    return assembler(features).transform(df.select(*map(column, features), label)).select("label", "features")
+
+
+def train_on_vectors(vectors: DataFrame, features: Sequence[str], params: TreeParams, *, seed: int) -> PipelineModel:
+    """What :func:`train` gives, from the :func:`training_vectors` of its rows."""
+    return PipelineModel([assembler(features), params.estimator("label", seed).fit(vectors)])
+
+
 def train_forest(
     df: DataFrame, features: Sequence[str], *, label: str = "label", seed: int, **settings
 ) -> PipelineModel:

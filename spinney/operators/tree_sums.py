@@ -4,14 +4,17 @@ This is a projection: rows are neither shuffled nor multiplied by the number of
 trees reach the executors depends on their measured size.
 
 * Small ones become nested ``IF`` expressions that Spark compiles.
-* Larger ones are broadcast as arrays and walked by NumPy, one Arrow batch at a time.
-* Those too large for one broadcast are applied a group of trees at a time, in several passes.
-* A single tree that is too large is walked a range of nodes at a time, each row carrying its place.
+* Larger ones are written to the shared folder, where tasks read them a shard at a time and walk them
+  with NumPy. That takes one pass over the rows, and no node goes through the driver.
+
+Where Python workers cannot open the shared folder, larger models are broadcast instead: a group of
+trees per pass, or a range of nodes of one very large tree, with each row carrying its place.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import compiled_apart, quoted
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import check_features, has_usable_features
+from spinney.operators.tree_arrays import TreeArrays, TreeSource, node_values, per_row, write_shards
+from spinney.shipping import ship_package, tasks_can_read
 from spinney.storage import checkpoint
 
 MAX_INLINE_NODES = 8_000
@@ -33,19 +38,6 @@ _SUMS = "_tree_sums"
 _PLACE = "_tree_place"
 
 
-@dataclass(frozen=True)
-class _Trees:
-    """Trees as arrays. Nodes are addressed by row, and a leaf is its own child on both sides."""
-
-    roots: np.ndarray
-    depths: np.ndarray
-    segments: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    values: np.ndarray
-
-
 def sum_over_trees(
     rows: DataFrame, model: Ensemble, values: dict[str, Column], cuts: Sequence[int] | None = None
 ) -> DataFrame:
@@ -60,12 +52,50 @@ def sum_over_trees(
     inputs = {f"_x{at}": F.expr(f"cast({quoted(name)} AS double)") for at, name in enumerate(model.feature_names)}
     usable = has_usable_features(rows, model.feature_names)
 
+    sizes = {tree: size for tree, size in model.tree_sizes.items() if tree < edges[-1]}
+    if not sizes:
+        raise ValueError(f"the model has no tree numbered below {edges[-1]}")
+    model, rows = replace(model, tree_sizes=sizes), rows.withColumns(inputs)
+    if _goes_in_shards(model, len(values)):
+        sums = _as_array_walk(write_shards(model, values.values()), len(values), edges, list(inputs))
+        rows = rows.withColumn(_SUMS, F.when(usable, sums))
+    else:
+        rows = _sum_in_passes(rows, model, values, edges, list(inputs), usable)
+
+    width = len(edges)
+    results = {
+        name: F.col(_SUMS)[at] if cuts is None else F.slice(_SUMS, at * width + 1, width)
+        for at, name in enumerate(values)
+    }
+    return rows.withColumns(results).drop(_SUMS, *inputs)
+
+
+def trees_for_tasks(model: Ensemble, values: Sequence[Column]) -> TreeSource:
+    """A whole model with some ``values`` per node, for work in tasks that needs more than the leaves reached."""
+    spark = model.nodes.sparkSession
+    ship_package(spark)
+    if _goes_in_shards(model, len(values)):
+        return write_shards(model, values)
+    if model.n_nodes > MAX_BROADCAST_NODES:
+        raise ValueError(f"{model.n_nodes} nodes are too many to broadcast, and tasks cannot open the shared folder")
+    return partial(_broadcast_trees, spark.sparkContext.broadcast(_fetch(model.nodes, values)))
+
+
+def _goes_in_shards(model: Ensemble, n_values: int) -> bool:
+    return model.n_nodes * n_values > MAX_INLINE_NODES and tasks_can_read(model.nodes.sparkSession)
+
+
+def _sum_in_passes(
+    rows: DataFrame, model: Ensemble, values: dict[str, Column], edges: list[int], inputs: list[str], usable: Column
+) -> DataFrame:
+    """Append ``_SUMS`` from trees that the driver fetches, at most ``MAX_BROADCAST_NODES`` values a pass."""
+    spark, shared = rows.sparkSession, []
     limit = max(1, MAX_BROADCAST_NODES // len(values))
-    rows, shared = rows.withColumns(inputs), []
-    for pass_no, (first, last) in enumerate(_passes(model, edges[-1], limit)):
+    all_nodes = checkpoint(model.nodes) if model.n_nodes > limit else model.nodes
+    for pass_no, (first, last) in enumerate(_passes(model.tree_sizes, limit)):
         if pass_no:
             rows = _finish_pass(rows, shared)
-        nodes = model.nodes.where(F.col("tree_no").between(first, last))
+        nodes = all_nodes.where(F.col("tree_no").between(first, last))
         if model.tree_sizes[first] > limit:
             at_root = rows.withColumn(_PLACE, F.when(usable, F.array(F.lit(0.0))))
             rows = _walk_in_pieces(at_root, nodes, values, inputs, limit)
@@ -74,29 +104,21 @@ def sum_over_trees(
             terms = [value if at == segment else F.lit(0.0) for value in found for at in range(len(edges))]
             sums = F.when(usable, F.array(*terms))
         else:
-            trees = _fetch(nodes, values, edges)
+            trees = _fetch(nodes, values.values())
             if trees.values.size <= MAX_INLINE_NODES and trees.depths.max() <= MAX_INLINE_DEPTH:
-                sums = compiled_apart(F.when(usable, _as_expression(trees, len(edges))))
+                sums = compiled_apart(F.when(usable, _as_expression(trees, edges)))
             else:
-                shared.append(rows.sparkSession.sparkContext.broadcast(vars(trees)))
-                sums = F.when(usable, _as_array_walk(shared[-1], len(edges), list(inputs)))
+                ship_package(spark)
+                shared.append(spark.sparkContext.broadcast(trees))
+                sums = F.when(usable, _as_array_walk(partial(_broadcast_trees, shared[-1]), len(values), edges, inputs))
         if pass_no:
             sums = F.zip_with(_SUMS, sums, lambda before, more: before + more)
         rows = rows.withColumn(_SUMS, sums).drop(_PLACE)
-
-    width = len(edges)
-    results = {
-        name: F.col(_SUMS)[at] if cuts is None else F.slice(_SUMS, at * width + 1, width)
-        for at, name in enumerate(values)
-    }
-    return rows.withColumns(results).drop(_SUMS, *inputs)
+    return rows
 
 
-def _passes(model: Ensemble, end: int, limit: int) -> Iterator[tuple[int, int]]:
-    """First and last number of each run of trees, below ``end``, with ``limit`` nodes or just one tree."""
-    sizes = {tree: size for tree, size in model.tree_sizes.items() if tree < end}
-    if not sizes:
-        raise ValueError(f"the model has no tree numbered below {end}")
+def _passes(sizes: dict[int, int], limit: int) -> Iterator[tuple[int, int]]:
+    """First and last number of each run of trees with ``limit`` nodes, or just one tree."""
     first, load = min(sizes), 0
     for tree, size in sizes.items():
         if load and load + size > limit:
@@ -156,28 +178,15 @@ def _as_piece_walk(shared: Broadcast, inputs: Sequence[str]) -> Column:
     return walk(F.array(*inputs), F.col(_PLACE))
 
 
-def _fetch(nodes: DataFrame, values: dict[str, Column], edges: Sequence[int]) -> _Trees:
-    layout = ["tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no"]
-    wanted = [value.cast("double").alias(f"_value{at}") for at, value in enumerate(values.values())]
-    table = nodes.select(*layout, *wanted).toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    tree_no, node_no, feature_no, threshold, left_no, right_no, *columns = (part.to_numpy() for part in table.columns)
+def _fetch(nodes: DataFrame, values: Iterable[Column]) -> TreeArrays:
+    return TreeArrays.from_table(node_values(nodes, values).toArrow())
 
-    tree_start = tree_no.astype(np.int64) << 32
-    is_split = left_no >= 0
-    children = np.searchsorted(tree_start + node_no, np.stack([tree_start + left_no, tree_start + right_no], axis=1))
-    children[~is_split] = np.flatnonzero(~is_split)[:, None]
 
-    roots = np.flatnonzero(node_no == 0)
-    depths, level = np.zeros(len(roots), dtype=int), roots
-    while len(splits := level[is_split[level]]):
-        depths[np.searchsorted(tree_no[roots], np.unique(tree_no[splits]))] += 1
-        level = children[splits].ravel()
+def _broadcast_trees(shared: Broadcast) -> list[TreeArrays]:
+    return [shared.value]
 
-    segments = np.searchsorted(edges, tree_no[roots], side="right")
-    return _Trees(roots, depths, segments, np.maximum(feature_no, 0), threshold, children, np.stack(columns, axis=1))
 
-
-def _as_expression(trees: _Trees, n_segments: int) -> Column:
+def _as_expression(trees: TreeArrays, edges: Sequence[int]) -> Column:
     def subtree(node: int, value: int) -> str:
         left, right = trees.children[node]
         if left == node:
@@ -192,31 +201,18 @@ def _as_expression(trees: _Trees, n_segments: int) -> Column:
         return f"({total(terms[: len(terms) // 2])} + {total(terms[len(terms) // 2 :])})"
 
     sums = [
-        total([subtree(root, value) for root in trees.roots[trees.segments == segment]])
+        total([subtree(root, value) for root in trees.roots[trees.segments(edges) == segment]])
         for value in range(trees.values.shape[1])
-        for segment in range(n_segments)
+        for segment in range(len(edges))
     ]
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _as_array_walk(shared: Broadcast, n_segments: int, inputs: Sequence[str]) -> Column:
-    # Only NumPy arrays and this closure travel, so executors need not have the package installed.
-    width = len(inputs)
+def _as_array_walk(source: TreeSource, n_values: int, edges: Sequence[int], inputs: Sequence[str]) -> Column:
+    def walk(x: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(edges), len(x), n_values))
+        for trees in source():
+            trees.add_leaves(x, trees.segments(edges), sums)
+        return sums.transpose(1, 2, 0).reshape(len(x), -1)
 
-    @F.arrow_udf("array<double>")
-    def walk(batch: pa.Array) -> pa.Array:
-        model = shared.value
-        feature, threshold, children = model["feature"], model["threshold"], model["children"].ravel()
-        x = batch.flatten().to_numpy(zero_copy_only=False)
-        row_starts = np.arange(len(batch)) * width
-        sums = np.zeros((n_segments, len(batch), model["values"].shape[1]))
-        for root, depth, segment in zip(model["roots"], model["depths"], model["segments"], strict=True):
-            node = np.full(len(batch), root)
-            for _ in range(depth):
-                node = children.take(2 * node + (x.take(row_starts + feature.take(node)) > threshold.take(node)))
-            sums[segment] += model["values"].take(node, axis=0)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * (n_segments * sums.shape[2])
-        return pa.ListArray.from_arrays(offsets, sums.transpose(1, 2, 0).ravel())
-
-    # The flag keeps Catalyst from calling the function again inside later filters.
-    return walk.asNondeterministic()(F.array(*inputs))
+    return per_row(walk, F.array(*inputs), len(inputs))

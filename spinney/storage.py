@@ -6,6 +6,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ _SCRATCH_NAME = f"spinney-{uuid.uuid4().hex}"
 # Spark chooses where checkpoints go, so those that belong with a scratch folder are noted here.
 _checkpoints: dict[str, list[str]] = defaultdict(list)
 
+# What this thread has made inside the innermost ``temporary_scratch``.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
@@ -34,7 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{purpose}-{uuid.uuid4().hex}"
+    _temporary.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and checkpoints that this thread makes in the block, when it ends."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for location in made:
+            remove_own_folder(spark, location)
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
@@ -128,7 +147,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which keeps partitions and row order."""
     shared_folder(df.sparkSession)
     saved = df.checkpoint()
-    _checkpoints[_SCRATCH_NAME].append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    location = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _checkpoints[_SCRATCH_NAME].append(location)
+    _temporary.get([]).append(location)
     return saved
 
 

@@ -9,7 +9,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from spinney.operators import inspection, scoring, tree_sums, tuning
+from spinney import shipping, storage
+from spinney.operators import inspection, scoring, tree_arrays, tree_sums, tuning
 from spinney.operators.ensembles import classifier_of, export_ensemble, merge_forests, with_depth_cuts
 from spinney.operators.frames import small_table
 from spinney.operators.splits import assign_folds
@@ -20,6 +21,7 @@ from spinney.storage import checkpoint
 from tests.helpers import brute_force_auroc, leaf_reached, plan_of, rows_of, trees_of
 
 FEATURES = ["x:1", "x.2", "flag", "constant"]
+OUT_OF_REACH = {"tasks_can_read": lambda _: False}
 
 
 @pytest.fixture(scope="module")
@@ -91,11 +93,12 @@ def test_impossible_settings_are_refused_before_fitting(noisy, params):
     [
         {},
         {"MAX_INLINE_NODES": 0},
+        {"MAX_INLINE_NODES": 0} | OUT_OF_REACH,
         {"MAX_BROADCAST_NODES": 40},
-        {"MAX_INLINE_NODES": 0, "MAX_BROADCAST_NODES": 40},
+        {"MAX_INLINE_NODES": 0, "MAX_BROADCAST_NODES": 40} | OUT_OF_REACH,
         {"MAX_BROADCAST_NODES": 9},
     ],
-    ids=["expression", "arrays", "expression passes", "array passes", "trees in pieces"],
+    ids=["expression", "shards", "arrays", "expression passes", "array passes", "trees in pieces"],
 )
 @pytest.mark.parametrize(("model", "raw"), [("forest", "raw_1"), ("booster", "margin")])
 def test_node_tables_score_like_spark_ml(spark, request, monkeypatch, noisy, model, raw, limits):
@@ -287,6 +290,41 @@ def test_a_family_is_scored_from_one_table_without_a_shuffle(spark, noisy, capsy
     assert "Exchange" not in plan_of(tuning._member_scores(noisy, model, members), capsys)
 
 
+def test_a_search_scores_from_shards_with_the_same_checkpoints_whatever_their_number(monkeypatch, noisy):
+    grid = tuning.param_grid(ForestParams(), max_depth=[2, 5], num_trees=[3, 8])
+    expected = tuning.cross_validate(noisy, FEATURES, grid, seed=3, folds=3).cv_auroc
+    monkeypatch.setattr(tree_sums, "MAX_INLINE_NODES", 0)
+    monkeypatch.setattr(tree_sums, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(tree_arrays, "NODES_PER_SHARD", 50)
+    monkeypatch.setattr(tree_sums, "_fetch", lambda *_: pytest.fail("nodes were fetched"))
+    checkpoints = storage._checkpoints[storage._SCRATCH_NAME]
+    before = len(checkpoints)
+    assert tuning.cross_validate(noisy, FEATURES, grid, seed=3, folds=3).cv_auroc == pytest.approx(expected, abs=1e-12)
+    assert len(checkpoints) - before == 1 + 3
+
+
+def test_all_fits_of_a_fold_share_its_stored_vectors(monkeypatch, noisy):
+    fit, given = tuning.train_on_vectors, []
+
+    def noting(vectors, *arguments, **settings):
+        assert vectors.is_cached and vectors.columns == ["label", "features"]
+        given.append(vectors)
+        return fit(vectors, *arguments, **settings)
+
+    monkeypatch.setattr(tuning, "train_on_vectors", noting)
+    tuning.cross_validate(noisy, FEATURES, [ForestParams(num_trees=4, max_depth=1)], seed=3, trees_per_fit=2)
+    assert (len(given), len(set(map(id, given)))) == (8, 4)
+    assert not any(vectors.is_cached for vectors in given)
+
+
+def test_a_shared_folder_that_only_spark_can_open_is_noticed(spark, monkeypatch):
+    assert shipping.tasks_can_read(spark)
+    monkeypatch.setattr(shipping, "_readable", {})
+    monkeypatch.setattr(shipping, "write_file", lambda *_: None)
+    monkeypatch.setattr(shipping, "scratch_path", lambda *_: "unknown://store/probe")
+    assert not shipping.tasks_can_read(spark)
+
+
 def test_fits_run_side_by_side_only_while_cores_are_idle(spark):
     assert [fits_at_once(spark, n_rows, limit=2) for n_rows in (1000, 10**12)] == [2, 1]
 
