@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spinney.functions.columns import quoted
+from spinney.functions.hashing import content_key
 from spinney.functions.text import without_carriage_return
 from spinney.operators.features import ColumnRoles
 from spinney.operators.records import RecordLayout
@@ -94,14 +96,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_keyed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with each row's place in its file as ``ROW_KEY``, which tells copies apart."""
+    """A table with a ``ROW_KEY`` made of each row's values and its number in its file, which tells copies apart."""
     return read_keyed_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_keyed_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The same for any Parquet file or folder."""
-    place = F.concat_ws(":", "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return spark.read.parquet(path).withColumn(ROW_KEY, place)
+    """The same for any Parquet file or folder. Renaming, moving or recompressing the files changes no key."""
+    rows = spark.read.parquet(path)
+    # Spark hashes neither maps nor variants, so those are hashed as text.
+    as_text = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    values = [f"string({quoted(name)})" if name in as_text else quoted(name) for name in rows.columns]
+    content = F.expr(f"xxhash64({', '.join(values)})")
+    return rows.withColumn(ROW_KEY, content_key(content, F.col("_metadata.row_index")))
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
