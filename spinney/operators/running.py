@@ -79,7 +79,9 @@ def number_blocks(df: DataFrame, *, by: Sequence[str], out: str) -> DataFrame:
     ``SEQUENCE`` column counts up in steps of one within a block. ``by`` must not be null.
     """
     blocks = df.groupBy(*by, BLOCK).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
-    rows_before = F.sum("size").over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col("size")
+    # Without groups all blocks meet in one window, as a row each.
+    group = Window.partitionBy(*by or [F.col("size") > 0])
+    rows_before = F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")
     shifts = blocks.select(*by, BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
     return (
         df.join(broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS), [*by, BLOCK])
@@ -88,8 +90,12 @@ def number_blocks(df: DataFrame, *, by: Sequence[str], out: str) -> DataFrame:
     )
 
 
+def sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted across the cluster and written down in that order, ready for :func:`number_blocks`."""
+    position = {BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+    return checkpoint(df.orderBy(*order).withColumns(position))
+
+
 def number_rows(df: DataFrame, *, by: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """``row_number()`` per non-null group, by a sort that is spread over the cluster."""
-    position = {_WHOLE_TABLE: F.lit(0), BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
-    ordered = checkpoint(df.orderBy(*by, *order).withColumns(position))
-    return number_blocks(ordered, by=list(by) or [_WHOLE_TABLE], out=out).drop(_WHOLE_TABLE)
+    return number_blocks(sorted_blocks(df, [*by, *order]), by=by, out=out)

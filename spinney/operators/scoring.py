@@ -20,6 +20,9 @@ from spinney.operators.features import check_features, has_usable_features
 from spinney.operators.labels import decode_label
 from spinney.operators.tree_sums import sum_over_trees
 
+# Scores are rounded before they are ranked, so that the order of addition cannot break a tie.
+SCORE_DECIMALS = 9
+
 
 def score(model: Ensemble | PipelineModel, df: DataFrame) -> DataFrame:
     """Append the ``probability`` of the positive class, ``prediction`` (1 for it) and the raw scores.
@@ -49,6 +52,12 @@ def score(model: Ensemble | PipelineModel, df: DataFrame) -> DataFrame:
     return decode_label(scored.withColumn("prediction", is_positive.cast("int")), "prediction", labels)
 
 
+def rounded_score(model: Ensemble, df: DataFrame, out: str = "score") -> DataFrame:
+    """Append only a forest's probability or a boosted model's margin, rounded so that it can be ranked."""
+    total = F.col(out) / model.n_trees if model.kind == FOREST else F.col(out)
+    return sum_over_trees(df, model, {out: leaf_output(model)}).withColumn(out, F.round(total, SCORE_DECIMALS))
+
+
 def side_by_side(
     df: DataFrame,
     models: Mapping[str, Ensemble],

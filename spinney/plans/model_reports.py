@@ -16,9 +16,6 @@ from spinney.plans.preparation import LABEL, TICKET, audit_examples, extract_exa
 from spinney.plans.review_scoring import QA_FORESTS
 from spinney.sources.model_store import load_ensemble, load_ensembles, read_model_tables
 
-# Scores are rounded before they are ranked, so that the order of addition cannot break a tie.
-SCORE_DECIMALS = 9
-
 
 def stored_model_evaluation(
     spark: SparkSession, data_dir: str, names: Sequence[str] = (*QA_FORESTS, "qa_boost")
@@ -141,5 +138,5 @@ def tree_node_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(model: Ensemble, raw_score: Column) -> list[Column]:
-    score = F.round(raw_score, SCORE_DECIMALS)
+    score = F.round(raw_score, scoring.SCORE_DECIMALS)
     return [score.alias("score"), (score > (0.5 if model.kind == FOREST else 0.0)).cast("int").alias("prediction")]

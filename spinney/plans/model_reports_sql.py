@@ -4,14 +4,14 @@ from spinney.plans.intake_sql import FEATURE_LIST, FINITE_FEATURES
 from spinney.plans.review_scoring_sql import walk
 from spinney.plans.score_reports_sql import cells, report
 
-_AUDITS = f"""
+AUDITS = f"""
 audits AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, has_qa_failure AS label, {FEATURE_LIST} AS features
     FROM claim_audits WHERE has_qa_failure IN (0, 1) AND {FINITE_FEATURES}
 )"""
 
 STORED_MODEL_EVALUATION = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_forest", "qa_forest_wide", "qa_boost")},
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_forest", "qa_forest_wide", "qa_boost")},
 judged AS (
     SELECT model_name, label, round(IF(kind = 'forest', share, margin), 9) AS score,
         (score > IF(kind = 'forest', 0.5, 0))::INT AS prediction
@@ -22,7 +22,7 @@ FROM (SELECT DISTINCT model_name FROM trees) LEFT JOIN report USING (model_name)
 """
 
 FOREST_QUALITY_BY_TREE_COUNT = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_forest_wide")},
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_forest_wide")},
 sizes AS (SELECT unnest([1, 5, 20, 50, 100, 200]) AS num_trees),
 judged AS (
     SELECT num_trees, label, round(fsum(node_value) / count(*), 9) AS score, (score > 0.5)::INT AS prediction
@@ -33,7 +33,7 @@ FROM sizes LEFT JOIN report USING (num_trees)
 """
 
 BOOSTED_ERROR_BY_ROUND = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_boost")},
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_boost")},
 margins AS (
     SELECT tree_no, label, sum(tree_weight * node_value) OVER (PARTITION BY row_id ORDER BY tree_no) AS margin
     FROM audits JOIN leaves USING (row_id)
@@ -44,14 +44,14 @@ FROM (SELECT DISTINCT tree_no FROM trees) LEFT JOIN margins USING (tree_no) GROU
 """
 
 BOOSTED_CLASS_THRESHOLDS = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_boost")}
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_boost")}
 SELECT threshold_percent, {cells("1 / (1 + exp(-2 * margin)) > threshold_percent / 100")}
 FROM (SELECT unnest([10, 30, 50, 70, 90]) AS threshold_percent) LEFT JOIN (audits JOIN scores USING (row_id)) ON true
 GROUP BY threshold_percent
 """
 
 SOFT_VERSUS_HARD_VOTING = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_forest", "qa_forest_wide")},
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_forest", "qa_forest_wide")},
 decided AS (
     SELECT model_name, (share > 0.5)::INT AS soft_prediction, (2 * votes > n_trees)::INT AS hard_prediction, label,
         2 * votes = n_trees AS is_tied
@@ -66,7 +66,7 @@ FROM grid LEFT JOIN decided USING (model_name, soft_prediction, hard_prediction)
 """
 
 LEAF_AUDIT_COUNTS = f"""
-WITH RECURSIVE {_AUDITS}, {walk("audits", "qa_forest", "qa_boost")}
+WITH RECURSIVE {AUDITS}, {walk("audits", "qa_forest", "qa_boost")}
 SELECT model_name, tree_no, node_no, count(label) AS n_rows, count(*) FILTER (label = 1) AS n_failures,
     avg(label) AS failure_rate
 FROM (SELECT model_name, tree_no, node_no FROM trees WHERE left_no = -1)

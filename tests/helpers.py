@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB and with brute force."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -11,6 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from spinney.plans.intake_sql import FINITE_FEATURES
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each table of the folder as a view."""
@@ -44,6 +47,23 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in _sorted_rows(df.toArrow())]
 
 
+def usable_audits(data_dir):
+    usable = f"has_qa_failure IN (0, 1) AND {FINITE_FEATURES}"
+    return Counter(sql_rows(f"SELECT id_audit_ticket, has_qa_failure FROM claim_audits WHERE {usable}", data_dir))
+
+
+def report(spark, folder, name):
+    return spark.read.parquet(str(folder / name))
+
+
+def held_out(rows, *results):
+    """The test rows, after checking that they are about 30% and that only they have results."""
+    assert all((row[name] is None) == (row.split == "train") for row in rows for name in results)
+    tested = [row for row in rows if row.split == "test"]
+    assert abs(len(tested) - 0.3 * len(rows)) <= 3 * math.sqrt(len(rows))
+    return tested
+
+
 def plan_of(df: DataFrame, capsys: pytest.CaptureFixture) -> str:
     df.explain("formatted")
     return capsys.readouterr().out
@@ -103,6 +123,19 @@ def brute_force_aupr(pairs: list[tuple[float, int]]) -> float:
     return sum((r2 - r1) * (p1 + p2) / 2 for (r1, p1), (r2, p2) in pairwise([(0, points[0][1]), *points]))
 
 
+def plain_isotonic(pairs: list[tuple[float, int]]) -> dict[float, float]:
+    """The best rising fit at each distinct score of ``(score, label)`` rows, by pooling neighbours that fall."""
+    pools: list[tuple[list[float], int, int]] = []
+    counts, positives = Counter(score for score, _ in pairs), Counter(score for score, label in pairs if label)
+    for score in sorted(counts):
+        scores, hits, size = [score], positives[score], counts[score]
+        while pools and pools[-1][1] * size >= hits * pools[-1][2]:
+            below = pools.pop()
+            scores, hits, size = below[0] + scores, below[1] + hits, below[2] + size
+        pools.append((scores, hits, size))
+    return {score: hits / size for scores, hits, size in pools for score in scores}
+
+
 def _plain(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 

@@ -32,34 +32,26 @@ from spinney.sources.tables import (
     read_keyed_table,
     read_table,
 )
-from tests.helpers import brute_force_auroc, rows_of, run_sql, session_settings, sql_rows
+from tests.helpers import (
+    brute_force_auroc,
+    held_out,
+    report,
+    rows_of,
+    run_sql,
+    session_settings,
+    sql_rows,
+    usable_audits,
+)
 
 STRONGEST = {"confirmed_matches_alleged_injury", "i_27"}
 
 
-def usable_audits(data_dir):
-    usable = f"has_qa_failure IN (0, 1) AND {FINITE_FEATURES}"
-    return Counter(sql_rows(f"SELECT id_audit_ticket, has_qa_failure FROM claim_audits WHERE {usable}", data_dir))
-
-
 def export(spark, data_dir, table, **options):
     path = storage.scratch_path(spark, table)
     read_table(spark, data_dir, table).withColumnsRenamed(HEADER_NAMES).write.csv(path, header=True, **options)
     return path
 
 
-def report(spark, folder, name):
-    return spark.read.parquet(str(folder / name))
-
-
-def held_out(rows, *results):
-    """The test rows, after checking that they are about 30% and that only they have results."""
-    assert all((row[name] is None) == (row.split == "train") for row in rows for name in results)
-    tested = [row for row in rows if row.split == "test"]
-    assert abs(len(tested) - 0.3 * len(rows)) <= 3 * math.sqrt(len(rows))
-    return tested
-
-
 def test_diagnosis_from_files(spark, small_dir, tmp_path):
     lines = pq.read_table(f"{small_dir}/biopsy_lines.parquet")["line"].to_pylist()
     out = tmp_path / "out"
