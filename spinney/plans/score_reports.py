@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators import comparison, curves, metrics
+from spinney.operators import calibration, comparison, curves, metrics
 from spinney.sources.tables import read_table
 
 MODEL = ["model_name"]
@@ -100,6 +100,12 @@ def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.thinned_roc_curve(_counts(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score against its failure rate, by tenths. Where they agree, scores are probabilities."""
+    bands = calibration.score_bands(_scores(spark, data_dir), by=MODEL)
+    return bands.withColumnsRenamed({"n_positive": "n_failures", "positive_rate": "failure_rate"})
+
+
 def search_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and both areas of every candidate and fold, from a search's held-out scores."""
     held_out = read_table(spark, data_dir, "fold_scores").withColumn("prediction", (F.col("score") > 0.5).cast("int"))

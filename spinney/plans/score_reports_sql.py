@@ -166,3 +166,12 @@ candidates AS (
 SELECT *, IF(n_folds = 3, row_number() OVER best_first, NULL)::INT AS place FROM candidates
 WINDOW best_first AS (ORDER BY round(mean_auroc, 9) DESC NULLS LAST, impurity <> 'gini', {_CANDIDATE})
 """
+
+SCORE_CALIBRATION = """
+SELECT model_name, band::INT AS band, count(*) AS n_rows, sum(label)::BIGINT AS n_failures,
+    min(score) AS min_score, max(score) AS max_score, favg(score) AS mean_score, avg(label) AS failure_rate
+FROM (
+    SELECT *, 1 + 10 * (rank() OVER (model ORDER BY score) - 1) // count(*) OVER model AS band
+    FROM review_scores WHERE label IN (0, 1) AND isfinite(score) WINDOW model AS (PARTITION BY model_name)
+) GROUP BY ALL
+"""

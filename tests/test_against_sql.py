@@ -4,6 +4,10 @@ import pytest
 
 from spinney.operators.frames import concurrently
 from spinney.plans import (
+    explanations,
+    explanations_sql,
+    feature_reports,
+    feature_reports_sql,
     intake,
     intake_sql,
     model_reports,
@@ -24,6 +28,8 @@ MODULES = {
     score_reports: score_reports_sql,
     review_scoring: review_scoring_sql,
     model_reports: model_reports_sql,
+    explanations: explanations_sql,
+    feature_reports: feature_reports_sql,
     arrivals: arrivals_sql,
     monitoring: monitoring_sql,
 }
