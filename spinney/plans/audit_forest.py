@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import column
 from spinney.functions.hashing import keyed_draw
 from spinney.operators import inspection, metrics, scoring
+from spinney.operators.backtesting import backtest
 from spinney.operators.ensembles import export_ensemble, features_of
 from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles, has_usable_features
 from spinney.operators.frames import concurrently, small_table, union_all
+from spinney.operators.out_of_bag import train_with_out_of_bag_scores
 from spinney.operators.splits import ROW_KEY
 from spinney.operators.training import BoostingParams, ForestParams, train
 from spinney.plans.preparation import AUDIT_SEED, TICKET, audit_examples
@@ -66,6 +68,54 @@ def qa_default_forest_job(
     return default_forest(audits, roles, seed=seed, keep=[TICKET]).save(output)
 
 
+def out_of_bag_forest(
+    df: DataFrame,
+    roles: ColumnRoles,
+    *,
+    seed: int = AUDIT_SEED,
+    params: ForestParams = DEFAULT_FOREST,
+    keep: Sequence[str] = (),
+) -> JobResult:
+    """Train a forest on all usable rows, and judge it on each by the trees that never saw that row.
+
+    The result has every usable row's ``keep`` columns, ``label``, ``probability``, ``n_trees_out`` and
+    ``oob_probability``, and the ``oob_error`` of all rows. A report holds the out-of-bag metrics.
+    """
+    examples = prepare_examples(df, roles, keep)
+    forest, rows = train_with_out_of_bag_scores(
+        examples.rows, examples.features, params, seed=seed, class_labels=roles.classes
+    )
+    scored = checkpoint(rows.select(*map(column, keep), "label", "probability", "n_trees_out", "oob_probability"))
+    judged = scored.withColumn("prediction", (F.col("oob_probability") > 0.5).cast("int"))
+    error = F.lit(metrics.error_rate(judged).first().error_rate).cast("double")
+    reports = {
+        "oob_metrics": metrics.evaluation_report(judged, score="oob_probability"),
+        "unusable_rows": examples.unusable,
+    }
+    return JobResult("out_of_bag_forest", scored.withColumn("oob_error", error), reports, forest)
+
+
+def forest_out_of_bag_scores(
+    spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED, output: str | None = None
+) -> DataFrame:
+    """Run :func:`out_of_bag_forest` on the audits and save its result, reports and model."""
+    require_new(spark, output)
+    audits = read_keyed_table(spark, data_dir, "claim_audits")
+    return out_of_bag_forest(audits, AUDIT_ROLES, seed=seed, keep=[TICKET]).save(output)
+
+
+def qa_backtest_job(
+    spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED, params: ForestParams = DEFAULT_FOREST
+) -> DataFrame:
+    """Retrain the forest for every quarter on the audits begun before it, and test it on that quarter's reviews."""
+    reviewed, audited = "timestamp_reviewed", "timestamp_audit_started"
+    examples = prepare_examples(read_keyed_table(spark, data_dir, "claim_audits"), AUDIT_ROLES, [reviewed, audited])
+    quarters = backtest(examples.rows, examples.features, params, time=reviewed, known=[audited], seed=seed)
+    return quarters.withColumnsRenamed(
+        {"period_start": "quarter_start", "n_train_positive": "n_train_failures", "n_test_positive": "n_test_failures"}
+    )
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
     """The features that a forest trained on all usable audits relies on, the strongest first."""
     return inspection.feature_importances(spark, forest_on_all_audits(spark, data_dir, seed))

@@ -1,17 +1,19 @@
 """Saved models as two tables: ``ensembles``, one row per model, and ``ensemble_nodes``.
 
 A table of models may lack ``thresholds`` and ``positive_class``: then there are none, and it is class 1.
+A model that is retrained lives in numbered versions, each a folder with those two tables.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators.ensembles import Ensemble
+from spinney.operators.ensembles import FOREST, Ensemble
 from spinney.operators.frames import concurrently, small_table
-from spinney.storage import write_table
+from spinney.storage import is_finished, list_folder, write_table
 
 _MODELS, _NODES = "ensembles.parquet", "ensemble_nodes.parquet"
 _MODEL_SCHEMA = (
@@ -53,8 +55,38 @@ def as_model_tables(model: Ensemble, name: str) -> tuple[DataFrame, DataFrame]:
     return summary, model.nodes.select(F.lit(name).alias("model_name"), "*")
 
 
+def forest_summaries(nodes: DataFrame, features: Sequence[str], class_labels: Sequence[object]) -> DataFrame:
+    """The table of models for a table of nodes whose forests all take the same ``features``."""
+    return nodes.where("tree_no = 0 AND node_no = 0").select(
+        "model_name",
+        F.lit(FOREST).alias("kind"),
+        F.lit(list(features)).alias("feature_names"),
+        F.lit(list(map(str, class_labels))).alias("class_labels"),
+    )
+
+
 def save_ensemble(model: Ensemble, folder: str, name: str) -> None:
-    """Write a model to new tables in ``folder``. The nodes go first, so a listed model is whole."""
-    summary, nodes = as_model_tables(model, name)
+    """Write a model to new tables in ``folder``."""
+    save_model_tables(*as_model_tables(model, name), folder)
+
+
+def save_model_tables(models: DataFrame, nodes: DataFrame, folder: str) -> None:
+    """Write any number of models to new tables in ``folder``. The nodes go first, so a listed model is whole."""
     write_table(nodes, f"{folder}/{_NODES}")
-    write_table(summary, f"{folder}/{_MODELS}")
+    write_table(models, f"{folder}/{_MODELS}")
+
+
+def next_version(spark: SparkSession, home: str) -> str:
+    """The folder below ``home`` for a new version. Saving a model there publishes it; nothing is replaced."""
+    return f"{home}/version-{max(_versions(spark, home), default=0) + 1:06d}"
+
+
+def current_version(spark: SparkSession, home: str) -> str | None:
+    """The folder of the newest version that was saved to the end, or none. A stopped run's is passed over."""
+    folders = (f"{home}/{name}" for _, name in sorted(_versions(spark, home).items(), reverse=True))
+    return next((folder for folder in folders if is_finished(spark, f"{folder}/{_MODELS}")), None)
+
+
+def _versions(spark: SparkSession, home: str) -> dict[int, str]:
+    matches = (re.fullmatch("version-([0-9]+)", name) for name in list_folder(spark, home))
+    return {int(match[1]): match[0] for match in matches if match}
