@@ -5,16 +5,20 @@ over the bytes and keep their strongest response; a hidden layer turns those int
 chunk; and the mean over all chunks gives one probability. It needs no tokenizer and no language.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.documents import labelled_sample, let, text_bytes
+from spinney.llm.documents import labelled_texts, materialize, text_bytes
 from spinney.llm.tasks import offsets_of, places_in_runs, sliced_udf
+from spinney.shipping import ship_package
+from spinney.storage import checkpoint, temporary_scratch
 
 CHUNK_BYTES = 256
 CHUNK_STRIDE = 240
@@ -22,11 +26,13 @@ FILTER_WIDTH = 4
 N_FILTERS = 32
 N_HIDDEN = 32
 MAX_TRAINING_ROWS = 4000
-TRAINING_CHUNKS = 6
+SHARD_BYTES = 1 << 24
 
 _PADDING = 256
 _CHUNKS_AT_ONCE = 16
-_BATCH_ROWS = 32
+_BATCH_ROWS = 8
+_MIN_SHARDS, _MAX_SHARDS = 4, 64
+_STEPS_PER_ROUND = 40
 
 
 @dataclass(frozen=True)
@@ -75,34 +81,35 @@ def train_byte_network(
     steps: int = 600,
     seed: int = 1234,
 ) -> ByteNetwork:
-    """Fit on at most ``max_rows`` labelled documents, each seen as ``TRAINING_CHUNKS`` evenly spread chunks.
+    """Fit on every byte of at most ``max_rows`` labelled documents, with the same result on any cluster.
 
-    The sample is thus at most 1.5 kB a row, and the same on any cluster. Only the text is an input.
-    ``labels`` has ``doc_id`` and ``label``; without a usable one, every text will score 0.5.
+    The texts stay on the executors, in shards. Each shard takes some steps of Adam by itself, and the
+    shards' weights are then averaged, so the driver holds under a megabyte per shard. Only the text is
+    an input, the least one if several share an id. ``labels`` has ``doc_id`` and ``label``; without a
+    usable one, every text will score 0.5.
     """
-    sample = labelled_sample(docs, labels, label, let(text_bytes(), _spread_chunks), max_rows)
-    texts = [_chunks(*_chunk_layout([bytes(chunk) for chunk in row.features])[:2]) for row in sample]
-    targets = np.array([row.label for row in sample])
-
     random = np.random.default_rng(seed)
     network = ByteNetwork(
-        filters=random.normal(0, 0.1, (FILTER_WIDTH, _PADDING + 1, N_FILTERS)).astype(np.float32),
-        hidden=random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)).astype(np.float32),
-        hidden_bias=np.full(N_HIDDEN, 0.1, np.float32),
+        filters=random.normal(0, 0.1, (FILTER_WIDTH, _PADDING + 1, N_FILTERS)),
+        hidden=random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
+        hidden_bias=np.full(N_HIDDEN, 0.1),
         output=np.zeros(N_HIDDEN),
         output_bias=np.zeros(1),
     )
-    # Adam, with a rate that falls to zero.
-    moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network.weights()]
-    for step in range(1, steps + 1 if texts else 0):
-        batch = random.integers(len(texts), size=_BATCH_ROWS)
-        slopes = gradients(network, [texts[row] for row in batch], targets[batch])
-        rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, slope, (mean, square) in zip(network.weights(), slopes, moments, strict=True):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-6)
-    return network
+    # The weights, and the running means of their slopes and of the slopes' squares.
+    state = np.pad(_flat(network.weights())[None], [(0, 2), (0, 0)])
+    shapes = [weights.shape for weights in network.weights()]
+    ship_package(docs.sparkSession)
+    with temporary_scratch(docs.sparkSession):
+        shards = _training_shards(labelled_texts(docs, labels, label, max_rows))
+        for done in range(0, steps, _STEPS_PER_ROUND):
+            train = partial(_train_shard, state, shapes, done, steps, seed)
+            trained = shards.mapInArrow(train, "shard long, n_rows long, state binary").toArrow().sort_by("shard")
+            if not len(trained):
+                break
+            states = [np.frombuffer(one, np.float32).reshape(state.shape) for one in trained["state"].to_pylist()]
+            state = np.average(states, axis=0, weights=trained["n_rows"].to_numpy()).astype(np.float32)
+    return _as_network(state[0], shapes)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -118,12 +125,54 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return docs.withColumn("score", sliced_udf(docs.sparkSession, lambda: score, "double")(text_bytes()))
 
 
+def _training_shards(examples: DataFrame) -> DataFrame:
+    """``shard``, ``text`` and ``label``, a partition per shard and in the order of the ids."""
+    sample = materialize(examples.groupBy("doc_id", "label").agg(F.min(text_bytes()).alias("text")))
+    n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = min(max(n_bytes // SHARD_BYTES + 1, _MIN_SHARDS), _MAX_SHARDS)
+    dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
+    return checkpoint(dealt.repartitionById(n_shards, "shard").sortWithinPartitions("doc_id"))
+
+
+def _train_shard(
+    state: np.ndarray, shapes: list[tuple], done: int, steps: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One round of Adam on a shard after ``done`` of all ``steps``, with a rate that falls to zero."""
+    if not (parts := list(batches)):
+        return
+    rows, state = pa.Table.from_batches(parts), state.copy()
+    weights, mean, square = state
+    network, shard = _as_network(weights, shapes), rows["shard"][0].as_py()
+    random = np.random.default_rng([seed, shard, done])
+    for step in range(done + 1, min(done + _STEPS_PER_ROUND, steps) + 1):
+        drawn = random.choice(len(rows), min(_BATCH_ROWS, len(rows)), replace=False)
+        texts = [_chunks(*_chunk_layout([rows["text"][row].as_py()])[:2]) for row in drawn]
+        slopes = _flat(gradients(network, texts, rows["label"].to_numpy()[drawn]))
+        mean += 0.1 * (slopes - mean)
+        square += 0.01 * (slopes**2 - square)
+        rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        weights -= rate * mean / (np.sqrt(square) + 1e-6)
+    yield pa.record_batch({"shard": [shard], "n_rows": [len(rows)], "state": [state.tobytes()]})
+
+
+def _flat(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate(arrays, axis=None, dtype=np.float32)
+
+
+def _as_network(weights: np.ndarray, shapes: list[tuple]) -> ByteNetwork:
+    """The reverse of :func:`_flat`, as views that follow changes of ``weights``."""
+    parts = np.split(weights, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
+    return ByteNetwork(*map(np.reshape, parts, shapes))
+
+
 def gradients(network: ByteNetwork, texts: Sequence[np.ndarray], targets: np.ndarray) -> list[np.ndarray]:
     """Slopes of the mean log loss, given each text's chunks. A filter learns only where it responded most."""
     chunks, n_chunks = np.concatenate(texts), np.array([len(text) for text in texts])
-    responses = network.responses(chunks)
-    strongest = responses.argmax(axis=0)
-    pooled = np.take_along_axis(responses, strongest[None], axis=0)[0]
+    strongest, pooled = (np.zeros((len(chunks), N_FILTERS), kind) for kind in (np.int16, network.filters.dtype))
+    for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        some = slice(first, first + _CHUNKS_AT_ONCE)
+        responses = network.responses(chunks[some])
+        strongest[some], pooled[some] = responses.argmax(axis=0), responses.max(axis=0)
     features, means, probabilities = network.combine(pooled, n_chunks)
 
     errors = (probabilities - targets) / len(texts)
@@ -153,11 +202,4 @@ def _chunk_layout(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _chunks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return data[starts[:, None] + np.arange(CHUNK_BYTES)]
-
-
-def _spread_chunks(text: Column) -> Column:
-    slack = F.greatest(F.octet_length(text) - CHUNK_BYTES, F.lit(0)).cast("long")
-    gaps = F.least(F.ceil(slack / CHUNK_STRIDE), F.lit(TRAINING_CHUNKS - 1))
-    starts = F.transform(F.sequence(F.lit(0), gaps), lambda chunk: slack * chunk / F.greatest(gaps, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start.cast("int") + 1, F.lit(CHUNK_BYTES)))
+    return sliding_window_view(data, CHUNK_BYTES)[starts]

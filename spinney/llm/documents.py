@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.storage import broadcast_if_small, setting, stage
+from spinney.storage import broadcast_if_small, setting, stage, write_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,10 +53,10 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into a table in the shared folder, and free the shuffle files that this took."""
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` into a new table, by default in the shared folder, and free the shuffle files that this took."""
     with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return stage(df)
+        return write_table(df, path) if path else stage(df)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -79,14 +79,19 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return staying.select("row.*")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of up to ``max_ids`` ids, picked by a hash, that have one label of 0 or 1."""
+    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where("label IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("highest")), "doc_id")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Column, max_rows: int) -> list:
     """Up to ``max_rows`` rows of ``features`` and ``label``, picked by a hash of the id, in a fixed order.
 
     Ids that are null, have no label of 0 or 1, or have both, are left out. Repeated rows count once.
     """
-    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where("label IN (0, 1)")
-    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("highest")), "doc_id")
+    examples = labelled_texts(docs, labels, label, max_rows)
     distinct = examples.select(*row_key(), features.alias("features"), "label").dropDuplicates(["doc_id", "text_hash"])
     return distinct.orderBy(F.xxhash64("doc_id"), "text_hash").limit(max_rows).select("features", "label").collect()

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize
-from spinney.llm.tasks import ship_package, starts_run
+from spinney.llm.tasks import starts_run
 from spinney.operators.frames import planned_partitions, union_all
+from spinney.shipping import ship_package
 from spinney.storage import broadcast_if_small
 
 MAX_NODE_MEMBERS = 100_000

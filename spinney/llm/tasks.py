@@ -1,47 +1,22 @@
 """Running NumPy and Arrow code in tasks, on slices of bounded size."""
 
-import io
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.storage import shared_folder, write_file
+from spinney.shipping import ship_package
 
 SLICE_BYTES = 1 << 21
 
-_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _worker_state: dict[str, Any] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks. One that was imported from an archive is shipped already.
-
-    The archive lies in the shared folder and outlives the scratch tables, because an executor that
-    replaces a lost one fetches it when it starts.
-    """
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _shipped or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
-        for source in package.rglob("*.py"):
-            zipped.write(source, source.relative_to(package.parent))
-    location = f"{shared_folder(spark)}/spinney-code-{uuid.uuid4().hex}.zip"
-    write_file(spark, location, archive.getvalue())
-    spark.sparkContext.addPyFile(location)
-    _shipped.add(spark.sparkContext)
-
-
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to at most ``limit``. A larger item is a range of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -79,9 +54,14 @@ def sliced_udf(
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def release_prepared() -> None:
+    """Free what this worker prepared for an earlier UDF. For tasks of a later step that need the memory."""
+    _worker_state.clear()
+
+
 def _prepared(job: str, prepare: Callable[[], Any]) -> Any:
     if job not in _worker_state:
-        _worker_state.clear()
+        release_prepared()
         _worker_state[job] = prepare()
     return _worker_state[job]
 
