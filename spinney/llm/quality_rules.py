@@ -1,6 +1,8 @@
 """Quality rules over text statistics: two fixed ones, then a learned decision list. All are Spark expressions."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -74,7 +76,7 @@ def _counts(text: Column) -> Column:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_windows(words), _repeated_words)).otherwise(0),
+            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -82,25 +84,47 @@ def _counts(text: Column) -> Column:
     return let(words_of(text), lambda words: let(lines_with_words, lambda lines: count(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    """Every window as a string. Indexing takes constant time, whereas ``slice`` copies the whole array."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)]))
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in windows that occur more than once, at the cost of a few numbers per window.
+
+    Windows are sorted by keys that hold a hash in their high bits and their start in the low ones, and
+    only where hashes agree are words compared. Indexing takes constant time, whereas ``slice`` would
+    copy the whole array.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start.cast("int") + step] for step in range(REPEAT_WINDOW)]
+
+    def repeated_starts(keys: Column, low_bits: Column) -> Column:
+        def has_twin(key: Column, place: Column) -> Column:
+            def same_hash(other: Column) -> Column:
+                return key.bitwiseXOR(other).between(1, low_bits)
 
+            def same_words(other: Column) -> Column:
+                pairs = zip(window(key.bitwiseAND(low_bits)), window(other.bitwiseAND(low_bits)), strict=True)
+                return reduce(and_, [mine == theirs for mine, theirs in pairs], same_hash(other))
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once. Only texts that have some are sorted."""
+            next_to_twin = same_words(F.get(keys, place - 1)) | same_words(F.get(keys, place + 1))
+            maybe_further = same_hash(F.get(keys, place - 2)) | same_hash(F.get(keys, place + 2))
+            return F.when(next_to_twin, True).when(maybe_further, F.exists(keys, same_words))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+        return F.sort_array(F.transform(F.filter(keys, has_twin), lambda key: key.bitwiseAND(low_bits)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def covered(hashes: Column, low_bits: Column) -> Column:
+        def widths(starts: Column) -> Column:
+            return F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+
+        keys = F.sort_array(F.transform(hashes, lambda value, start: value.bitwiseOR(low_bits) - low_bits + start))
+        return total(let(let(keys, lambda ordered: repeated_starts(ordered, low_bits)), widths))
+
+    def count(hashes: Column) -> Column:
+        low_bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes)))) - 1
+        any_alike = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_alike, let(low_bits, lambda bits: covered(hashes, bits))).otherwise(0)
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return let(F.transform(starts, lambda start: _window_hash(window(start))), count)
 
-    def covered(starts: Column) -> Column:
-        width = F.lit(REPEAT_WINDOW)
-        return total(F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), width)))
 
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+def _window_hash(words: Sequence[Column]) -> Column:
+    return F.xxhash64(*words)

@@ -1,14 +1,16 @@
 """Quality rules against plain counting, and both quality filters by their accuracy on held-out rows."""
 
+import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinney.llm import byte_network, queries
+from spinney.llm import byte_network, quality_rules, queries
 from spinney.llm.byte_network import score_quality, train_byte_network
 from spinney.llm.decision_lists import Condition, Rule, first_rule, learn_rules
 from spinney.llm.quality_rules import apply_quality_rules, drop_low_quality, learn_quality_rules
@@ -33,7 +35,15 @@ def label_table(spark, rows):
     return small_table(spark, rows, "doc_id long, quality int")
 
 
-def test_counts_match_plain_counting(spark, capsys):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_counts_match_plain_counting(spark, capsys, monkeypatch, colliding):
+    if colliding:
+        # Windows of one-letter words that begin alike get the same hash.
+        monkeypatch.setattr(
+            quality_rules,
+            "_window_hash",
+            lambda words: F.when(words[0].isin("a", "b"), F.xxhash64(words[0])).otherwise(F.xxhash64(*words)),
+        )
     draw = random.Random(5)
     tokens = ["a ", "b ", "a\n", "#|\r\n", " \n"]
     texts = ["".join(draw.choices(tokens, [9, 2, 2, 1, 1], k=draw.randrange(60))) for _ in range(300)]
@@ -75,6 +85,23 @@ def test_learned_rules_reject_junk_and_keep_clean_documents_that_they_never_saw(
     assert drop_low_quality(docs, rules).count() == apply_quality_rules(docs, rules).where("kept").count()
 
 
+def test_learned_verdicts_equal_a_plain_evaluation_of_the_rules(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    rules = learn_quality_rules(docs, read_table(spark, small_dir, "labels"))
+    assert rules
+    for row in apply_quality_rules(docs, rules).collect():
+        n_words, word_chars, n_symbols, n_dup_lines, n_repeated, failed = plain_counts(row.text)
+        shares = {
+            "symbols_per_word": (n_symbols, n_words),
+            "repeated_word_share": (n_repeated, n_words),
+            "repeated_line_share": (n_dup_lines, sum(bool(words_in(line)) for line in row.text.split("\n"))),
+            "capital_share": (sum(unicodedata.category(character) == "Lu" for character in row.text), word_chars),
+        }
+        values = {name: np.array([part / max(whole, 1)]) for name, (part, whole) in shares.items()}
+        first = next((str(rule) for rule in rules if rule.holds(values)[0]), None)
+        assert (row.rule, row.kept) == (first, not failed and first is None)
+
+
 def test_rules_report_covers_every_document(spark, tiny_dir):
     texts = read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()
     report = queries.quality_rules(spark, tiny_dir)
@@ -111,6 +138,36 @@ def test_classifier_reads_whole_texts_and_odd_rows(spark):
     assert scores[50] > 0.9 > 0.5 > scores[51]
 
 
+def test_classifier_learns_from_a_little_junk_deep_inside_long_texts(spark):
+    def text(number):
+        whole = prose(number, 1000)
+        return whole if number % 2 else whole[: len(whole) * 3 // 10] + " $$$ ###" * 40 + whole[len(whole) * 3 // 10 :]
+
+    docs = frame(spark, [(number, text(number)) for number in range(120)])
+    network = train_byte_network(docs, label_table(spark, [(n, n % 2) for n in range(80)]), steps=120)
+    unseen = score_quality(docs.where("doc_id >= 80"), network).collect()
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in unseen)
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(spark):
+    draw = np.random.default_rng(8)
+    shapes = [(4, 257, 32), (32, 32), (32,), (32,), (1,)]
+    filters, hidden, hidden_bias, output, output_bias = weights = [draw.normal(0, 0.2, shape) for shape in shapes]
+
+    def plain_score(text):
+        data = [*(text or "").encode()]
+        data += [256] * (256 - len(data))
+        features = []
+        for start in [*range(0, len(data) - 256, 240), len(data) - 256]:
+            responses = [sum(filters[tap, data[at + tap]] for tap in range(4)) for at in range(start, start + 253)]
+            features.append(np.maximum(np.max(responses, axis=0) @ hidden + hidden_bias, 0))
+        return 1 / (1 + math.exp(-np.mean(features, axis=0) @ output - output_bias[0]))
+
+    texts = [None, "é", *(prose(size, 400)[:size] for size in (230, 256, 497, 2000))]
+    for row in score_quality(frame(spark, list(enumerate(texts))), byte_network.ByteNetwork(*weights)).collect():
+        assert row.score == pytest.approx(plain_score(row.text))
+
+
 @pytest.mark.parametrize("size", [0, 1, 256, 257, 496, 497, 5000])
 def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(size):
     _, starts, _ = byte_network._chunk_layout([bytes(size)])
