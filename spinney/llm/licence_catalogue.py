@@ -1,7 +1,7 @@
 """Known licence sentences, and the rules that turn sequences of them into licences.
 
-Sentence patterns are searched for in normalised text: lower case, with words and version numbers
-between single spaces. The first pattern that fits names the sentence.
+Patterns are searched for in normalised text: lower case, with words and version numbers between single
+spaces. They are tried in order, and words that one has taken are no longer there for the next.
 """
 
 from typing import NamedTuple
@@ -25,76 +25,98 @@ KEYWORDS = (
     "|misrepresented|any\\W+damages"
 )
 
-_UNDER = "(?:under|spdx license identifier|license) (?:the )?(?:terms of )?(?:the |an? )?"
+# The wording around a name that grants the licence, denies it, or ends the reach of a denial.
+GRANTING = (
+    "(?:under|subject to|governed by|covered by|spdx license identifier|licenses?(?: is| are)?)"
+    "(?: the)?(?: terms(?: and conditions)? of)?(?: either| both)?(?: version [0-9.]+ of)?(?: the| an?)?"
+)
+BETWEEN_NAMES = "and|or|the|an?|licenses?|only|later|any|version|v?[0-9.]+|international|at|your|option"
+NEGATIONS = "not|never|no|nor|neither|none|nothing|cannot|[a-z]+n t"
+CONTRASTS = "but|however|instead|and|only|except|unless|otherwise|all"
+
+# A grant covers the whole work if only words like these lead up to it.
+WHOLE_WORK = (
+    "this|these|it|is|are|was|has|been|work|software|files?|program|library|code|source|form|project|package"
+    "|document|text|contents?|free|you|can|may|be|redistribute|modify|licensed|dual|released|distributed|published"
+    "|made|available|provided|under|subject|to|governed|covered|by|terms|conditions|of|either|both|use|spdx|identifier"
+)
+
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv[a-z]*)", "(?:sa|share ?alike)"
 _GPL = "(?:gnu (?:general public license|gpl)|gpl)"
-_AGPL = "(?:gnu affero general public license|agpl)"
-_LGPL = "(?:gnu (?:lesser|library) general public license|lgpl)"
-_VERSION = "(?: .{0,80}?version | v ?|v| )"
+_AGPL = "(?:gnu affero general public license|(?:gnu )?agpl)"
+_LGPL = "(?:gnu (?:lesser|library) general public license|(?:gnu )?lgpl)"
+_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | v ?|v| )"
 
-# Sentence identifiers and the wording of the public licence texts and notices that they stand for.
+# Identifiers of wording from public licence texts and notices that has its meaning wherever it stands.
 SENTENCES = {
-    "DENIAL": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under",
     "CC_BY_NC_ND": f"{_CC_BY} {_NC} {_ND}",
     "CC_BY_NC_SA": f"{_CC_BY} {_NC} {_SA}",
     "CC_BY_NC": f"{_CC_BY} {_NC}",
     "CC_BY_ND": f"{_CC_BY} {_ND}",
     "CC_BY_SA": f"{_CC_BY} {_SA}",
-    "CC_BY": _CC_BY,
-    "CC_ZERO": "cc0|creative commons zero",
+    "CC_BY": f"{_CC_BY} [1-4][.][05]",
     "UNLICENSE_GRANT": "free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": "(?:released into|dedicated to|placed in|is in) the public domain",
     "GNU_NO_WARRANTY": "distributed in the hope that it will be useful but without any warranty",
     "GNU_SEE": "see the gnu (?:[a-z]+ )?general public license for more details",
     "GNU_COPY": "should have received a copy of the gnu",
-    "AGPL_3": f"{_AGPL}{_VERSION}3(?:.0)?",
-    "AGPL": _AGPL,
-    "LGPL_3": f"{_LGPL}{_VERSION}3(?:.0)?",
-    "LGPL_2_1": f"{_LGPL}{_VERSION}2.1",
-    "LGPL_2": f"{_LGPL}{_VERSION}2(?:.0)?",
-    "LGPL": _LGPL,
-    "GFDL": f"{_UNDER}(?:gnu free documentation license|gfdl)",
-    "GPL_3": f"{_GPL}{_VERSION}3(?:.0)?",
-    "GPL_2": f"{_GPL}{_VERSION}2(?:.0)?",
-    "GPL": f"{_UNDER}{_GPL}",
-    "MPL_2": f"(?:mozilla public license|{_UNDER}mpl){_VERSION}2.0",
-    "EPL_2": f"{_UNDER}(?:eclipse public license|epl){_VERSION}2.0",
-    "EPL_1": f"{_UNDER}(?:eclipse public license|epl){_VERSION}1.0",
-    "CDDL": f"common development and distribution license|{_UNDER}cddl",
-    "ODBL": f"{_UNDER}(?:(?:open data commons )?open database license|odbl)",
-    "BOOST_1": f"{_UNDER}(?:boost software license|bsl){_VERSION}1.0",
-    "UNLICENSE_NAMED": f"{_UNDER}unlicense",
-    "APACHE_2": f"{_UNDER}apache(?: license)?{_VERSION}2(?:.0)?",
+    "GNU_COMBINE": "combine any covered work with a work licensed under version 3 of the gnu",
     "APACHE_COMPLY": "may not use this file except in compliance with the license",
     "APACHE_OBTAIN": "may obtain a copy of the license at",
     "APACHE_AS_IS": "distributed on an as is basis",
     "APACHE_SEE": "see the license for the specific language governing permissions",
-    "MIT_NAMED": f"{_UNDER}mit",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "above copyright notice and this permission notice shall be included",
-    "ISC_GRANT": "to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
-    "ISC_NAMED": f"{_UNDER}isc",
-    "ZLIB_NAMED": f"{_UNDER}zlib",
+    "ISC_GRANT": (
+        "(?:permission )?to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+    ),
     "ZLIB_DAMAGES": "in no event will the authors be held liable for any damages",
     "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
     "ZLIB_ORIGIN": "origin of this software must not be misrepresented",
-    "BSD_3_NAMED": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)",
-    "BSD_2_NAMED": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain",
     "BSD_BINARY": "redistributions in binary form must reproduce",
     "BSD_ADVERTISE": "advertising materials mentioning features or use of this software",
     "BSD_ENDORSE": "to endorse or promote products derived from this software",
-    "AS_IS": "software is provided (?:by .{0,80} )?as is",
-    "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary",
-    "RESERVED": "all rights reserved",
+    "AS_IS": "software is provided (?:by [a-z0-9 ]{0,80} )?as is",
+    "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary|(?:is|are|remains?) proprietary",
+    "RESERVED": "all (?:other )?rights (?:are )?reserved",
     "COPYRIGHT": "(?:copyright|©) (?:c |© )?[0-9]{4}",
 }
 
+# Identifiers of licence names, which count only where a sentence grants them or consists of them.
+NAMES = {
+    "CC_BY": _CC_BY,
+    "CC_ZERO": "cc0(?: 1.0 universal)?|creative commons zero",
+    "AGPL_3": f"{_AGPL}{_VERSION}3(?:.0)?",
+    "AGPL": _AGPL,
+    "LGPL_3": f"{_LGPL}{_VERSION}3(?:.0)?",
+    "LGPL_2_1": f"{_LGPL}{_VERSION}2.1",
+    "LGPL_2": f"{_LGPL}{_VERSION}2(?:.0)?",
+    "LGPL": _LGPL,
+    "GFDL": "gnu free documentation license|gfdl",
+    "GPL_3": f"{_GPL}{_VERSION}3(?:.0)?",
+    "GPL_2": f"{_GPL}{_VERSION}2(?:.0)?",
+    "GPL": _GPL,
+    "MPL_2": f"(?:mozilla public license|mpl){_VERSION}2.0",
+    "EPL_2": f"(?:eclipse public license|epl){_VERSION}2.0",
+    "EPL_1": f"(?:eclipse public license|epl){_VERSION}1.0",
+    "CDDL": "common development and distribution license|cddl",
+    "ODBL": "(?:open data commons )?open database license|odbl",
+    "BOOST_1": f"(?:boost software license|bsl){_VERSION}1.0",
+    "UNLICENSE_NAMED": "unlicense",
+    "APACHE_2": f"apache(?: software)?{_VERSION}2(?:.0)?",
+    "MIT_NAMED": "mit",
+    "ISC_NAMED": "isc",
+    "ZLIB_NAMED": "zlib",
+    "BSD_3_NAMED": "bsd 3 clause|3 clause bsd|new bsd",
+    "BSD_2_NAMED": "bsd 2 clause|2 clause bsd|simplified bsd",
+}
+
 
 def _rule(licence: str, kind: str, sentences: str) -> LicenceRule:
-    """Any licence may follow a copyright line that reserves all rights; the rule then accounts for both."""
+    """A licence of the whole work may follow a line that reserves all rights; the rule then accounts for both."""
     return LicenceRule(licence, kind, ("COPYRIGHT?", "RESERVED?", *sentences.split()))
 
 

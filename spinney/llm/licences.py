@@ -1,25 +1,39 @@
 """Finding the licences that a text declares, sentence by sentence, in Spark expressions alone.
 
-Each sentence that has a licence keyword is normalised and given the identifier of a known
-sentence. Ordered rules are then matched against the document's sequence of identifiers, so the
-same sentence can mean different things in different company: "All rights reserved" is a licence
-of its own, but not at the head of a BSD notice.
+Each sentence that has a licence keyword is normalised and given the identifiers of all known wording
+in it. A licence that is denied or merely mentioned gets none. Ordered rules are then matched against
+the document's sequence of identifiers, so the same sentence can mean different things in different
+company: "All rights reserved" is a licence of its own, but not at the head of a BSD notice.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.documents import let, whole_text, with_fields
-from spinney.llm.licence_catalogue import KEYWORDS, KINDS, RULES, SENTENCES, LicenceRule
-
-UNKNOWN = "UNKNOWN"
+from spinney.llm.licence_catalogue import (
+    BETWEEN_NAMES,
+    CONTRASTS,
+    GRANTING,
+    KEYWORDS,
+    KINDS,
+    NAMES,
+    NEGATIONS,
+    RULES,
+    SENTENCES,
+    WHOLE_WORK,
+    LicenceRule,
+)
+
+UNKNOWN, DENIAL = "UNKNOWN", "DENIAL"
 _PROSE = "-"
 
 # Notices are wrapped over lines, so a line break ends a sentence only before a blank line or a list item.
-_SENTENCE_END = r"[.!?;:][\"')\]]?(?=\s)(?<!\bv\.)(?<!identifier:)(?<!licen[cs]e:)|\n[^\S\n]*+(?:\n|(?=[0-9]\.\s))"
+_SENTENCE_END = (
+    r"[.!?;:][\"')\]]?(?=\s)(?<!\bv\.)(?<!identifier:)(?<!licen[cs]e:)(?<!free software[;:])(?<!foundation;)"
+    r"|\n[^\S\n]*+(?:\n|(?=[0-9]\.\s))"
+)
 _NOT_WORD_OR_VERSION = r"[^\p{L}\p{N}.©]+|(?<![0-9])\.|\.(?![0-9])"
 
 
@@ -27,28 +41,30 @@ def scan_licences(
     docs: DataFrame,
     *,
     sentences: Mapping[str, str] = SENTENCES,
+    names: Mapping[str, str] = NAMES,
     rules: Sequence[LicenceRule] = RULES,
     keywords: str = KEYWORDS,
 ) -> DataFrame:
     """Add ``licence_sentences``, ``licences`` and ``licence_kind``, without a shuffle.
 
     ``licence_sentences`` lists the identifiers in order, with ``UNKNOWN`` for a sentence that has a
-    keyword but is not known. ``licences`` names each licence once, in order of appearance, and
+    keyword but is not known, and ``DENIAL`` for a grant that is negated. ``licences`` names each licence
+    once, in order of appearance. A grant for a part of the work leaves reserved rights standing, and
     ``licence_kind`` is the most restrictive of their kinds. Without a licence it is ``unrecognised``
     if there are such sentences and else ``none``, as for null and empty texts. Each row is scanned
     alone and whole, whatever its id.
     """
     named = {name.rstrip("?") for rule in rules for name in rule.sentences}
-    if not rules or named - set(sentences) or {rule.kind for rule in rules} - set(KINDS):
+    if not rules or named - {*sentences, *names} or {rule.kind for rule in rules} - set(KINDS):
         raise ValueError("there must be rules, and they may use only known sentences and kinds")
 
     def identify(sentence: Column) -> Column:
-        known = let(_normalised(sentence), lambda plain: _identifier(plain, sentences))
-        return F.when(sentence.rlike(keywords), known).when(sentence.rlike(r"\p{L}"), _PROSE)
+        known = _identifiers(_marked(_normalised(sentence), sentences, names), rules)
+        return F.when(sentence.rlike(keywords), known).when(sentence.rlike(r"\p{L}"), F.lit([_PROSE]))
 
     def identifiers(text: Column) -> Column:
-        in_order = F.transform(F.split(text, _SENTENCE_END), identify)
-        return F.when(text.rlike(keywords), F.array_compact(in_order)).otherwise(F.array().cast("array<string>"))
+        in_order = F.flatten(F.array_compact(F.transform(F.split(text, _SENTENCE_END), identify)))
+        return F.when(text.rlike(keywords), in_order).otherwise(F.array().cast("array<string>"))
 
     def findings(sequence: Column) -> Column:
         return let(_matched_rules(sequence, rules), lambda matched: _report(sequence, matched, rules))
@@ -61,9 +77,33 @@ def _normalised(sentence: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), spaced, F.lit(" ")), " {2,}", " ")
 
 
-def _identifier(plain: Column, sentences: Mapping[str, str]) -> Column:
-    cases = reduce(lambda case, name: case.when(plain.rlike(f" (?:{sentences[name]}) "), name), sentences, F)
-    return cases.otherwise(UNKNOWN)
+def _marked(plain: Column, sentences: Mapping[str, str], names: Mapping[str, str]) -> Column:
+    """The sentence with known wording replaced by ``<IDENTIFIER>``, and licence names by ``@IDENTIFIER``."""
+    for patterns, mark in ((sentences, "<{}>"), (names, "@{}")):
+        for identifier, pattern in patterns.items():
+            plain = F.regexp_replace(plain, f" (?:{pattern})(?= )", f" {mark.format(identifier)}")
+    return plain
+
+
+def _identifiers(marked: Column, rules: Sequence[LicenceRule]) -> Column:
+    """The identifiers that a marked sentence asserts, in order. A grant for only a part is set off by prose."""
+    open_licences = [rule for rule in rules if rule.kind != KINDS[0]]
+    openings = {next(name for name in rule.sentences if not name.endswith("?")) for rule in open_licences}
+    grant = rf"(?:@\w+|<(?:{'|'.join(sorted(openings))})>)"
+    filler = f"(?: (?:{BETWEEN_NAMES})(?= )){{0,8}}"
+    grants = f" {grant}(?:{filler} {grant}){{0,16}}"
+
+    denied = f" (?:{NEGATIONS})(?: (?!(?:{CONTRASTS}) )[^ <@]+){{0,8}}{grants}"
+    whole = f"(?:{WHOLE_WORK}|{BETWEEN_NAMES})"
+    for_a_part = f" (?!{whole} )[^ <@]+(?=(?: {whole}){{0,30}} {grant})"
+    asserted = F.regexp_replace(F.regexp_replace(marked, denied, f" <{DENIAL}>"), for_a_part, f" <{_PROSE}>")
+
+    heading = f"^{filler}{grants}{filler}(?: $|(?: [0-9]+)? [a-z]+ [0-9]{{4}} )"
+    versioned = f" (?:is|are)(?= @[A-Z_]+[0-9]){grants}"
+    counting = f" {GRANTING}{grants}|{heading}|{versioned}|{grants} licensed |<[^>]+>"
+    passages = F.array_join(F.regexp_extract_all(asserted, F.lit(counting), 0), " ")
+    found = F.regexp_extract_all(passages, F.lit("[<@]([^ >]+)"), 1)
+    return let(found, lambda some: F.when(F.size(F.array_remove(some, _PROSE)) > 0, some).otherwise(F.lit([UNKNOWN])))
 
 
 def _matched_rules(sequence: Column, rules: Sequence[LicenceRule]) -> Column:

@@ -1,9 +1,11 @@
 """Licence notices as they are usually written, set in made-up documents."""
 
+import random
+
 import pytest
 
 from spinney.llm import queries
-from spinney.llm.licence_catalogue import LicenceRule
+from spinney.llm.licence_catalogue import KINDS, RULES, LicenceRule
 from spinney.llm.licences import scan_licences
 from tests.helpers import sql_rows
 from tests.llm.corpus import bag, frame, odd_docs, prose, runs_python, with_clashing_columns
@@ -36,6 +38,15 @@ Permission is granted to anyone to use this software for any purpose, subject to
 
 1. The origin of this software must not be misrepresented; you must not claim that you wrote it."""
 LESSER = GPL_2.replace("GNU", "GNU Lesser")
+MPL_EXCERPT = """Mozilla Public License Version 2.0
+
+"Secondary License" means either the GNU General Public License, Version 2.0, or the GNU Affero General Public
+License, Version 3.0."""
+GPL_3_EXCERPT = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+13. Use with the GNU Affero General Public License. You have permission to link or combine any covered work with a
+work licensed under version 3 of the GNU Affero General Public License."""
 
 CASES = [
     (BSD_2, ["BSD-2-Clause"], "permissive"),
@@ -72,8 +83,73 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unrecognised"),
     ("She lost her driving licence at MIT.", [], "unrecognised"),
     ("Er ging mit dem Hund.", [], "none"),
+    ("Photos are CC BY 4.0, all other content is proprietary and confidential.", ["CC-BY", "Proprietary"], KINDS[0]),
+    (
+        "The text is licensed under CC BY 4.0 and the code under the GNU General Public License version 3.",
+        ["CC-BY", "GPL-3.0"],
+        "copyleft",
+    ),
+    ("Copyright 2020 Acme Inc. All rights reserved. Icons are CC BY 4.0.", ["All-Rights-Reserved", "CC-BY"], KINDS[0]),
+    ("© 2020 Acme, all rights reserved, fonts under the MIT License.", ["All-Rights-Reserved", "MIT"], KINDS[0]),
+    ("This work has not been released into the public domain.", [], "unrecognised"),
+    ("This is not under the MIT License.", [], "unrecognised"),
+    ("We don't plan to offer it under the MIT or ISC licenses.", [], "unrecognised"),
+    ("It is not under the MIT License but under the GPL.", ["GPL"], "copyleft"),
+    ("If not stated otherwise, content is licensed under CC BY-NC.", ["CC-BY-NC"], "non_commercial"),
+    ("I was put in cc by my manager.", [], "unrecognised"),
+    ("This library contains no LGPL code.", [], "unrecognised"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"], "copyleft"),
+    ("The parser is MIT licensed and the rest is GPLv3.", ["MIT", "GPL-3.0"], "copyleft"),
+    (MPL_EXCERPT, ["MPL-2.0"], "copyleft"),
+    (GPL_3_EXCERPT, ["GPL-3.0"], "copyleft"),
 ]
 
+# Sentences and the identifiers that they stand for, with a dash for what separates a notice.
+SENTENCE_BANK = {
+    "Copyright 2021 Example Org.": "COPYRIGHT",
+    "All rights reserved.": "RESERVED",
+    "© 2021 Example Org, all rights reserved.": "COPYRIGHT RESERVED",
+    RELEASED: "MIT_NAMED",
+    GRANT: "MIT_GRANT",
+    NOTICE: "MIT_NOTICE",
+    AS_IS: "AS_IS",
+    APACHE: "APACHE_2 APACHE_COMPLY",
+    BSD_2: "COPYRIGHT RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY",
+    ENDORSE: "BSD_ENDORSE",
+    GPL_2: "GPL_2",
+    "Maps are CC BY-SA, tools under the LGPL.": "- CC_BY_SA - LGPL",
+    "It was never released under the GPL.": "DENIAL",
+    "He read about the AGPL.": "UNKNOWN",
+    "Then came the rain.": "-",
+}
+
+
+def plain_licences(identifiers):
+    """Each rule in turn takes its sentences wherever they follow each other."""
+    items = list(identifiers)
+    for rule in RULES:
+        for start in range(len(items)):
+            at = start
+            for name in rule.sentences:
+                if items[at : at + 1] == [name.rstrip("?")]:
+                    at += 1
+                elif not name.endswith("?"):
+                    break
+            else:
+                items[start:at] = [rule]
+    matched = [item for item in items if isinstance(item, LicenceRule)]
+    fallback = "unrecognised" if set(identifiers) - {"-"} else "none"
+    strictest = min((rule.kind for rule in matched), key=KINDS.index, default=fallback)
+    return [name for name in identifiers if name != "-"], [*dict.fromkeys(rule.licence for rule in matched)], strictest
+
+
+def test_generated_documents_equal_a_plain_matcher(spark):
+    draw = random.Random(1)
+    documents = [draw.choices(list(SENTENCE_BANK), k=draw.randrange(8)) for _ in range(500)]
+    scanned = scan_licences(frame(spark, [(n, " ".join(sentences)) for n, sentences in enumerate(documents)]))
+    for row in scanned.collect():
+        assert row[2:] == plain_licences(" ".join(map(SENTENCE_BANK.get, documents[row.doc_id])).split()), row.text
+
 
 def test_notices_are_recognised_by_their_sentences_in_order(spark, capsys):
     scanned = scan_licences(frame(spark, [(number, case[0]) for number, case in enumerate(CASES)]))
