@@ -1,15 +1,19 @@
 """Packing against a plain best fit, and by unpacking it again."""
 
+import random
 from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spinney.llm import queries
 from spinney.llm.packing import best_fit, fill_sequences, pack_documents, sequence_costs
+from spinney.llm.tokens import vocabulary_file
 from spinney.operators.frames import small_table
+from tests.helpers import sql_rows
 from tests.llm.corpus import with_clashing_columns
 
 COSTS = {4: 6.0, 8: 9.0, 16: 20.0}
@@ -81,11 +85,40 @@ def test_filled_sequences_give_the_documents_back(spark):
     assert sum(token >= 0 for ids in sequences.values() for token in ids) == sum(docs)
 
 
-def test_report_wastes_little(spark, small_dir):
-    sequences = assert_sequences_are_sound(queries.best_fit_packing(spark, small_dir).collect(), sequence_costs())
+def test_filling_takes_odd_rows_and_an_empty_plan(spark):
+    docs = [(None, [7, 8]), (1, None), (2, []), (3, [5]), (3, [5])]
+    table = with_clashing_columns(small_table(spark, docs, "doc_id long, mine array<int>"))
+    table = table.withColumns({"ids": F.col("mine"), "n_tokens": F.size("mine")})
+    plan = pack_documents(table, COSTS)
+    assert [row[1:] for row in fill_sequences(plan, table).collect()] == [([7, 8, 5, 5], [None, 3, 3], [0, 2, 3])]
+    assert fill_sequences(plan.limit(0), table).isEmpty()
+
+
+def test_many_shards_cost_hardly_more_than_one(spark):
+    draw, costs = random.Random(1), sequence_costs()
+    sizes = [int(draw.lognormvariate(6.5, 1)) for _ in range(30_000)]
+    docs = small_table(spark, enumerate(sizes), "doc_id long, n_tokens int")
+
+    def cost(**settings):
+        lengths = pack_documents(docs, **settings).select("sequence_id", "sequence_length").distinct().collect()
+        return len({number >> 32 for number, _ in lengths}), sum(costs[length] for _, length in lengths)
+
+    (n_shards, sharded), (_, whole) = cost(), cost(pieces_per_shard=10**6)
+    assert n_shards == 8 and sharded < 1.001 * whole
+
+
+def test_report_places_the_librarys_tokens_and_wastes_little(spark, small_dir):
+    pieces = queries.best_fit_packing(spark, small_dir).collect()
+    sequences = assert_sequences_are_sound(pieces, sequence_costs())
     filled, lengths = map(sum, zip(*sequences.values(), strict=True))
     assert filled / lengths > 0.99
 
+    tokenizer, placed = Tokenizer.from_file(vocabulary_file(queries.WORD_VOCABULARY)), Counter()
+    for piece in pieces:
+        placed[piece.doc_id] += piece.n_tokens
+    texts = sql_rows("SELECT doc_id, text FROM documents", small_dir)
+    assert placed == {doc_id: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for doc_id, text in texts}
+
 
 def test_empty_table_and_no_lengths(spark):
     nothing = small_table(spark, [], "doc_id long, n_tokens long")
