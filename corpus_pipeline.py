@@ -1,8 +1,9 @@
-"""From raw documents to a packing plan for training, in five stages.
+"""From raw documents to a cleaned corpus and its training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all
 that the one before kept. All but the last return the columns that they were given. Null texts count
 as empty and so fail the quality rules. Of repeated rows one stays, and an empty table stays empty.
+Texts of any length are read whole, and other columns pass through unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import column
 from spinney.llm.documents import materialize
 from spinney.llm.exact_dedup import drop_exact_copies
-from spinney.llm.packing import pack_documents
+from spinney.llm.packing import fill_sequences, pack_documents
 from spinney.llm.quality_rules import drop_low_quality, learn_quality_rules
 from spinney.llm.queries import WORD_VOCABULARY
 from spinney.llm.repeated_passages import remove_repeated_passages
 from spinney.llm.simhash import drop_near_copies
-from spinney.llm.tokens import count_tokens, vocabulary_file
+from spinney.llm.tokens import TextEncoder, count_tokens, vocabulary_file
 from spinney.sources.tables import read_table
+from spinney.storage import output_folder, require_new, scratch_path, temporary_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +65,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is a Parquet table in the shared folder that the next reads."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading the Parquet table of the one before, and return the plan.
+
+    ``output``, by default a fresh shared folder whose name is logged, receives the cleaned ``documents``,
+    the packing ``plan``, and the ``sequences`` of token ids that carry it out. Nothing else is left behind.
+    """
+    require_new(spark, output)
+    folder = output_folder(spark, output, "corpus")
+    tables = [read_table(spark, sf_dir, "documents")]
+    with temporary_scratch(spark):
+        places = [*(scratch_path(spark, name) for name, _ in STAGES[:-2]), f"{folder}/documents", f"{folder}/plan"]
+        for (_, stage), place in zip(STAGES, places, strict=True):
+            with temporary_scratch(spark):
+                tables.append(materialize(stage(spark, tables[-1], sf_dir), place))
+    cleaned, plan = tables[-2:]
+    tokens = cleaned.select("doc_id", TextEncoder(spark, vocabulary_file(WORD_VOCABULARY)).ids().alias("ids"))
+    materialize(fill_sequences(plan, tokens), f"{folder}/sequences")
+    return plan

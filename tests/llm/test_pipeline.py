@@ -3,9 +3,13 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spinney import storage
 from spinney.llm.documents import materialize
+from spinney.llm.queries import WORD_VOCABULARY
+from spinney.llm.tokens import END_ID, vocabulary_file
 from spinney.operators.frames import small_table
 from tests.llm.corpus import bag, frame, odd_docs, plain_simhash, prose, with_clashing_columns, words_in
 
@@ -46,6 +50,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert bag(plan.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_a_run_delivers_documents_and_sequences_and_leaves_no_scratch_tables(spark, tmp_path):
+    texts = {n: prose(n, 100 * n) for n in (1, 2, 3, 60)}
+    write_tables(spark, tmp_path, [*texts.items(), (70, texts[1]), (71, "too short")], [])
+    scratch = storage.scratch_path(spark, "unused").rpartition("/")[0]
+    before = storage.list_folder(spark, scratch)
+    plan = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert storage.list_folder(spark, scratch) == before
+
+    assert dict(spark.read.parquet(f"{tmp_path}/out/documents").select("doc_id", "text").collect()) == texts
+    sequences = dict(spark.read.parquet(f"{tmp_path}/out/sequences").select("sequence_id", "ids").collect())
+    unpacked = {doc_id: [] for doc_id in texts}
+    for piece in plan.orderBy("piece").collect():
+        unpacked[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.n_tokens]
+    tokenizer = Tokenizer.from_file(vocabulary_file(WORD_VOCABULARY))
+    assert unpacked == {doc_id: [*tokenizer.encode(text).ids, END_ID] for doc_id, text in texts.items()}
+
+
 def test_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
