@@ -20,11 +20,12 @@ from sentencepiece import SentencePieceProcessor
 
 from spinney.llm.documents import with_fields
 from spinney.llm.tasks import sliced_udf
-from spinney.llm.tokens import WordCache, id_lists, id_type, valid_text
+from spinney.llm.tokens import id_type, valid_text
+from spinney.llm.word_cache import IdLists, WordCache
+from spinney.llm.words import Words, binary_array, joined_bytes, number_words
 
 # SentencePiece writes a space as U+2581.
 _SPACE = "▁"
-_WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _PIECE_ACROSS_WORDS = re.compile(f"[^{_SPACE}]{_SPACE}")
 
 # Protocol buffers that are appended to a model override its settings. These empty the normaliser's
@@ -87,9 +88,7 @@ class PieceEncoder:
         self.word_library = SentencePieceProcessor(model_proto=model + _TAKE_TEXT_AS_IT_IS)
 
     def encode_texts(self, texts: list[str]) -> pa.ListArray:
-        normalized = map(self.library.normalize, texts)
-        packed = self.cache.encode([_WORDS.findall(text) if self.by_word else [text] for text in normalized])
-        ids = id_lists(packed, self.cache.dtype)
+        ids = self.cache.encode(self._words(pa.array(map(self.library.normalize, texts), pa.string()))).as_lists()
         if not self.byte_ids:
             ids = self._without_repeated_unknowns(ids)
         if texts and ids[0].as_py() != self.library.encode(texts[0]):
@@ -124,13 +123,26 @@ class PieceEncoder:
                 ids.append(self.library.unk_id())
         return ids
 
-    def _checked_merges(self, words: list[str]) -> list[list[int]]:
+    def _words(self, normalized: pa.Array) -> Words:
+        """Texts cut before each run of spaces, or left whole if a piece could span such a place."""
+        data, bounds = joined_bytes(normalized)
+        opens = np.zeros(len(data) + 1, bool)
+        opens[bounds] = True
+        if self.by_word:
+            first, second, third = _SPACE.encode()
+            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            opens[spaces[np.diff(spaces, prepend=-4) != 3]] = True
+        edges = np.flatnonzero(opens)
+        return number_words(binary_array(data, edges), edges[:-1], bounds)
+
+    def _checked_merges(self, spelled: list[bytes]) -> IdLists:
+        words = list(map(bytes.decode, spelled))
         merged = list(map(self.merge, words))
         expected = self.word_library.encode(words, num_threads=1)
         if merged != expected:
             word = next(word for word, ids, wanted in zip(words, merged, expected, strict=True) if ids != wanted)
             raise ValueError(f"the sentencepiece library encodes {word[:80]!r} differently; is this a BPE model?")
-        return merged
+        return IdLists.of(merged, self.cache.dtype)
 
     def _without_repeated_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
         """Without byte fallback, a run of unknown symbols is one id, also across words."""

@@ -2,8 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain, islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spinney.llm.documents import whole_text
-from spinney.llm.tasks import list_array, sliced_udf
+from spinney.llm.tasks import sliced_udf
+from spinney.llm.word_cache import IdLists, WordCache
+from spinney.llm.words import split_words
 
 END_ID = 1
-MAX_CACHED_WORDS = 800_000
-_WORDS_AT_ONCE = 4096
-_WORDS_PER_LINE = 64
+_WORDS_PER_LINE = 128
 _SEPARATOR = b"~"
 
 # Steps that treat the words of a text one by one, and split patterns that drop all blanks.
@@ -39,42 +38,10 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-class WordCache:
-    """Encodes texts that come cut into words, and remembers the ids of up to ``MAX_CACHED_WORDS`` of them."""
-
-    def __init__(self, encode_words: Callable[[list], Sequence[Sequence[int]]], dtype: np.dtype) -> None:
-        self.encode_words, self.dtype = encode_words, dtype
-        self.known: dict = {}
-        self.long_words: list = []
-
-    def encode(self, texts: list[list]) -> list[bytes]:
-        """Each text's ids as an array of ``dtype``."""
-        while self.long_words:
-            del self.known[self.long_words.pop()]
-        if len(self.known) > MAX_CACHED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            for word in list(islice(self.known, MAX_CACHED_WORDS * 3 // 4, None)):
-                del self.known[word]
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            words = new[start : start + _WORDS_AT_ONCE]
-            encoded = self.encode_words(words)
-            packed, end = np.fromiter(chain.from_iterable(encoded), self.dtype).tobytes(), 0
-            for word, ids in zip(words, encoded, strict=True):
-                self.known[word] = packed[end : (end := end + len(ids) * self.dtype.itemsize)]
-        self.long_words = [word for word in new if len(word) > 64]
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-
-
 def id_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
 
-def id_lists(packed: list[bytes], dtype: np.dtype) -> pa.ListArray:
-    ids = np.frombuffer(b"".join(packed), dtype).astype(np.int32)
-    return list_array(ids, np.array([len(text) // dtype.itemsize for text in packed], np.int64))
-
-
 class TextEncoder:
     """A ``tokenizer.json`` that is read once and broadcast, so that executors need no copy of the file.
 
@@ -91,20 +58,23 @@ class TextEncoder:
 
     def packed_ids(self) -> Column:
         """The ids of ``text`` as the bytes of an array of ``dtype``."""
-        return self._column(lambda packed, _: pa.array(packed, pa.binary()), "binary")
+        return self._column(IdLists.as_bytes, "binary")
 
     def ids(self) -> Column:
-        return self._column(id_lists, "array<int>")
+        return self._column(IdLists.as_lists, "array<int>")
 
     def count(self) -> Column:
-        return self._column(lambda packed, dtype: pa.array([len(ids) // dtype.itemsize for ids in packed]), "long")
+        return self._column(lambda texts: pa.array(texts.lengths), "long")
+
+    def _column(self, finish: Callable[[IdLists], pa.Array], returns: str) -> Column:
+        definition, dtype, end_id = self._definition, self.dtype, self.end_id
 
-    def _column(self, finish: Callable[[list[bytes], np.dtype], pa.Array], returns: str) -> Column:
-        definition, dtype, end = self._definition, self.dtype, np.array([self.end_id], self.dtype).tobytes()
+        def ended(texts: IdLists) -> IdLists:
+            return IdLists(np.insert(texts.ids, np.cumsum(texts.lengths), end_id), texts.lengths + 1)
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             encode = _text_encoder(definition.value, dtype)
-            return lambda texts: finish([ids + end for ids in encode(texts.to_pylist())], dtype)
+            return lambda texts: finish(ended(encode(texts)))
 
         return sliced_udf(self.spark, prepare, returns)(valid_text().cast("binary"))
 
@@ -114,35 +84,35 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumn("n_tokens", TextEncoder(docs.sparkSession, tokenizer_file).count())
 
 
-def _text_encoder(definition: str, dtype: np.dtype) -> Callable[[list[bytes]], list[bytes]]:
+def _text_encoder(definition: str, dtype: np.dtype) -> Callable[[pa.Array], IdLists]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    wordwise = _is_wordwise(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[bytes]) -> list[list[int]]:
+    def encode(texts: list[bytes]) -> IdLists:
         encoded = tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)
-        return [one.ids for one in encoded]
+        return IdLists.of([one.ids for one in encoded], dtype)
 
-    if not _is_wordwise(json.loads(definition)):
-        return lambda texts: [np.array(ids, dtype).tobytes() for ids in encode(texts)]
-    (separator_ids,) = encode([_SEPARATOR])
+    if not wordwise:
+        return lambda texts: encode(texts.to_pylist())
+    separator_ids = encode([_SEPARATOR]).ids
 
-    def encode_words(words: list[bytes]) -> list[list[int]]:
+    def encode_line(words: list[bytes]) -> IdLists:
         """A call per word takes twice as long, so words go in lines. One that holds the separator is redone."""
-        groups = [words[start : start + _WORDS_PER_LINE] for start in range(0, len(words), _WORDS_PER_LINE)]
-        lines = encode([(b" %s " % _SEPARATOR).join([*group, b""]) for group in groups])
-        encoded = []
-        for group, ids in zip(groups, lines, strict=True):
-            if len(separator_ids) == 1 and ids.count(separator_ids[0]) == len(group):
-                end = -1
-                encoded += [ids[end + 1 : (end := ids.index(separator_ids[0], end + 1))] for _ in group]
-            else:
-                encoded += encode(group)
-        return encoded
-
-    cache = WordCache(encode_words, dtype)
-    return lambda texts: cache.encode([text.split() for text in texts])
+        ids = encode([(b" %s " % _SEPARATOR).join([*words, b""])]).ids
+        separates = ids == separator_ids[0]
+        if np.count_nonzero(separates) != len(words):
+            return encode(words)
+        return IdLists(ids[~separates], np.diff(np.flatnonzero(separates), prepend=-1) - 1)
+
+    def encode_words(words: list[bytes]) -> IdLists:
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        return IdLists.joined([encode_line(words[start : start + _WORDS_PER_LINE]) for start in starts])
+
+    cache = WordCache(encode_words if len(separator_ids) == 1 else encode, dtype)
+    return lambda texts: cache.encode(split_words(texts))
 
 
 def _is_wordwise(definition: dict) -> bool:

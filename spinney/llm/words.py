@@ -25,11 +25,15 @@ def split_words(texts: pa.Array) -> Words:
     """The runs of bytes other than the space and 0x09 to 0x0D, in texts that are not null."""
     data, bounds = joined_bytes(texts)
     in_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
-    follows_word = np.concatenate([[False], in_word])
-    follows_word[bounds] = False
-    opens = in_word & ~follows_word[:-1]
-    starts, letters = np.flatnonzero(opens), data[in_word]
-    encoded = binary_array(letters, np.append(np.flatnonzero(opens[in_word]), len(letters))).dictionary_encode()
+    goes_on = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(data) + 1]
+    goes_on[bounds] = False
+    starts, lasts = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:])
+    return number_words(binary_array(data[in_word], offsets_of(lasts + 1 - starts)), starts, bounds)
+
+
+def number_words(words: pa.Array, starts: np.ndarray, bounds: np.ndarray) -> Words:
+    """From all ``words``, the bytes at which they start, and the ``bounds`` of their texts."""
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, np.searchsorted(starts, bounds))
 
 

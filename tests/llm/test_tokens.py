@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spinney.llm import queries, rans, tokens
+from spinney.llm import queries, rans, tokens, word_cache
 from spinney.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
 from spinney.llm.token_files import read_token_files, write_token_files
+from spinney.llm.words import split_words
 from spinney.operators.frames import small_table
 from tests.helpers import sql_rows
 from tests.llm.corpus import bag, frame, odd_docs, prose, with_clashing_columns
@@ -57,23 +58,33 @@ def sha256(text):
 @given(text=TEXTS)
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoders, text):
     by_word, tokenizer = word_encoders
-    assert np.frombuffer(by_word([text.encode()])[0], "<u2").tolist() == library_ids(tokenizer, text)[:-1]
+    assert by_word(pa.array([text.encode()])).ids.tolist() == library_ids(tokenizer, text)[:-1]
 
 
 def test_a_tokenizer_that_keeps_blanks_gets_whole_texts(word_file):
     definition, text = Path(tokens.vocabulary_file("byte_bpe_50k.json")).read_text(), "two  blanks\n and a line"
     assert tokens._is_wordwise(json.loads(Path(word_file).read_text()))
-    packed = tokens._text_encoder(definition, np.dtype("<u2"))([text.encode()])[0]
-    assert np.frombuffer(packed, "<u2").tolist() == Tokenizer.from_str(definition).encode(text).ids
+    encoded = tokens._text_encoder(definition, np.dtype("<u2"))(pa.array([text.encode()]))
+    assert encoded.ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
 def test_the_word_cache_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 20)
-    cache = tokens.WordCache(lambda words: [list(word) for word in words], np.dtype("u1"))
-    for seed in range(30):
-        words = [*prose(seed, 10).encode().split(), b"x" * (100 + seed % 2)]
-        assert cache.encode([words]) == [b"".join(words)]
-        assert len(cache.known) <= 31
+    monkeypatch.setattr(word_cache, "MAX_CACHED_WORDS", 40)
+    asked = Counter()
+
+    def spell(words):
+        asked.update(words)
+        return word_cache.IdLists.of(words, np.dtype("u1"))
+
+    cache = word_cache.WordCache(spell, np.dtype("u1"))
+    cache.encode(split_words(pa.array([b"first"])))
+    for seed in range(60):
+        alike = [b"x" * size + end for size in (29 + seed % 4, 100) for end in (b"", b"\0", b"y")]
+        texts = [[b"first", *prose(seed % 7, 10).encode().split()], [], alike]
+        encoded = cache.encode(split_words(pa.array(map(b" ".join, texts))))
+        assert encoded.as_bytes().to_pylist() == list(map(b"".join, texts))
+        assert 0 < cache.n_words <= 40
+    assert asked[b"first"] == 1
 
 
 @pytest.mark.parametrize("n_ids", [0, 1, 511, 1025, 700_001])
