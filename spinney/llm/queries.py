@@ -72,7 +72,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_pieces(_texts(spark, data_dir), vocabulary_file(PIECE_VOCABULARY), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
