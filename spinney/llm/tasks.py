@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -11,12 +12,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.shipping import ship_package
+from spinney.storage import setting
 
 SLICE_BYTES = 1 << 21
 
 _worker_state: dict[str, Any] = {}
 
 
+def small_batches(spark: SparkSession, slice_bytes: int = SLICE_BYTES) -> AbstractContextManager[None]:
+    """In this block, send tasks Arrow batches of just under a slice, which bounds the buffers outside the heap."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(slice_bytes * 7 // 8))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to at most ``limit``. A larger item is a range of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize, total
 from spinney.llm.rans import Codec, CorruptBlock, scale_counts
-from spinney.llm.tasks import byte_sizes, list_array, offsets_of, ship_package, slices
+from spinney.llm.tasks import byte_sizes, list_array, offsets_of, release_prepared, slices, small_batches
 from spinney.llm.tokens import END_ID, TextEncoder
+from spinney.llm.words import joined_bytes
+from spinney.shipping import ship_package
 from spinney.storage import broadcast_if_small, require_new, write_table
 
 BLOCK_TOKENS = 1 << 20
@@ -46,9 +48,9 @@ def write_token_files(
     require_new(spark, folder)
     encoder = TextEncoder(spark, tokenizer_file, end_id)
     dtype, row = encoder.dtype, F.monotonically_increasing_id().alias("row")
-    tokens = materialize(docs.select(F.col("doc_id").cast("long"), encoder.packed_ids().alias("ids"), row))
-
-    counts = _count_ids(tokens, encoder.n_ids, dtype)
+    with small_batches(spark):
+        tokens = materialize(docs.select(F.col("doc_id").cast("long"), encoder.packed_ids().alias("ids"), row))
+        counts = _count_ids(tokens, encoder.n_ids, dtype)
     frequencies = scale_counts(counts)
     table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
     write_table(spark.createDataFrame(table).coalesce(1), f"{folder}/frequencies")
@@ -69,7 +71,8 @@ def write_token_files(
     n_shards = int(counts.sum()) // shard_tokens + 1
     ordered = tokens.withColumn("tie", F.xxhash64("ids")).repartitionByRange(n_shards, *order)
     shards = ordered.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-    blocks = write_table(shards.mapInArrow(encode, _BLOCKS), f"{folder}/blocks")
+    with small_batches(spark):
+        blocks = materialize(shards.mapInArrow(encode, _BLOCKS), f"{folder}/blocks")
 
     # One row per shard meets in the window, which is a row for every eight million tokens.
     sizes = blocks.groupBy("shard").agg(F.sum(total(F.col("lengths"))).alias("size"))
@@ -108,13 +111,14 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
 
 def _joined(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+    return joined_bytes(packed)[0].view(dtype)
 
 
 def _count_ids(tokens: DataFrame, n_ids: int, dtype: np.dtype) -> np.ndarray:
     """How often each id occurs in the whole corpus. A task sends on one row per id that it met."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_prepared()
         counts = np.zeros(n_ids, np.int64)
         for batch in batches:
             for part in slices(byte_sizes(batch["ids"]), BLOCK_TOKENS):
