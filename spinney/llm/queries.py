@@ -17,6 +17,7 @@ from spinney.llm.sentence_pieces import encode_pieces
 from spinney.llm.simhash import find_near_copies
 from spinney.llm.token_files import read_token_files, write_token_files
 from spinney.llm.tokens import count_tokens, vocabulary_file
+from spinney.llm.url_examples import example_urls
 from spinney.llm.url_filter import UrlRule, judge_urls, train_url_model
 from spinney.sources.tables import read_table
 from spinney.storage import scratch_path
@@ -84,6 +85,11 @@ def page_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`page_verdicts` with a model fitted on the starter table of labelled URLs."""
+    return page_verdicts(spark, data_dir, example_urls(spark))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A quarter of the ids is held out of training, to judge the scores by."""
     docs = _texts(spark, data_dir)

@@ -1,5 +1,6 @@
 """URL rules against plain string matching, and the model on URLs that it has not seen. All URLs are made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 
 from spinney.llm import queries
+from spinney.llm.url_examples import UNWANTED_WORDS, example_urls
 from spinney.llm.url_filter import UrlRule, judge_urls, train_url_model
 from spinney.operators.frames import small_table
 from tests.helpers import sql_rows
@@ -74,6 +76,36 @@ def test_model_is_accurate_on_held_out_urls(spark, model):
     assert verdicts[1, "block"] + verdicts[0, "allow"] >= 392
 
 
+def test_scores_equal_a_plain_sum_over_hashed_ngrams(spark, model):
+    hashing, regression = model.stages
+    weights, urls = regression.coefficients.toArray(), [None, "http://a.B", "http://My-Casino.org/Ré/news?x"]
+    for row in judge_urls(small_table(spark, zip(urls), "url string"), model).collect():
+        parts = {"h": f".{row.host}.", "p": row.path.lower()}.items()
+        grams = [mark + text[at : at + n] for mark, text in parts for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+        margin = regression.intercept + sum(weights[bucket] for bucket in set(map(hashing.indexOf, grams)))
+        assert row.block_score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_starter_model_on_hosts_and_word_forms_that_its_table_lacks(spark):
+    starter = train_url_model(example_urls(spark))
+    verdicts = bag(judge_urls(example_urls(spark, 1000, seed=8), starter), "blocked", "verdict")
+    assert verdicts[1, "block"] + verdicts[0, "allow"] >= 950
+
+    unwanted = "roulette-gambling onlinecasinos24 gamblers-jackpots pokerroom-bonuses paydayloan4u keygens-cracked"
+    harmless = "www.nobelprize pharmacologist farmers-market wintergarden middlesex freedoms soundtracks crossroads"
+    hosts = [(host, verdict) for names, verdict in ((unwanted, "block"), (harmless, "allow")) for host in names.split()]
+    urls = [(f"https://{host}.example.org/about/", verdict) for host, verdict in hosts]
+    judged = judge_urls(small_table(spark, urls, "url string, wanted string"), starter)
+    assert judged.where("verdict <> wanted").select("host", "block_score").collect() == []
+
+
+def test_pages_without_a_rule_are_blocked_just_if_their_host_has_an_unwanted_word(spark, small_dir):
+    rows = queries.url_filter(spark, small_dir).where("rule IS NULL").collect()
+    words = " ".join(UNWANTED_WORDS.values()).split()
+    unwanted = [not set(re.split("[-.]", row.host)).isdisjoint(words) for row in rows]
+    assert any(unwanted) and [row.verdict == "block" for row in rows] == unwanted
+
+
 def test_empty_table_one_class_and_a_bad_rule(spark, model, labelled):
     assert judge_urls(small_table(spark, [], "url string"), model).count() == 0
     with pytest.raises(ValueError, match="both"):
