@@ -1,12 +1,22 @@
 """Tree-ensemble classification on Spark, from raw delimited files to metrics and curves."""
 
 from spinney.operators import curves, metrics
+from spinney.operators.attribution import explain
+from spinney.operators.backtesting import backtest
+from spinney.operators.calibration import apply_calibration, fit_calibration
+from spinney.operators.correlation import correlations
+from spinney.operators.dependence import partial_dependence
+from spinney.operators.drift import feature_drift
 from spinney.operators.ensembles import Ensemble, export_ensemble
 from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
+from spinney.operators.incomplete import score_with_bounds
 from spinney.operators.inspection import describe_trees, feature_importances
+from spinney.operators.many_forests import grow_forests, score_by_own_forest
+from spinney.operators.permutation import permutation_importances
 from spinney.operators.records import RecordLayout, labeled_points
 from spinney.operators.scoring import score, score_by_vote
+from spinney.operators.significance import compare_areas
 from spinney.operators.splits import assign_folds, train_test_split
 from spinney.operators.training import BoostingParams, ForestParams, train, train_forest, train_gbt
 from spinney.operators.tuning import best_params, cross_validate, param_grid
@@ -21,24 +31,36 @@ __all__ = [
     "Ensemble",
     "ForestParams",
     "RecordLayout",
+    "apply_calibration",
     "assign_folds",
+    "backtest",
     "best_params",
     "clear_scratch",
+    "compare_areas",
+    "correlations",
     "cross_validate",
     "curves",
     "describe_trees",
+    "explain",
     "export_ensemble",
+    "feature_drift",
     "feature_importances",
+    "fit_calibration",
+    "grow_forests",
     "labeled_points",
     "load_ensemble",
     "metrics",
     "param_grid",
+    "partial_dependence",
+    "permutation_importances",
     "prepare_examples",
     "read_csv",
     "read_lines",
     "save_ensemble",
     "score",
+    "score_by_own_forest",
     "score_by_vote",
+    "score_with_bounds",
     "train",
     "train_forest",
     "train_gbt",

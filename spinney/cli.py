@@ -6,15 +6,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-
-from spinney.operators import metrics, scoring
+from pyspark.sql import functions as F
+
+from spinney.functions.columns import column
+from spinney.operators import attribution, backtesting, metrics, scoring
+from spinney.operators.dependence import partial_dependence
+from spinney.operators.drift import feature_drift
+from spinney.operators.ensembles import Ensemble
+from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
+from spinney.operators.permutation import permutation_importances
 from spinney.operators.training import ForestParams
 from spinney.operators.tuning import param_grid
-from spinney.plans import audit_boosting, audit_forest, diagnosis, intake, searches
+from spinney.plans import (
+    audit_boosting,
+    audit_forest,
+    calibrated_scoring,
+    diagnosis,
+    extract,
+    group_forests,
+    intake,
+    promotion,
+    searches,
+)
 from spinney.plans.preparation import AUDIT_SEED
+from spinney.plans.results import write_tables
 from spinney.sources.delimited import read_csv, read_keyed_csv
-from spinney.sources.model_store import load_ensemble
+from spinney.sources.model_store import current_version, load_ensemble
 from spinney.sources.tables import AUDIT_ROLES, in_header_names, read_keyed_parquet
 from spinney.storage import clear_scratch, require_new, write_table
 
@@ -41,8 +59,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = audit_forest.default_forest(_read(spark, options), _roles(options), seed=options.seed, keep=options.keep)
-    return job.save(options.output)
+    train = audit_forest.out_of_bag_forest if options.out_of_bag else audit_forest.default_forest
+    return train(_read(spark, options), _roles(options), seed=options.seed, keep=options.keep).save(options.output)
 
 
 def _boost(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -57,10 +75,60 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return candidates.select(*searches.FOREST_AXES, "cv_auroc", "test_accuracy", "test_auroc", "test_aupr")
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return extract.run_extract(spark, options.input, _roles(options), options.seed, options.output)
+
+
+def _groups(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows, roles = _read(spark, options), _roles(options, options.by)
+    return group_forests.forests_by_group(rows, roles, options.by, options.output, seed=options.seed, keep=options.keep)
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    times = [options.time, *options.known]
+    examples = prepare_examples(_read(spark, options), _roles(options, *times), keep=times)
+    settings = {name: getattr(options, name) for name in ("time", "known", "period", "seed")}
+    periods = backtesting.backtest(examples.rows, examples.features, ForestParams(), **settings)
+    return write_table(periods, f"{options.output}/result").orderBy("period_start")
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = _read(spark, options), _roles(options), _model_folder(spark, options), options.name, options.output
+    return promotion.retrain_and_promote(*job, seed=options.seed, keep=options.keep)
+
+
+def _calibrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    tables = _read(spark, options), _roles(options, *options.keys), _read_plain(spark, options, options.pending)
+    model = _model_folder(spark, options), options.name
+    return calibrated_scoring.calibrate_and_score(*tables, options.keys, *model, options.output)
+
+
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    model, rows = _model(spark, options), prepare_examples(_read(spark, options), _roles(options)).rows
+    reports = {
+        "permutation_importances": permutation_importances(model, rows, seed=options.seed),
+        "partial_dependence": partial_dependence(model, rows),
+        "contributions": attribution.contribution_summary(model, attribution.explain(model, rows)),
+    }
+    return write_tables(options.output, reports)["permutation_importances"].orderBy("place")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model = load_ensemble(spark, options.model, options.name)
-    rows = spark.read.parquet(options.input) if options.parquet else read_csv(spark, options.input)
-    return write_table(scoring.score(model, rows), options.output)
+    rows = _read_plain(spark, options, options.input)
+    return write_table(scoring.score(_model(spark, options), rows), options.output)
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    model = _model(spark, options)
+    explained = attribution.explain(model, _read_plain(spark, options, options.input)).where("score IS NOT NULL")
+    by_feature = F.inline(attribution.named_contributions(model))
+    return write_table(explained.select(*map(column, options.keep), "baseline", "score", by_feature), options.output)
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    before, after = (_read_plain(spark, options, path) for path in (options.before, options.input))
+    drift = feature_drift(before, after, _model(spark, options).feature_names)
+    return write_table(drift, options.output).orderBy(F.desc("distance"))
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,20 +141,32 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return (read_keyed_parquet if options.parquet else read_keyed_csv)(spark, options.input)
 
 
-def _roles(options: argparse.Namespace) -> ColumnRoles:
+def _read_plain(spark: SparkSession, options: argparse.Namespace, path: str) -> DataFrame:
+    return spark.read.parquet(path) if options.parquet else read_csv(spark, path)
+
+
+def _model_folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    return current_version(spark, options.model) or options.model
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> Ensemble:
+    return load_ensemble(spark, _model_folder(spark, options), options.name)
+
+
+def _roles(options: argparse.Namespace, *also_ignored: str) -> ColumnRoles:
     """The roles of audits, or with ``--label`` only those that the options spell out."""
     audit_roles = AUDIT_ROLES if options.parquet else in_header_names(AUDIT_ROLES)
     roles = ColumnRoles(options.label) if options.label else audit_roles
     return replace(
         roles,
-        ignored=(*roles.ignored, *options.ignore, *getattr(options, "keep", ())),
+        ignored=(*roles.ignored, *options.ignore, *getattr(options, "keep", ()), *also_ignored),
         required=(*roles.required, *options.require),
         classes=tuple(options.classes),
     )
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spinney", description="Train, tune, apply and evaluate tree ensembles.")
+    parser = argparse.ArgumentParser(prog="spinney", description="Train, apply, explain and monitor tree ensembles.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def job(name: str, run: Callable, purpose: str, reads: str = "CSV files with a header") -> argparse.ArgumentParser:
@@ -103,22 +183,41 @@ def _parser() -> argparse.ArgumentParser:
     forest = job("forest", _forest, "train and test a random forest")
     boost = job("boost", _boost, "train and test gradient-boosted trees")
     tune = job("tune", _tune, "choose a random forest by cross-validation")
-    for command in (forest, boost, tune):
+    forest.add_argument("--out-of-bag", action="store_true", help="train on all rows and test on those left out")
+    groups = job("groups", _groups, "train a forest per group and test each against a pooled one")
+    groups.add_argument("--by", required=True, help="the column that names a row's group")
+    backtest = job("backtest", _backtest, "retrain a forest for every period on earlier rows and test it there")
+    backtest.add_argument("--time", required=True, help="the column that places a row in a period")
+    backtest.add_argument("--known", nargs="+", default=(), help="times that must pass before a row is trained on")
+    backtest.add_argument("--period", choices=backtesting.PERIODS, default="quarter")
+    shuffle = job("extract", _extract, "write the usable rows as CSV in a random order and quarantine the others")
+    shuffle.set_defaults(parquet=False)
+    promote = job("promote", _promote, "train a forest and publish it if it beats a saved model; output may be reused")
+    inspect = job("inspect", _inspect, "find what a saved model relies on in labelled rows that it never saw")
+    calibrate = job("calibrate", _calibrate, "learn what a saved model's scores stand for, and score other rows so")
+    calibrate.add_argument("--pending", required=True, help="the rows to score")
+    calibrate.add_argument("--keys", nargs="+", required=True, help="the columns that identify one of them")
+    labelled = (forest, boost, tune, groups, backtest, promote, inspect, calibrate)
+    for command in (*labelled, shuffle):
         command.add_argument("--label", help="the label column; by default the input holds audits")
         command.add_argument("--classes", nargs=2, default=(0, 1), metavar=("NEGATIVE", "POSITIVE"))
         command.add_argument("--ignore", nargs="+", default=(), help="columns that are not features")
         command.add_argument("--require", nargs="+", default=(), help="leave out rows where these are null")
         command.add_argument("--seed", type=int, default=AUDIT_SEED)
-    for command in (forest, boost):
-        command.add_argument("--keep", nargs="+", default=(), help="columns to carry into the result")
     for axis, values in searches.FOREST_AXES.items():
         tune.add_argument(f"--{axis.replace('_', '-')}", nargs="+", type=type(values[0]), default=values)
 
     score = job("score", _score, "apply a saved model")
-    score.add_argument("--model", required=True, help="the folder of the two model tables")
-    score.add_argument("--name", required=True, help="the model's name in them")
-
-    for command in (forest, boost, tune, score):
+    explain = job("explain", _explain, "divide each row's score among its features")
+    drift = job("drift", _drift, "measure how far a saved model's features have moved")
+    drift.add_argument("--before", required=True, help="the rows to compare with, such as those trained on")
+    for command in (score, explain, drift, promote, inspect, calibrate):
+        command.add_argument("--model", required=True, help="the folder of the two model tables, or of their versions")
+        command.add_argument("--name", required=True, help="the model's name in them")
+
+    for command in (forest, boost, groups, promote, explain):
+        command.add_argument("--keep", nargs="+", default=(), help="columns to carry into the result")
+    for command in (*labelled, score, explain, drift):
         command.add_argument("--parquet", action="store_true", help="the input is a Parquet table instead")
 
     evaluate = job("evaluate", _evaluate, "accuracy and both areas of scored rows", "a Parquet table")

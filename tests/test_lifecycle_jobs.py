@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spinney import storage
+from spinney import cli, storage
 from spinney.operators import backtesting, shuffling
 from spinney.operators.ensembles import export_ensemble
 from spinney.operators.features import ColumnRoles
@@ -206,3 +206,34 @@ def test_an_extract_is_the_usable_rows_unchanged_in_one_repeatable_random_order(
     spelled = ColumnRoles("failed", ignored=roles.ignored, classes=("no", "yes"))
     boosted = audit_boosting.run_boosted_trees(spark, f"{tmp_path}/first/extract", spelled)
     assert (boosted.count(), boosted.first().test_error) == (1497, 0)
+
+
+def test_command_line_follows_a_model_from_extract_to_monitoring(spark, tmp_path, monkeypatch):
+    # Other tests still use this process's scratch folder, so the commands get one of their own.
+    monkeypatch.setattr(storage, "_SCRATCH_NAME", "lifecycle-commands")
+    columns = ["id", "make_date(2020 + int(id % 2), 1, 1) AS day", "id % 7 AS `x.1`", "int(id % 7 > 3) AS bad"]
+    write_csv(spark.range(280, numPartitions=1).selectExpr(*columns), f"{tmp_path}/raw")
+    rows, roles = f"{tmp_path}/extract/extract", "--label bad --classes no yes --ignore id day"
+    model = f"--model {tmp_path}/promote --name out_of_bag_forest"
+    commands = {
+        "forest": f"{roles} --out-of-bag",
+        "promote": f"{roles} --model {tmp_path}/forest/model --name out_of_bag_forest",
+        "inspect": f"{roles} {model}",
+        "calibrate": f"{roles} {model} --pending {rows} --keys id",
+        "explain": f"{model} --keep id",
+        "drift": f"{model} --before {tmp_path}/raw",
+        "backtest": f"{roles} --time day --period year",
+        "groups": f"{roles} --by day",
+    }
+    cli.main(f"extract {tmp_path}/raw {tmp_path}/extract --label bad --ignore id day".split())
+    for command, options in commands.items():
+        cli.main([command, rows, f"{tmp_path}/{command}", *options.split()])
+
+    def count(table, condition):
+        return report(spark, tmp_path, table).where(condition).count()
+
+    assert count("forest/result", "oob_error = 0") == count("promote/version-000001/result", "NOT promoted") == 280
+    assert count("inspect/permutation_importances", "importance > 0.4") == count("drift", "distance = 0") == 1
+    assert count("calibrate/scores", "probability = int(id % 7 > 3)") == 280
+    assert count("explain", "value = id % 7 AND abs(baseline + contribution - int(value > 3)) < 1e-9") == 280
+    assert (count("backtest/result", "auroc = 1"), count("groups/groups", "own_auroc = 1")) == (1, 2)
