@@ -17,6 +17,7 @@ from spinney.llm.quality_rules import drop_low_quality, learn_quality_rules
 from spinney.llm.queries import WORD_VOCABULARY
 from spinney.llm.repeated_passages import remove_repeated_passages
 from spinney.llm.simhash import drop_near_copies
+from spinney.llm.tasks import small_batches
 from spinney.llm.tokens import TextEncoder, count_tokens, vocabulary_file
 from spinney.sources.tables import read_table
 from spinney.storage import output_folder, require_new, scratch_path, temporary_scratch
@@ -34,7 +35,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose 3-word SimHash fingerprints are linked at up to 3 bits, keep the smallest id."""
-    return drop_near_copies(docs, shingle_words=3, max_distance=3)
+    with small_batches(spark):
+        return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

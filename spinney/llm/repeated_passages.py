@@ -17,21 +17,23 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.documents import materialize, spare_name, text_bytes, total
-from spinney.llm.tasks import byte_sizes, offsets_of, sliced_udf, slices
-from spinney.llm.window_links import recurring_runs
+from spinney.llm import window_links
+from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize, spare_name, text_bytes, total
+from spinney.llm.tasks import SLICE_BYTES, byte_sizes, offsets_of, sliced_udf, slices, small_batches
+from spinney.storage import broadcast_if_small
 
 WINDOW_WORDS = 13
 AUTOMATON_BYTES = 1 << 18
 LONGEST_SPELLED_WORD = 64
+SPANS_PER_LOT = 1 << 14
 
 _SPAN = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])
 _RESULT = pa.struct([("n_words", pa.int64()), ("removed_spans", pa.list_(_SPAN)), ("rest", pa.binary())])
 _RESULT_DDL = "n_words long, removed_spans array<struct<first_word: long, n_words: long>>, rest binary"
+_PASSAGE = pa.struct([("source_id", pa.int64()), *_SPAN, ("passage", pa.binary())])
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
@@ -48,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
         raise ValueError("window must be positive")
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
-    passages = materialize(_passages_by_document(texts, materialize(recurring_runs(texts, window))))
+    with small_batches(docs.sparkSession, window_links.SLICE_BYTES):
+        passages = materialize(_passages_by_document(texts, materialize(window_links.recurring_runs(texts, window))))
 
     locate = sliced_udf(docs.sparkSession, lambda: partial(_locate, window=window), _RESULT_DDL, _text_sizes)
     shards = docs.select(doc_id, F.struct("*").alias("row")).join(passages, "doc_id", "left")
@@ -70,13 +73,24 @@ def _text_sizes(rows: pa.StructArray) -> np.ndarray:
 def _passages_by_document(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """``doc_id`` and its ``passages``: at most one per window of its own, so the list is bounded by its length."""
     place = ["source_id", "first_word", "n_words"]
-    wanted = runs.groupBy("source_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
-    sources = texts.toDF("source_id", "text").join(wanted, "source_id")
+    sources = texts.toDF("source_id", "text").join(_wanted_spans(runs), "source_id")
     cut = sources.mapInArrow(_cut_passages, "source_id long, first_word long, n_words long, passage binary").distinct()
     passages = F.collect_set(F.struct("passage", "source_id")).alias("passages")
     return runs.join(cut, place).groupBy("doc_id").agg(passages)
 
 
+def _wanted_spans(runs: DataFrame) -> DataFrame:
+    """``source_id`` and its distinct ``spans``. A much-quoted source has a row for about every ``SPANS_PER_LOT``."""
+    crowded = runs.groupBy("source_id").agg(F.ceil(F.count("*") / SPANS_PER_LOT).alias("n_lots")).where("n_lots > 1")
+    span = F.struct("first_word", "n_words")
+    return (
+        runs.join(broadcast_if_small(crowded, MAX_BROADCAST_KEYS), "source_id", "left")
+        .groupBy("source_id", F.pmod(F.xxhash64(span), F.col("n_lots")))
+        .agg(F.collect_set(span).alias("spans"))
+        .select("source_id", "spans")
+    )
+
+
 def _spelled(words: list[bytes]) -> list[bytes]:
     """Words as the automata spell them. An overlong one is a digest behind a tab, which bounds their depth."""
     if max(map(len, words), default=0) <= LONGEST_SPELLED_WORD:
@@ -88,15 +102,18 @@ def _spelled(words: list[bytes]) -> list[bytes]:
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(byte_sizes(batch["text"]), AUTOMATON_BYTES):
-            sources, passages = batch[part], []
-            for text, spans in zip(sources["text"].to_pylist(), sources["spans"].to_pylist(), strict=True):
-                words = _spelled(text.split())
-                passages += [b" ".join(words[first : first + n_words]) for first, n_words in map(dict.values, spans)]
-            source_ids = sources["source_id"].take(pc.list_parent_indices(sources["spans"]))
-            columns = [source_ids, *sources["spans"].flatten().flatten(), pa.array(passages, pa.binary())]
-            yield pa.record_batch(columns, ["source_id", "first_word", "n_words", "passage"])
+    """The words of each span, in batches of about ``SLICE_BYTES`` however many spans a source has."""
+    cut, n_bytes = [], 0
+    for source in (source for batch in batches for source in batch.to_struct_array()):
+        source_id, words = source["source_id"].as_py(), _spelled(source["text"].as_py().split())
+        for first, n_words in map(dict.values, source["spans"].as_py()):
+            passage = b" ".join(words[first : first + n_words])
+            cut.append((source_id, first, n_words, passage))
+            if (n_bytes := n_bytes + len(passage)) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(cut, _PASSAGE))
+                cut, n_bytes = [], 0
+    if cut:
+        yield pa.RecordBatch.from_struct_array(pa.array(cut, _PASSAGE))
 
 
 def _locate(rows: pa.StructArray, window: int) -> pa.StructArray:

@@ -24,11 +24,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.tasks import byte_sizes, offsets_of, places_in_runs, ship_package, slices, starts_run
+from spinney.llm.tasks import byte_sizes, offsets_of, places_in_runs, slices, starts_run
 from spinney.operators.frames import planned_partitions
+from spinney.shipping import ship_package
 
 TEXT_BYTES_PER_BUCKET = 1 << 22
 SLICE_BYTES = 1 << 22
+BUCKETS_PER_TASK = 8
 MAX_FAN_OUT = 1 << 13
 MAX_RUN_WINDOWS = 256
 
@@ -74,10 +76,11 @@ def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     def merge(parcels: pa.Table) -> pa.Table:
         return _merge_into_runs(_unpack(parcels, 4), window)
 
+    n_tasks = max(planned_partitions(spark), n_buckets // BUCKETS_PER_TASK)
     in_transit = texts.mapInArrow(send, _PARCELS_DDL)
     for hop in [*map(link_windows, [*strides[1:], None]), *map(relay_links, strides[1:])]:
-        in_transit = in_transit.groupBy("bucket").applyInArrow(hop, _PARCELS_DDL)
-    return in_transit.groupBy("bucket").applyInArrow(merge, _RUNS_DDL)
+        in_transit = in_transit.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(hop, _PARCELS_DDL)
+    return in_transit.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(merge, _RUNS_DDL)
 
 
 def _plan_hops(wanted: int) -> tuple[int, list[int]]:

@@ -84,3 +84,18 @@ def test_a_passage_that_only_seems_to_recur_removes_nothing():
 
 def test_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_a_much_quoted_source_is_cut_in_lots_and_bounded_batches(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SPANS_PER_LOT", 50)
+    book = words_in(prose(1, 3000))
+    docs = [(0, " ".join(book)), *((n, " ".join(book[5 * n : 5 * n + 20])) for n in range(1, 500))]
+    assert_as_brute_force(remove_repeated_passages(frame(spark, docs)), docs, 13)
+    runs = spark.range(2700).selectExpr("0L AS source_id", "id AS first_word", "250L AS n_words")
+    lots = repeated_passages._wanted_spans(runs).toArrow()
+    assert pc.max(pc.list_value_length(lots["spans"])).as_py() < 100
+
+    sources = lots.append_column("text", pa.array([docs[0][1].encode()] * len(lots)))
+    batches = list(repeated_passages._cut_passages(sources.to_batches()))
+    assert sum(map(len, batches)) == 2700 and len(batches) > 1
+    assert max(batch.nbytes for batch in batches) < 1.1 * repeated_passages.SLICE_BYTES
