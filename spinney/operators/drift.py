@@ -2,56 +2,77 @@
 
 Both tables are counted per feature and distinct value before anything is shuffled, so a flag that
 all rows share costs two rows a task. The counts are then summed in ranges of values side by side,
-so a feature whose values all differ fills the cluster and not one task.
+so a feature whose values all differ, or a group with most of the rows, fills the cluster and not one task.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.columns import is_finite, ratio
+from spinney.functions.columns import column, is_finite, ratio
 from spinney.operators.features import check_features, feature_array
-from spinney.operators.frames import small_table, union_all, with_every_key
+from spinney.operators.frames import small_table, union_all
 from spinney.operators.running import running_totals
 from spinney.storage import stage
 
 _SIDES = ["n_before", "n_after"]
+_SIZES = [*_SIDES, *(f"{side}_missing" for side in _SIDES)]
 
 
-def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per ``feature``, each taken alone.
+def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str], *, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``feature``, each taken alone; with ``by``, for every group of either table, null included.
 
     ``n_before`` and ``n_after`` count finite values, and ``n_before_missing`` and ``n_after_missing``
     null, NaN and infinite ones. ``distance`` is the greatest difference between the two shares of
     finite values that are at most some number, and ``at_value`` the lowest value where it is reached.
     Both are null if a side has no finite value. Nothing is rounded or binned, and -0.0 equals 0.0.
     """
-    stacked = union_all(_stacked(table, features, side) for table, side in zip((before, after), _SIDES, strict=True))
+    groups = {f"group{number}": name for number, name in enumerate(by)}
+    keys, sides = [*groups, "position"], zip((before, after), _SIDES, strict=True)
+    stacked = union_all(_stacked(table, features, groups, side) for table, side in sides)
     tallies = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
-    counts = stage(stacked.groupBy("position", "value").agg(*tallies))
-    missing = counts.where("value IS NULL").select("position", *[F.col(n).alias(f"{n}_missing") for n in _SIDES])
+    counts = stage(stacked.groupBy(*keys, "value").agg(*tallies))
+    missing = counts.where("value IS NULL").select(*keys, *[F.col(n).alias(f"{n}_missing") for n in _SIDES])
 
     # The shares above a value differ by as much as those up to it. Whole numbers keep ties exact.
     above_before, above_after = (F.expr(f"cast({n}_running - {n} AS decimal(19, 0))") for n in _SIDES)
     gap = F.abs(above_before * F.col("n_after_total") - above_after * F.col("n_before_total"))
-    widest = (
-        running_totals(counts.where("value IS NOT NULL"), by=["position"], order="value", sums=_SIDES)
-        .groupBy("position")
-        .agg(*[F.sum(n).alias(n) for n in _SIDES], F.min(F.struct((-gap).alias("less"), "value")).alias("widest"))
-    )
+    ranked = running_totals(counts.where("value IS NOT NULL"), by=keys, order="value", sums=_SIDES)
+    parts = [ranked.select(*keys, *_SIDES, F.struct((-gap).alias("less"), "value").alias("widest")), missing]
+    if not by:
+        parts.append(small_table(before.sparkSession, zip(range(len(features))), "position int"))
+    sizes = [F.zeroifnull(F.sum(n)).alias(n) for n in _SIZES]
+    widest = union_all(parts).groupBy(*keys).agg(*sizes, F.min("widest").alias("widest"))
+
     pairs = (F.col("n_before").cast("decimal(19, 0)") * F.col("n_after")).cast("double")
-    names = small_table(before.sparkSession, enumerate(features), "position int, feature string")
-    sizes = [*_SIDES, *(f"{side}_missing" for side in _SIDES)]
-    return with_every_key(with_every_key(names, widest, zero=_SIDES), missing, zero=sizes).select(
-        "feature",
-        *sizes,
+    return widest.select(
+        *[F.col(key).alias(name) for key, name in groups.items()],
+        F.get(F.lit(list(features)), "position").alias("feature"),
+        *_SIZES,
         ratio(F.abs("widest.less").cast("double"), pairs).alias("distance"),
         F.when(pairs > 0, F.col("widest.value")).alias("at_value"),
     )
 
 
-def _stacked(table: DataFrame, features: Sequence[str], side: str) -> DataFrame:
+def critical_distance(false_alarm_rate: float) -> Column:
+    """The ``distance`` that chance alone exceeds at about this rate, given a row's ``n_before`` and ``n_after``.
+
+    This is Smirnov's limit for large samples, and errs on the safe side for features with many ties.
+    Divide the rate by the number of features to bound the chance of an alarm on any of them.
+    """
+    if not 0 < false_alarm_rate < 1:
+        raise ValueError("false_alarm_rate must lie between 0 and 1")
+    spread = ratio(F.lit(1), F.col("n_before")) + ratio(F.lit(1), F.col("n_after"))
+    return F.sqrt(spread * math.log(2 / false_alarm_rate) / 2)
+
+
+def _stacked(table: DataFrame, features: Sequence[str], groups: dict[str, str], side: str) -> DataFrame:
     check_features(table, features)
-    cells = table.select(F.lit(side).alias("side"), F.posexplode(feature_array(features)).alias("position", "value"))
+    cells = table.select(
+        *[column(name).alias(key) for key, name in groups.items()],
+        F.lit(side).alias("side"),
+        F.posexplode(feature_array(features)).alias("position", "value"),
+    )
     return cells.withColumn("value", F.when(is_finite(F.col("value")), F.col("value") + 0.0))

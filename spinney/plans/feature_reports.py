@@ -1,9 +1,10 @@
 """What the features look like, whatever the model: which have moved, and which repeat each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinney.operators.correlation import correlations
-from spinney.operators.drift import feature_drift
+from spinney.operators.drift import critical_distance, feature_drift
 from spinney.plans.preparation import audit_examples
 from spinney.plans.review_scoring import REVISION
 from spinney.sources.tables import AUDIT_FEATURES, read_table
@@ -11,12 +12,31 @@ from spinney.sources.tables import AUDIT_FEATURES, read_table
 
 def review_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the pending revisions lies from all audits. A large ``distance`` puts scores in doubt."""
-    pending = read_table(spark, data_dir, "pending_reviews").select(*REVISION, *AUDIT_FEATURES).dropDuplicates(REVISION)
-    drift = feature_drift(read_table(spark, data_dir, "claim_audits"), pending, AUDIT_FEATURES).drop("at_value")
-    return drift.toDF(*[name.replace("before", "audited").replace("after", "pending") for name in drift.columns])
+    return _named_by_table(_review_drift(spark, data_dir).drop("at_value"))
+
+
+def review_drift_by_form(spark: SparkSession, data_dir: str, false_alarm_rate: float = 0.05) -> DataFrame:
+    """The same distances within each claim form, where a change that the whole table hides can show.
+
+    A feature has ``drifted`` if it exceeds the ``critical_distance`` for the form's size. A form in which
+    nothing has changed gets an alarm on any of its features at about ``false_alarm_rate`` or less.
+    """
+    drift = _review_drift(spark, data_dir, "id_claim_schema")
+    limited = drift.withColumn("critical_distance", critical_distance(false_alarm_rate / len(AUDIT_FEATURES)))
+    return _named_by_table(limited.withColumn("drifted", F.col("distance") > F.col("critical_distance")))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and rank correlation of every two features of the usable audits. Of a close pair, one can go."""
     examples = audit_examples(spark, data_dir)
     return correlations(examples.rows, examples.features)
+
+
+def _review_drift(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    audits, reviews = (read_table(spark, data_dir, table) for table in ("claim_audits", "pending_reviews"))
+    pending = reviews.select(*REVISION, *by, *AUDIT_FEATURES).dropDuplicates(REVISION)
+    return feature_drift(audits, pending, AUDIT_FEATURES, by=by)
+
+
+def _named_by_table(drift: DataFrame) -> DataFrame:
+    return drift.toDF(*[name.replace("before", "audited").replace("after", "pending") for name in drift.columns])

@@ -28,6 +28,30 @@ LEFT JOIN (SELECT position, max(gap) AS distance FROM gaps GROUP BY position) US
 GROUP BY feature, distance
 """
 
+REVIEW_DRIFT_BY_FORM = f"""
+WITH {_NAMES}, cells AS (
+    SELECT audited, id_claim_schema, position, IF(isfinite(value), value + 0.0, NULL) AS value FROM (
+        SELECT true AS audited, id_claim_schema, {_POSITIONS}, unnest({FEATURE_LIST}) AS value FROM claim_audits
+        UNION ALL
+        SELECT false, id_claim_schema, {_POSITIONS}, unnest({FEATURE_LIST}) FROM (SELECT DISTINCT * FROM pending_reviews)
+    )
+), gaps AS (
+    SELECT *, abs(count(value) FILTER (audited) OVER up_to * count(value) FILTER (NOT audited) OVER whole
+        - count(value) FILTER (NOT audited) OVER up_to * count(value) FILTER (audited) OVER whole) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY id_claim_schema, position), up_to AS (whole ORDER BY value NULLS LAST)
+)
+SELECT id_claim_schema, feature,
+    count(value) FILTER (audited) AS n_audited, count(value) FILTER (NOT audited) AS n_pending,
+    count(*) FILTER (audited AND value IS NULL) AS n_audited_missing,
+    count(*) FILTER (NOT audited AND value IS NULL) AS n_pending_missing,
+    max(gap) / nullif(n_audited * n_pending, 0) AS distance,
+    IF(distance IS NULL, NULL, first(value ORDER BY gap DESC, value NULLS LAST)) AS at_value,
+    sqrt((1 / nullif(n_audited, 0) + 1 / nullif(n_pending, 0)) * ln(2 * {len(AUDIT_FEATURES)} / 0.05) / 2)
+        AS critical_distance,
+    distance > critical_distance AS drifted
+FROM gaps JOIN names USING (position) GROUP BY id_claim_schema, feature
+"""
+
 FEATURE_CORRELATIONS = f"""
 WITH {_NAMES}, {AUDITS}, cells AS MATERIALIZED (
     SELECT *,

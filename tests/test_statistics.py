@@ -14,7 +14,7 @@ from spinney.operators import correlation as correlation_module
 from spinney.operators import running
 from spinney.operators.calibration import apply_calibration, fit_calibration
 from spinney.operators.correlation import correlations
-from spinney.operators.drift import feature_drift
+from spinney.operators.drift import critical_distance, feature_drift
 from spinney.operators.frames import small_table
 from spinney.operators.significance import compare_areas
 from tests.helpers import plain_isotonic, session_settings
@@ -57,6 +57,32 @@ def test_drift_equals_brute_force_with_ties_signed_zeros_and_an_empty_side(spark
     assert [found[name][4] for name in ("zeros", "value", "apart", "stretched")] == [0, 0, 1, found["a.b"][4]]
 
 
+def test_drift_by_group_equals_brute_force_also_for_null_and_one_sided_groups(spark):
+    draw, values = random.Random(4), [None, math.nan, -0.0, 0.0, 1.0, 2.0, 2.5]
+    sides = [
+        [(draw.choice(forms), draw.randrange(2), draw.choice(values), draw.random()) for _ in range(150)]
+        for forms in (["a", "b", None], ["b", "c", None])
+    ]
+    sides[1].append(("only missing", 0, None, math.inf))
+    before, after = (small_table(spark, side, "`f.m` string, position int, value double, x double") for side in sides)
+    found = feature_drift(before, after, ["value", "x"], by=["f.m", "position"]).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        (*group, feature, *plain_drift(*[[row[at] for row in side if row[:2] == group] for side in sides]))
+        for group in {row[:2] for side in sides for row in side}
+        for at, feature in ((2, "value"), (3, "x"))
+    )
+
+
+def test_opposite_shifts_that_the_whole_table_hides_are_found_in_their_groups_alone(spark):
+    rows = spark.range(8000, numPartitions=2).selectExpr("id % 20 AS form", "id")
+    before, after = (
+        rows.selectExpr("form", f"pmod(xxhash64(id, {form}), 1000) + IF(form = {form}, 300, 0) AS x") for form in (0, 1)
+    )
+    alarm = F.col("distance") > critical_distance(0.001)
+    assert feature_drift(before, after, ["x"]).where(alarm).isEmpty()
+    assert {row.form for row in feature_drift(before, after, ["x"], by=["form"]).where(alarm).collect()} == {0, 1}
+
+
 def test_a_feature_whose_values_all_differ_is_spread_over_tasks(spark, monkeypatch):
     cut, sliced = running._with_slices, []
 
