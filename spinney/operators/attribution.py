@@ -10,6 +10,7 @@ product the Shapley value of a feature is
 The integrand is a polynomial, so Gauss-Legendre quadrature gives it exactly, without listing subsets.
 """
 
+from collections.abc import Callable
 from functools import cache, partial
 from itertools import chain
 
@@ -85,25 +86,27 @@ def _explain_block(paths: LeafPaths, x: np.ndarray) -> np.ndarray:
         baseline += value * shares.prod()
         score += value * met.all(axis=0)
         if conditions:
-            for feature, parts in zip(conditions, _leaf_contributions(value, met, shares), strict=True):
+            for feature, parts in zip(conditions, leaf_parts(_shapley_values, value, met, shares), strict=True):
                 results[feature] += parts
     return results.T / paths.divisor
 
 
-def _leaf_contributions(value: float, met: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Conditions by rows. Where rows outnumber the ways to meet the conditions, each way is worked out once."""
+def leaf_parts(
+    divide: Callable[[np.ndarray, np.ndarray], np.ndarray], value: float, met: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """``value * divide(met, shares)``. Where rows outnumber the ways to meet the conditions, each way is done once."""
     n_conditions, n_rows = met.shape
     if 2**n_conditions > n_rows:
-        return value * _shapley_values(met, shares)
+        return value * divide(met, shares)
     ways = np.arange(2**n_conditions, dtype=np.min_scalar_type(2**n_conditions))
     bits = np.arange(n_conditions, dtype=ways.dtype)[:, None]
-    return (value * _shapley_values(ways >> bits & 1, shares)).take(np.bitwise_or.reduce(met << bits), axis=1)
+    return (value * divide(ways >> bits & 1, shares)).take(np.bitwise_or.reduce(met << bits), axis=1)
 
 
 def _shapley_values(met: np.ndarray, shares: np.ndarray) -> np.ndarray:
     gaps = met - shares[:, None]
     integrals = np.zeros(met.shape)
-    for point, weight in _quadrature(len(shares) // 2 + 1):
+    for point, weight in quadrature(len(shares) // 2 + 1):
         factors = shares[:, None] + point * gaps
         # A factor is 0 only where its gap is, so what it is divided by there does not matter.
         integrals += weight * factors.prod(axis=0) / np.where(factors > 0, factors, 1)
@@ -111,7 +114,7 @@ def _shapley_values(met: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _quadrature(n_points: int) -> list[tuple[float, float]]:
+def quadrature(n_points: int) -> list[tuple[float, float]]:
     """Points and weights that integrate polynomials of a degree below ``2 * n_points`` from 0 to 1."""
     points, weights = np.polynomial.legendre.leggauss(n_points)
     return list(zip((points + 1) / 2, weights / 2, strict=True))

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators import attribution, permutation
+from spinney.operators import attribution, interactions, permutation
+from spinney.operators.conformal import conformal_p_values, conformal_verdict
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import has_usable_features
 from spinney.operators.incomplete import score_with_bounds
+from spinney.operators.scoring import rounded_score
 from spinney.plans.preparation import AUDIT_SEED, audit_examples
 from spinney.plans.review_scoring import REVISION
 from spinney.sources.model_store import load_ensemble
 from spinney.sources.tables import read_table
+from spinney.storage import stage
 
 
 def review_score_explanations(spark: SparkSession, data_dir: str, name: str = "qa_forest") -> DataFrame:
@@ -43,6 +46,20 @@ def review_contribution_summary(spark: SparkSession, data_dir: str, name: str =
     return attribution.contribution_summary(forest, explained).drop("position")
 
 
+def review_strongest_interactions(spark: SparkSession, data_dir: str, name: str = "qa_forest", n: int = 3) -> DataFrame:
+    """For every usable revision, the ``n`` pairs of features that move its risk most by occurring together."""
+    forest = load_ensemble(spark, data_dir, name)
+    found = interactions.strongest_interactions(forest, _revisions(spark, data_dir, forest, complete=True), n)
+    pairs = found.select(*REVISION, F.posexplode("interactions"))
+    return pairs.select(*REVISION, (F.col("pos") + 1).alias("place"), "col.*")
+
+
+def forest_feature_interactions(spark: SparkSession, data_dir: str, name: str = "qa_forest") -> DataFrame:
+    """How much every two features act together on the pending reviews. Where they do, neither can be read alone."""
+    forest = load_ensemble(spark, data_dir, name)
+    return interactions.interaction_summary(forest, _revisions(spark, data_dir, forest, complete=True))
+
+
 def permutation_importances(
     spark: SparkSession, data_dir: str, name: str = "qa_forest", seed: int = AUDIT_SEED
 ) -> DataFrame:
@@ -66,6 +83,20 @@ def incomplete_review_risk(spark: SparkSession, data_dir: str, name: str = "qa_f
     return bounded.select(*REVISION, "n_missing", probability, "lower_bound", "upper_bound", verdict.alias("verdict"))
 
 
+def review_conformal_verdicts(
+    spark: SparkSession, data_dir: str, name: str = "qa_forest", miss_rate: float = 0.05, false_alarm_rate: float = 0.05
+) -> DataFrame:
+    """Which usable revisions will fail, which will not and which are open, at error rates that are chosen beforehand.
+
+    ``p_negative`` and ``p_positive`` rank a revision's ``score`` among the passed and the failed audits.
+    """
+    forest = load_ensemble(spark, data_dir, name)
+    audits = rounded_score(forest, audit_examples(spark, data_dir).rows)
+    reviews = rounded_score(forest, _revisions(spark, data_dir, forest, complete=True))
+    ranked = conformal_p_values(stage(reviews.select(*REVISION, "score")), audits)
+    return ranked.withColumn("verdict", conformal_verdict(miss_rate, false_alarm_rate))
+
+
 def _revisions(spark: SparkSession, data_dir: str, model: Ensemble, *, complete: bool) -> DataFrame:
     """The pending revisions that have all the model's features, or the others; each once."""
     reviews = read_table(spark, data_dir, "pending_reviews").select(*REVISION, *model.feature_names)

@@ -2,7 +2,7 @@
 
 from spinney.plans.intake_sql import FEATURE_LIST, FINITE_FEATURES
 from spinney.plans.model_reports_sql import AUDITS
-from spinney.plans.review_scoring_sql import REVISIONS
+from spinney.plans.review_scoring_sql import REVISIONS, walk
 
 # Common tables: the forest's ``names`` and ``branches``, its ``leaves``, and their ``conditions``, one per feature.
 _FOREST = """
@@ -79,6 +79,41 @@ SELECT feature, count(contribution) AS n_rows, avg(contribution) AS mean_contrib
 FROM names LEFT JOIN explained USING (feature) GROUP BY feature
 """
 
+# Common tables: all ``pairs`` of features, and a row's ``interactions`` for those that share a leaf.
+_INTERACTIONS = f"""{_EXPLAINED},
+pairs AS (
+    SELECT a.feature_no AS one, b.feature_no AS other, a.feature AS feature_a, b.feature AS feature_b
+    FROM names AS a JOIN names AS b ON a.feature_no < b.feature_no
+), leaf_pairs AS (
+    SELECT a.leaf, a.size, a.feature_no AS one, b.feature_no AS other, a.flag | b.flag AS flags
+    FROM conditions AS a JOIN conditions AS b ON a.leaf = b.leaf AND a.feature_no < b.feature_no
+), pair_parts AS (
+    SELECT leaf, met, one, other, fsum(
+        IF(bit_count(known & flags) = 1, -worth, worth) * gamma(bit_count(known & ~flags) + 1)
+        * gamma(size - bit_count(known & ~flags) - 1) / gamma(size)) AS part
+    FROM worths JOIN leaf_pairs USING (leaf) GROUP BY ALL
+), interactions AS (
+    SELECT row_id, one, other, fsum(value * part) AS interaction
+    FROM cases JOIN pair_parts USING (leaf, met) JOIN leaves USING (leaf) GROUP BY ALL
+)"""
+
+REVIEW_STRONGEST_INTERACTIONS = f"""
+WITH RECURSIVE {_INTERACTIONS}
+SELECT id_review, id_version,
+    (row_number() OVER (PARTITION BY row_id ORDER BY abs(interaction) DESC, one, other))::INT AS place,
+    feature_a, feature_b, interaction
+FROM usable JOIN interactions USING (row_id) JOIN pairs USING (one, other) WHERE interaction <> 0 QUALIFY place <= 3
+"""
+
+FOREST_FEATURE_INTERACTIONS = f"""
+WITH RECURSIVE {_INTERACTIONS}
+SELECT feature_a, feature_b, n_rows, coalesce(fsum(interaction), 0) / nullif(n_rows, 0) AS mean_interaction,
+    coalesce(fsum(abs(interaction)), 0) / nullif(n_rows, 0) AS mean_absolute_interaction,
+    IF(n_rows > 0, coalesce(max(abs(interaction)), 0), NULL) AS max_absolute_interaction
+FROM (SELECT *, (SELECT count(*) FROM usable) AS n_rows FROM pairs) LEFT JOIN interactions USING (one, other)
+GROUP BY feature_a, feature_b, n_rows
+"""
+
 FOREST_PARTIAL_DEPENDENCE = f"""
 WITH RECURSIVE {AUDITS}, {_FOREST},
 intervals AS MATERIALIZED (
@@ -129,3 +164,20 @@ SELECT id_review, id_version, (len(features) - list_count(features))::INT AS n_m
     CASE WHEN lower_bound > 0.5 THEN 'yes' WHEN upper_bound <= 0.5 THEN 'no' ELSE 'open' END AS verdict
 FROM incomplete JOIN by_tree USING (row_id) GROUP BY id_review, id_version, n_missing
 """
+
+REVIEW_CONFORMAL_VERDICTS = f"""
+WITH RECURSIVE {AUDITS}, {REVISIONS},
+together AS MATERIALIZED (
+    SELECT -row_id AS row_id, label, features FROM audits UNION ALL SELECT row_id, NULL, features FROM usable
+), {walk("together", "qa_forest")},
+ranked AS (
+    SELECT row_id, score,
+        (1 + count(*) FILTER (label = 0) OVER falling) / (1 + count(*) FILTER (label = 0) OVER ()) AS p_negative,
+        (1 + count(*) FILTER (label = 1) OVER rising) / (1 + count(*) FILTER (label = 1) OVER ()) AS p_positive
+    FROM (SELECT row_id, label, round(share, 9) AS score FROM together JOIN scores USING (row_id))
+    WINDOW falling AS (ORDER BY score DESC), rising AS (ORDER BY score)
+)
+SELECT id_review, id_version, score, p_negative, p_positive,
+    IF(p_positive > 0.05, IF(p_negative > 0.05, 'open', 'yes'), IF(p_negative > 0.05, 'no', 'unusual')) AS verdict
+FROM usable JOIN ranked USING (row_id)
+"""

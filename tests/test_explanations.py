@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinney.operators import attribution, permutation, tree_arrays, tree_sums
+from spinney.operators import attribution, interactions, permutation, tree_arrays, tree_sums
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.ensembles import BOOSTED, FOREST, Ensemble
 from spinney.operators.frames import small_table
 from spinney.operators.incomplete import score_with_bounds
+from spinney.operators.leaf_paths import LeafPaths
 from spinney.operators.shuffling import permute
 from spinney.operators.splits import ROW_KEY
 from spinney.plans import explanations, model_reports_sql
@@ -101,6 +102,57 @@ def test_contributions_equal_enumerating_all_subsets(spark, model):
     assert [(row.contributions, row.baseline, row.score) for row in found[-2:]] == [(None, None, None)] * 2
 
 
+def interaction_indices(worth, x):
+    def index(a, b):
+        others = [other for other in range(len(x)) if other not in (a, b)]
+        return fmean(
+            fmean(
+                worth(x, {*known, a, b}) - worth(x, {*known, a}) - worth(x, {*known, b}) + worth(x, known)
+                for known in combinations(others, size)
+            )
+            for size in range(len(x) - 1)
+        )
+
+    return {(FEATURES[a], FEATURES[b]): index(a, b) for a, b in combinations(range(len(x)), 2)}
+
+
+def test_interactions_and_their_summary_equal_enumerating_all_subsets(spark, model):
+    rows, worth = drawn_rows(30), worth_function(model)
+    expected = [interaction_indices(worth, x) for x in rows]
+    df = table(spark, [*rows, [None, 1.0, 1.0, 1.0, 1.0], [1.0, 1.0, 1.0, 1.0, math.inf]]).coalesce(3)
+
+    found = interactions.strongest_interactions(model, df, n=99).orderBy("id").collect()
+    assert [row.interactions for row in found[-2:]] == [None, None]
+    for wanted, row in zip(expected, found, strict=False):
+        listed = {(a, b): value for a, b, value in row.interactions}
+        assert dict.fromkeys(wanted, 0) | listed == pytest.approx(wanted, abs=1e-13)
+        assert list(listed.values()) == sorted(filter(None, listed.values()), key=abs, reverse=True)
+
+    summary = {row[:2]: row[2:] for row in interactions.interaction_summary(model, df).collect()}
+    assert summary.keys() == expected[0].keys() and summary["pos", "unused"] == (30, 0, 0, 0)
+    for pair, figures in summary.items():
+        values = [wanted[pair] for wanted in expected]
+        assert figures == pytest.approx((30, fmean(values), fmean(map(abs, values)), max(map(abs, values))), abs=1e-13)
+
+
+def test_interactions_need_no_shuffle_and_do_not_depend_on_how_rows_are_sliced(spark, forest, monkeypatch, capsys):
+    rows = drawn_rows(50)
+    assert "Exchange" not in plan_of(interactions.strongest_interactions(forest, table(spark, rows)), capsys)
+    paths = LeafPaths.of(forest)
+    (whole,) = interactions._interactions(paths, np.array(rows))
+    monkeypatch.setattr(interactions, "VALUES_AT_ONCE", 70)
+    sliced = list(interactions._interactions(paths, np.array(rows)))
+    assert max(part.size for part in sliced) == 70 and np.array_equal(np.hstack(sliced), whole)
+
+
+def test_a_model_of_one_feature_has_no_interactions(spark):
+    leaves = [(0, node_no, 1.0, -1, 0.0, -1, -1, 1, node_no - 1.0) for node_no in (1, 2)]
+    nodes = small_table(spark, [(0, 0, 1.0, 0, 0.5, 1, 2, 2, 0.5), *leaves], NODE_SCHEMA)
+    stump, rows = Ensemble.from_nodes(FOREST, ["id"], (0, 1), nodes), spark.range(2)
+    assert [row.interactions for row in interactions.strongest_interactions(stump, rows).collect()] == [[], []]
+    assert interactions.interaction_summary(stump, rows).collect() == []
+
+
 def test_a_row_is_explained_alike_to_the_last_digit_alone_and_among_many(spark, forest):
     rows = table(spark, drawn_rows(300))
     together = attribution.explain(forest, rows.coalesce(1)).where("id < 8").orderBy("id").collect()
@@ -110,7 +162,7 @@ def test_a_row_is_explained_alike_to_the_last_digit_alone_and_among_many(spark,
 def test_quadrature_stays_exact_on_a_path_with_many_features():
     draw = np.random.default_rng(1)
     shares, met = draw.uniform(0.8, 1, 70), draw.random((70, 200)) < 0.98
-    totals = attribution._leaf_contributions(1.0, met, shares).sum(axis=0)
+    totals = attribution.leaf_parts(attribution._shapley_values, 1.0, met, shares).sum(axis=0)
     assert totals == pytest.approx(met.all(axis=0) - shares.prod(), abs=1e-12)
 
 
