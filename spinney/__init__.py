@@ -4,6 +4,7 @@ from spinney.operators import curves, metrics
 from spinney.operators.attribution import explain
 from spinney.operators.backtesting import backtest
 from spinney.operators.calibration import apply_calibration, fit_calibration
+from spinney.operators.conformal import conformal_p_values, conformal_verdict
 from spinney.operators.correlation import correlations
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.drift import feature_drift
@@ -12,6 +13,7 @@ from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
 from spinney.operators.incomplete import score_with_bounds
 from spinney.operators.inspection import describe_trees, feature_importances
+from spinney.operators.interactions import interaction_summary, strongest_interactions
 from spinney.operators.many_forests import grow_forests, score_by_own_forest
 from spinney.operators.permutation import permutation_importances
 from spinney.operators.records import RecordLayout, labeled_points
@@ -37,6 +39,8 @@ __all__ = [
     "best_params",
     "clear_scratch",
     "compare_areas",
+    "conformal_p_values",
+    "conformal_verdict",
     "correlations",
     "cross_validate",
     "curves",
@@ -47,6 +51,7 @@ __all__ = [
     "feature_importances",
     "fit_calibration",
     "grow_forests",
+    "interaction_summary",
     "labeled_points",
     "load_ensemble",
     "metrics",
@@ -61,6 +66,7 @@ __all__ = [
     "score_by_own_forest",
     "score_by_vote",
     "score_with_bounds",
+    "strongest_interactions",
     "train",
     "train_forest",
     "train_gbt",

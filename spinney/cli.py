@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
 from spinney.operators import attribution, backtesting, metrics, scoring
+from spinney.operators.conformal import conformal_p_values, conformal_verdict
 from spinney.operators.dependence import partial_dependence
-from spinney.operators.drift import feature_drift
+from spinney.operators.drift import critical_distance, feature_drift
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
+from spinney.operators.interactions import interaction_summary
 from spinney.operators.permutation import permutation_importances
 from spinney.operators.training import ForestParams
 from spinney.operators.tuning import param_grid
@@ -34,7 +36,7 @@ from spinney.plans.results import write_tables
 from spinney.sources.delimited import read_csv, read_keyed_csv
 from spinney.sources.model_store import current_version, load_ensemble
 from spinney.sources.tables import AUDIT_ROLES, in_header_names, read_keyed_parquet
-from spinney.storage import clear_scratch, require_new, write_table
+from spinney.storage import clear_scratch, require_new, stage, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -109,6 +111,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "permutation_importances": permutation_importances(model, rows, seed=options.seed),
         "partial_dependence": partial_dependence(model, rows),
         "contributions": attribution.contribution_summary(model, attribution.explain(model, rows)),
+        "interactions": interaction_summary(model, rows),
     }
     return write_tables(options.output, reports)["permutation_importances"].orderBy("place")
 
@@ -127,8 +130,19 @@ def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     before, after = (_read_plain(spark, options, path) for path in (options.before, options.input))
-    drift = feature_drift(before, after, _model(spark, options).feature_names)
-    return write_table(drift, options.output).orderBy(F.desc("distance"))
+    features = _model(spark, options).feature_names
+    drift = feature_drift(before, after, features, by=options.by)
+    drifted = F.col("distance") > critical_distance(options.false_alarm_rate / len(features))
+    written = write_table(drift.withColumn("drifted", drifted), options.output)
+    return written.orderBy(["drifted", "distance"], ascending=False)
+
+
+def _triage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    model, verdict = _model(spark, options), conformal_verdict(options.miss_rate, options.false_alarm_rate)
+    labelled = scoring.rounded_score(model, prepare_examples(_read(spark, options), _roles(options)).rows)
+    pending = scoring.rounded_score(model, _read_plain(spark, options, options.pending))
+    ranked = conformal_p_values(stage(pending.select(*map(column, options.keep), "score")), labelled)
+    return write_table(ranked.withColumn("verdict", verdict), options.output)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -195,9 +209,12 @@ def _parser() -> argparse.ArgumentParser:
     promote = job("promote", _promote, "train a forest and publish it if it beats a saved model; output may be reused")
     inspect = job("inspect", _inspect, "find what a saved model relies on in labelled rows that it never saw")
     calibrate = job("calibrate", _calibrate, "learn what a saved model's scores stand for, and score other rows so")
-    calibrate.add_argument("--pending", required=True, help="the rows to score")
+    triage = job("triage", _triage, "decide other rows, or leave them open, at error rates that labelled rows ensure")
+    triage.add_argument("--miss-rate", type=float, default=0.05, help="the share of positive rows that may be cleared")
+    for command in (calibrate, triage):
+        command.add_argument("--pending", required=True, help="the rows to score")
     calibrate.add_argument("--keys", nargs="+", required=True, help="the columns that identify one of them")
-    labelled = (forest, boost, tune, groups, backtest, promote, inspect, calibrate)
+    labelled = (forest, boost, tune, groups, backtest, promote, inspect, calibrate, triage)
     for command in (*labelled, shuffle):
         command.add_argument("--label", help="the label column; by default the input holds audits")
         command.add_argument("--classes", nargs=2, default=(0, 1), metavar=("NEGATIVE", "POSITIVE"))
@@ -211,11 +228,14 @@ def _parser() -> argparse.ArgumentParser:
     explain = job("explain", _explain, "divide each row's score among its features")
     drift = job("drift", _drift, "measure how far a saved model's features have moved")
     drift.add_argument("--before", required=True, help="the rows to compare with, such as those trained on")
-    for command in (score, explain, drift, promote, inspect, calibrate):
+    drift.add_argument("--by", nargs="+", default=(), help="columns to compare separately by")
+    for command in (drift, triage):
+        command.add_argument("--false-alarm-rate", type=float, default=0.05, help="how often an alarm may be needless")
+    for command in (score, explain, drift, promote, inspect, calibrate, triage):
         command.add_argument("--model", required=True, help="the folder of the two model tables, or of their versions")
         command.add_argument("--name", required=True, help="the model's name in them")
 
-    for command in (forest, boost, groups, promote, explain):
+    for command in (forest, boost, groups, promote, explain, triage):
         command.add_argument("--keep", nargs="+", default=(), help="columns to carry into the result")
     for command in (*labelled, score, explain, drift):
         command.add_argument("--parquet", action="store_true", help="the input is a Parquet table instead")

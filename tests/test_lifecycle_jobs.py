@@ -222,18 +222,22 @@ def test_command_line_follows_a_model_from_extract_to_monitoring(spark, tmp_path
         "calibrate": f"{roles} {model} --pending {rows} --keys id",
         "explain": f"{model} --keep id",
         "drift": f"{model} --before {tmp_path}/raw",
+        "triage": f"{roles} {model} --pending {rows} --keep id",
         "backtest": f"{roles} --time day --period year",
         "groups": f"{roles} --by day",
     }
     cli.main(f"extract {tmp_path}/raw {tmp_path}/extract --label bad --ignore id day".split())
     for command, options in commands.items():
         cli.main([command, rows, f"{tmp_path}/{command}", *options.split()])
+    cli.main(f"drift {rows} {tmp_path}/drift_by_day {commands['drift']} --by day".split())
 
     def count(table, condition):
         return report(spark, tmp_path, table).where(condition).count()
 
     assert count("forest/result", "oob_error = 0") == count("promote/version-000001/result", "NOT promoted") == 280
     assert count("inspect/permutation_importances", "importance > 0.4") == count("drift", "distance = 0") == 1
+    assert count("drift_by_day", "n_before = 140 AND NOT drifted") == 2
+    assert count("triage", "verdict = IF(id % 7 > 3, 'yes', 'no')") == 280
     assert count("calibrate/scores", "probability = int(id % 7 > 3)") == 280
     assert count("explain", "value = id % 7 AND abs(baseline + contribution - int(value > 3)) < 1e-9") == 280
     assert (count("backtest/result", "auroc = 1"), count("groups/groups", "own_auroc = 1")) == (1, 2)
