@@ -13,6 +13,7 @@ hops, each to at most ``MAX_FAN_OUT`` groups of a bucket's size: one hop up to 3
 to 280 TB. Every hop again sends a fingerprint once, and their number changes no result.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import count, pairwise
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spinney.llm.tasks import byte_sizes, offsets_of, places_in_runs, slices, starts_run
@@ -30,13 +31,13 @@ from spinney.shipping import ship_package
 
 TEXT_BYTES_PER_BUCKET = 1 << 22
 SLICE_BYTES = 1 << 22
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 2
 MAX_FAN_OUT = 1 << 13
 MAX_RUN_WINDOWS = 256
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
-_PARCELS = pa.schema([("bucket", pa.int64()), ("linked", pa.bool_()), ("parcel", pa.binary())])
-_PARCELS_DDL = "bucket long, linked boolean, parcel binary"
+_PARCELS = pa.schema([("bucket", pa.int32()), ("linked", pa.bool_()), ("parcel", pa.binary())])
+_PARCELS_DDL = "bucket int, linked boolean, parcel binary"
 _RUNS_DDL = "doc_id long, source_id long, first_word long, n_words long"
 
 
@@ -49,7 +50,7 @@ def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets, strides = _plan_hops(max(2 * planned_partitions(spark), n_bytes // TEXT_BYTES_PER_BUCKET))
+    n_buckets, strides = _plan_hops(max(BUCKETS_PER_TASK * planned_partitions(spark), n_bytes // TEXT_BYTES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,11 +77,15 @@ def recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     def merge(parcels: pa.Table) -> pa.Table:
         return _merge_into_runs(_unpack(parcels, 4), window)
 
-    n_tasks = max(planned_partitions(spark), n_buckets // BUCKETS_PER_TASK)
     in_transit = texts.mapInArrow(send, _PARCELS_DDL)
     for hop in [*map(link_windows, [*strides[1:], None]), *map(relay_links, strides[1:])]:
-        in_transit = in_transit.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(hop, _PARCELS_DDL)
-    return in_transit.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(merge, _RUNS_DDL)
+        in_transit = _by_bucket(in_transit, n_buckets).applyInArrow(hop, _PARCELS_DDL)
+    return _by_bucket(in_transit, n_buckets).applyInArrow(merge, _RUNS_DDL)
+
+
+def _by_bucket(parcels: DataFrame, n_buckets: int) -> GroupedData:
+    """Buckets are dealt to the tasks in turn. Hashing so few keys a task would give some several times their share."""
+    return parcels.repartitionById(math.ceil(n_buckets / BUCKETS_PER_TASK), "bucket").groupBy("bucket")
 
 
 def _plan_hops(wanted: int) -> tuple[int, list[int]]:
@@ -177,7 +182,7 @@ def _parcels(columns: np.ndarray, buckets: np.ndarray, linked: bool) -> pa.Table
     compressor = zstandard.ZstdCompressor(level=1)
     ranges = pairwise([*firsts, len(order)])
     parcels = [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in ranges]
-    return pa.table([buckets[order[firsts]].astype(np.int64), [linked] * len(parcels), parcels], schema=_PARCELS)
+    return pa.table([buckets[order[firsts]].astype(np.int32), [linked] * len(parcels), parcels], schema=_PARCELS)
 
 
 def _unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:

@@ -6,10 +6,11 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 
 from spinney.llm import queries, queries_sql, repeated_passages, window_links
 from spinney.llm.repeated_passages import remove_repeated_passages
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 from tests.llm.corpus import frame, odd_docs, plain_kept_words, prose, with_clashing_columns, words_in
 
 
@@ -63,6 +64,16 @@ def test_a_slice_sends_few_full_parcels_however_large_the_corpus(corpus_bytes):
     assert len(groups) <= window_links.MAX_FAN_OUT and groups.max() < n_buckets
 
 
+def test_one_shuffle_gives_every_task_equally_many_buckets(spark, capsys):
+    def own_task(parcels):
+        return pa.table({"task": [TaskContext.get().partitionId()]})
+
+    parcels = spark.range(240).selectExpr("int(id % 24) AS bucket")
+    tasks = window_links._by_bucket(parcels, 24).applyInArrow(own_task, "task long")
+    assert plan_of(tasks, capsys).count(") Exchange") == 1
+    assert set(Counter(tasks.collect()).values()) == {window_links.BUCKETS_PER_TASK}
+
+
 def test_remaining_words_keep_their_layout(spark):
     docs = [(1, "a b c d"), (2, " x\n\na  b\tc y\n z b c d\n"), (3, "p\tq  r p q r"), (4, None)]
     rows = {row.doc_id: row for row in remove_repeated_passages(frame(spark, docs), window=3).collect()}
