@@ -5,6 +5,8 @@
 3. Each shard of documents compiles the passages that its members need into an automaton, and all
    of them stream through it. The work thus grows with the corpus, not with corpus times shards.
 
+A Bloom filter keeps texts that give or receive no passage out of the shuffles of steps 2 and 3.
+
 Words are only ever removed on a match of the text itself. A repeated window could be overlooked
 only if a different, earlier window had the same 64-bit fingerprint and the same bucket.
 """
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spinney.llm import window_links
 from spinney.llm.documents import MAX_BROADCAST_KEYS, materialize, spare_name, text_bytes, total
+from spinney.llm.id_filter import split_by_ids
 from spinney.llm.tasks import SLICE_BYTES, byte_sizes, offsets_of, sliced_udf, slices, small_batches
 from spinney.storage import broadcast_if_small
 
@@ -54,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
         passages = materialize(_passages_by_document(texts, materialize(window_links.recurring_runs(texts, window))))
 
     locate = sliced_udf(docs.sparkSession, lambda: partial(_locate, window=window), _RESULT_DDL, _text_sizes)
-    shards = docs.select(doc_id, F.struct("*").alias("row")).join(passages, "doc_id", "left")
+    receiving, others = split_by_ids(docs.select(doc_id, F.struct("*").alias("row")), passages, "doc_id")
+    shards = receiving.join(passages, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     name = spare_name(docs)
     found = locate(F.struct("doc_id", text_bytes("row.text").alias("text"), "passages")).alias(name)
     results = {
@@ -73,7 +77,8 @@ def _text_sizes(rows: pa.StructArray) -> np.ndarray:
 def _passages_by_document(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """``doc_id`` and its ``passages``: at most one per window of its own, so the list is bounded by its length."""
     place = ["source_id", "first_word", "n_words"]
-    sources = texts.toDF("source_id", "text").join(_wanted_spans(runs), "source_id")
+    quoted, _ = split_by_ids(texts.toDF("source_id", "text"), runs, "source_id")
+    sources = quoted.join(_wanted_spans(runs), "source_id")
     cut = sources.mapInArrow(_cut_passages, "source_id long, first_word long, n_words long, passage binary").distinct()
     passages = F.collect_set(F.struct("passage", "source_id")).alias("passages")
     return runs.join(cut, place).groupBy("doc_id").agg(passages)
