@@ -32,8 +32,8 @@ REVIEW_DRIFT_BY_FORM = f"""
 WITH {_NAMES}, cells AS (
     SELECT audited, id_claim_schema, position, IF(isfinite(value), value + 0.0, NULL) AS value FROM (
         SELECT true AS audited, id_claim_schema, {_POSITIONS}, unnest({FEATURE_LIST}) AS value FROM claim_audits
-        UNION ALL
-        SELECT false, id_claim_schema, {_POSITIONS}, unnest({FEATURE_LIST}) FROM (SELECT DISTINCT * FROM pending_reviews)
+        UNION ALL SELECT false, id_claim_schema, {_POSITIONS}, unnest({FEATURE_LIST})
+        FROM (SELECT DISTINCT * FROM pending_reviews)
     )
 ), gaps AS (
     SELECT *, abs(count(value) FILTER (audited) OVER up_to * count(value) FILTER (NOT audited) OVER whole
