@@ -1,12 +1,17 @@
 """Linking 64-bit fingerprints that differ in few bits, by joining binary tries with themselves.
 
 Two nodes are walked down together, and the pair is dropped as soon as the bits that their members
-are known to differ in exceed the budget. Fingerprints within ``d`` bits agree on one of ``d + 1``
-blocks, so there is one trie per block, with that block on top: above it nodes only pair with
+are known to differ in exceed the budget. Fingerprints within ``d`` bits agree on all but ``d`` of their
+blocks, so there is one trie per choice of those blocks, with them on top: there nodes only pair with
 themselves. Spark walks the node pairs until both fit in a task, and NumPy walks the rest.
+
+More blocks give more tries with longer tops (Manku, Jain and Das Sarma, 2007). At 3 bits, four tries
+serve up to three billion fingerprints and ten up to 800 billion before ordinary nodes must be split.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +26,64 @@ from spinney.shipping import ship_package
 from spinney.storage import broadcast_if_small
 
 MAX_NODE_MEMBERS = 100_000
+GROUPS_PER_TASK = 16
 BITS_PER_STEP = 4
 MAX_FRONTIER = 1 << 17
+MAX_TRIES = 128
+
+
+class TrieLayout(NamedTuple):
+    """How fingerprints become the keys of each trie. Bits that fill no block stay at the bottom."""
+
+    n_blocks: int
+    max_distance: int
+
+    @classmethod
+    def fitting(cls, n_fingerprints: int, max_distance: int, max_node_members: int) -> "TrieLayout":
+        """The fewest tries whose tops cut evenly spread fingerprints into nodes of half the allowed size."""
+        layout = cls(max_distance + 1, max_distance)
+        while 2 * n_fingerprints > max_node_members << layout.top_bits:
+            if comb(layout.n_blocks + 1, max_distance) > MAX_TRIES:
+                break
+            layout = cls(layout.n_blocks + 1, max_distance)
+        return layout
+
+    @property
+    def width(self) -> int:
+        return 64 // self.n_blocks
+
+    @property
+    def top_bits(self) -> int:
+        return (self.n_blocks - self.max_distance) * self.width
+
+    @property
+    def bottom_mask(self) -> int:
+        return (1 << 64 % self.n_blocks) - 1
+
+    def orders(self) -> list[list[int]]:
+        """For each trie, the blocks from its top down."""
+        blocks = range(self.n_blocks)
+        tops = combinations(blocks, self.n_blocks - self.max_distance)
+        return [[*top, *(block for block in blocks if block not in top)] for top in tops]
+
+    def keys(self) -> Column:
+        """The key of ``fingerprint`` in each trie."""
+
+        def moved(place: int, block: int) -> str:
+            bits = f"shiftrightunsigned(shiftleft(fingerprint, {block * self.width}), {64 - self.width})"
+            return f"shiftleft({bits}, {64 - (place + 1) * self.width})"
+
+        bottom = f"(fingerprint & {self.bottom_mask}L)"
+        keys = [" | ".join([*(moved(*step) for step in enumerate(order)), bottom]) for order in self.orders()]
+        return F.expr(f"array({', '.join(keys)})")
+
+    def fingerprints(self, trie: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The reverse of :meth:`keys`, from unsigned keys."""
+        restored = keys & self.bottom_mask
+        for place, blocks in enumerate(np.array(self.orders(), np.uint64).T):
+            bits = keys << place * self.width >> 64 - self.width
+            restored |= bits << 64 - (blocks[trie] + 1) * self.width
+        return restored.view(np.int64)
 
 
 class _Nodes(NamedTuple):
@@ -42,72 +103,76 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_node_members:
     """
     if not 0 <= max_distance < 32 or max_node_members < 1:
         raise ValueError("max_distance must be from 0 to 31, and max_node_members positive")
-    spark = fingerprints.sparkSession
+    spark, n_fingerprints = fingerprints.sparkSession, fingerprints.count()
     ship_package(spark)
-    width = 64 // (max_distance + 1)
-    turns = F.explode(F.array(*[F.lit(block * width) for block in range(max_distance + 1)]))
-    members = fingerprints.select("fingerprint", turns.alias("turn"))
-    n_groups = max(4 * planned_partitions(spark), fingerprints.count() * (max_distance + 1) // MAX_NODE_MEMBERS)
+    layout = TrieLayout.fitting(n_fingerprints, max_distance, max_node_members)
+    members = fingerprints.select(F.posexplode(layout.keys()).alias("trie", "key"))
 
     def link(group: pa.Table) -> pa.Table:
-        return _link_group(group, max_distance)
-
-    work = _node_pairs(members, width, max_distance, max_node_members)
-    dealt = work.withColumn("group", F.pmod(F.xxhash64("turn", "depth", "a", "b"), F.lit(n_groups)))
+        return _link_group(group, layout)
+
+    work, n_added = _node_pairs(members, layout.top_bits, max_distance, max_node_members)
+    n_rows = n_fingerprints * len(layout.orders()) + n_added
+    n_groups = max(4 * planned_partitions(spark), n_rows // MAX_NODE_MEMBERS)
+    dealt = work.withColumn("group", F.pmod(F.xxhash64("trie", "depth", "a", "b"), F.lit(n_groups)))
+    if (n_tasks := n_groups // GROUPS_PER_TASK) > planned_partitions(spark):
+        dealt = dealt.repartition(n_tasks, "group")
     return dealt.groupBy("group").applyInArrow(link, "a long, b long")
 
 
 def _node(depth: int) -> Column:
-    """The first ``depth`` bits of the fingerprint, rotated left by ``turn``."""
-    rotated = F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, -turn)")
-    return F.shiftrightunsigned(rotated, 64 - depth)
+    """The first ``depth`` bits of the key."""
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
-def _node_pairs(members: DataFrame, depth: int, budget: int, max_members: int) -> DataFrame:
-    """The members of each surviving pair of small nodes ``a`` and ``b``, which may be one node."""
+def _node_pairs(members: DataFrame, depth: int, budget: int, max_members: int) -> tuple[DataFrame, int]:
+    """The members of each surviving pair of small nodes ``a`` and ``b``, which may be one node.
+
+    A member of a split node is in several pairs, so the number of rows that this adds is returned too.
+    """
     rooted = members.withColumn("a", _node(depth))
-    large = materialize(rooted.groupBy("turn", "a").count().where(F.col("count") > max_members).drop("count"))
+    large = materialize(rooted.groupBy("trie", "a").count().where(F.col("count") > max_members).drop("count"))
     if large.isEmpty():
-        return rooted.withColumns({"b": F.col("a"), "depth": F.lit(depth)})
+        return rooted.withColumns({"b": F.col("a"), "depth": F.lit(depth)}), 0
 
     roots = broadcast_if_small(large, MAX_BROADCAST_KEYS)
-    work = [rooted.join(roots, ["turn", "a"], "left_anti").withColumns({"b": F.col("a"), "depth": F.lit(depth)})]
-    crowded = materialize(rooted.join(roots, ["turn", "a"], "left_semi").drop("a"))
-    pairs = large.withColumn("b", F.col("a"))
+    work = [rooted.join(roots, ["trie", "a"], "left_anti").withColumns({"b": F.col("a"), "depth": F.lit(depth)})]
+    crowded = materialize(rooted.join(roots, ["trie", "a"], "left_semi").drop("a"))
+    pairs, n_added = large.withColumn("b", F.col("a")), -crowded.count()
+    size = F.expr("size_a + IF(child_a = child_b, 0, size_b)")
     while not pairs.isEmpty():
         parent, depth = _node(depth), min(depth + BITS_PER_STEP, 64)
-        nodes = materialize(crowded.groupBy("turn", parent.alias("parent"), _node(depth).alias("node")).count())
+        nodes = materialize(crowded.groupBy("trie", parent.alias("parent"), _node(depth).alias("node")).count())
         children = materialize(
-            pairs.join(nodes.toDF("turn", "a", "child_a", "size_a"), ["turn", "a"])
-            .join(nodes.toDF("turn", "b", "child_b", "size_b"), ["turn", "b"])
+            pairs.join(nodes.toDF("trie", "a", "child_a", "size_a"), ["trie", "a"])
+            .join(nodes.toDF("trie", "b", "child_b", "size_b"), ["trie", "b"])
             .where(F.bit_count(F.col("child_a").bitwiseXOR(F.col("child_b"))) <= budget)
             .where("a != b OR child_a <= child_b")
-            .select("turn", "child_a", "child_b", F.greatest("size_a", "size_b") <= max_members)
-            .toDF("turn", "a", "b", "small")
+            .select("trie", "child_a", "child_b", F.greatest("size_a", "size_b") <= max_members, size)
+            .toDF("trie", "a", "b", "small", "size")
         )
         sides = children.where("small").withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
-        placed = crowded.withColumn("node", _node(depth)).join(sides, ["turn", "node"])
-        work.append(placed.select("fingerprint", "turn", "a", "b", F.lit(depth).alias("depth")))
-        pairs = children.where("NOT small").drop("small")
-    return union_all(work)
+        placed = crowded.withColumn("node", _node(depth)).join(sides, ["trie", "node"])
+        work.append(placed.select("trie", "key", "a", "b", F.lit(depth).alias("depth")))
+        n_added += children.where("small").agg(F.sum("size")).first()[0] or 0
+        pairs = children.where("NOT small").drop("small", "size")
+    return union_all(work), n_added
 
 
-def _link_group(group: pa.Table, budget: int) -> pa.Table:
+def _link_group(group: pa.Table, layout: TrieLayout) -> pa.Table:
     """Walk all node pairs of a group side by side, and link each fingerprint to the first that it reaches."""
-    fingerprint, turn, depth, a, b = (group[name].to_numpy() for name in ("fingerprint", "turn", "depth", "a", "b"))
-    bits, shift = fingerprint.view(np.uint64), turn.astype(np.uint64)
-    keys = (bits << shift) | (bits >> (-shift & 63))
-    order = np.lexsort((keys, b, a, depth, turn))
-    keys = keys[order]
-    firsts = np.flatnonzero(starts_run(turn[order], depth[order], a[order], b[order]))
+    key, trie, depth, a, b = (group[name].to_numpy() for name in ("key", "trie", "depth", "a", "b"))
+    order = np.lexsort((key.view(np.uint64), b, a, depth, trie))
+    keys = key.view(np.uint64)[order]
+    firsts = np.flatnonzero(starts_run(trie[order], depth[order], a[order], b[order]))
     nodes = _build_tries(keys, firsts)
 
     # Two members meet below exactly one node. Of two different nodes, only the top joins them.
     with_itself = (a == b)[order][firsts]
     meets = (nodes.open_bits != 0) & (with_itself[nodes.trie] | (np.arange(len(nodes.trie)) < len(firsts)))
-    distinct, number = np.unique(fingerprint[order], return_inverse=True)
+    distinct, number = np.unique(layout.fingerprints(trie[order], keys), return_inverse=True)
     roots = np.arange(len(distinct))
-    for one, other in _walk_pairs(nodes, keys[nodes.member], nodes.left[meets], budget):
+    for one, other in _walk_pairs(nodes, keys[nodes.member], nodes.left[meets], layout.max_distance):
         roots = _merged(roots, number[nodes.member[one]], number[nodes.member[other]])
     linked = roots != np.arange(len(distinct))
     return pa.table({"a": distinct[linked], "b": distinct[roots[linked]]})

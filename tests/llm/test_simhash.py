@@ -5,12 +5,12 @@ from collections import Counter
 
 import pytest
 
-from spinney.llm import queries
+from spinney.llm import hamming_join, queries
 from spinney.llm.components import connected_components
-from spinney.llm.hamming_join import hamming_links
+from spinney.llm.hamming_join import MAX_NODE_MEMBERS, MAX_TRIES, TrieLayout, hamming_links
 from spinney.llm.simhash import drop_near_copies, find_near_copies
 from spinney.operators.frames import small_table
-from tests.helpers import sql_rows
+from tests.helpers import plan_of, sql_rows
 from tests.llm.corpus import bag, frame, odd_docs, plain_groups, plain_simhash, prose, with_clashing_columns
 
 
@@ -42,8 +42,13 @@ def test_odd_rows_near_copies_and_clashing_columns(spark):
     assert len({(row.fingerprint, row.component_id) for row in rows}) > len({row.component_id for row in rows})
 
 
-@pytest.mark.parametrize(("max_distance", "max_node_members"), [(3, 100_000), (3, 60), (6, 100_000), (0, 100_000)])
-def test_links_connect_what_all_pairs_would(spark, max_distance, max_node_members):
+@pytest.mark.parametrize(
+    ("max_distance", "max_node_members", "n_blocks"),
+    [(3, 100_000, None), (3, 60, None), (6, 100_000, None), (0, 100_000, None), (3, 100_000, 5), (3, 100_000, 6)],
+)
+def test_links_connect_what_all_pairs_would(spark, monkeypatch, max_distance, max_node_members, n_blocks):
+    if n_blocks:
+        monkeypatch.setattr(TrieLayout, "fitting", lambda *_: TrieLayout(n_blocks, max_distance))
     draw = random.Random(3)
     values = [draw.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for _ in range(600):
@@ -59,6 +64,21 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, max_node_member
     assert set(groups.values()) == plain_groups(signed, max_distance)
 
 
+def test_larger_inputs_get_longer_tops_instead_of_split_nodes():
+    layouts = [TrieLayout.fitting(size, 3, MAX_NODE_MEMBERS) for size in (0, 3 * 10**9, 10**10, 8 * 10**11, 10**13)]
+    assert [(len(one.orders()), one.top_bits) for one in layouts] == [(4, 16), (4, 16), (10, 24), (10, 24), (20, 30)]
+    assert all(len(TrieLayout.fitting(10**13, distance, 1).orders()) <= MAX_TRIES for distance in range(32))
+
+
+def test_tasks_are_counted_after_crowded_nodes_are_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(hamming_join, "MAX_NODE_MEMBERS", 1)
+    monkeypatch.setattr(hamming_join, "GROUPS_PER_TASK", 1)
+    monkeypatch.setattr(TrieLayout, "orders", lambda _: [[0, 1, 2, 3]])
+    # One root with 16 children of two members. Each child is within 3 bits of 15 of them, itself included.
+    table = small_table(spark, [(child << 44 | low,) for child in range(16) for low in (0, 1)], "fingerprint long")
+    assert f", {32 * 15}), REPARTITION_BY_NUM" in plan_of(hamming_links(table, 3, max_node_members=2), capsys)
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(4).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (900, 900)]
