@@ -22,6 +22,7 @@ from spinney.operators.significance import compare_areas
 from spinney.operators.splits import assign_folds, train_test_split
 from spinney.operators.training import BoostingParams, ForestParams, train, train_forest, train_gbt
 from spinney.operators.tuning import best_params, cross_validate, param_grid
+from spinney.operators.what_if import counterfactuals, local_effects
 from spinney.sources.delimited import read_csv
 from spinney.sources.model_store import load_ensemble, save_ensemble
 from spinney.sources.text import read_lines
@@ -42,6 +43,7 @@ __all__ = [
     "conformal_p_values",
     "conformal_verdict",
     "correlations",
+    "counterfactuals",
     "cross_validate",
     "curves",
     "describe_trees",
@@ -54,6 +56,7 @@ __all__ = [
     "interaction_summary",
     "labeled_points",
     "load_ensemble",
+    "local_effects",
     "metrics",
     "param_grid",
     "partial_dependence",

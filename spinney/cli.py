@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
-from spinney.operators import attribution, backtesting, metrics, scoring
+from spinney.operators import attribution, backtesting, metrics, scoring, what_if
 from spinney.operators.conformal import conformal_p_values, conformal_verdict
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.drift import critical_distance, feature_drift
@@ -110,6 +110,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reports = {
         "permutation_importances": permutation_importances(model, rows, seed=options.seed),
         "partial_dependence": partial_dependence(model, rows),
+        "local_effects": what_if.local_effects(model, rows),
         "contributions": attribution.contribution_summary(model, attribution.explain(model, rows)),
         "interactions": interaction_summary(model, rows),
     }
@@ -128,6 +129,11 @@ def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(explained.select(*map(column, options.keep), "baseline", "score", by_feature), options.output)
 
 
+def _what_if(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    turned = what_if.counterfactuals(_model(spark, options), _read_plain(spark, options, options.input))
+    return write_table(turned.select(*map(column, options.keep), "score", F.inline_outer("changes")), options.output)
+
+
 def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     before, after = (_read_plain(spark, options, path) for path in (options.before, options.input))
     features = _model(spark, options).feature_names
@@ -226,18 +232,19 @@ def _parser() -> argparse.ArgumentParser:
 
     score = job("score", _score, "apply a saved model")
     explain = job("explain", _explain, "divide each row's score among its features")
+    turn = job("whatif", _what_if, "find each feature's smallest change that turns a row's verdict")
     drift = job("drift", _drift, "measure how far a saved model's features have moved")
     drift.add_argument("--before", required=True, help="the rows to compare with, such as those trained on")
     drift.add_argument("--by", nargs="+", default=(), help="columns to compare separately by")
     for command in (drift, triage):
         command.add_argument("--false-alarm-rate", type=float, default=0.05, help="how often an alarm may be needless")
-    for command in (score, explain, drift, promote, inspect, calibrate, triage):
+    for command in (score, explain, turn, drift, promote, inspect, calibrate, triage):
         command.add_argument("--model", required=True, help="the folder of the two model tables, or of their versions")
         command.add_argument("--name", required=True, help="the model's name in them")
 
-    for command in (forest, boost, groups, promote, explain, triage):
+    for command in (forest, boost, groups, promote, explain, turn, triage):
         command.add_argument("--keep", nargs="+", default=(), help="columns to carry into the result")
-    for command in (*labelled, score, explain, drift):
+    for command in (*labelled, score, explain, turn, drift):
         command.add_argument("--parquet", action="store_true", help="the input is a Parquet table instead")
 
     evaluate = job("evaluate", _evaluate, "accuracy and both areas of scored rows", "a Parquet table")

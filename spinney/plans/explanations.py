@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators import attribution, interactions, permutation
+from spinney.operators import attribution, interactions, permutation, what_if
 from spinney.operators.conformal import conformal_p_values, conformal_verdict
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import has_usable_features
 from spinney.operators.incomplete import score_with_bounds
-from spinney.operators.scoring import rounded_score
+from spinney.operators.scoring import SCORE_DECIMALS, rounded_score
 from spinney.plans.preparation import AUDIT_SEED, audit_examples
 from spinney.plans.review_scoring import REVISION
 from spinney.sources.model_store import load_ensemble
@@ -74,6 +74,22 @@ def forest_partial_dependence(spark: SparkSession, data_dir: str, name: str = "q
     return curves.withColumnsRenamed({"mean_score": "mean_probability", "n_positive": "n_failures"})
 
 
+def forest_local_effects(spark: SparkSession, data_dir: str, name: str = "qa_forest") -> DataFrame:
+    """How the failure probability steps at each threshold of each feature, for the audits that lie next to it."""
+    return what_if.local_effects(load_ensemble(spark, data_dir, name), audit_examples(spark, data_dir).rows)
+
+
+def flagged_review_counterfactuals(spark: SparkSession, data_dir: str, name: str = "qa_forest") -> DataFrame:
+    """For every revision that is predicted to fail, each feature's smallest change that alone would clear it.
+
+    A revision that no single feature can clear has one row without a ``feature``.
+    """
+    forest = load_ensemble(spark, data_dir, name)
+    turned = what_if.counterfactuals(forest, _revisions(spark, data_dir, forest, complete=True), cutoff=0.5)
+    flagged = turned.where(F.round("score", SCORE_DECIMALS) > 0.5).select(*REVISION, "score", F.inline_outer("changes"))
+    return flagged.withColumnsRenamed({"score": "probability", "new_score": "new_probability"})
+
+
 def incomplete_review_risk(spark: SparkSession, data_dir: str, name: str = "qa_forest") -> DataFrame:
     """The risk of each revision that lacks features, and a ``verdict`` unless missing values could still turn it."""
     forest = load_ensemble(spark, data_dir, name)

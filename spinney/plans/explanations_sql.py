@@ -114,14 +114,19 @@ FROM (SELECT *, (SELECT count(*) FROM usable) AS n_rows FROM pairs) LEFT JOIN in
 GROUP BY feature_a, feature_b, n_rows
 """
 
-FOREST_PARTIAL_DEPENDENCE = f"""
-WITH RECURSIVE {AUDITS}, {_FOREST},
+# Common table: the ``intervals`` between each feature's thresholds.
+_INTERVALS = """
 intervals AS MATERIALIZED (
     SELECT feature_no, top, (row_number() OVER rising - 1)::INT AS interval_no,
         coalesce(lag(top) OVER rising, '-inf'::DOUBLE) AS bottom
     FROM (SELECT feature_no, threshold AS top FROM branches UNION SELECT feature_no, 'inf'::DOUBLE FROM names)
     WINDOW rising AS (PARTITION BY feature_no ORDER BY top)
-), obstacles AS (
+)"""
+
+FOREST_PARTIAL_DEPENDENCE = f"""
+WITH RECURSIVE {AUDITS}, {_FOREST},
+{_INTERVALS},
+obstacles AS (
     SELECT leaf, obstacle, count(*) AS n_rows FROM (
         SELECT row_id, leaf, max(feature_no) FILTER (NOT {_IS_MET}) AS obstacle
         FROM audits, (leaves LEFT JOIN conditions USING (leaf))
@@ -143,6 +148,55 @@ FROM intervals JOIN names USING (feature_no)
 LEFT JOIN means USING (feature_no, interval_no) LEFT JOIN own USING (feature_no, interval_no)
 """
 
+
+def _moves(rows: str) -> str:
+    """Common tables: the ``own`` score of ``rows``, and the ``moves`` in it with one feature in another interval."""
+    return f"""{_FOREST}, {_INTERVALS},
+    near AS MATERIALIZED (
+        SELECT row_id, leaf, value, max(feature_no) FILTER (NOT {_IS_MET}) AS obstacle
+        FROM {rows}, (leaves LEFT JOIN conditions USING (leaf))
+        GROUP BY row_id, leaf, value HAVING count(*) FILTER (NOT {_IS_MET}) <= 1
+    ), own AS (
+        SELECT row_id, fsum(value) AS probability FROM near WHERE obstacle IS NULL GROUP BY row_id
+    ), moves AS MATERIALIZED (
+        SELECT row_id, feature_no, bottom, top,
+            fsum(value * ((low <= bottom AND top <= high)::INT - (obstacle IS NULL)::INT)) AS change
+        FROM near JOIN conditions USING (leaf) JOIN intervals USING (feature_no)
+        WHERE coalesce(obstacle = feature_no, true) GROUP BY ALL
+    )"""
+
+
+FOREST_LOCAL_EFFECTS = f"""
+WITH RECURSIVE {AUDITS}, {_moves("audits")},
+beside AS (
+    SELECT row_id, feature_no, unnest([bottom, top]) AS threshold
+    FROM audits, intervals WHERE features[feature_no + 1] > bottom AND features[feature_no + 1] <= top
+), steps AS (
+    SELECT feature_no, threshold, count(*) AS n_rows, avg(coalesce(above - below, 0)) AS local_effect FROM beside
+    NATURAL LEFT JOIN (SELECT row_id, feature_no, top AS threshold, change AS below FROM moves)
+    NATURAL LEFT JOIN (SELECT row_id, feature_no, bottom AS threshold, change AS above FROM moves) GROUP BY ALL
+)
+SELECT feature, threshold, coalesce(n_rows, 0) AS n_rows, local_effect,
+    sum(coalesce(local_effect, 0)) OVER (PARTITION BY feature_no ORDER BY threshold) AS accumulated_effect
+FROM (SELECT DISTINCT feature_no, threshold FROM branches) JOIN names USING (feature_no)
+LEFT JOIN steps USING (feature_no, threshold)
+"""
+
+FLAGGED_REVIEW_COUNTERFACTUALS = f"""
+WITH RECURSIVE {REVISIONS}, {_moves("usable")},
+clearing AS (
+    SELECT row_id, feature, features[feature_no + 1] AS value, probability + change AS new_probability,
+        IF(top < features[feature_no + 1], top, bottom) AS bound
+    FROM moves JOIN own USING (row_id) JOIN usable USING (row_id) JOIN names USING (feature_no)
+    WHERE round(probability + change, 9) <= 0.5
+), nearest AS (
+    FROM clearing QUALIFY row_number() OVER (PARTITION BY row_id, feature ORDER BY abs(bound - value), bound) = 1
+)
+SELECT id_review, id_version, probability, feature, value,
+    CASE WHEN bound < value THEN 'at_most' WHEN bound >= value THEN 'above' END AS direction, bound, new_probability
+FROM usable JOIN own USING (row_id) LEFT JOIN nearest USING (row_id) WHERE round(probability, 9) > 0.5
+"""
+
 INCOMPLETE_REVIEW_RISK = f"""
 WITH RECURSIVE {REVISIONS}, {_FOREST},
 incomplete AS MATERIALIZED (

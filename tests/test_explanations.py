@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinney.operators import attribution, interactions, permutation, tree_arrays, tree_sums
+from spinney.operators import attribution, interactions, permutation, tree_arrays, tree_sums, what_if
 from spinney.operators.dependence import partial_dependence
 from spinney.operators.ensembles import BOOSTED, FOREST, Ensemble
 from spinney.operators.frames import small_table
 from spinney.operators.incomplete import score_with_bounds
 from spinney.operators.leaf_paths import LeafPaths
+from spinney.operators.scoring import score
 from spinney.operators.shuffling import permute
 from spinney.operators.splits import ROW_KEY
 from spinney.plans import explanations, model_reports_sql
@@ -193,6 +194,63 @@ def test_partial_dependence_joins_nothing_to_the_rows(spark, tiny_dir, capsys):
     assert "Scan" in below_the_sums and not any(step in below_the_sums for step in ("Join", "Generate", "Exchange"))
 
 
+def intervals_of(model):
+    """For each feature, the lower and upper end of every interval between its thresholds."""
+    splits = [node for tree in trees_of(model.nodes) for node in tree.values()]
+    cuts = [sorted({node.threshold for node in splits if node.feature_no == at}) for at in range(len(FEATURES))]
+    return [list(zip([-math.inf, *some], [*some, math.inf], strict=True)) for some in cuts]
+
+
+def test_counterfactuals_equal_trying_every_interval(spark, model):
+    rows, worth, intervals = drawn_rows(60, [*VALUES, -0.5, 0.7, 0.75]), worth_function(model), intervals_of(model)
+    cutoff = fmean(map(worth, rows))
+    unusable = [[None, 1.0, 1.0, 1.0, 1.0], [math.nan] * 5, [math.inf] * 5]
+    found = what_if.counterfactuals(model, table(spark, rows + unusable), cutoff).orderBy("id").collect()
+    for x, row in zip(rows, found, strict=False):
+        expected = []
+        for at, name in enumerate(FEATURES):
+            moved = [(top if top < x[at] else low, worth([*x[:at], top, *x[at + 1 :]])) for low, top in intervals[at]]
+            if turning := [move for move in moved if (move[1] > cutoff) != (worth(x) > cutoff)]:
+                bound, new_score = min(turning, key=lambda move, value=x[at]: abs(move[0] - value))
+                expected.append((name, x[at], "at_most" if bound < x[at] else "above", bound, pytest.approx(new_score)))
+        assert (row.score, list(map(tuple, row.changes))) == (pytest.approx(worth(x)), expected)
+    assert {change.direction for row in found[:-3] for change in row.changes} == {"at_most", "above"}
+    assert [(row.score, row.changes) for row in found[-3:]] == [(None, None)] * 3
+
+
+def test_counterfactuals_follow_the_class_thresholds_of_a_model(spark, model):
+    rows = table(spark, drawn_rows(60))
+    middle = score(model, rows).agg(F.avg("probability")).first()[0]
+    moved = replace(model, thresholds=(3 * (1 - middle), 3 * middle))
+    scored = score(moved, rows).select("probability" if model.kind == FOREST else "margin", "prediction").collect()
+    assert {(value > what_if._own_cutoff(moved), prediction) for value, prediction in scored} == {(0, 0), (1, 1)}
+
+
+def test_counterfactuals_do_not_depend_on_how_many_rows_are_held_at_once(forest, monkeypatch):
+    arguments = LeafPaths.of(forest), 0.5, np.array(drawn_rows(30))
+    together = what_if._nearest_turns(*arguments)
+    monkeypatch.setattr(what_if, "MAX_CURVE_POINTS", 1)
+    np.testing.assert_array_equal(what_if._nearest_turns(*arguments), together)
+
+
+def test_counterfactuals_shuffle_nothing(spark, forest, capsys):
+    assert "Exchange" not in plan_of(what_if.counterfactuals(forest, table(spark, drawn_rows(5))), capsys)
+
+
+def test_local_effects_equal_moving_the_neighbours_across_each_threshold(spark, model):
+    rows, worth, expected = drawn_rows(60, [-1.0, -0.0, 0.5, 3.0]), worth_function(model), {}
+    for at, (name, intervals) in enumerate(zip(FEATURES, intervals_of(model), strict=True)):
+        accumulated = 0
+        for (low, cut), (_, high) in zip(intervals, intervals[1:], strict=False):
+            beside = [x for x in rows if low < x[at] <= high]
+            steps = [worth([*x[:at], high, *x[at + 1 :]]) - worth([*x[:at], cut, *x[at + 1 :]]) for x in beside]
+            accumulated += fmean(steps or [0])
+            expected[name, cut] = pytest.approx((len(steps), fmean(steps) if steps else None, accumulated))
+    found = what_if.local_effects(model, table(spark, [*rows, [math.nan] * 5])).collect()
+    assert len(found) == len(expected) and {row[:2]: row[2:] for row in found} == expected
+    assert any(row.n_rows == 0 for row in found)
+
+
 def test_no_values_of_the_missing_features_score_outside_the_bounds(spark, model):
     rows, worth = drawn_rows(50, [*VALUES, None, math.nan, -math.inf]), worth_function(model)
     for x, row in zip(rows, score_with_bounds(model, table(spark, rows)).orderBy("id").collect(), strict=True):

@@ -221,6 +221,7 @@ def test_command_line_follows_a_model_from_extract_to_monitoring(spark, tmp_path
         "inspect": f"{roles} {model}",
         "calibrate": f"{roles} {model} --pending {rows} --keys id",
         "explain": f"{model} --keep id",
+        "whatif": f"{model} --keep id",
         "drift": f"{model} --before {tmp_path}/raw",
         "triage": f"{roles} {model} --pending {rows} --keep id",
         "backtest": f"{roles} --time day --period year",
@@ -240,4 +241,6 @@ def test_command_line_follows_a_model_from_extract_to_monitoring(spark, tmp_path
     assert count("triage", "verdict = IF(id % 7 > 3, 'yes', 'no')") == 280
     assert count("calibrate/scores", "probability = int(id % 7 > 3)") == 280
     assert count("explain", "value = id % 7 AND abs(baseline + contribution - int(value > 3)) < 1e-9") == 280
+    assert count("whatif", "direction = IF(id % 7 > 3, 'at_most', 'above') AND bound = 3.5") == 280
+    assert count("inspect/local_effects", "threshold = 3.5 AND local_effect > 0.99") == 1
     assert (count("backtest/result", "auroc = 1"), count("groups/groups", "own_auroc = 1")) == (1, 2)
