@@ -36,7 +36,8 @@ def explain(model: Ensemble, df: DataFrame) -> DataFrame:
     """
     features = model.feature_names
     check_features(df, features)
-    results = per_row(partial(_explain_block, LeafPaths.of(model)), feature_array(features), len(features))
+    explain_block = partial(_explain_block, LeafPaths.of(model))
+    results = per_row(explain_block, feature_array(features), len(features), 2 + len(features))
     parts = {
         "contributions": F.slice(_RESULTS, 1, len(features)),
         "baseline": F.get(_RESULTS, len(features)),

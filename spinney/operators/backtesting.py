@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from spinney.functions.columns import column
 from spinney.operators import metrics, scoring
 from spinney.operators.features import none_is_null
-from spinney.operators.frames import concurrently, small_table, union_all
+from spinney.operators.frames import small_table, union_all
 from spinney.operators.splits import ROW_KEY, with_row_key
-from spinney.operators.training import ROWS_PER_TASK, TreeParams, fits_at_once, train
+from spinney.operators.training import ROWS_PER_TASK, TreeParams, run_fits, train_on_vectors, training_vectors
 from spinney.storage import cached, scratch_path
 
 PERIODS = ("week", "month", "quarter", "year")
@@ -117,15 +117,15 @@ def backtest(
         # Bootstrap samples follow the partitions and their order. Fixing both by the training rows
         # alone means that not even the number of later rows can change a model.
         laid_out = splits.train(one).repartition(1 + one.n_train // ROWS_PER_TASK, ROW_KEY).select(*inputs)
-        with cached(laid_out.sortWithinPartitions(F.xxhash64(*inputs))) as training:
-            pipeline = train(training, features, params, seed=seed)
+        # Spark ML reads its input three times, so the vectors are stored rather than their columns.
+        with cached(training_vectors(laid_out.sortWithinPartitions(F.xxhash64(*inputs)), features)) as vectors:
+            pipeline = train_on_vectors(vectors, features, params, seed=seed)
         return scoring.score(pipeline, splits.test(one)).select(_PERIOD, "label", "probability", "prediction")
 
     sizes = ("n_train", "n_train_positive", "n_test", "n_test_positive")
     table = small_table(spark, map(astuple, splits.periods), f"{_PERIOD} int, {' bigint, '.join(sizes)} bigint")
-    if testable := [one for one in splits.periods if one.has_both_classes]:
-        threads = fits_at_once(spark, testable[-1].n_train, parallelism)
-        scores = union_all(concurrently(spark, held_out_scores, testable, threads))
+    if testable := {one: one.n_train for one in splits.periods if one.has_both_classes}:
+        scores = union_all(run_fits(spark, held_out_scores, testable, parallelism).values())
         table = table.join(metrics.evaluation_report(scores, score="probability", by=[_PERIOD]), _PERIOD, "left")
     else:
         table = table.withColumns(dict.fromkeys(_METRICS, F.lit(None).cast("double")))

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 THRESHOLDS = "model_name string, thresholds array<array<double>>"
 BINNED_LOT = "model_name string, labels binary, bins binary, draws binary"
+ROOT_COUNTS = "model_name string, tree_no long, n_rows long, n_positive long, size long, size_positive long"
 COUNTS = "model_name string, tree_no long, node_no long, feature_no long, bin long, n_rows long, n_positive long"
 
 
@@ -40,6 +41,29 @@ def bin_lot(rows: pa.Table, model: pa.Table) -> pa.Table:
     return pa.table({"model_name": rows["model_name"][:1]} | packed)
 
 
+def count_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per lot and tree, the rows and positive rows that were drawn, and those that the lot has."""
+    for batch in batches:
+        for lot in batch.to_struct_array():
+            labels, _, draws = _unpacked(lot)
+            n_trees = draws.shape[1]
+            yield pa.record_batch(
+                {
+                    "model_name": pa.repeat(lot["model_name"], n_trees),
+                    "tree_no": np.arange(n_trees),
+                    "n_rows": draws.sum(axis=0, dtype=np.int64),
+                    "n_positive": draws[labels == 1].sum(axis=0, dtype=np.int64),
+                    "size": np.full(n_trees, len(labels)),
+                    "size_positive": np.full(n_trees, np.count_nonzero(labels)),
+                }
+            )
+
+
+def _unpacked(lot: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    labels, bins, draws = (np.frombuffer(lot[name].as_buffer(), np.uint8) for name in ("labels", "bins", "draws"))
+    return labels, bins.reshape(len(labels), -1), draws.reshape(len(labels), -1)
+
+
 @dataclass(frozen=True)
 class LevelCounter:
     """Counts rows by the bins of ``n_tried`` features in each node at ``depth``, given the ``splits`` above it."""
@@ -56,25 +80,36 @@ class LevelCounter:
                 yield pa.record_batch({"model_name": pa.repeat(lot["model_name"], len(counts["bin"]))} | counts)
 
     def _count_lot(self, lot: pa.StructScalar) -> dict[str, np.ndarray]:
-        labels, bins, draws = (np.frombuffer(lot[name].as_buffer(), np.uint8) for name in ("labels", "bins", "draws"))
-        bins, draws = bins.reshape(len(labels), -1), draws.reshape(len(labels), -1)
-        row, tree = np.nonzero(draws)
-        node = np.zeros(len(row), np.int64)
+        labels, bins, draws = _unpacked(lot)
+        width, bins = bins.shape[1], bins.ravel()
+        row, place = np.nonzero(draws)
+        weights = draws[row, place].astype(float)
+
+        # Each drawn row knows its ``place`` among the ``nodes`` of a level, so only nodes are searched for.
+        nodes = np.arange(draws.shape[1]) << 32
         if self.depth:
             tree_no, node_no, feature_no, last_bin = (field.to_numpy() for field in lot["splits"].values.flatten())
             known = (tree_no << 32) + node_no
             for _ in range(self.depth):
-                split = np.searchsorted(known, (tree << 32) + node).clip(max=len(known) - 1)
-                goes_on = known[split] == (tree << 32) + node
-                row, tree, split = row[goes_on], tree[goes_on], split[goes_on]
-                node = 2 * node_no[split] + 1 + (bins[row, feature_no[split]] > last_bin[split])
-
-        nodes, own_node = np.unique((tree << 32) + node, return_inverse=True)
-        tried = self._tried_features(nodes, bins.shape[1])
-        slots = own_node[:, None] * self.n_tried + np.arange(self.n_tried)
-        cells = 2 * (slots * self.n_bins + bins[row[:, None], tried[own_node]]) + labels[row, None]
-        weights = np.repeat(draws[row, tree], self.n_tried)
-        by_label = np.bincount(cells.ravel(), weights, 2 * tried.size * self.n_bins).astype(np.int64).reshape(-1, 2)
+                split = np.searchsorted(known, nodes).clip(max=len(known) - 1)
+                is_split = known[split] == nodes
+                if not is_split.all():
+                    goes_on = np.flatnonzero(is_split.take(place))
+                    row, place, weights = row.take(goes_on), place.take(goes_on), weights.take(goes_on)
+                goes_right = bins.take(row * width + feature_no[split].take(place)) > last_bin[split].take(place)
+                place = (2 * np.cumsum(is_split) - 2).take(place) + goes_right
+                nodes = ((nodes + node_no[split])[is_split, None] + [1, 2]).ravel()
+        reached = np.bincount(place, minlength=len(nodes)) > 0
+        nodes, place = nodes[reached], (np.cumsum(reached) - 1).take(place)
+
+        tried = self._tried_features(nodes, width)
+        row_starts, first_cells = row * width, (2 * place + labels.take(row)) * self.n_bins
+        by_label = np.zeros((len(nodes), self.n_tried, self.n_bins, 2), np.int64)
+        for slot in range(self.n_tried):
+            cells = first_cells + bins.take(row_starts + tried[:, slot].take(place))
+            counted = np.bincount(cells, weights, 2 * len(nodes) * self.n_bins)
+            by_label[:, slot] = counted.reshape(len(nodes), 2, self.n_bins).swapaxes(1, 2)
+        by_label = by_label.reshape(-1, 2)
         filled = np.flatnonzero(by_label.any(axis=1))
         at, slot, bin_no = np.unravel_index(filled, (len(nodes) or 1, self.n_tried, self.n_bins))
         return {

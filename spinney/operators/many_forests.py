@@ -84,8 +84,7 @@ def grow_forests(
     ship_package(df.sparkSession)
     values, draws = feature_array(features).alias("values"), bootstrap_draws(params, seed).alias("draws")
     rows = df.select(model_name.alias("model_name"), ROW_KEY, "label", values, draws).where("model_name IS NOT NULL")
-    roots = stage(_roots(rows))
-    sizes = broadcast_if_small(roots.where("tree_no = 0").select("model_name", "size"), MAX_BROADCAST_ROWS)
+    sizes = broadcast_if_small(rows.groupBy("model_name").agg(F.count("*").alias("size")), MAX_BROADCAST_ROWS)
 
     def choose(sample: pa.Table) -> pa.Table:
         return histograms.choose_thresholds(sample, params.max_bins)
@@ -107,7 +106,7 @@ def grow_forests(
         if not (n_new := level.count()):
             break
         splits, n_splits = splits.unionByName(level), n_splits + n_new
-    return stage(_node_table(roots, splits, thresholds))
+    return stage(_node_table(_roots(lots), splits, thresholds))
 
 
 def score_by_own_forest(df: DataFrame, model_name: Column, features: Sequence[str], nodes: DataFrame) -> DataFrame:
@@ -158,14 +157,13 @@ def _in_lots(
     return paired.applyInArrow(apply_to_rows, schema)
 
 
-def _roots(rows: DataFrame) -> DataFrame:
-    """Per model and tree: the model's ``size``, and the root's ``n_rows`` and ``node_value``."""
-    label, times = F.col("label"), F.col("times")
-    share = F.coalesce(ratio(F.sum(times * label), F.sum(times)), F.avg(label))
+def _roots(lots: DataFrame) -> DataFrame:
+    """Per model and tree, the root's ``n_rows`` and ``node_value``."""
+    share = F.coalesce(ratio(F.sum("n_positive"), F.sum("n_rows")), F.sum("size_positive") / F.sum("size"))
     return (
-        rows.select("model_name", "label", F.posexplode("draws").alias("tree_no", "times"))
+        lots.mapInArrow(histograms.count_roots, histograms.ROOT_COUNTS)
         .groupBy("model_name", "tree_no")
-        .agg(F.count("*").alias("size"), F.sum(times).alias("n_rows"), share.alias("node_value"))
+        .agg(F.sum("n_rows").alias("n_rows"), share.alias("node_value"))
     )
 
 
@@ -214,7 +212,7 @@ def _node_table(roots: DataFrame, splits: DataFrame, thresholds: DataFrame) -> D
         return F.when(F.col("gain").isNull(), -1).otherwise(value).cast("int").alias(name)
 
     return (
-        union_all([roots.drop("size").withColumn("node_no", F.lit(0)), children])
+        union_all([roots.withColumn("node_no", F.lit(0)), children])
         .join(splits.join(by_feature, ["model_name", "feature_no"]), _NODE, "left")
         .select(
             "model_name",

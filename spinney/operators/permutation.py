@@ -14,12 +14,15 @@ from spinney.functions.rates import pair_share
 from spinney.operators import curves, scoring
 from spinney.operators.ensembles import Ensemble
 from spinney.operators.features import check_features, feature_array, has_usable_features
-from spinney.operators.frames import small_table
+from spinney.operators.frames import small_table, spread_over
 from spinney.operators.shuffling import permute
 from spinney.operators.splits import ROW_KEY, with_row_key
 
 UNSHUFFLED = -1
 
+# A row is scored once for every feature, and a task counts and ranks about this many of those scores.
+SCORES_PER_TASK = 2_000_000
+
 _REPORT = "feature string, n_rows bigint, base_auroc double, shuffled_auroc double, importance double, place int"
 
 
@@ -31,11 +34,12 @@ def permutation_importances(model: Ensemble, df: DataFrame, *, seed: int, label:
     placed in the order of the features. Without positive rows every area is 0, and else without
     negative ones 1.
     """
-    counts = curves.threshold_counts(shuffled_scores(model, df, seed=seed, label=label), by=["shuffled"])
     half_wins = F.expr("sum(cast(n_negative AS decimal(19, 0)) * (2 * tp - n_positive))").cast("double")
     positives, negatives = F.sum("n_positive"), F.sum("n_negative")
-    found = counts.groupBy("shuffled").agg(positives + negatives, pair_share(half_wins / 2, positives, negatives))
-    results = {shuffled: (n_rows, area) for shuffled, n_rows, area in found.collect()}
+    with spread_over(df.sparkSession, 1 + df.count() * (1 + len(model.feature_names)) // SCORES_PER_TASK):
+        counts = curves.threshold_counts(shuffled_scores(model, df, seed=seed, label=label), by=["shuffled"])
+        found = counts.groupBy("shuffled").agg(positives + negatives, pair_share(half_wins / 2, positives, negatives))
+        results = {shuffled: (n_rows, area) for shuffled, n_rows, area in found.collect()}
 
     n_rows, base = results.get(UNSHUFFLED, (0, 0.0))
     areas = {name: results[number][1] if results else base for number, name in enumerate(model.feature_names)}

@@ -23,7 +23,7 @@ from spinney.operators.scoring import SCORE_DECIMALS
 from spinney.operators.tree_arrays import feature_blocks, per_row
 
 # A task holds about this many scores, one for each row and interval, at a time.
-MAX_CURVE_POINTS = 1 << 22
+MAX_CURVE_POINTS = 1 << 21
 
 _RESULTS = "_nearest_turns"
 
@@ -50,7 +50,7 @@ def counterfactuals(model: Ensemble, df: DataFrame, cutoff: float | None = None)
     usable = has_usable_features(df, features)
     changes = F.when(F.isnotnull(_RESULTS), F.array_compact(F.transform(F.lit(list(features)), change)))
     return (
-        df.withColumn(_RESULTS, F.when(usable, per_row(find, feature_array(features), width)))
+        df.withColumn(_RESULTS, F.when(usable, per_row(find, feature_array(features), width, 1 + 3 * width)))
         .withColumns({"score": F.get(_RESULTS, 0), "changes": changes})
         .drop(_RESULTS)
     )
@@ -110,17 +110,21 @@ def _curves(paths: LeafPaths, x: np.ndarray, thresholds: list[np.ndarray]) -> tu
             curves[feature][first : last + 1, near[arrives | ~met[near]]] += value
             tied_to[feature, near[arrives]] += value
     # Leaves that ask nothing of a feature are reached whatever its value.
-    whole = [(curve + (scores - tied)) / paths.divisor for curve, tied in zip(curves, tied_to, strict=True)]
-    return scores / paths.divisor, whole
+    for curve, tied in zip(curves, tied_to, strict=True):
+        curve += scores - tied
+        curve /= paths.divisor
+    return scores / paths.divisor, curves
 
 
 def _nearest_turns(paths: LeafPaths, cutoff: float, block: np.ndarray) -> np.ndarray:
     """Per row its score, its values, each feature's bound or else NaN, and the scores beyond those bounds."""
-    thresholds, results = paths.thresholds(block.shape[1]), []
-    for x in _in_lots(np.where(np.isfinite(block), block, 0), thresholds):
+    thresholds, results = paths.thresholds(block.shape[1]), np.full((len(block), 1 + 3 * block.shape[1]), np.nan)
+    for lot, found in zip(_in_lots(block, thresholds), _in_lots(results, thresholds), strict=True):
+        x = np.where(np.isfinite(lot), lot, 0)
         scores, curves = _curves(paths, x, thresholds)
         flagged = scores.round(SCORE_DECIMALS) > cutoff
-        bounds, new_scores = np.full((2, *x.shape), np.nan)
+        values, bounds, new_scores = np.hsplit(found[:, 1:], 3)
+        found[:, 0], values[:] = scores, x
         for feature in np.flatnonzero(list(map(len, thresholds))):
             cuts, curve = thresholds[feature], curves[feature]
             below = cuts[:, None] < x[:, feature]
@@ -131,8 +135,7 @@ def _nearest_turns(paths: LeafPaths, cutoff: float, block: np.ndarray) -> np.nda
             rows = np.flatnonzero(turns.any(axis=0))
             nearest = np.where((turns & below).any(axis=0) & ~up_is_nearer, down, up)[rows]
             bounds[rows, feature], new_scores[rows, feature] = cuts[nearest], beyond[nearest, rows]
-        results.append(np.column_stack([scores, x, bounds, new_scores]))
-    return np.concatenate(results)
+    return results
 
 
 def _tally_steps(paths: LeafPaths, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """A forest for every group of rows, such as a claim form, tested against one forest for all of them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from spinney.operators.examples import prepare_examples
 from spinney.operators.features import ColumnRoles
 from spinney.operators.frames import union_all
 from spinney.operators.many_forests import MAX_BROADCAST_ROWS, grow_forests, score_by_own_forest
-from spinney.operators.splits import SIDES
+from spinney.operators.splits import ROW_KEY, SIDES
 from spinney.operators.training import ForestParams
 from spinney.plans.audit_forest import DEFAULT_FOREST
 from spinney.plans.preparation import AUDIT_SEED, TICKET
@@ -51,6 +52,9 @@ def forests_by_group(
     folder = output_folder(spark, output, "group_forests")
     carried = list(dict.fromkeys([*keep, group]))
     examples = prepare_examples(df, roles, carried).split(seed)
+    # Keying, checking and splitting a row costs more than most of the steps that read it, so it is done once.
+    needed = dict.fromkeys([*carried, *examples.features, ROW_KEY, "label", "split"])
+    examples = replace(examples, rows=stage(examples.rows.select(*map(column, needed))))
     name = F.concat(F.lit(f"{group}="), column(group).cast("string")).alias(_NAME)
     sizes = stage(_group_sizes(examples.rows.select(name, column(group), "split", "label"), group))
 

@@ -4,19 +4,27 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
-from spinney.operators import metrics, scoring
+from spinney.operators.ensembles import export_ensemble
 from spinney.operators.examples import Examples
 from spinney.operators.frames import concurrently, small_table
 from spinney.operators.splits import ROW_KEY, assign_folds
-from spinney.operators.training import ROWS_PER_TASK, ForestParams, TreeParams, fits_at_once, train
-from spinney.operators.tuning import param_grid
+from spinney.operators.training import (
+    ROWS_PER_TASK,
+    ForestParams,
+    TreeParams,
+    fits_at_once,
+    train_on_vectors,
+    training_vectors,
+)
+from spinney.operators.tuning import member_areas, param_grid
 from spinney.plans.preparation import AUDIT_SEED, audit_examples
-from spinney.storage import cached, finished_tables, output_folder, write_table
+from spinney.storage import cached, finished_tables, output_folder, temporary_scratch, write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +43,13 @@ def continue_search(
     max_fits: int | None = None,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Fit what ``folder`` has no result for yet, at most ``max_fits`` times, and return all results.
+    """Compute the results that ``folder`` lacks, at most ``max_fits`` of them, and return all results.
 
     A result is saved as soon as it is known. It has ``candidate``, the position in ``grid``,
     ``fold``, ``auroc``, ``n_held_out``, ``n_usable`` and ``run_no``, which counts the calls that
     computed something. Results are filed under a digest of the rows, folds, grid and seed, so
-    those of another search are never picked up.
+    those of another search are never picked up. Forests that differ only in depth are read off
+    the deepest one that is missing, where that gives the same trees as fitting each.
     """
     for candidate in grid:
         candidate.check()
@@ -59,17 +68,25 @@ def continue_search(
 
     # A forest's bootstrap samples depend on how its rows are partitioned and ordered. Fixing both by
     # the data alone makes a fit come out the same after a restart, on a cluster of any size.
-    with cached(rows.repartition(1 + n_usable // ROWS_PER_TASK, ROW_KEY).sortWithinPartitions(*columns)) as fixed:
-
-        def fit(unit: tuple[int, int]) -> None:
-            number, fold = unit
-            pipeline = train(fixed.where(F.col("fold") != fold), features, grid[number], seed=seed)
-            held_out = scoring.score(pipeline, fixed.where(F.col("fold") == fold))
-            area = metrics.area_under_roc(held_out, score="probability").first()
-            result = (number, fold, area.auroc, area.n_positive + area.n_negative, n_usable, run_no)
-            write_table(small_table(spark, [result], _RESULT_SCHEMA), f"{home}/{number}-{fold}-{uuid.uuid4().hex}")
-
-        concurrently(spark, fit, missing[:max_fits], fits_at_once(spark, n_usable, parallelism))
+    laid_out = rows.repartition(1 + n_usable // ROWS_PER_TASK, ROW_KEY).sortWithinPartitions(*columns)
+    with cached(training_vectors(laid_out, features, keep=["fold", *features])) as fixed:
+
+        def fit(unit: tuple[list[int], int]) -> None:
+            numbers, fold = unit
+            members = [grid[number] for number in numbers]
+            training = fixed.where(F.col("fold") != fold).select("label", "features")
+            if training.isEmpty():
+                raise ValueError("there are no rows to train on")
+            pipeline = train_on_vectors(training, features, max(members, key=lambda one: one.max_depth), seed=seed)
+            with temporary_scratch(spark):
+                areas = member_areas(fixed.where(F.col("fold") == fold), export_ensemble(spark, pipeline), members)
+            found = {numbers[area.member]: (area.auroc, area.n_positive + area.n_negative) for area in areas}
+            for number in numbers:
+                result = (number, fold, *found.get(number, (None, 0)), n_usable, run_no)
+                write_table(small_table(spark, [result], _RESULT_SCHEMA), f"{home}/{number}-{fold}-{uuid.uuid4().hex}")
+
+        fits = _shared_fits(grid, missing[:max_fits], len(features))
+        concurrently(spark, fit, fits, fits_at_once(spark, n_usable, parallelism))
     return _saved_results(spark, home)
 
 
@@ -90,6 +107,19 @@ def resumable_forest_search(
     return candidates.join(results, "candidate").drop("candidate")
 
 
+def _shared_fits(
+    grid: Sequence[TreeParams], wanted: Sequence[tuple[int, int]], n_features: int
+) -> list[tuple[list[int], int]]:
+    """The ``wanted`` pairs of candidate number and fold, as the candidates of each fit and its fold."""
+    groups: dict[tuple[TreeParams, int], list[int]] = {}
+    for number, fold in wanted:
+        kin = grid[number]
+        if isinstance(kin, ForestParams) and kin.grows_by_levels(n_features):
+            kin = replace(kin, max_depth=0)
+        groups.setdefault((kin, fold), []).append(number)
+    return [(numbers, fold) for (_, fold), numbers in groups.items()]
+
+
 def _saved_results(spark: SparkSession, home: str) -> DataFrame:
     paths = [f"{home}/{name}" for name in finished_tables(spark, home)]
     return spark.read.schema(_RESULT_SCHEMA).parquet(*paths) if paths else small_table(spark, [], _RESULT_SCHEMA)
