@@ -1,6 +1,6 @@
 """The work inside tasks when many forests grow at once: binning a lot of one model's rows, and counting them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,8 @@ BINNED_LOT = "model_name string, labels binary, bins binary, draws binary"
 ROOT_COUNTS = "model_name string, tree_no long, n_rows long, n_positive long, size long, size_positive long"
 COUNTS = "model_name string, tree_no long, node_no long, feature_no long, bin long, n_rows long, n_positive long"
 
+_XXH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
+
 
 def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """One or more lists of the same length as the rows of a matrix."""
@@ -32,11 +34,22 @@ def choose_thresholds(sample: pa.Table, max_bins: int) -> pa.Table:
     return pa.table({"model_name": sample["model_name"][:1], "thresholds": listed})
 
 
-def bin_lot(rows: pa.Table, model: pa.Table) -> pa.Table:
+def draw_counts(seeds: np.ndarray, n_trees: int, limits: Sequence[int]) -> np.ndarray:
+    """Rows by trees: how many ``limits`` lie below the XXH64 of the tree's number, under the row's seed."""
+    first, second, third, fifth = map(np.uint64, _XXH_PRIMES)
+    hashes = (seeds.view(np.uint64) + fifth + np.uint64(4))[:, None] ^ (np.arange(n_trees, dtype=np.uint64) * first)
+    hashes = ((hashes << np.uint64(23)) | (hashes >> np.uint64(41))) * second + third
+    for shift, factor in ((33, second), (29, third), (32, 1)):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(factor)
+    return np.searchsorted(np.array(limits, np.int64), hashes.view(np.int64))
+
+
+def bin_lot(rows: pa.Table, model: pa.Table, n_trees: int, limits: Sequence[int]) -> pa.Table:
     """A lot of rows as one, with a byte per label, per feature and per tree's number of draws."""
     features = zip(model["thresholds"][0].as_py(), as_matrix(rows["values"]).T, strict=True)
     bins = np.stack([np.searchsorted(thresholds, values) for thresholds, values in features], axis=1)
-    parts = {"labels": rows["label"].to_numpy(), "bins": bins, "draws": as_matrix(rows["draws"])}
+    draws = draw_counts(rows["draw_seed"].to_numpy(), n_trees, limits)
+    parts = {"labels": rows["label"].to_numpy(), "bins": bins, "draws": draws}
     packed = {name: [values.astype(np.uint8).tobytes()] for name, values in parts.items()}
     return pa.table({"model_name": rows["model_name"][:1]} | packed)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinney.functions.columns import ratio
+from spinney.functions.columns import column, ratio
 from spinney.operators import histograms
 from spinney.operators.features import check_features, feature_array, has_usable_features
 from spinney.operators.frames import small_table, union_all
@@ -49,15 +49,12 @@ _SPLITS = (
 
 def bootstrap_draws(params: ForestParams, seed: int) -> Column:
     """How often each tree's sample holds a row: independent Poisson counts that follow from its ``ROW_KEY``."""
-    rate = params.subsampling_rate
-    at_most = accumulate(math.exp(-rate) * rate**count / math.factorial(count) for count in range(_MOST_DRAWS))
-    limits = [min(int(chance * 2**64), 2**64 - 1) - 2**63 for chance in at_most]
 
     def poisson(uniform: Column) -> Column:
-        counts = [F.when(uniform <= limit, count) for count, limit in enumerate(limits)]
+        counts = [F.when(uniform <= limit, count) for count, limit in enumerate(_poisson_limits(params))]
         return F.coalesce(*counts, F.lit(_MOST_DRAWS)).cast("tinyint")
 
-    per_tree = F.array_repeat(F.xxhash64(F.lit(f"bootstrap:{seed}"), ROW_KEY), params.num_trees)
+    per_tree = F.array_repeat(_row_hash(seed), params.num_trees)
     return F.transform(F.transform(per_tree, lambda row, tree_no: F.xxhash64(row, tree_no)), poisson)
 
 
@@ -82,18 +79,23 @@ def grow_forests(
     if params.max_bins > MAX_BINS:
         raise ValueError(f"max_bins must be at most {MAX_BINS}")
     ship_package(df.sparkSession)
-    values, draws = feature_array(features).alias("values"), bootstrap_draws(params, seed).alias("draws")
-    rows = df.select(model_name.alias("model_name"), ROW_KEY, "label", values, draws).where("model_name IS NOT NULL")
+    # A row is shuffled with one hash, from which its lot works out the ``bootstrap_draws`` of all trees.
+    carried = feature_array(features).alias("values"), F.xxhash64(_row_hash(seed)).alias("draw_seed")
+    rows = df.select(model_name.alias("model_name"), ROW_KEY, "label", *carried).where("model_name IS NOT NULL")
+    limits = _poisson_limits(params)
     sizes = broadcast_if_small(rows.groupBy("model_name").agg(F.count("*").alias("size")), MAX_BROADCAST_ROWS)
 
     def choose(sample: pa.Table) -> pa.Table:
         return histograms.choose_thresholds(sample, params.max_bins)
 
+    def pack(lot: pa.Table, model: pa.Table) -> pa.Table:
+        return histograms.bin_lot(lot, model, params.num_trees, limits)
+
     sampled = F.pmod(F.xxhash64(F.lit(f"thresholds:{seed}"), ROW_KEY), F.col("size")) < sample_rows
     samples = rows.join(sizes, "model_name").where(sampled).select("model_name", "values").groupBy("model_name")
     thresholds = stage(samples.applyInArrow(choose, histograms.THRESHOLDS))
     lot_rows = VALUES_PER_LOT // (len(features) + params.num_trees) + 1
-    lots = stage(_in_lots(rows, thresholds, sizes, lot_rows, histograms.bin_lot, histograms.BINNED_LOT))
+    lots = stage(_in_lots(rows, thresholds, sizes, lot_rows, pack, histograms.BINNED_LOT))
 
     splits, n_splits = small_table(df.sparkSession, [], _SPLITS), 0
     for depth in range(params.max_depth):
@@ -109,15 +111,19 @@ def grow_forests(
     return stage(_node_table(_roots(lots), splits, thresholds))
 
 
-def score_by_own_forest(df: DataFrame, model_name: Column, features: Sequence[str], nodes: DataFrame) -> DataFrame:
+def score_by_own_forest(
+    df: DataFrame, model_name: Column, features: Sequence[str], nodes: DataFrame, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Append the ``probability`` that each row gets from the forest of its name in a table of ``nodes``.
 
     ``df`` has a ``ROW_KEY``. The probability is null without such a forest or with an unusable feature.
+    Naming the columns to ``keep`` spares all others the shuffle and the way through Python.
     """
     check_features(df, features)
     ship_package(df.sparkSession)
     name = F.when(has_usable_features(df, features), model_name).alias("model_name")
-    rows = df.select(name, ROW_KEY, feature_array(features).alias("values"), F.struct("*").alias("row"))
+    row = F.struct("*") if keep is None else F.struct(*map(column, keep))
+    rows = df.select(name, ROW_KEY, feature_array(features).alias("values"), row.alias("row"))
     sizes = broadcast_if_small(rows.groupBy("model_name").agg(F.count("*").alias("size")), MAX_BROADCAST_ROWS)
 
     def score(lot: pa.Table, forest: pa.Table) -> pa.Table:
@@ -132,6 +138,17 @@ def score_by_own_forest(df: DataFrame, model_name: Column, features: Sequence[st
     return scored.select(F.col("row").withField("probability", F.col("probability")).alias("row")).select("row.*")
 
 
+def _row_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(f"bootstrap:{seed}"), ROW_KEY)
+
+
+def _poisson_limits(params: ForestParams) -> list[int]:
+    """For each number of draws from 0, the greatest hash that gives at most so many."""
+    rate = params.subsampling_rate
+    at_most = accumulate(math.exp(-rate) * rate**count / math.factorial(count) for count in range(_MOST_DRAWS))
+    return [min(int(chance * 2**64), 2**64 - 1) - 2**63 for chance in at_most]
+
+
 def _in_lots(
     rows: DataFrame,
     models: DataFrame,

@@ -23,7 +23,7 @@ from spinney.storage import broadcast_if_small, output_folder, require_new, stag
 
 POOLED = "pooled"
 
-_NAME = "_model_name"
+_NAME, _POOLED_SCORE = "_model_name", "_pooled_score"
 
 
 def forests_by_group(
@@ -65,12 +65,15 @@ def forests_by_group(
     save_model_tables(forest_summaries(grown, examples.features, roles.classes), grown, f"{folder}/models")
     models, nodes = read_model_tables(spark, f"{folder}/models")
 
-    tested = score_by_own_forest(examples.test, name, examples.features, nodes)
-    tested = tested.withColumns({"own_probability": F.col("probability"), "probability": F.lit(None).cast("double")})
+    # The pooled forest scores first, so that the features need not come back from the groups' lots.
+    tested = examples.test.withColumn("probability", F.lit(None).cast("double"))
     if not models.isEmpty():
         tested = scoring.score(load_ensemble(spark, f"{folder}/models", POOLED), tested)
     shown = [*map(column, carried), "label", "split"]
-    tested = stage(tested.select(*shown, F.col("probability").alias("pooled_probability"), "own_probability"))
+    tested = tested.withColumn(_POOLED_SCORE, F.col("probability"))
+    tested = score_by_own_forest(tested, name, examples.features, nodes, [*carried, "label", "split", _POOLED_SCORE])
+    scores = F.col(_POOLED_SCORE).alias("pooled_probability"), F.col("probability").alias("own_probability")
+    tested = stage(tested.select(*shown, *scores))
     groups = sizes.join(_group_areas(tested.select("*", name)), _NAME, "left")
     tables = {
         "result": union_all([examples.train.select(*shown), tested]),
