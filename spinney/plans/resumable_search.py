@@ -65,18 +65,22 @@ def continue_search(
     done = {(result.candidate, result.fold) for result in saved}
     missing = [(number, fold) for number in range(len(grid)) for fold in range(folds) if (number, fold) not in done]
     log.info("run %d: %d results are saved and %d missing", run_no, len(done), len(missing))
+    if not (fits := _shared_fits(grid, missing[:max_fits], len(features))):
+        return _saved_results(spark, home)
 
     # A forest's bootstrap samples depend on how its rows are partitioned and ordered. Fixing both by
     # the data alone makes a fit come out the same after a restart, on a cluster of any size.
     laid_out = rows.repartition(1 + n_usable // ROWS_PER_TASK, ROW_KEY).sortWithinPartitions(*columns)
     with cached(training_vectors(laid_out, features, keep=["fold", *features])) as fixed:
+        # Counting stores the rows. Fits that start together would otherwise each set out to do that.
+        fold_sizes = dict(fixed.groupBy("fold").count().collect())
 
         def fit(unit: tuple[list[int], int]) -> None:
             numbers, fold = unit
             members = [grid[number] for number in numbers]
-            training = fixed.where(F.col("fold") != fold).select("label", "features")
-            if training.isEmpty():
+            if fold_sizes.get(fold, 0) == n_usable:
                 raise ValueError("there are no rows to train on")
+            training = fixed.where(F.col("fold") != fold).select("label", "features")
             pipeline = train_on_vectors(training, features, max(members, key=lambda one: one.max_depth), seed=seed)
             with temporary_scratch(spark):
                 areas = member_areas(fixed.where(F.col("fold") == fold), export_ensemble(spark, pipeline), members)
@@ -85,7 +89,6 @@ def continue_search(
                 result = (number, fold, *found.get(number, (None, 0)), n_usable, run_no)
                 write_table(small_table(spark, [result], _RESULT_SCHEMA), f"{home}/{number}-{fold}-{uuid.uuid4().hex}")
 
-        fits = _shared_fits(grid, missing[:max_fits], len(features))
         concurrently(spark, fit, fits, fits_at_once(spark, n_usable, parallelism))
     return _saved_results(spark, home)
 

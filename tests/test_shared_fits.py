@@ -40,3 +40,15 @@ def test_forests_too_wide_for_one_pass_per_level_are_fitted_apart():
     grid = param_grid(ForestParams(), max_depth=[3, 5, 20, 30])
     wanted = [(number, 0) for number in range(4)]
     assert resumable_search._shared_fits(grid, wanted, 32) == [([0, 1], 0), ([2], 0), ([3], 0)]
+
+
+def test_rows_are_stored_before_the_fits_start_together(spark, tmp_path, monkeypatch):
+    rows = spark.range(60, numPartitions=2).selectExpr(f"id AS {ROW_KEY}", "id % 2 AS a", "int(id % 2) AS label")
+
+    def stored():
+        return {rdd.id() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before, at_start = stored(), []
+    monkeypatch.setattr(resumable_search, "concurrently", lambda *arguments: at_start.append(stored() - before))
+    resumable_search.continue_search(Examples(rows, ["a"], rows), [ForestParams()], str(tmp_path), seed=5)
+    assert [len(new) for new in at_start] == [1]
