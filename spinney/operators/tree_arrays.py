@@ -106,32 +106,44 @@ def _read_shards(files: Sequence[str]) -> Iterator[TreeArrays]:
             yield TreeArrays.from_table(nodes)
 
 
-def feature_blocks(batches: Iterable[pa.Array], width: int, n_results: int = 0) -> Iterator[np.ndarray]:
+def feature_blocks(
+    batches: Iterable[pa.Array], width: int, n_results: int = 0, max_rows: int | None = None
+) -> Iterator[np.ndarray]:
     """Lists of ``width`` doubles as matrices, with NaN for null.
 
     Together with the ``n_results`` that each of its rows will get, a matrix has about ``VALUES_PER_BLOCK`` values.
+    It never has more than ``max_rows``, however large the batches are.
     """
     waiting: list[np.ndarray] = []
-    n_values = 0
+    n_rows = 0
     for batch in batches:
-        waiting.append(batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
-        n_values += len(waiting[-1]) * (width + n_results)
-        if n_values >= VALUES_PER_BLOCK:
-            yield np.concatenate(waiting)
-            waiting, n_values = [], 0
-    if n_values:
+        while len(batch):
+            taken = batch[: max_rows - n_rows] if max_rows else batch
+            waiting.append(taken.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
+            batch, n_rows = batch[len(taken) :], n_rows + len(waiting[-1])
+            if n_rows == max_rows or n_rows * (width + n_results) >= VALUES_PER_BLOCK:
+                yield np.concatenate(waiting)
+                waiting, n_rows = [], 0
+    if n_rows:
         yield np.concatenate(waiting)
 
 
-def per_row(compute: Callable[[np.ndarray], np.ndarray], features: Column, width: int, n_results: int = 0) -> Column:
+def per_row(
+    compute: Callable[[np.ndarray], np.ndarray],
+    features: Column,
+    width: int,
+    n_results: int = 0,
+    max_rows: int | None = None,
+) -> Column:
     """An array of doubles for each row, from a function that maps a block of ``features`` to a matrix of results.
 
     Where rows get many results, giving their number as ``n_results`` makes the blocks smaller to match.
+    A function that gains nothing from large blocks can limit them to ``max_rows``.
     """
 
     @F.arrow_udf("array<double>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for results in map(compute, feature_blocks(batches, width, n_results)):
+        for results in map(compute, feature_blocks(batches, width, n_results, max_rows)):
             offsets = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
             yield pa.ListArray.from_arrays(offsets, results.ravel())
 

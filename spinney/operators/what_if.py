@@ -25,6 +25,9 @@ from spinney.operators.tree_arrays import feature_blocks, per_row
 # A task holds about this many scores, one for each row and interval, at a time.
 MAX_CURVE_POINTS = 1 << 21
 
+# The leaves are visited anew for every lot of curves, so gathering more rows would only hold their results back.
+ROWS_PER_BLOCK = 8192
+
 _RESULTS = "_nearest_turns"
 
 
@@ -48,9 +51,10 @@ def counterfactuals(model: Ensemble, df: DataFrame, cutoff: float | None = None)
         return F.when(~F.isnan(bound), F.struct(*[field.alias(key) for key, field in fields.items()]))
 
     usable = has_usable_features(df, features)
+    turns = per_row(find, feature_array(features), width, 1 + 3 * width, ROWS_PER_BLOCK)
     changes = F.when(F.isnotnull(_RESULTS), F.array_compact(F.transform(F.lit(list(features)), change)))
     return (
-        df.withColumn(_RESULTS, F.when(usable, per_row(find, feature_array(features), width, 1 + 3 * width)))
+        df.withColumn(_RESULTS, F.when(usable, turns))
         .withColumns({"score": F.get(_RESULTS, 0), "changes": changes})
         .drop(_RESULTS)
     )

@@ -5,6 +5,8 @@ import pyarrow as pa
 
 from spinney.operators import tree_arrays, what_if
 from spinney.operators.ensembles import FOREST, Ensemble
+from spinney.shipping import ship_package
+from tests.helpers import session_settings
 
 
 def test_counterfactuals_take_blocks_that_leave_room_for_their_results(spark, monkeypatch):
@@ -24,3 +26,23 @@ def test_counterfactuals_take_blocks_that_leave_room_for_their_results(spark, mo
     blocks = list(tree_arrays.feature_blocks(batches, *asked[0]))
     assert [len(block) for block in blocks] == [10, 10, 5]
     assert np.concatenate(blocks)[:, 0].tolist() == list(range(25))
+
+
+def test_counterfactuals_hold_one_small_block_however_large_the_batches_are(spark, monkeypatch):
+    def block_size_as_score(paths, cutoff, block):
+        return np.full((len(block), 4), float(len(block)))
+
+    ship_package(spark)
+    monkeypatch.setattr(what_if, "_nearest_turns", block_size_as_score)
+    monkeypatch.setattr(what_if.LeafPaths, "of", lambda model: None)
+    rows = spark.range(20_000, numPartitions=1).toDF("a")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "15000"}):
+        found = what_if.counterfactuals(Ensemble(FOREST, ("a",), ("0", "1"), rows, {0: 1}), rows)
+        assert dict(found.groupBy("score").count().collect()) == {8192: 2 * 8192, 3616: 3616}
+
+
+def test_limited_blocks_keep_every_row_in_order():
+    batches = [pa.array([[float(row), None] for row in rows]) for rows in (range(3), range(3, 14), range(14, 15))]
+    blocks = list(tree_arrays.feature_blocks(batches, 2, max_rows=4))
+    assert [len(block) for block in blocks] == [4, 4, 4, 3]
+    np.testing.assert_array_equal(np.concatenate(blocks), [[row, np.nan] for row in range(15)])
