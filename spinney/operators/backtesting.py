@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.columns import column
 from spinney.operators import metrics, scoring
-from spinney.operators.features import none_is_null
+from spinney.operators.features import check_features, has_usable_features, none_is_null
 from spinney.operators.frames import small_table, union_all
 from spinney.operators.splits import ROW_KEY, with_row_key
 from spinney.operators.training import ROWS_PER_TASK, TreeParams, run_fits, train_on_vectors, training_vectors
@@ -23,6 +23,9 @@ PERIODS = ("week", "month", "quarter", "year")
 
 # The first days of the periods in which a row happened and became known, counted from 1970.
 _PERIOD, _KNOWN = "_period", "_known"
+# The hashes that give a training row its partition and its place in it.
+_DEAL, _ORDER = "_deal", "_order"
+_USABLE = "_usable"
 _METRICS = ("accuracy", "auroc", "aupr")
 
 
@@ -107,20 +110,29 @@ def backtest(
     ``accuracy``, ``auroc`` and ``aupr``. The last three are null where either set lacks a class.
     """
     params.check()
+    check_features(df, features)
     spark = df.sparkSession
     needed = {"label", ROW_KEY, time, *known, *features}
     narrow = with_row_key(df.select(*[column(name) for name in df.columns if name in needed]))
-    splits = expanding_splits(narrow, time=time, known=known, period=period)
-    inputs = [column(name) for name in ("label", *features)]
+    notes = {
+        _DEAL: F.hash(ROW_KEY),
+        _ORDER: F.xxhash64("label", *map(column, features)),
+        _USABLE: has_usable_features(narrow, features),
+    }
+    # A row is trained on in all later periods, so its vector is made once and stored in place of its features.
+    prepared = training_vectors(narrow.withColumns(notes), features, list(dict.fromkeys([time, *known, *notes])))
+    splits = expanding_splits(prepared, time=time, known=known, period=period)
 
     def held_out_scores(one: Period) -> DataFrame:
         # Bootstrap samples follow the partitions and their order. Fixing both by the training rows
         # alone means that not even the number of later rows can change a model.
-        laid_out = splits.train(one).repartition(1 + one.n_train // ROWS_PER_TASK, ROW_KEY).select(*inputs)
-        # Spark ML reads its input three times, so the vectors are stored rather than their columns.
-        with cached(training_vectors(laid_out.sortWithinPartitions(F.xxhash64(*inputs)), features)) as vectors:
+        n_tasks = 1 + one.n_train // ROWS_PER_TASK
+        laid_out = splits.train(one).repartitionById(n_tasks, F.pmod(_DEAL, n_tasks)).sortWithinPartitions(_ORDER)
+        # Spark ML reads its input three times.
+        with cached(laid_out.select("label", "features")) as vectors:
             pipeline = train_on_vectors(vectors, features, params, seed=seed)
-        return scoring.score(pipeline, splits.test(one)).select(_PERIOD, "label", "probability", "prediction")
+        scored = scoring.score_vectors(pipeline, splits.test(one), F.col(_USABLE))
+        return scored.select(_PERIOD, "label", "probability", "prediction")
 
     sizes = ("n_train", "n_train_positive", "n_test", "n_test_positive")
     table = small_table(spark, map(astuple, splits.periods), f"{_PERIOD} int, {' bigint, '.join(sizes)} bigint")

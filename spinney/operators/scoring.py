@@ -52,6 +52,11 @@ def score(model: Ensemble | PipelineModel, df: DataFrame) -> DataFrame:
     return decode_label(scored.withColumn("prediction", is_positive.cast("int")), "prediction", labels)
 
 
+def score_vectors(pipeline: PipelineModel, vectors: DataFrame, usable: Column) -> DataFrame:
+    """The scores of :func:`score` for rows whose ``features`` are assembled already; null where not ``usable``."""
+    return _plain_results(pipeline, classifier_of(pipeline).transform(vectors), usable)
+
+
 def rounded_score(model: Ensemble, df: DataFrame, out: str = "score") -> DataFrame:
     """Append only a forest's probability or a boosted model's margin, rounded so that it can be ranked."""
     total = F.col(out) / model.n_trees if model.kind == FOREST else F.col(out)
@@ -128,7 +133,10 @@ def project_predictions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _score_pipeline(pipeline: PipelineModel, df: DataFrame) -> DataFrame:
     features = features_of(pipeline)
     check_features(df, features)
-    scored = pipeline.transform(df)
+    return _plain_results(pipeline, pipeline.transform(df), has_usable_features(df, features))
+
+
+def _plain_results(pipeline: PipelineModel, scored: DataFrame, usable: Column) -> DataFrame:
     raw = vector_to_array(F.col("rawPrediction"))
     if isinstance(classifier_of(pipeline), RandomForestClassificationModel):
         results = {"raw_0": raw[0], "raw_1": raw[1]}
@@ -137,6 +145,5 @@ def _score_pipeline(pipeline: PipelineModel, df: DataFrame) -> DataFrame:
     results |= {"probability": vector_to_array(F.col("probability"))[1], "prediction": F.col("prediction").cast("int")}
     if "predicted_label" in scored.columns:
         results["predicted_label"] = F.col("predicted_label")
-    usable = has_usable_features(df, features)
     masked = {name: compiled_apart(F.when(usable, value)) for name, value in results.items()}
     return scored.withColumns(masked).drop("rawPrediction")
